@@ -14,9 +14,21 @@ def parse_object(text: Column, fields: str) -> Column:
     So the value is parsed inside a frame whose last key is only reached if all went well.
     """
     valid_text = F.try_validate_utf8(text.cast("string"))
-    framed = F.concat(F.lit('{"object":'), valid_text, F.lit(',"complete":true}'))
-    parsed = F.from_json(framed, f"object struct<{fields}>, complete boolean", _STRICT)
-    return F.transform(F.array(parsed), lambda frame: F.when(frame.complete, frame.object))[0]
+    framed = F.concat(F.lit('{"values":['), valid_text, F.lit('],"complete":true}'))
+    parsed = F.from_json(
+        framed,
+        f"values array<struct<{fields}>>, complete boolean, flawed string",
+        {**_STRICT, "columnNameOfCorruptRecord": "flawed"},
+    )
+
+    def unframe(frame: Column) -> Column:
+        # Spark recovers from syntax errors in a field as it does from wrong types. To tell
+        # them apart, the few flawed values are read again without any types.
+        valid_syntax = F.from_json(frame.flawed, "complete boolean", _STRICT).complete
+        whole = frame.complete & (F.size(frame["values"]) == 1)
+        return F.when(whole & (frame.flawed.isNull() | valid_syntax), frame["values"][0])
+
+    return F.transform(F.array(parsed), unframe)[0]
 
 
 def encode_object(*columns: Column | str, keep_nulls: bool) -> Column:

@@ -44,6 +44,11 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
 
 
+def chunks(text: Column) -> Column:
+    """The stretches of a text between white space, with their punctuation."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{_SPACE}]+"), 0)
+
+
 def shorten(text: Column, length: int = 80) -> Column:
     """The first ``length`` code points, for display."""
     return F.substring(text, 1, length)

@@ -70,14 +70,29 @@ def valence_sum(text: Column, words: Broadcast, rules: Rules) -> Column:
     return sum_valences(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
-def compound_score(total: Column, text: Column, rules: Rules) -> Column:
-    """Turn a valence sum into a score in [-1, 1] with four decimals."""
+def contrast_factor(index: Column, turn: Column, rules: Rules) -> Column:
+    """The weight of the token at ``index``, from 0, if the first "but" is token ``turn``, from 1."""
+    past_turn = F.when(turn > 0, index + 1 - turn)
+    return (
+        F.when(past_turn < 0, rules.before_contrast)
+        .when(past_turn > 0, rules.after_contrast)
+        .otherwise(1.0)
+    )
+
+
+def exclamation_emphasis(text: Column, rules: Rules) -> Column:
+    """What a text's exclamation marks add to the strength of its sentiment."""
     marks = F.coalesce(F.regexp_count(text, F.lit("!")), F.lit(0))
-    emphasis = F.least(marks, F.lit(rules.max_exclamations)) * rules.exclamation_bonus
+    return F.least(marks, F.lit(rules.max_exclamations)) * rules.exclamation_bonus
+
+
+def compound_score(total: Column, emphasis: Column, rules: Rules) -> Column:
+    """Turn a valence sum into a score in [-1, 1] with four decimals."""
     # Words that cancel leave floating-point dust, which emphasis must not blow up.
     settled = F.rint(total * 1e9) / 1e9
     strength = settled + F.signum(settled) * emphasis
     score = strength / F.sqrt(strength * strength + rules.normalisation)
+    # Adding zero turns a negative zero into a plain one.
     return F.rint(score * 1e4) / 1e4 + 0.0
 
 

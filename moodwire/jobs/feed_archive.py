@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.operators import bloom, feed, feed_health
 from moodwire.operators.messages import encode_articles, in_sequence
-from moodwire.operators.scoring import Scorer
+from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.committed import AppendTable
 from moodwire.sources.quarantine import Screened, write_screened
 from moodwire.sources.tables import (
@@ -31,7 +31,7 @@ def decode_responses(payloads: DataFrame, output: str) -> Screened:
     )
 
 
-def backfill(responses: DataFrame, scorer: Scorer, path: str, name: str | None = None) -> DataFrame:
+def backfill(responses: DataFrame, scorer: SentimentModel, path: str, name: str | None = None) -> DataFrame:
     """Ingest, score and store an archive of responses, as the catalog table ``name`` if given."""
     spark = responses.sparkSession
     articles = feed.with_headline(feed.as_articles(feed.first_sightings(feed.sightings(responses))))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.operators import archive, trends
-from moodwire.operators.scoring import Scorer
+from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.committed import AppendTable, SnapshotTable
 from moodwire.sources.tables import SCHEMAS, SCORED_ARTICLE, replace_table
 
@@ -41,7 +41,7 @@ def compact_table(scored: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def rescore_table(scored: DataFrame, scorer: Scorer, path: str) -> DataFrame:
+def rescore_table(scored: DataFrame, scorer: SentimentModel, path: str) -> DataFrame:
     """Write the history with new scores as a new table, and report how the labels moved.
 
     ``path`` must not exist yet, so the old table can't be harmed.
@@ -58,7 +58,7 @@ def start_current_table(scored: DataFrame, path: str) -> None:
         table.replace(archive.latest_versions(scored).withColumn("merge_action", F.lit("kept")))
 
 
-def merge_into_current_table(changes: DataFrame, scorer: Scorer, path: str) -> DataFrame:
+def merge_into_current_table(changes: DataFrame, scorer: SentimentModel, path: str) -> DataFrame:
     """Score new articles and merge them in by URL. Those without one go to ``quarantine``.
 
     The merged table is a new version, so a stop halfway leaves the old one in force.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.labels import restore_score
 from moodwire.functions.times import parse_time, utc_date
-from moodwire.operators.scoring import Scorer
+from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.tables import SCORED_COLUMNS
 
 STORED_COLUMNS = ("arrival_seq", *SCORED_COLUMNS)
@@ -24,7 +24,7 @@ def compact(scored: DataFrame) -> DataFrame:
     )
 
 
-def rescore(scored: DataFrame, scorer: Scorer) -> DataFrame:
+def rescore(scored: DataFrame, scorer: SentimentModel) -> DataFrame:
     """Score each write anew. The stored verdict moves to ``old_sentiment`` and ``old_score``."""
     writes = scored.select(*STORED_COLUMNS).distinct()
     renames = {"sentiment": "old_sentiment", "sentiment_score": "old_score"}

@@ -13,11 +13,11 @@ from moodwire.functions.labels import (
 from moodwire.functions.text import or_unknown, tokens
 from moodwire.operators.comments import is_held_out, labelled
 from moodwire.operators.ranking import share_of, top_rows_per_group
-from moodwire.operators.scoring import Scorer
+from moodwire.operators.scoring import SentimentModel
 from moodwire.operators.trends import event_date, timed
 
 
-def title_text_agreement(articles: DataFrame, scorer: Scorer) -> DataFrame:
+def title_text_agreement(articles: DataFrame, scorer: SentimentModel) -> DataFrame:
     """How often each label of a headline meets each label of its description."""
     complete = articles.where((F.col("title") != "") & (F.col("text") != ""))
     scored = scorer.with_score(complete.select("title", "text"), "title", "title_score")
@@ -75,7 +75,7 @@ def daily_drivers(articles: DataFrame, lexicon: DataFrame, k: int = 10) -> DataF
     )
 
 
-def label_agreement(comments: DataFrame, scorer: Scorer) -> DataFrame:
+def label_agreement(comments: DataFrame, scorer: SentimentModel) -> DataFrame:
     """The confusion matrix of the supplier's comment labels and the scorer's: nine rows."""
     scored = scorer.with_score(labelled(comments), "comment_text", "score")
     predicted = label_of(F.col("score"), labels=COMMENT_LABELS)
@@ -96,7 +96,7 @@ def label_agreement(comments: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
-def calibrate_thresholds(comments: DataFrame, scorer: Scorer) -> DataFrame:
+def calibrate_thresholds(comments: DataFrame, scorer: SentimentModel) -> DataFrame:
     """Find the thresholds, in hundredths, that match the most training labels, and test them.
 
     Raising the positive threshold only moves comments with a positive score between 1 and 0,

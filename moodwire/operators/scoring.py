@@ -1,13 +1,21 @@
 """Sentiment scores and labels for a text column, from a word list."""
 
 import math
+from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import DEFAULT_THRESHOLD, label_of
 from moodwire.functions.text import tokens
-from moodwire.functions.valence import Rules, WordList, compound_score, valence_sum
+from moodwire.functions.valence import (
+    Rules,
+    WordList,
+    compound_score,
+    contrast_factor,
+    exclamation_emphasis,
+    valence_sum,
+)
 from moodwire.sources.storage import materialize
 
 # The largest word list that is sent to every task. Hand-made lists have some 7,500 entries.
@@ -15,8 +23,46 @@ BROADCAST_ENTRIES = 250_000
 BROADCAST_TOKEN_BYTES = 16 << 20
 
 
-class Scorer:
-    """Scores texts with a lexicon of ``token``, ``kind`` and ``valence``.
+class SentimentModel(ABC):
+    """Scores a text by the sum of its words' valences, each adjusted for its context."""
+
+    def __init__(self, rules: Rules, threshold: float):
+        self.rules = rules
+        self.threshold = threshold
+
+    def with_score(self, rows: DataFrame, text: str, score: str) -> DataFrame:
+        """Add the column ``score``: a double in [-1, 1] with four decimals, 0 for null text."""
+        value = compound_score(F.col("valence_sum"), self._emphasis(F.col(text)), self.rules)
+        return self._with_valence_sum(rows, text).withColumn(score, value).drop("valence_sum")
+
+    def with_sentiment(self, articles: DataFrame) -> DataFrame:
+        """Set ``sentiment`` and the 32-bit ``sentiment_score`` from an article's title."""
+        score = F.col("title_score")
+        return (
+            self.with_score(articles, "title", "title_score")
+            .withColumn("sentiment", label_of(score, self.threshold))
+            .withColumn("sentiment_score", score.cast("float"))
+            .drop("title_score")
+        )
+
+    def _emphasis(self, text: Column) -> Column:
+        return exclamation_emphasis(text, self.rules)
+
+    def _with_valence_sum(self, rows: DataFrame, text: str) -> DataFrame:
+        if rows.isStreaming:
+            raise ValueError("this model joins tokens to its lexicon; use it inside foreachBatch")
+        numbered = materialize(rows.withColumn("text_no", F.monotonically_increasing_id()))
+        valences = self._word_valences(numbered.select("text_no", F.col(text).alias("text")))
+        sums = valences.groupBy("text_no").agg(F.sum("valence").alias("valence_sum"))
+        return numbered.join(sums, "text_no", "left").fillna(0.0, "valence_sum").drop("text_no")
+
+    @abstractmethod
+    def _word_valences(self, texts: DataFrame) -> DataFrame:
+        """From rows of ``text_no`` and ``text`` to ``text_no`` and each word's ``valence``."""
+
+
+class Scorer(SentimentModel):
+    """The standard model, for a lexicon of ``token``, ``kind`` and ``valence``.
 
     A token of kind ``word`` carries a valence. A ``booster`` or ``negator`` changes the words
     among the next three tokens. Capitals, "but" and exclamation marks count too.
@@ -32,70 +78,43 @@ class Scorer:
         threshold: float = DEFAULT_THRESHOLD,
         broadcast_entries: int = BROADCAST_ENTRIES,
     ):
+        super().__init__(rules, threshold)
         self._lexicon = lexicon.select("token", "kind", "valence")
-        self._rules = rules
-        self._threshold = threshold
         self._words = None
-        entries, token_bytes = self._lexicon.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
-        if entries <= broadcast_entries and (token_bytes or 0) <= BROADCAST_TOKEN_BYTES:
+        entries, size = self._lexicon.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
+        if entries <= broadcast_entries and (size or 0) <= BROADCAST_TOKEN_BYTES:
             context = lexicon.sparkSession.sparkContext
             self._words = WordList.of(self._lexicon.toArrow()).broadcast(context)
 
-    def with_score(self, rows: DataFrame, text: str, score: str) -> DataFrame:
-        """Add the column ``score``: a double in [-1, 1] with four decimals, 0 for null text."""
+    def _with_valence_sum(self, rows: DataFrame, text: str) -> DataFrame:
         if self._words is None:
-            summed = self._with_joined_sum(rows, text)
-        else:
-            summed = rows.withColumn("valence_sum", valence_sum(F.col(text), self._words, self._rules))
-        value = compound_score(F.col("valence_sum"), F.col(text), self._rules)
-        return summed.withColumn(score, value).drop("valence_sum")
+            return super()._with_valence_sum(rows, text)
+        return rows.withColumn("valence_sum", valence_sum(F.col(text), self._words, self.rules))
 
-    def with_sentiment(self, articles: DataFrame) -> DataFrame:
-        """Set ``sentiment`` and the 32-bit ``sentiment_score`` from an article's title."""
-        score = F.col("title_score")
-        return (
-            self.with_score(articles, "title", "title_score")
-            .withColumn("sentiment", label_of(score, self._threshold))
-            .withColumn("sentiment_score", score.cast("float"))
-            .drop("title_score")
-        )
-
-    def _with_joined_sum(self, rows: DataFrame, text: str) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("this lexicon is too large to broadcast; score inside foreachBatch")
-        rules = self._rules
-        numbered = materialize(rows.withColumn("text_no", F.monotonically_increasing_id()))
-        uses = numbered.select(
+    def _word_valences(self, texts: DataFrame) -> DataFrame:
+        rules, text = self.rules, F.col("text")
+        uses = texts.select(
             "text_no",
-            F.col(text).rlike("[a-z]").alias("mixed_case"),
+            text,
+            text.rlike("[a-z]").alias("mixed_case"),
             F.array_position(tokens(F.lower(text)), rules.contrast_word).alias("turn"),
-            F.posexplode(tokens(F.col(text))).alias("index", "spelling"),
-        )
-        known = uses.withColumn("token", F.lower("spelling")).join(self._lexicon, "token")
+        ).select("text_no", "mixed_case", "turn", F.posexplode(tokens(text)).alias("index", "use"))
+        known = uses.withColumn("token", F.lower("use")).join(self._lexicon, "token")
+        in_text = Window.partitionBy("text_no").orderBy("index")
 
-        def earlier(distance: int, kind: str):
-            frame = Window.partitionBy("text_no").orderBy("index").rangeBetween(-distance, -distance)
-            return F.max(F.when(F.col("kind") == kind, F.col("valence"))).over(frame)
+        def earlier(distance: int, kind: str) -> Column:
+            entry = F.max(F.when(F.col("kind") == kind, F.col("valence")))
+            return entry.over(in_text.rangeBetween(-distance, -distance))
 
-        shouted = F.col("mixed_case") & ~F.col("spelling").rlike("[a-z]")
+        decays = list(enumerate(rules.booster_decay, start=1))
+        shouted = F.col("mixed_case") & ~F.col("use").rlike("[a-z]")
         boost = F.when(shouted, rules.capitals_bonus).otherwise(0.0) + sum(
-            F.coalesce(earlier(distance, "booster") * decay, F.lit(0.0))
-            for distance, decay in enumerate(rules.booster_decay, start=1)
+            F.coalesce(earlier(distance, "booster") * decay, F.lit(0.0)) for distance, decay in decays
         )
         negation = math.prod(
             F.when(earlier(distance, "negator").isNotNull(), rules.negation_factor).otherwise(1.0)
-            for distance in range(1, len(rules.booster_decay) + 1)
-        )
-        past_turn = F.when(F.col("turn") > 0, F.col("index") + 1 - F.col("turn"))
-        contrast = (
-            F.when(past_turn < 0, rules.before_contrast)
-            .when(past_turn > 0, rules.after_contrast)
-            .otherwise(1.0)
+            for distance, _ in decays
         )
+        contrast = contrast_factor(F.col("index"), F.col("turn"), rules)
         adjusted = (F.col("valence") + F.signum("valence") * boost) * negation * contrast
-        sums = (
-            known.withColumn("adjusted", F.when(F.col("kind") == "word", adjusted))
-            .groupBy("text_no")
-            .agg(F.sum("adjusted").alias("valence_sum"))
-        )
-        return numbered.join(sums, "text_no", "left").fillna(0.0, "valence_sum").drop("text_no")
+        return known.select("text_no", F.when(F.col("kind") == "word", adjusted).alias("valence"))

@@ -3,3 +3,23 @@
 A query that stands for a job runs it with its outputs in shared scratch space, and returns
 what the job wrote. Each ``*_sql`` module states its neighbour's results in DuckDB SQL.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("feed", "articles", "scored", "exports", "comments", "streams")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions of the modules in ``AREAS``."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
+    }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.jobs.messages import replay_articles, validate_messages
 from moodwire.operators import lexicon_reports, trends, word_graphs
+from moodwire.operators.full_model import FullModel
 from moodwire.operators.messages import decode_messages
 from moodwire.operators.scoring import Scorer
 from moodwire.sources.storage import scratch_folder
@@ -42,6 +43,13 @@ def headline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("arrival_seq", "sentiment_score", "sentiment")
 
 
+def full_model_headline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score and label of every headline under the full rule set, with idioms and emoticons."""
+    headlines = _articles(spark, data_dir).select("arrival_seq", "title")
+    scored = FullModel(_lexicon(spark, data_dir)).with_sentiment(headlines)
+    return scored.select("arrival_seq", "sentiment_score", "sentiment")
+
+
 def headline_body_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a headline's label differs from that of its description."""
     scorer = Scorer(_lexicon(spark, data_dir))

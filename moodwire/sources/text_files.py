@@ -55,6 +55,22 @@ def watch_response_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lexicon file whose lines start with a token, a tab and its valence.
+
+    This is how sentiment word lists are usually published. A repeated token takes its last line.
+    """
+    cells = F.split("value", "\t")
+    entries = number_export_lines(spark, path).select(
+        "line_id", cells[0].alias("token"), F.get(cells, 1).try_cast("double").alias("valence")
+    )
+    return (
+        entries.dropna()
+        .groupBy("token", F.lit("word").alias("kind"))
+        .agg(F.max_by("valence", "line_id").alias("valence"))
+    )
+
+
 def write_key_values(rows: DataFrame, key: Column, value: Column, path: str) -> None:
     """Write one line per row: a JSON key, a tab and a JSON value. Replaces earlier output."""
     line = F.concat_ws("\t", encode_value(key), encode_value(value))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import utc_date
-from moodwire.operators.scoring import Scorer
+from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.topics import FolderTopic
 from moodwire.streaming.replay import replay_in_order
 from moodwire.streaming.scoring import scoring_job
@@ -25,7 +25,7 @@ class _FaultyTopic(FolderTopic):
         super().publish(messages, batch_id)
 
 
-def recovery_drill(messages: DataFrame, scorer: Scorer, output: str, checkpoint: str) -> DataFrame:
+def recovery_drill(messages: DataFrame, scorer: SentimentModel, output: str, checkpoint: str) -> DataFrame:
     """Score a table of messages with a stop, a failed write and an idle restart in between.
 
     The fault comes at the worst moment: the batch is in the table, but neither published nor

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.times import utc_date
 from moodwire.operators.messages import decode_messages, encode_scored
-from moodwire.operators.scoring import Scorer
+from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.committed import AppendTable
 from moodwire.sources.tables import ARTICLE, SCORED_ARTICLE, register_table
 from moodwire.sources.topics import Topic
@@ -26,7 +26,7 @@ BATCH_LOG = (
 
 def scoring_job(
     messages: DataFrame,
-    scorer: Scorer,
+    scorer: SentimentModel,
     table_path: str,
     checkpoint: str,
     topic: Topic | None = None,
@@ -57,7 +57,7 @@ def scoring_job(
 
     followers = []
     if trend_path:
-        followers += trend_job(table.read_stream(), trend_path, f"{checkpoint}/trend").stages[0]
+        followers += trend_job(table.read_stream(), trend_path, f"{checkpoint}/trend", live_view).stages[0]
     if live_view:
         console = table.read_stream().writeStream.format("console").option("truncate", False)
         followers.append(Output(console.option("checkpointLocation", f"{checkpoint}/console")))

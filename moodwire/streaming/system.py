@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from moodwire.operators.scoring import Scorer
+from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.topics import open_topic
 from moodwire.streaming.dashboard import dashboard_job
 from moodwire.streaming.ingest import ingest_job
@@ -17,7 +17,7 @@ TABLE = "news_sentiment"
 
 def news_system_job(
     payloads: DataFrame,
-    scorer: Scorer,
+    scorer: SentimentModel,
     output: str,
     checkpoint: str,
     broker: str | None = None,

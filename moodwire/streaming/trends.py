@@ -24,15 +24,18 @@ TOPIC_HOURS = (
 TOP_WORDS = "place int, word string, word_count bigint"
 
 
-def trend_job(scored: DataFrame, output: str, checkpoint: str) -> StreamJob:
-    """Keep the whole sliding trend readable. Late articles always count.
+def trend_job(scored: DataFrame, output: str, checkpoint: str, live_view: bool = False) -> StreamJob:
+    """Keep the whole sliding trend readable; ``live_view`` also prints its latest windows.
 
-    The state is one row per minute and label, so it grows with time and not with volume.
+    Late articles always count. The state is one row per minute and label, so it grows with
+    time and not with volume.
     """
     table = SnapshotTable(scored.sparkSession, output, trends.TREND)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         table.replace(trends.sliding_trend(totals), batch_id)
+        if live_view:
+            table.read().orderBy(F.desc("window_start"), "sentiment").show(truncate=False)
 
     query = each_batch(trends.minute_totals(scored), checkpoint, publish, "complete")
     return StreamJob(scored.sparkSession, [[query]], table.read)

@@ -1,0 +1,22 @@
+"""Every query that has reference SQL gives its result, on sample, awkward and empty tables."""
+
+import importlib
+
+import pytest
+
+from moodwire.plans import AREAS
+from tests.compare import assert_matches_sql
+
+
+def queries_with_sql():
+    for area in AREAS:
+        statements = vars(importlib.import_module(f"moodwire.plans.{area}_sql"))
+        queries = importlib.import_module(f"moodwire.plans.{area}")
+        for name, sql in statements.items():
+            if name.isupper() and not name.startswith("_"):
+                yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
+
+
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query_matches_its_sql(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
