@@ -26,11 +26,7 @@ def restore_score(stored: Column) -> Column:
 
 def parse_comment_label(text: Column) -> Column:
     """-1, 0 or 1 from an optional minus and ASCII digits, else null. "01" passes, "+1" doesn't."""
-    return (
-        F.when(text.rlike(r"^0*1\z"), 1)
-        .when(text.rlike(r"^-0*1\z"), -1)
-        .when(text.rlike(r"^-?0+\z"), 0)
-    )
+    return F.when(text.rlike(r"^-?0*[01]\z"), text.try_cast("int"))
 
 
 def valid_comment_label(label: Column) -> Column:

@@ -1,5 +1,7 @@
 """Cleaning, trimming and splitting of free text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # What cleaning deletes: links, and anything but ASCII letters, digits, spaces and .,!?
 _LINK = rf"http[^{_SPACE}]+"
-_SPECIAL_CHARACTERS = r"[^A-Za-z0-9 .,!?]+"
+_KEPT = string.ascii_letters + string.digits + " .,!?"
 
 # A stretch without white space, from its first to its last character that is no punctuation.
 _TOKEN = rf"[^{_SPACE}\p{{Punct}}](?:[^{_SPACE}]*[^{_SPACE}\p{{Punct}}])?"
@@ -29,8 +31,9 @@ def clean_text(text: Column) -> Column:
 
     Nothing is inserted, so "don't" becomes "dont" and a hyphen joins its neighbours.
     """
-    present = F.coalesce(text, F.lit(""))
-    return F.trim(F.regexp_replace(present, f"{_LINK}|{_SPECIAL_CHARACTERS}", ""))
+    without_links = F.regexp_replace(F.coalesce(text, F.lit("")), _LINK, "")
+    # Java scans a run of listed characters several times faster than it searches for the others.
+    return F.trim(F.regexp_replace(without_links, f"([{_KEPT}]*+)[^{_KEPT}]*+", "$1"))
 
 
 def keywords(text: Column, min_length: int = 3) -> Column:
@@ -44,9 +47,13 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
 
 
-def chunks(text: Column) -> Column:
-    """The stretches of a text between white space, with their punctuation."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{_SPACE}]+"), 0)
+def words_and_emoticons(text: Column) -> Column:
+    """Like :func:`tokens`, but a token of under three characters keeps its punctuation."""
+    # The stretch's first and last characters that are no punctuation have something between them.
+    core = rf"[^{_SPACE}\p{{Punct}}][^{_SPACE}]+[^{_SPACE}\p{{Punct}}]"
+    padded = rf"\G[{_SPACE}]*+(?:\p{{Punct}}*+({core})\p{{Punct}}*+|([^{_SPACE}]*+))"
+    bare = F.regexp_replace(F.coalesce(text, F.lit("")), padded, "$1$2 ")
+    return F.array_remove(F.split(bare, " "), "")
 
 
 def shorten(text: Column, length: int = 80) -> Column:

@@ -18,8 +18,8 @@ def compact(scored: DataFrame) -> DataFrame:
     """
     copies = F.col("copies") if "copies" in scored.columns else F.lit(1)
     return (
-        scored.groupBy(*STORED_COLUMNS)
-        .agg(F.sum(copies).alias("copies"))
+        scored.groupBy(*(name for name in STORED_COLUMNS if name != "sentiment_score"))
+        .agg(F.max("sentiment_score").alias("sentiment_score"), F.sum(copies).alias("copies"))
         .withColumn("event_date", utc_date(parse_time(F.col("timestamp"))))
     )
 

@@ -99,7 +99,9 @@ def accuracy(predictions: DataFrame) -> float | None:
 
 def _with_features(rows: DataFrame, text: str) -> DataFrame:
     """Add a text's distinct words, where "good" after a negator is the feature "not good"."""
-    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "'’", "")
+    plain = F.lower(F.coalesce(text, F.lit("")))
+    for apostrophe in "'’":
+        plain = F.replace(plain, F.lit(apostrophe))
     split = with_computed(rows, "words", F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0))
 
     def feature(word, index):
@@ -107,4 +109,6 @@ def _with_features(rows: DataFrame, text: str) -> DataFrame:
         negated = F.greatest(*(previous.isin(NEGATORS) for previous in earlier))
         return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
 
-    return split.withColumn("features", F.array_distinct(F.transform("words", feature))).drop("words")
+    has_negator = F.exists("words", lambda word: word.isin(NEGATORS))
+    features = F.when(has_negator, F.transform("words", feature)).otherwise(F.col("words"))
+    return split.withColumn("features", F.array_distinct(features)).drop("words")

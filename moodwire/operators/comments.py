@@ -39,9 +39,13 @@ def is_held_out() -> Column:
 
 def rank_trailers(comments: DataFrame) -> DataFrame:
     """All trailers ranked by their comments, with their uploads and share of all comments."""
-    counts = on_trailers(comments).groupBy("video_title").agg(
-        F.count("*").alias("comment_count"),
-        F.count_distinct(F.nullif("video_id", F.lit(""))).alias("video_count"),
+    counts = materialize(
+        on_trailers(comments)
+        .groupBy("video_title")
+        .agg(
+            F.count("*").alias("comment_count"),
+            F.count_distinct(F.nullif("video_id", F.lit(""))).alias("video_count"),
+        )
     )
     return rank_by_count(counts, "comment_count", "trailer_rank").select(
         *counts.columns, "trailer_rank", (F.col("comment_count") / F.col("total")).alias("share")
@@ -84,12 +88,13 @@ def daily_chart(comments: DataFrame, k: int = 10) -> DataFrame:
     No day is sorted in full: a previous place is found by counting the trailers that were
     ahead, for the k charted ones only.
     """
-    counts = (
+    counts = materialize(
         on_trailers(dated(comments))
         .groupBy("posted_date", "video_title")
         .agg(F.count("*").alias("comment_count"))
     )
-    chart = top_rows_per_group(counts, ["posted_date"], k, [F.desc("comment_count"), "video_title"])
+    order = [F.desc("comment_count"), "video_title"]
+    chart = materialize(top_rows_per_group(counts, ["posted_date"], k, order))
     day_before = counts.select(
         F.date_add("posted_date", 1).alias("posted_date"),
         F.col("video_title").alias("rival"),

@@ -37,22 +37,18 @@ SENTIMENT = Needs(fields=6, title=True, label=True)
 
 
 class Record:
-    """The parts of a line, as expressions over a column of its raw fields."""
+    """One reading of a line: the columns that :func:`with_records` adds under a prefix."""
 
-    def __init__(self, column: str):
-        self._fields = F.col(column)
-        self.width = F.size(self._fields)
-        self.title = strip(self.field("video_title"))
-        self.label = parse_comment_label(strip(unquote(F.try_element_at(self._fields, F.lit(-1)))))
-
-    def field(self, name: str) -> Column:
-        return unquote(F.get(self._fields, FIELDS.index(name)))
+    def __init__(self, prefix: str):
+        self.width, self.header, self.title, self.label = (
+            F.col(prefix + name) for name in ("width", "header", "title", "label")
+        )
 
     def outcome(self, needs: Needs) -> Column:
         """``used``, or the first reason for which a report drops the line."""
         verdict = (
             F.when(self.width == 0, "blank")
-            .when(self.field("video_id") == HEADER_MARK, "header")
+            .when(self.header, "header")
             .when(self.width < needs.fields, "short")
         )
         if needs.label:
@@ -65,17 +61,39 @@ class Record:
         return self.outcome(needs) == USED
 
 
+def field(name: str, fields: str = "fields") -> Column:
+    """The value at a named position of a column of raw fields; null if the line is too short."""
+    return unquote(F.get(fields, FIELDS.index(name)))
+
+
 def with_records(lines: DataFrame) -> tuple[DataFrame, Record, Record]:
-    """Split each line once. Returns the lines and two readings of them.
+    """Split each line once into ``fields``. Returns the lines and two readings of them.
 
     The second reading has all carriage returns removed first, as the sentiment report wants.
     It costs a second split only for the rare lines that have one before their end.
     """
+
+    def parts(fields: str) -> dict[str, Column]:
+        return {
+            "width": F.size(fields),
+            "header": field("video_id", fields) == HEADER_MARK,
+            "title": strip(field("video_title", fields)),
+            "label": strip(unquote(F.try_element_at(fields, F.lit(-1)))),
+        }
+
     line = without_line_end(F.col("value"))
-    split = with_computed(lines, "fields", raw_fields(line))
     flattened = F.when(line.contains("\r"), raw_fields(F.replace(line, F.lit("\r"))))
-    split = split.withColumn("flat_fields", F.coalesce(flattened, "fields"))
-    return split, Record("fields"), Record("flat_fields")
+    split = with_computed(lines, "fields", raw_fields(line)).withColumns(
+        {**parts("fields"), "flat_fields": flattened}
+    )
+    split = split.withColumns(
+        {
+            f"flat_{name}": F.when(F.isnull("flat_fields"), F.col(name)).otherwise(value)
+            for name, value in parts("flat_fields").items()
+        }
+    )
+    labels = {name: parse_comment_label(F.col(name)) for name in ("label", "flat_label")}
+    return split.withColumns(labels), Record(""), Record("flat_")
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
@@ -104,14 +122,13 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 def typed_comments(lines: DataFrame) -> DataFrame:
     """Add a typed comment's columns to each line, and the ``outcome`` of validating it."""
     split, record, _ = with_records(lines)
-    posted = with_computed(split, "posted_text", record.field("posted_at"))
-    return posted.select(
+    return split.withColumn("posted_text", field("posted_at")).select(
         *lines.columns,
         record.outcome(SENTIMENT).alias("outcome"),
-        record.field("video_id").alias("video_id"),
+        field("video_id").alias("video_id"),
         record.title.alias("video_title"),
         parse_time(F.col("posted_text")).alias("posted_at"),
-        record.field("processed_comment").alias("processed_comment"),
+        field("processed_comment").alias("processed_comment"),
         record.label.alias("sentiment"),
         (record.width > len(FIELDS)).alias("shifted"),
     )
@@ -127,7 +144,7 @@ def report_tallies(lines: DataFrame, reports: list[str]) -> DataFrame:
     parts = {
         "top_trailer": (record.serves(COUNT), F.array(record.title), no_label),
         "mean_sentiment": (flat.serves(SENTIMENT), F.array(flat.title), flat.label),
-        "keywords": (record.serves(KEYWORDS), keywords(record.field("processed_comment")), no_label),
+        "keywords": (record.serves(KEYWORDS), keywords(field("processed_comment")), no_label),
     }
     contributions = [
         F.struct(
@@ -172,8 +189,9 @@ def trailer_totals(lines: DataFrame, *keys: str) -> DataFrame:
     split, record, _ = with_records(lines)
     label = F.when(record.width >= SENTIMENT.fields, record.label)
     return (
-        split.where(record.serves(COUNT))
-        .select(*keys, record.title.alias("video_title"), label.alias("label"))
+        with_computed(split, "video_title", F.when(record.serves(COUNT), record.title))
+        .where(F.col("video_title").isNotNull())
+        .withColumn("label", label)
         .groupBy(*keys, "video_title")
         .agg(
             F.count("*").alias("comment_count"),

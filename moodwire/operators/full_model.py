@@ -7,7 +7,6 @@ takes only the valences of words from the lexicon, such as the one published wit
 Tokens are joined to the lexicon, and only the few that carry a valence go through the rules.
 """
 
-import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.evaluation import with_computed
 from moodwire.functions.labels import DEFAULT_THRESHOLD
-from moodwire.functions.text import chunks
+from moodwire.functions.text import words_and_emoticons
 from moodwire.functions.valence import Rules, contrast_factor
 from moodwire.operators.scoring import SentimentModel
 
@@ -92,7 +91,7 @@ class FullModel(SentimentModel):
     def _words_in_context(self, texts: DataFrame) -> DataFrame:
         """A row per token that has a valence, with its neighbours and whether those have one."""
         uses = F.col("uses")
-        split = with_computed(texts, "uses", F.transform(chunks(F.col("text")), _word_or_emoticon))
+        split = with_computed(texts, "uses", words_and_emoticons(F.col("text")))
         turn = F.array_position(F.transform(uses, lambda use: F.lower(use)), self.rules.contrast_word)
         some_calm = F.exists(uses, lambda use: ~_is_upper(use))
         hits = (
@@ -166,12 +165,6 @@ def _in_phrase() -> Column:
     return idiom - dampeners * BOOST
 
 
-def _word_or_emoticon(chunk: Column) -> Column:
-    """Strip outer punctuation, unless so little is left that it may be an emoticon."""
-    bare = F.btrim(chunk, F.lit(string.punctuation))
-    return F.when(F.length(bare) > 2, bare).otherwise(chunk)
-
-
 def _is_upper(use: Column) -> Column:
     return (use != F.lower(use)) & (use == F.upper(use))
 

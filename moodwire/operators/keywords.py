@@ -12,6 +12,7 @@ from moodwire.operators.comments import dated, labelled, on_trailers
 from moodwire.operators.ordered import trailing_sum
 from moodwire.operators.ranking import top_rows, top_rows_per_group
 from moodwire.operators.trends import smoothed_lift
+from moodwire.sources.storage import materialize
 
 # Task sketches are merged in this many groups before the final merge.
 _SKETCH_GROUPS = 256
@@ -143,18 +144,19 @@ def trailer_word_counts(comments: DataFrame) -> DataFrame:
 
 def distinctive_keywords(comments: DataFrame, k: int = 5) -> DataFrame:
     """Each trailer's keywords with the highest tf-idf weight, trailers being the documents."""
-    counts = trailer_word_counts(comments)
-    # Counting a column of the totals lets all three uses share one scan and shuffle.
-    used = counts.where(F.col("word_count") > 0)
-    trailers = used.agg(F.count_distinct("video_title")).scalar()
+    counts = materialize(trailer_word_counts(comments))
+    trailers = counts.select("video_title").distinct().count()
     spread = (
-        used.groupBy("word")
+        counts.groupBy("word")
         .agg(F.count("*").alias("trailer_count"))
+        .where(F.col("trailer_count") < trailers)
         .withColumn("rarity", F.log(trailers / F.col("trailer_count")))
-        .where(F.col("rarity") > 0)
     )
-    weighed = used.join(spread, "word").withColumn("weight", F.col("word_count") * F.col("rarity"))
-    order = [F.round("weight", 6).desc(), "word"]
+    weighed = counts.join(materialize(spread), "word").withColumn(
+        "weight", F.col("word_count") * F.col("rarity")
+    )
+    # Weights that are equal to six decimals tie, so rounding errors can't decide the order.
+    order = [F.rint(F.col("weight") * 1e6).desc(), "word"]
     return top_rows_per_group(weighed, ["video_title"], k, order).select(
         "video_title", "place", "word", "word_count", "trailer_count", "weight"
     )

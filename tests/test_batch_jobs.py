@@ -142,4 +142,4 @@ def test_a_long_keyword_list_matches_the_same_articles(table, group):
         return matcher.tag(table("scored_articles"), ["title", "text"])
 
     assert not tags().isEmpty()
-    assert_rows(tags(inline_keywords=2), rows_of(tags()))
+    assert_rows(tags(broadcast_keywords=2), rows_of(tags()))
