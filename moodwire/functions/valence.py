@@ -70,6 +70,21 @@ def valence_sum(text: Column, words: Broadcast, rules: Rules) -> Column:
     return sum_valences(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
+def listed_valences(tokens: Column, words: Broadcast) -> Column:
+    """For an array of tokens, the array of their valences, with null for unknown ones.
+
+    ``words`` holds two Arrow arrays: the known tokens and their valences.
+    """
+
+    @F.arrow_udf("array<double>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        known, valences = words.value
+        found = valences.take(pc.index_in(lists.values, value_set=known))
+        return pa.ListArray.from_arrays(lists.offsets, found)
+
+    return look_up(tokens)
+
+
 def contrast_factor(index: Column, turn: Column, rules: Rules) -> Column:
     """The weight of the token at ``index``, from 0, if the first "but" is token ``turn``, from 1."""
     past_turn = F.when(turn > 0, index + 1 - turn)

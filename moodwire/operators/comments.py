@@ -8,7 +8,7 @@ from moodwire.functions.labels import COMMENT_LABELS, label_counts, valid_commen
 from moodwire.functions.text import strip
 from moodwire.functions.times import utc_date
 from moodwire.operators.components import connected_components
-from moodwire.operators.ranking import rank_by_count, top_rows_per_group
+from moodwire.operators.ranking import rank_by_count, top_rows, top_rows_per_group
 from moodwire.sources.storage import materialize
 
 # Every fifth comment is kept out of training, to test what was learned.
@@ -62,6 +62,26 @@ def sentiment_breakdown(comments: DataFrame) -> DataFrame:
     )
 
 
+def best_received(comments: DataFrame, k: int = 20, z: float = 1.96) -> DataFrame:
+    """The ``k`` trailers whose mean label is most surely high.
+
+    A plain mean would put a trailer with one kind comment on top. So each trailer gets one
+    imagined comment of each label, and is ranked by its mean less ``z`` standard errors.
+    """
+    positive, negative = F.col("positive_count"), F.col("negative_count")
+    count = positive + F.col("neutral_count") + negative
+    padded_count = count + len(COMMENT_LABELS)
+    padded_mean = (positive - negative) / padded_count
+    variance = (positive + negative + 2) / padded_count - padded_mean * padded_mean
+    rated = sentiment_breakdown(labelled(comments)).select(
+        "video_title",
+        count.alias("labelled_count"),
+        "avg_sentiment",
+        (padded_mean - z * F.sqrt(variance / (padded_count + 1))).alias("lower_bound"),
+    )
+    return top_rows(rated, k, [F.desc("lower_bound"), "video_title"]).select("place", *rated.columns)
+
+
 def sentiment_over_time(comments: DataFrame) -> DataFrame:
     """Per trailer and day, the mean label of that day and of all days so far."""
     days = (

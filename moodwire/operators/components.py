@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.sources.storage import materialize
+from moodwire.sources.storage import Steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,13 +13,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain. No neighbourhood is ever collected: a pass
     takes minima, which combine before the shuffle, and joins them back.
     """
-    edges = materialize(
+    steps = Steps()
+    edges = steps.store(
         links.where(F.col("node") != F.col("other"))
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = steps.store(_small_star(_large_star(edges)))
     return edges
 
 

@@ -1,14 +1,16 @@
-"""Reports on the feed itself: failures, overlap, delay and reach."""
+"""Reports on the feed itself: failures, overlap, edits, delay and reach."""
 
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.labels import label_of
 from moodwire.functions.text import clean_text, or_unknown
 from moodwire.functions.times import MICROS_PER_SECOND, floor_div, micros_between, utc_date
-from moodwire.operators.feed import earliest, first_sightings, sightings, succeeded
+from moodwire.operators.feed import SIGHTING_ORDER, earliest, first_sightings, sightings, succeeded
 from moodwire.operators.ordered import with_preceding
+from moodwire.operators.scoring import SentimentModel
 
 # Delays are whole seconds, so a block of this width has at most as many distinct values.
 _DELAY_BLOCK_SECONDS = 1 << 16
@@ -21,15 +23,19 @@ def _listed_articles() -> Column:
     return F.coalesce(F.when(succeeded(), F.array_compact("articles")), F.array())
 
 
+def _url_count() -> Column:
+    """The number of different non-empty URLs in a successful response; 0 otherwise."""
+    return F.size(F.array_distinct(F.array_remove(F.array_compact(_listed_articles().url), "")))
+
+
 def payload_summary(decoded: DataFrame) -> DataFrame:
     """Per decoded response: its outcome, an error's message, and its articles and URLs."""
-    urls = F.array_remove(F.array_compact(_listed_articles().url), "")
     return decoded.select(
         "poll_id",
         "outcome",
         F.when(F.col("outcome") == "error", F.col("message")).alias("message"),
         F.size(_listed_articles()).alias("article_count"),
-        F.size(F.array_distinct(urls)).alias("url_count"),
+        _url_count().alias("url_count"),
     )
 
 
@@ -98,6 +104,55 @@ def ingest_funnel(responses: DataFrame) -> DataFrame:
     )
 
 
+def page_gaps(responses: DataFrame) -> DataFrame:
+    """Per day, how much of each page was new, to tell whether the feed is polled often enough.
+
+    A page holds only the newest articles. If all of its URLs are new, it doesn't reach back to
+    the page before, and articles in between may be lost: that is a gap. The first page is one too.
+    """
+    pages = responses.select(
+        "poll_id", utc_date(F.col("fetched_at")).alias("fetch_date"), _url_count().alias("urls")
+    )
+    arrivals = url_candidates(sightings(responses)).groupBy(F.col("first_poll_id").alias("poll_id")).count()
+    new = F.coalesce("count", F.lit(0))
+    return (
+        pages.where(F.col("urls") > 0)
+        .join(arrivals, "poll_id", "left")
+        .groupBy("fetch_date")
+        .agg(
+            F.count("*").alias("page_count"),
+            F.count_if(new == F.col("urls")).alias("gap_count"),
+            F.max(new).alias("most_new_urls"),
+            (F.sum(new) / F.sum("urls")).alias("new_share"),
+        )
+    )
+
+
+def edit_effects(seen: DataFrame, scorer: SentimentModel) -> DataFrame:
+    """How labels would move if ingest kept each URL's last headline instead of its first.
+
+    Counts the URLs whose two cleaned headlines differ and are not empty.
+    """
+    copy = F.struct(*SIGHTING_ORDER, "title")
+    ends = (
+        seen.where(F.col("id") != "")
+        .groupBy("id")
+        .agg(F.min(copy).title.alias("first_title"), F.max(copy).title.alias("last_title"))
+    )
+    first, last = F.col("first_title"), F.col("last_title")
+    edited = (
+        ends.where(first != last)
+        .select(clean_text(first).alias("first_title"), clean_text(last).alias("last_title"))
+        .where((first != last) & (first != "") & (last != ""))
+    )
+    scored = scorer.with_score(scorer.with_score(edited, "first_title", "before"), "last_title", "after")
+    before, after = F.col("before"), F.col("after")
+    return scored.groupBy(
+        label_of(before, scorer.threshold).alias("first_sentiment"),
+        label_of(after, scorer.threshold).alias("last_sentiment"),
+    ).agg(F.count("*").alias("article_count"), F.avg(after - before).alias("avg_shift"))
+
+
 def publication_delays(seen: DataFrame) -> DataFrame:
     """Per source, exact percentiles of the seconds from publication to the first sighting.
 

@@ -4,10 +4,11 @@ Beyond the standard model it knows emoticons, idioms, question marks, shouted bo
 special uses of "no", "least", "never so" and "without doubt". Its modifiers are built in, so it
 takes only the valences of words from the lexicon, such as the one published with the model.
 
-Tokens are joined to the lexicon, and only the few that carry a valence go through the rules.
+The rules are array expressions, and only the few tokens that carry a valence go through them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,13 @@ from pyspark.sql import functions as F
 from moodwire.functions.evaluation import with_computed
 from moodwire.functions.labels import DEFAULT_THRESHOLD
 from moodwire.functions.text import words_and_emoticons
-from moodwire.functions.valence import Rules, contrast_factor
-from moodwire.operators.scoring import SentimentModel
+from moodwire.functions.valence import Rules, contrast_factor, listed_valences
+from moodwire.operators.scoring import (
+    BROADCAST_ENTRIES,
+    SentimentModel,
+    collect_if_small,
+    with_looked_up,
+)
 
 # The model's modifiers, idioms and constants, as published.
 BOOSTERS = """
@@ -52,134 +58,169 @@ QUESTION_BONUS, MANY_QUESTIONS_BONUS = 0.18, 0.96
 # Common emoticons, for lexicons that have none.
 EMOTICONS = {":)": 2.0, ":-)": 1.3, ":d": 2.3, ";)": 0.9, "<3": 1.9, ":(": -1.9, ":-(": -1.5, ":/": -1.4}
 
-# The tokens around a word that the rules look at, by their distance from it.
-_CONTEXT = range(-3, 3)
+# Working columns: a text's tokens as written and in lower case, their valences in the lexicon,
+# the place of the first "but", and whether any token is not in capitals.
+_WORKING_COLUMNS = _USES, _TOKENS, _LISTED, _TURN, _CALM = "_uses _tokens _listed _turn _calm".split()
+
+
+class _Word:
+    """A token with its ``valence`` so far. Its neighbours are addressed by their offset from it."""
+
+    def __init__(self, index: Column, valence: Column):
+        self.index = index
+        self.valence = valence
+
+    def token(self, offset: int) -> Column:
+        return F.get(_TOKENS, self.index + offset)
+
+    def has(self, offset: int, *words: str) -> Column:
+        return self.token(offset).isin(*words).eqNullSafe(True)
+
+    def is_rated(self, offset: int) -> Column:
+        return F.get(_LISTED, self.index + offset).isNotNull()
+
+    def is_shouted(self, offset: int) -> Column:
+        return F.col(_CALM) & _is_upper(F.get(_USES, self.index + offset))
+
+    def phrase(self, first: int, last: int) -> Column:
+        """The tokens from one offset to another as one string; null if the text has too few."""
+        tokens = F.slice(_TOKENS, self.index + (first + 1), last - first + 1)
+        return F.when(self.token(first).isNotNull() & self.token(last).isNotNull(), F.array_join(tokens, " "))
 
 
 class FullModel(SentimentModel):
     """Scores texts with the full rules, for a lexicon of ``token``, ``kind`` and ``valence``."""
 
-    def __init__(self, lexicon: DataFrame, rules: Rules = Rules(), threshold: float = DEFAULT_THRESHOLD):
+    def __init__(
+        self,
+        lexicon: DataFrame,
+        rules: Rules = Rules(),
+        threshold: float = DEFAULT_THRESHOLD,
+        broadcast_entries: int = BROADCAST_ENTRIES,
+    ):
         super().__init__(rules, threshold)
+        spark = lexicon.sparkSession
         words = lexicon.where(F.col("kind") == "word").select("token", "valence")
-        emoticons = lexicon.sparkSession.range(1, numPartitions=1).select(
-            F.explode(_table(EMOTICONS)).alias("token", "valence")
+        emoticons = spark.range(1, numPartitions=1).select(
+            F.explode(_as_map(EMOTICONS)).alias("token", "valence")
         )
-        self._words = words.unionByName(emoticons.join(words, "token", "left_anti"))
+        self._lexicon = words.unionByName(emoticons.join(words, "token", "left_anti"))
+        self._words = None
+        if (entries := collect_if_small(self._lexicon, broadcast_entries)) is not None:
+            self._words = spark.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+        self._total = self._sum_of_words()
 
     def _emphasis(self, text: Column) -> Column:
         marks = F.regexp_count(text, F.lit(r"\?"))
         questions = F.when(marks > 3, MANY_QUESTIONS_BONUS).when(marks > 1, marks * QUESTION_BONUS)
         return super()._emphasis(text) + questions.otherwise(0.0)
 
-    def _word_valences(self, texts: DataFrame) -> DataFrame:
-        hits = self._words_in_context(texts).withColumn("valence", self._own_valence())
-        for distance, decay in enumerate(self.rules.booster_decay, start=1):
-            # A neighbour with a valence of its own modifies nothing.
-            modifies = _token(-distance).isNotNull() & ~_is_rated(-distance)
-            steps = [self._boosted(distance, decay), F.col("valence") * self._negation(distance)]
-            if distance == len(self.rules.booster_decay):
-                steps.append(_in_phrase())
-            for step in steps:
-                hits = hits.withColumn("valence", F.when(modifies, step).otherwise(F.col("valence")))
-
-        belittled = (_token(-1) == "least") & ~_is_rated(-1) & ~_is(-2, "at", "very")
-        least = F.when(belittled, self.rules.negation_factor).otherwise(1.0)
-        contrast = contrast_factor(F.col("index"), F.col("turn"), self.rules)
-        return hits.select("text_no", (F.col("valence") * least * contrast).alias("valence"))
-
-    def _words_in_context(self, texts: DataFrame) -> DataFrame:
-        """A row per token that has a valence, with its neighbours and whether those have one."""
-        uses = F.col("uses")
-        split = with_computed(texts, "uses", words_and_emoticons(F.col("text")))
-        turn = F.array_position(F.transform(uses, lambda use: F.lower(use)), self.rules.contrast_word)
-        some_calm = F.exists(uses, lambda use: ~_is_upper(use))
-        hits = (
-            split.select("text_no", uses, turn.alias("turn"), some_calm.alias("some_calm"))
-            .select("*", F.posexplode(uses).alias("index", "use"))
-            .withColumn("token", F.lower("use"))
-            .join(self._words, "token")
+    def _with_valence_sum(self, rows: DataFrame, text: str) -> DataFrame:
+        split = with_computed(rows, _USES, words_and_emoticons(F.col(text)))
+        split = with_computed(split, _TOKENS, F.transform(_USES, lambda use: F.lower(use)))
+        context = {
+            _TURN: F.array_position(_TOKENS, self.rules.contrast_word),
+            _CALM: F.exists(_USES, lambda use: ~_is_upper(use)),
+        }
+        summed = with_computed(self._with_listed(split).withColumns(context), "valence_sum", self._total)
+        return summed.drop(*_WORKING_COLUMNS)
+
+    def _with_listed(self, split: DataFrame) -> DataFrame:
+        if self._words is not None:
+            return split.withColumn(_LISTED, listed_valences(F.col(_TOKENS), self._words))
+
+        def known_words(numbered: DataFrame) -> DataFrame:
+            uses = numbered.select("text_no", F.explode(F.array_distinct(_TOKENS)).alias("token"))
+            entries = F.map_from_entries(F.collect_list(F.struct("token", "valence")))
+            return uses.join(self._lexicon, "token").groupBy("text_no").agg(entries.alias(_LISTED))
+
+        in_order = F.transform(_TOKENS, lambda token: F.col(_LISTED)[token])
+        return with_looked_up(split, known_words).withColumn(_LISTED, in_order)
+
+    def _sum_of_words(self) -> Column:
+        """Pick a text's rated words, pass them through each rule in turn, and add them up."""
+
+        def counts(index: Column) -> Column:
+            word = _Word(index, F.get(_LISTED, index))
+            is_modifier = word.has(0, *BOOSTERS, *DAMPENERS) | (word.has(0, "kind") & word.has(1, "of"))
+            return word.valence.isNotNull() & ~is_modifier
+
+        def apply(rule: Callable[[_Word], Column], words: Column) -> Column:
+            return F.transform(
+                words, lambda word: word.withField("valence", rule(_Word(word["index"], word.valence)))
+            )
+
+        words = F.transform(
+            F.filter(F.sequence(F.lit(0), F.size(_TOKENS)), counts),
+            lambda index: F.struct(index.alias("index"), F.get(_LISTED, index).alias("valence")),
         )
-        for offset in _CONTEXT:
-            use = F.get(uses, F.col("index") + offset)
-            shouted = F.coalesce(F.col("some_calm") & _is_upper(use), F.lit(False))
-            hits = hits.withColumns({f"token[{offset}]": F.lower(use), f"shouted[{offset}]": shouted})
-        hits = hits.drop("uses").where(
-            ~_is(0, *BOOSTERS, *DAMPENERS) & ~(_is(0, "kind") & _is(1, "of"))
-        )
-        for offset in (-3, -2, -1, 1):
-            neighbour = self._words.select(F.col("token").alias(f"rated[{offset}]"))
-            hits = hits.join(neighbour, _token(offset) == F.col(f"rated[{offset}]"), "left")
-        return hits
-
-    def _own_valence(self) -> Column:
-        """The valence after "no", which both has one and negates, and after capitals."""
-        listed = F.col("valence")
-        denied = _is(-1, "no") | _is(-2, "no") | (_is(-3, "no") & _is(-1, "or", "nor"))
-        valence = (
-            F.when(denied, listed * self.rules.negation_factor)
-            .when(_is(0, "no") & _is_rated(1), 0.0)
-            .otherwise(listed)
+        distances = range(1, len(self.rules.booster_decay) + 1)
+        by_neighbours = [partial(self._modified, distance=distance) for distance in distances]
+        for rule in (self._denied, self._shouted, *by_neighbours, self._weighed):
+            words = apply(rule, words)
+        return F.aggregate(words, F.lit(0.0), lambda total, word: total + word.valence)
+
+    def _denied(self, word: _Word) -> Column:
+        """The word "no" negates what follows, and before a rated word has no valence of its own."""
+        denied = word.has(-1, "no") | word.has(-2, "no") | (word.has(-3, "no") & word.has(-1, "or", "nor"))
+        return (
+            F.when(denied, word.valence * self.rules.negation_factor)
+            .when(word.has(0, "no") & word.is_rated(1), 0.0)
+            .otherwise(word.valence)
         )
-        return valence + self._shout(0, valence)
-
-    def _shout(self, offset: int, valence: Column) -> Column:
-        bonus = F.when(valence > 0, self.rules.capitals_bonus).otherwise(-self.rules.capitals_bonus)
-        return F.when(F.col(f"shouted[{offset}]"), bonus).otherwise(0.0)
 
-    def _boosted(self, distance: int, decay: float) -> Column:
-        valence = F.col("valence")
-        boost = F.when(_is(-distance, *BOOSTERS), BOOST).when(_is(-distance, *DAMPENERS), -BOOST)
-        change = F.when(valence < 0, -boost).otherwise(boost) + self._shout(-distance, valence)
-        return valence + F.coalesce(change * decay, F.lit(0.0))
-
-    def _negation(self, distance: int) -> Column:
+    def _shouted(self, word: _Word) -> Column:
+        return word.valence + self._capitals_bonus(word, 0)
+
+    def _capitals_bonus(self, word: _Word, offset: int) -> Column:
+        bonus = self.rules.capitals_bonus
+        return F.when(word.is_shouted(offset), F.when(word.valence > 0, bonus).otherwise(-bonus)).otherwise(0.0)
+
+    def _modified(self, word: _Word, distance: int) -> Column:
+        """Boost and negate by the token this far back, unless that has a valence of its own."""
+        boost = F.when(word.has(-distance, *BOOSTERS), BOOST).when(word.has(-distance, *DAMPENERS), -BOOST)
+        change = boost * F.when(word.valence < 0, -1).otherwise(1) + self._capitals_bonus(word, -distance)
+        boosted = word.valence + F.coalesce(change * self.rules.booster_decay[distance - 1], F.lit(0.0))
+        valence = boosted * self._negation(word, distance)
+        if distance == len(self.rules.booster_decay):
+            valence = _in_phrase(word, valence)
+        modifies = word.token(-distance).isNotNull() & ~word.is_rated(-distance)
+        return F.when(modifies, valence).otherwise(word.valence)
+
+    def _negation(self, word: _Word, distance: int) -> Column:
         """The factor for the token this far back: "never so" and "without doubt" don't negate."""
         stressed, affirmed = F.lit(False), F.lit(False)
         if distance == 2:
-            stressed = _is(-2, "never") & _is(-1, "so", "this")
-            affirmed = _is(-2, "without") & _is(-1, "doubt")
+            stressed = word.has(-2, "never") & word.has(-1, "so", "this")
+            affirmed = word.has(-2, "without") & word.has(-1, "doubt")
         elif distance == 3:
-            stressed = (_is(-3, "never") & _is(-2, "so", "this")) | _is(-1, "so", "this")
-            affirmed = _is(-3, "without") & (_is(-2, "doubt") | _is(-1, "doubt"))
-        negated = _is(-distance, *NEGATORS) | _token(-distance).contains("n't")
+            stressed = (word.has(-3, "never") & word.has(-2, "so", "this")) | word.has(-1, "so", "this")
+            affirmed = word.has(-3, "without") & (word.has(-2, "doubt") | word.has(-1, "doubt"))
+        negated = word.has(-distance, *NEGATORS) | word.token(-distance).contains("n't")
         return (
             F.when(stressed, NEVER_SO_FACTOR)
             .when(negated & ~affirmed, self.rules.negation_factor)
             .otherwise(1.0)
         )
 
+    def _weighed(self, word: _Word) -> Column:
+        """Negate after a bare "least", and weigh by the side of the first "but"."""
+        belittled = word.has(-1, "least") & ~word.is_rated(-1) & ~word.has(-2, "at", "very")
+        least = F.when(belittled, self.rules.negation_factor).otherwise(1.0)
+        return word.valence * least * contrast_factor(word.index, F.col(_TURN), self.rules)
 
-def _in_phrase() -> Column:
-    """The valence of an idiom at or just before the word, less any dampening phrase before it."""
-
-    def phrase(first: int, last: int) -> Column:
-        parts = [_token(first)]
-        for offset in range(first + 1, last + 1):
-            parts += [F.lit(" "), _token(offset)]
-        return F.concat(*parts)
 
+def _in_phrase(word: _Word, valence: Column) -> Column:
+    """The valence of an idiom at or just before the word, less any dampening phrase before it."""
     spans = [(0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)]
-    idiom = F.coalesce(*(_table(IDIOMS)[phrase(*span)] for span in spans), "valence")
-    dampeners = sum(phrase(first, first + 1).isin(DAMPENING_PHRASES).cast("int") for first in (-3, -2))
-    return idiom - dampeners * BOOST
+    idiom = F.coalesce(*(_as_map(IDIOMS)[word.phrase(*span)] for span in spans), valence)
+    dampeners = (word.phrase(first, first + 1).isin(DAMPENING_PHRASES).cast("int") for first in (-3, -2))
+    return idiom - sum(dampeners) * BOOST
 
 
 def _is_upper(use: Column) -> Column:
-    return (use != F.lower(use)) & (use == F.upper(use))
-
-
-def _token(offset: int) -> Column:
-    return F.col(f"token[{offset}]")
-
-
-def _is(offset: int, *words: str) -> Column:
-    return F.coalesce(_token(offset).isin(*words), F.lit(False))
-
-
-def _is_rated(offset: int) -> Column:
-    return F.col(f"rated[{offset}]").isNotNull()
+    return (use == F.upper(use)) & (use != F.lower(use))
 
 
-def _table(entries: Mapping[str, float]) -> Column:
+def _as_map(entries: Mapping[str, float]) -> Column:
     return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))

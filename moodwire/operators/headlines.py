@@ -17,6 +17,7 @@ from moodwire.functions.text import or_unknown, shorten
 from moodwire.operators.matching import KeywordMatcher
 from moodwire.operators.ranking import share_of, top_distinct_rows_per_group
 from moodwire.operators.trends import event_date, timed
+from moodwire.sources.storage import materialize
 
 
 def with_every_label(counts: DataFrame) -> DataFrame:
@@ -124,3 +125,34 @@ def topic_breakdown(scored: DataFrame, topic_keywords: DataFrame) -> DataFrame:
         )
     )
     return totals.withColumn("topic_rank", F.rank().over(Window.orderBy(F.desc("article_count"))))
+
+
+def source_slant(scored: DataFrame, topic_keywords: DataFrame, min_articles: int = 5) -> DataFrame:
+    """Per topic and source, how far its mean score lies above that of all other sources.
+
+    Comparing within a topic tells a source's tone apart from its choice of subjects. A source
+    needs ``min_articles`` on the topic, and so do the others together.
+    """
+    mentions = KeywordMatcher(topic_keywords, "topic").tag(scored, ["title", "text"])
+    own = materialize(
+        mentions.groupBy("topic", or_unknown(F.col("source")).alias("source")).agg(
+            F.count("*").alias("article_count"), F.sum("sentiment_score").alias("score_sum")
+        )
+    )
+    totals = own.groupBy("topic").agg(
+        F.sum("article_count").alias("topic_count"), F.sum("score_sum").alias("topic_sum")
+    )
+    count, other_count = F.col("article_count"), F.col("topic_count") - F.col("article_count")
+    mean, other_mean = F.col("score_sum") / count, (F.col("topic_sum") - F.col("score_sum")) / other_count
+    return (
+        own.join(totals, "topic")
+        .where((count >= min_articles) & (other_count >= min_articles))
+        .select(
+            "topic",
+            "source",
+            "article_count",
+            mean.alias("avg_score"),
+            other_mean.alias("others_avg_score"),
+            (mean - other_mean).alias("slant"),
+        )
+    )

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.csv_fields import ends_in_quotes, split_fields, without_line_end
 from moodwire.operators.ordered import with_blocks
+from moodwire.sources.storage import materialize
+
+# The states that a line can start in, with regard to quotes.
+_STATES = ("outside", "inside")
 
 
 def repair_records(lines: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -18,43 +22,49 @@ def repair_records(lines: DataFrame, blocks: int | None = None) -> DataFrame:
 
     Records end with their file. An empty line outside a record gives no row.
     """
-    line = F.col("line")
-    steps = with_blocks(lines, "line_id", blocks).select(
-        "file_name", "block", "line_id", without_line_end(F.col("value")).alias("line")
-    )
-    steps = steps.withColumns(
-        {"open_from_outside": ends_in_quotes(line, False), "open_from_inside": ends_in_quotes(line, True)}
-    )
-    traced = _trace(steps, ["file_name", "block"], "line_id")
-    before = _rows_before(["file_name", "block"], "line_id")
-    for state in _STATES:
-        starts_here = F.when(~F.col(f"continues_if_{state}"), F.col("line_id"))
-        traced = traced.withColumn(
-            f"start_if_{state}", F.coalesce(starts_here, F.max(starts_here).over(before))
-        )
-
-    located = traced.join(_block_entries(traced), ["file_name", "block"]).select(
+    lines = lines.select("line_id", "file_name", without_line_end(F.col("value")).alias("line"))
+    parts = materialize(_parts_of_long_records(lines, blocks))
+    located = lines.join(parts, "line_id", "left")
+    whole = located.where(F.isnull("first_line_id") & (F.col("line") != "")).select(
+        F.col("line_id").alias("first_line_id"),
         "file_name",
-        "line_id",
-        "line",
-        F.coalesce(_true_trace("start_if"), "carried_start").alias("first_line_id"),
-        (_true_trace("continues_if") | F.col("open_from_outside")).alias("is_part"),
-    )
-    whole = located.where(~F.col("is_part") & (line != "")).select(
-        "first_line_id", "file_name", F.lit(1).alias("line_count"), F.col("line").alias("record")
+        F.lit(1).alias("line_count"),
+        F.col("line").alias("record"),
     )
-    parts = F.sort_array(F.collect_list(F.struct("line_id", "line")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))
     joined = (
-        located.where("is_part")
+        located.where(F.isnotnull("first_line_id"))
         .groupBy("first_line_id", "file_name")
-        .agg(F.count("*").cast("int").alias("line_count"), F.array_join(parts.line, "\n").alias("record"))
+        .agg(F.count("*").cast("int").alias("line_count"), F.array_join(in_order.line, "\n").alias("record"))
     )
     return whole.unionByName(joined).select(
         "first_line_id", "file_name", "line_count", split_fields(F.col("record")).alias("fields")
     )
 
 
-_STATES = ("outside", "inside")
+def _parts_of_long_records(lines: DataFrame, blocks: int | None) -> DataFrame:
+    """The ``first_line_id`` for each ``line_id`` that leaves a quote open or finds one open.
+
+    The windows see two flags per line, and none of the text.
+    """
+    steps = with_blocks(lines, "line_id", blocks).select(
+        "file_name",
+        "block",
+        "line_id",
+        *(ends_in_quotes(F.col("line"), state == "inside").alias(f"open_from_{state}") for state in _STATES),
+    )
+    traced = _trace(materialize(steps), ["file_name", "block"], "line_id")
+    before = _rows_before(["file_name", "block"], "line_id")
+    for state in _STATES:
+        starts_here = F.when(~F.col(f"continues_if_{state}"), F.col("line_id"))
+        traced = traced.withColumn(
+            f"start_if_{state}", F.coalesce(starts_here, F.max(starts_here).over(before))
+        )
+    return (
+        traced.join(_block_entries(traced), ["file_name", "block"])
+        .where(_true_trace("continues_if") | F.col("open_from_outside"))
+        .select("line_id", F.coalesce(_true_trace("start_if"), "carried_start").alias("first_line_id"))
+    )
 
 
 def _rows_before(keys: list[str], order: str) -> Window:
@@ -101,4 +111,5 @@ def _block_entries(traced: DataFrame) -> DataFrame:
 
 
 def _true_trace(prefix: str) -> Column:
-    return F.when(F.col("starts_inside"), F.col(f"{prefix}_inside")).otherwise(F.col(f"{prefix}_outside"))
+    outside, inside = (F.col(f"{prefix}_{state}") for state in _STATES)
+    return F.when(F.col("starts_inside"), inside).otherwise(outside)

@@ -2,7 +2,9 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,27 @@ BROADCAST_ENTRIES = 250_000
 BROADCAST_TOKEN_BYTES = 16 << 20
 
 
+def collect_if_small(lexicon: DataFrame, max_entries: int) -> pa.Table | None:
+    """The whole lexicon if it is small enough to broadcast, else None."""
+    entries, size = lexicon.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
+    fits = entries <= max_entries and (size or 0) <= BROADCAST_TOKEN_BYTES
+    return lexicon.toArrow() if fits else None
+
+
+def with_looked_up(rows: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Number the rows as ``text_no``, and add to each the row that ``look_up`` gives for it."""
+    if rows.isStreaming:
+        raise ValueError("a lexicon this large is joined to the tokens; score inside foreachBatch")
+    numbered = materialize(rows.withColumn("text_no", F.monotonically_increasing_id()))
+    return numbered.join(look_up(numbered), "text_no", "left").drop("text_no")
+
+
 class SentimentModel(ABC):
-    """Scores a text by the sum of its words' valences, each adjusted for its context."""
+    """Scores a text by the sum of its words' valences, each adjusted for its context.
+
+    A lexicon of ordinary size is broadcast, and scoring then needs no shuffle and works on
+    streams. A larger one, such as one learned from a big corpus, is joined to the tokens.
+    """
 
     def __init__(self, rules: Rules, threshold: float):
         self.rules = rules
@@ -48,17 +69,9 @@ class SentimentModel(ABC):
     def _emphasis(self, text: Column) -> Column:
         return exclamation_emphasis(text, self.rules)
 
-    def _with_valence_sum(self, rows: DataFrame, text: str) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("this model joins tokens to its lexicon; use it inside foreachBatch")
-        numbered = materialize(rows.withColumn("text_no", F.monotonically_increasing_id()))
-        valences = self._word_valences(numbered.select("text_no", F.col(text).alias("text")))
-        sums = valences.groupBy("text_no").agg(F.sum("valence").alias("valence_sum"))
-        return numbered.join(sums, "text_no", "left").fillna(0.0, "valence_sum").drop("text_no")
-
     @abstractmethod
-    def _word_valences(self, texts: DataFrame) -> DataFrame:
-        """From rows of ``text_no`` and ``text`` to ``text_no`` and each word's ``valence``."""
+    def _with_valence_sum(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add ``valence_sum``, which is 0 for a text without a known word."""
 
 
 class Scorer(SentimentModel):
@@ -66,9 +79,6 @@ class Scorer(SentimentModel):
 
     A token of kind ``word`` carries a valence. A ``booster`` or ``negator`` changes the words
     among the next three tokens. Capitals, "but" and exclamation marks count too.
-
-    A lexicon of ordinary size is broadcast, and scoring then needs no shuffle and works on
-    streams. A larger one, such as one learned from a big corpus, is joined to the tokens.
     """
 
     def __init__(
@@ -81,24 +91,23 @@ class Scorer(SentimentModel):
         super().__init__(rules, threshold)
         self._lexicon = lexicon.select("token", "kind", "valence")
         self._words = None
-        entries, size = self._lexicon.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
-        if entries <= broadcast_entries and (size or 0) <= BROADCAST_TOKEN_BYTES:
-            context = lexicon.sparkSession.sparkContext
-            self._words = WordList.of(self._lexicon.toArrow()).broadcast(context)
+        if (entries := collect_if_small(self._lexicon, broadcast_entries)) is not None:
+            self._words = WordList.of(entries).broadcast(lexicon.sparkSession.sparkContext)
 
     def _with_valence_sum(self, rows: DataFrame, text: str) -> DataFrame:
         if self._words is None:
-            return super()._with_valence_sum(rows, text)
+            summed = with_looked_up(rows, lambda numbered: self._sum_by_join(numbered, F.col(text)))
+            return summed.fillna(0.0, "valence_sum")
         return rows.withColumn("valence_sum", valence_sum(F.col(text), self._words, self.rules))
 
-    def _word_valences(self, texts: DataFrame) -> DataFrame:
-        rules, text = self.rules, F.col("text")
-        uses = texts.select(
+    def _sum_by_join(self, numbered: DataFrame, text: Column) -> DataFrame:
+        rules = self.rules
+        uses = numbered.select(
             "text_no",
-            text,
+            text.alias("text"),
             text.rlike("[a-z]").alias("mixed_case"),
             F.array_position(tokens(F.lower(text)), rules.contrast_word).alias("turn"),
-        ).select("text_no", "mixed_case", "turn", F.posexplode(tokens(text)).alias("index", "use"))
+        ).select("*", F.posexplode(tokens(F.col("text"))).alias("index", "use"))
         known = uses.withColumn("token", F.lower("use")).join(self._lexicon, "token")
         in_text = Window.partitionBy("text_no").orderBy("index")
 
@@ -117,4 +126,5 @@ class Scorer(SentimentModel):
         )
         contrast = contrast_factor(F.col("index"), F.col("turn"), rules)
         adjusted = (F.col("valence") + F.signum("valence") * boost) * negation * contrast
-        return known.select("text_no", F.when(F.col("kind") == "word", adjusted).alias("valence"))
+        words = known.select("text_no", F.when(F.col("kind") == "word", adjusted).alias("valence"))
+        return words.groupBy("text_no").agg(F.sum("valence").alias("valence_sum"))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.sources.storage import materialize
+from moodwire.sources.storage import Steps
 
 
 class Progress(NamedTuple):
@@ -32,7 +32,7 @@ def solve(
     Returns ``key``, ``x`` and ``residual``.
 
     The steps are arranged as by Chronopoulos and Gear (1989), with Jacobi preconditioning:
-    each needs one product, one stored table and one row of totals on the driver.
+    each needs one product, one stored table and one collected row of totals.
     """
     x, residual, b = F.col("x"), F.col("residual"), F.col("b")
     scaled = residual / F.col("diagonal")
@@ -40,11 +40,13 @@ def solve(
     state = system.select(key, "b", "shift", "diagonal").withColumns(
         {"x": zero, "residual": b, "direction": zero, "image": zero}
     )
+    steps = Steps()
     step_size = previous_norm = None
     for _ in range(max_steps):
         product = multiply(state.select(key, scaled.alias("value")))
         mapped = F.coalesce("value", zero) + F.col("shift") * scaled
-        state = materialize(state.join(product, key, "left").select(*state.columns, mapped.alias("mapped")))
+        with_product = state.join(product, key, "left")
+        state = steps.store(with_product.select(*state.columns, mapped.alias("mapped")))
         norm, curvature, *progress = state.agg(
             F.sum(residual * scaled),
             F.sum(F.col("mapped") * scaled),

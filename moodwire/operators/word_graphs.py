@@ -10,7 +10,7 @@ from moodwire.operators.comments import labelled
 from moodwire.operators.keywords import each_distinct_keyword, neighbour_pairs
 from moodwire.operators.solver import Progress, solve
 from moodwire.operators.vocabulary import BROADCAST_WORDS, Vocabulary
-from moodwire.sources.storage import materialize
+from moodwire.sources.storage import Steps, materialize
 
 
 def keyword_centrality(
@@ -72,7 +72,7 @@ def keyword_centrality(
 def expand_lexicon(
     comments: DataFrame,
     lexicon: DataFrame,
-    rounds: int = 10,
+    passes: int = 10,
     min_comments: int = 5,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
@@ -89,10 +89,11 @@ def expand_lexicon(
     counts = uses.groupBy("word").agg(F.count("*").alias("comment_count"))
     vocabulary = Vocabulary(counts.join(known, "word", "left"), "comment_count", broadcast_words)
     values = vocabulary.words.select("word_id", F.coalesce("fixed", F.lit(0.0)).alias("value"))
+    steps = Steps()
     with _by_comment(uses, vocabulary) as numbered:
-        for _ in range(rounds):
+        for _ in range(passes):
             spread = _through_comments(numbered, vocabulary, values, F.avg)
-            values = materialize(
+            values = steps.store(
                 spread.join(vocabulary.words, "word_id").select(
                     "word_id", F.coalesce("fixed", "value").alias("value")
                 )

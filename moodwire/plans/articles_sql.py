@@ -1,4 +1,4 @@
-"""Reference SQL for the queries on articles and messages that wait to be scored."""
+"""DuckDB SQL that states the results of the queries on articles and messages that wait to be scored."""
 
 from moodwire.plans import shared_sql as sql
 

@@ -29,6 +29,11 @@ def trailer_sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame
     return comments.sentiment_breakdown(_comments(spark, data_dir))
 
 
+def best_received_trailers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best liked trailers, ranked so that a few kind comments can't beat many."""
+    return comments.best_received(_comments(spark, data_dir))
+
+
 def trailer_sentiment_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trailer's mean label by day, and up to each day."""
     return comments.sentiment_over_time(_comments(spark, data_dir))

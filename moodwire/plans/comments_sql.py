@@ -1,4 +1,4 @@
-"""Reference SQL for the queries on the typed table of trailer comments."""
+"""DuckDB SQL that states the results of the queries on the typed table of trailer comments."""
 
 from moodwire.plans import shared_sql as sql
 
@@ -18,6 +18,17 @@ SELECT video_title, {_LABEL_COUNTS},
     (positive_count - negative_count) / nullif(positive_count + neutral_count + negative_count, 0) AS avg_sentiment
 FROM ({sql.TITLED_COMMENTS}) GROUP BY video_title"""
 
+BEST_RECEIVED_TRAILERS = f"""
+WITH rated AS (
+    SELECT video_title, count(*) AS labelled_count, avg(sentiment) AS avg_sentiment,
+        list(sentiment) || [-1, 0, 1] AS padded
+    FROM ({sql.TITLED_COMMENTS}) WHERE sentiment IN (-1, 0, 1) GROUP BY video_title)
+SELECT row_number() OVER (ORDER BY round(lower_bound, 12) DESC, video_title)::INT AS place, *
+FROM (SELECT * EXCLUDE padded,
+          list_avg(padded) - 1.96 * sqrt(list_var_pop(padded) / (len(padded) + 1)) AS lower_bound
+      FROM rated)
+QUALIFY place <= 20"""
+
 TRAILER_SENTIMENT_OVER_TIME = f"""
 SELECT DISTINCT video_title, posted_date, (posted_date - min(posted_date) OVER so_far)::INT AS day_number,
     count(*) OVER one_day AS comment_count, avg(sentiment) OVER one_day AS day_avg,

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries on the lines of raw comment exports."""
+"""DuckDB SQL that states the results of the queries on the lines of raw comment exports."""
 
 from moodwire.plans import shared_sql as sql
 

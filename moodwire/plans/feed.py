@@ -89,6 +89,17 @@ def feed_ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.ingest_funnel(read_feed_responses(spark, data_dir, "url", "title"))
 
 
+def feed_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the pages without any known URL, before which the poller may have missed articles."""
+    return feed_health.page_gaps(read_feed_responses(spark, data_dir, "url"))
+
+
+def edited_headline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the headline edits that ingest drops as repeats would have changed the labels."""
+    scorer = Scorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    return feed_health.edit_effects(_sightings(spark, data_dir, "url", "title"), scorer)
+
+
 def feed_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each source's articles take from publication to ingest."""
     return feed_health.publication_delays(_sightings(spark, data_dir, "url", "source", "published_at"))

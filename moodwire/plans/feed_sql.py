@@ -1,4 +1,4 @@
-"""Reference SQL for the queries on the news feed."""
+"""DuckDB SQL that states the results of the queries on the news feed."""
 
 from moodwire.plans import shared_sql as sql
 
@@ -72,6 +72,28 @@ SELECT fetch_date, response_count, failed_count, count(fate) AS sighting_count,
     count(*) FILTER (fate = 'published') AS published_count
 FROM days LEFT JOIN fates USING (fetch_date) GROUP BY ALL"""
 
+FEED_PAGE_GAPS = f"""
+WITH urls AS (
+    SELECT DISTINCT poll_id, fetched_at::DATE AS fetch_date, id,
+        poll_id = min(poll_id) OVER (PARTITION BY id) AS is_new
+    FROM ({sql.sightings()}) WHERE id <> ''),
+pages AS (SELECT poll_id, fetch_date, count(*) AS listed, count(*) FILTER (is_new) AS new FROM urls GROUP BY ALL)
+SELECT fetch_date, count(*) AS page_count, count(*) FILTER (new = listed) AS gap_count,
+    max(new) AS most_new_urls, sum(new) / sum(listed) AS new_share
+FROM pages GROUP BY fetch_date"""
+
+EDITED_HEADLINE_LABELS = f"""
+WITH ends AS (
+    SELECT first(title ORDER BY poll_id, article_pos) AS first_title,
+        last(title ORDER BY poll_id, article_pos) AS last_title
+    FROM (SELECT * REPLACE ({sql.cleaned("title")} AS title) FROM ({sql.sightings()}))
+    WHERE id <> '' GROUP BY id),
+edited AS (FROM ends WHERE first_title <> last_title AND first_title <> '' AND last_title <> ''),
+half_scored AS ({sql.with_score("edited", "first_title", "first_score")})
+SELECT {sql.label("first_score")} AS first_sentiment, {sql.label("last_score")} AS last_sentiment,
+    count(*) AS article_count, avg(last_score - first_score) AS avg_shift
+FROM ({sql.with_score("half_scored", "last_title", "last_score")}) GROUP BY ALL"""
+
 FEED_DELAY_BY_SOURCE = f"""
 SELECT source, count(*) AS article_count, count(*) FILTER (delay < 0) AS early_count,
     list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_seconds,

@@ -49,6 +49,11 @@ def topic_sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return headlines.topic_breakdown(_scored(spark, data_dir), keywords)
 
 
+def source_topic_slant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each source writes about a topic than the other sources do."""
+    return headlines.source_slant(_scored(spark, data_dir), read_table(spark, data_dir, "topic_keywords"))
+
+
 def headline_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics found without a keyword list, each with its top words, volume and sentiment."""
     return clustering.discover_topics(_scored(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries on the table of scored articles."""
+"""DuckDB SQL that states the results of the queries on the table of scored articles."""
 
 from moodwire.plans import shared_sql as sql
 
@@ -47,6 +47,16 @@ SELECT topic, count(arrival_seq) AS article_count, {sql.LABEL_COUNTS},
 FROM (SELECT DISTINCT topic FROM topic_keywords) LEFT JOIN ({sql.TOPIC_MENTIONS}) USING (topic)
 GROUP BY topic"""
 
+SOURCE_TOPIC_SLANT = f"""
+WITH mentions AS (
+    SELECT topic, coalesce(source, 'unknown') AS source, sentiment_score::DOUBLE AS score
+    FROM ({sql.TOPIC_MENTIONS})),
+own AS (SELECT topic, source, count(*) AS article_count, avg(score) AS avg_score FROM mentions GROUP BY ALL)
+SELECT own.*, avg(score) AS others_avg_score, avg_score - avg(score) AS slant
+FROM own JOIN mentions other ON other.topic = own.topic AND other.source <> own.source
+WHERE article_count >= 5
+GROUP BY own.topic, own.source, article_count, avg_score HAVING count(*) >= 5"""
+
 DAILY_LABEL_SHARE = f"""
 WITH days AS (
     SELECT event_time::DATE AS event_date, label AS sentiment, count(*) AS total,

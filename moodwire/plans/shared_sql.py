@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments that several queries' reference statements share.
+"""DuckDB SQL fragments that the statements of several queries share.
 
 The statements expect the input tables as views under their own names.
 """

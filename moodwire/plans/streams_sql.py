@@ -1,4 +1,4 @@
-"""Reference SQL for the streaming jobs: their final output, stated as one batch query."""
+"""DuckDB SQL that states each streaming job's final output as one batch query."""
 
 from moodwire.plans import shared_sql as sql
 

@@ -36,7 +36,14 @@ class _NumberedTable:
         return self._numbered(number).exists()
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
+        """One more than the highest committed number; 0 if nothing is committed."""
+        newest = self.folder.last_name(self._PREFIX)
+        return int(newest.removeprefix(self._PREFIX)) + 1 if newest else 0
+
+    def read_newest(self) -> DataFrame:
+        """The rows under the highest committed number."""
+        number = self.next_number() - 1
+        return self._read([self._numbered(number).uri] if number >= 0 else [])
 
     def _numbered(self, number: int) -> Folder:
         return self.folder / f"{self._PREFIX}{number:012d}"
@@ -49,7 +56,7 @@ class _NumberedTable:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None or (self.folder / f"_writer-{query_id}").exists():
             return
-        if self.folder.names("_writer-") or self.numbers():
+        if self.folder.names("_writer-") or self.next_number():
             raise RuntimeError(
                 f"{self.folder.uri} was filled by another job or checkpoint; "
                 "resume from that checkpoint or write to a new location"
@@ -96,10 +103,10 @@ class SnapshotTable(_NumberedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 3):
         super().__init__(spark, path, schema)
         self._keep = keep
-        self._written: dict[str, list[OwnFolder]] = {}
+        self._written: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
-        return self._read([self._numbered(number).uri for number in self.numbers()[-1:]])
+        return self.read_newest()
 
     def replace(
         self,
@@ -119,22 +126,26 @@ class SnapshotTable(_NumberedTable):
             rows.select(self._empty.columns).write.partitionBy(*partition_by).parquet(draft.uri)
             if check:
                 check(self._read([draft.uri]))
-            self._supersede("", draft.move_to(self._numbered(version)))
-
-    def _supersede(self, key: str, newest: OwnFolder) -> None:
-        history = self._written.setdefault(key, [])
-        history.append(newest)
-        if len(history) > self._keep:
-            history.pop(0).discard()
+            self._written.append(draft.move_to(self._numbered(version)))
+        if len(self._written) > self._keep:
+            self._written.pop(0).discard()
 
 
-class SlicedTable(SnapshotTable):
+class SlicedTable(_NumberedTable):
     """A table whose versions hold only the time slices that changed.
 
     An update then costs as much as the slices it touches, however long the history is.
     Rows name their slice in a whole-number column ``slice``, which is not read back.
+    Of the copies of a slice that this object wrote, the last ``keep`` stay.
     """
 
+    _PREFIX = "version-"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 3):
+        super().__init__(spark, path, schema)
+        self._keep = keep
+        self._written: dict[str, list[OwnFolder]] = {}
+
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """The current rows of the given slices, or of all."""
         current = {}
@@ -163,4 +174,13 @@ class SlicedTable(SnapshotTable):
         finally:
             changes.unpersist()
         for name in committed.names("slice="):
-            self._supersede(name, committed / name)
+            self._supersede(name, committed)
+
+    def _supersede(self, slice_name: str, version: OwnFolder) -> None:
+        holders = self._written.setdefault(slice_name, [])
+        holders.append(version)
+        if len(holders) > self._keep:
+            oldest = holders.pop(0)
+            (oldest / slice_name).discard()
+            if not oldest.names("slice="):
+                oldest.discard()

@@ -1,17 +1,20 @@
 """Folders on whatever file system Spark is set up for, and shared scratch space."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# All scratch space of this process lies in a folder of this name.
+_RUN_FOLDER = f"moodwire-{uuid.uuid4().hex}"
+_scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
+
 
 class Folder:
-    """A folder that the driver can list and publish into, on HDFS, a mount or a local disk."""
+    """A folder to list and publish into, on HDFS, a mount or a local disk."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
@@ -36,6 +39,11 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def last_name(self, prefix: str) -> str | None:
+        """The last of :meth:`names`, without a call to the JVM for each of the others."""
+        found = self._fs.globStatus((self / f"{prefix}*")._path)
+        return found[-1].getPath().getName() if found else None
+
     def scratch(self, purpose: str) -> "OwnFolder":
         """A folder inside this one, under a name that no other run can have."""
         return OwnFolder(self.spark, f"{self.uri}/{purpose}-{uuid.uuid4().hex}")
@@ -65,18 +73,60 @@ class OwnFolder(Folder):
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
+    def discard_at_exit(self) -> None:
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder that every executor can reach, under ``spark.checkpoint.dir``."""
-    return Folder(spark, _shared_root(spark)).scratch(purpose)
+    """A new folder that every executor can reach, under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or the enclosing :func:`scratch_scope`.
+    """
+    run = OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER}")
+    run.discard_at_exit()
+    folder = run.scratch(purpose)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block takes, so that a stream doesn't pile it up."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives lost executors."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Steps:
+    """Materializes the steps of an iterative job. Each step's table replaces the one before."""
+
+    def __init__(self):
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "step")
+        stored = _store(rows, folder)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -86,7 +136,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    private = tempfile.mkdtemp(prefix="moodwire-")
-    atexit.register(shutil.rmtree, private, ignore_errors=True)
-    context.setCheckpointDir(f"file://{private}")
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.json_codec import decode_value, encode_value
+from moodwire.sources.storage import materialize
 from moodwire.sources.tables import watch_folder
 
 
@@ -21,15 +22,19 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_export_lines`, at the cost of a sort: ``line_id`` rises within a file."""
+    """Like :func:`read_export_lines`, but ``line_id`` rises within a file and never changes.
+
+    That costs a sort and a stored copy: another sort could cut the lines into other ranges.
+    """
     located = _text_lines(spark, path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("position"),
         "value",
     )
-    return located.orderBy("file_name", "piece", "position").select(
-        F.monotonically_increasing_id().alias("line_id"), "file_name", "value"
+    in_order = located.orderBy("file_name", "piece", "position")
+    return materialize(
+        in_order.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "value")
     )
 
 

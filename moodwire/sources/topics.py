@@ -46,10 +46,9 @@ class FolderTopic:
         self._table.append(stamped, batch_id)
 
     def next_seq(self) -> int:
-        newest = self._table.numbers()[-1:]
-        if not newest:
+        if not self._table.next_number():
             return 0
-        return self._table.read_batches(newest).agg(F.max("arrival_seq")).first()[0] + 1
+        return self._table.read_newest().agg(F.max("arrival_seq")).first()[0] + 1
 
 
 class KafkaTopic:

@@ -1,8 +1,8 @@
 """Ingest: from polled feed responses to a topic of clean articles, each URL once.
 
 ``dropDuplicates`` would keep an arbitrary copy within a micro-batch, and would send all copies
-of a hot URL to one task. Both jobs here use an aggregate instead, which picks the first copy
-and combines before the shuffle, and emit a group in the batch that creates it.
+of a hot URL to one task. Both jobs here keep their state in an aggregate instead, which combines
+before the shuffle, and emit a group in the batch that creates it.
 """
 
 import logging
@@ -25,33 +25,35 @@ FRESH_SIGHTINGS = "poll_id bigint, article_pos int, id string, fetched_at timest
 
 
 def ingest_job(payloads: DataFrame, topic: Topic, failures_path: str, checkpoint: str) -> StreamJob:
-    """Publish the first copy of every article, and record failed and unreadable responses."""
+    """Publish the first copy of every article, and record failed and unreadable responses.
+
+    URLs are remembered for good, so the state holds them alone and none of the texts. A batch
+    is made of two kinds of rows: the decoded responses, and the ``id`` of each URL that is new.
+    """
     spark = payloads.sparkSession
-    seen = feed.sightings(feed.decode_payloads(payloads, "url", "title", "description", "source"))
-    firsts = (
-        seen.withColumn("batch", F.current_timestamp())
+    failures = AppendTable(spark, failures_path, FAILURES)
+    failed = F.col("outcome") != "ok"
+    responses = feed.decode_payloads(payloads, "url", "title", "description", "source")
+    responses = responses.withColumn("body", F.when(failed, F.col("body")))
+    new_ids = (
+        feed.sightings(feed.decode_payloads(payloads, "url"))
+        .withColumn("batch", F.current_timestamp())
         .groupBy("id")
-        .agg(feed.earliest(seen.columns).alias("first"), _all_in_this_batch(F.col("batch")).alias("new"))
+        .agg(_all_in_this_batch(F.col("batch")).alias("new"))
         .where("new")
-        .select("id", "first.*")
+        .select("id")
     )
 
-    def publish(articles: DataFrame, batch_id: int) -> None:
-        topic.publish(encode_articles(in_sequence(articles, feed.SIGHTING_ORDER, topic.next_seq())), batch_id)
-
-    failures = AppendTable(spark, failures_path, FAILURES)
-
-    def report(responses: DataFrame, batch_id: int) -> None:
-        if (stored := failures.append(responses, batch_id)) is not None:
-            log.warning("batch %d: %d feed responses failed, see %s", batch_id, stored.count(), failures_path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if (stored := failures.append(batch.where(failed), batch_id)) is not None:
+            log.warning("batch %d: %d responses failed, see %s", batch_id, stored.count(), failures_path)
+        firsts = feed.first_sightings(feed.sightings(batch)).join(batch.select("id"), "id", "left_semi")
+        numbered = in_sequence(firsts, feed.SIGHTING_ORDER, topic.next_seq())
+        topic.publish(encode_articles(feed.with_headline(feed.as_articles(numbered))), batch_id)
 
-    articles = feed.with_headline(feed.as_articles(firsts))
-    failed = feed.decode_payloads(payloads, "url").where(F.col("outcome") != "ok")
-    outputs = [
-        each_batch(articles, f"{checkpoint}/articles", publish, "update", defaults=LARGE_STATE),
-        each_batch(failed, f"{checkpoint}/failures", report),
-    ]
-    return StreamJob(spark, [outputs], lambda: decode_messages(topic.read()).select(*ARTICLE_COLUMNS))
+    both = responses.unionByName(new_ids, allowMissingColumns=True)
+    query = each_batch(both, checkpoint, publish, "update", defaults=LARGE_STATE)
+    return StreamJob(spark, [[query]], lambda: decode_messages(topic.read()).select(*ARTICLE_COLUMNS))
 
 
 def expiring_dedup_job(
@@ -83,13 +85,15 @@ def expiring_dedup_job(
             _all_in_this_batch(F.when(in_second, F.col("batch"))).alias("new"),
         )
     )
-    was_away = F.isnull("previous") | (micros_between(F.col("previous"), F.col("first.fetched_at")) > memory)
+    absence = micros_between(F.col("previous"), F.col("first.fetched_at"))
+    was_away = F.isnull("previous") | (absence > memory)
     fresh = pairs.where(F.col("new") & was_away).select("id", "first.*")
 
     table = AppendTable(spark, output, FRESH_SIGHTINGS)
     # Expired URLs are dropped with the next data; a batch just for that would emit nothing.
     defaults = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return StreamJob(spark, [[each_batch(fresh, checkpoint, table.append, "update", defaults=defaults)]], table.read)
+    query = each_batch(fresh, checkpoint, table.append, "update", defaults=defaults)
+    return StreamJob(spark, [[query]], table.read)
 
 
 def _all_in_this_batch(batch_time: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodwire.session import overridden
+from moodwire.sources.storage import scratch_scope
 
 # For state that grows with the data: keep it on disk and checkpoint only its changes.
 LARGE_STATE = {
@@ -16,6 +17,7 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 0.05
 
 
@@ -40,18 +42,21 @@ def each_batch(
     An aggregate's batch is always computed in full first: that is what commits its state,
     also when ``handle`` skips a batch that it has stored before.
     """
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if mode != "append":
+    # Spark turns adaptive execution off for a stream with state. The handler's own queries have
+    # none, and need it to split skewed joins and to merge small partitions.
+    settings = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+    stateful = mode != "append"
+
+    def run_handler(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(), overridden(batch.sparkSession, settings), ExitStack() as cleanup:
+            if cache or stateful:
+                cleanup.callback(batch.persist().unpersist)
+            if stateful:
                 batch.count()
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return Output(writer.foreachBatch(handle_cached if cache or mode != "append" else handle), defaults)
+    return Output(writer.foreachBatch(run_handler), defaults)
 
 
 @dataclass(frozen=True)

@@ -50,8 +50,8 @@ def test_centrality_of_stars_and_islands_when_words_are_too_many_to_broadcast(fr
 
 def test_expansion_is_the_same_when_words_are_too_many_to_broadcast(spark, awkward_dir, lexicon):
     rows = read_table(spark, awkward_dir, "trailer_comments")
-    split = word_graphs.expand_lexicon(rows, lexicon, rounds=2, broadcast_words=4)
-    assert_rows(split, rows_of(word_graphs.expand_lexicon(rows, lexicon, rounds=2)))
+    split = word_graphs.expand_lexicon(rows, lexicon, passes=2, broadcast_words=4)
+    assert_rows(split, rows_of(word_graphs.expand_lexicon(rows, lexicon, passes=2)))
 
 
 def test_learned_valences_have_nearly_the_least_loss(spark, data_dir):

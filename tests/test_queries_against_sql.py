@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives its result, on sample, awkward and empty tables."""
+"""Every query that is stated in SQL gives that result, on sample, awkward and empty tables."""
 
 import importlib
 

@@ -8,6 +8,7 @@ from moodwire.functions.valence import Rules
 from moodwire.operators.full_model import FullModel
 from moodwire.operators.scoring import Scorer
 from moodwire.plans.articles import full_model_headline_scores, headline_scores
+from moodwire.sources.tables import read_table, watch_folder
 from moodwire.sources.text_files import read_word_list
 from tests.awkward_tables import GAPS, WORDS
 from tests.compare import rows_of
@@ -129,6 +130,23 @@ def test_full_model_special_cases(frame, full_model):
     assert scores(frame, full_model, expected) == expected
 
 
+def test_full_model_is_the_same_with_a_joined_lexicon(spark, sample_dir):
+    lexicon = read_table(spark, sample_dir, "sentiment_lexicon")
+    comments = read_table(spark, sample_dir, "trailer_comments").select("comment_id", "comment_text")
+    broadcast = FullModel(lexicon).with_score(comments, "comment_text", "score")
+    joined = FullModel(lexicon, broadcast_entries=0).with_score(comments, "comment_text", "score")
+    assert broadcast.columns == joined.columns == [*comments.columns, "score"]
+    assert rows_of(broadcast) == rows_of(joined)
+
+
+def test_full_model_scores_a_stream(spark, frame, full_model, tmp_path):
+    frame("title string", [("The book was good.",), (None,)]).write.parquet(str(tmp_path / "in"))
+    scored = full_model.with_score(watch_folder(spark, str(tmp_path / "in"), "title string"), "title", "score")
+    writer = scored.writeStream.format("memory").queryName("full_model_scores")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert rows_of(spark.table("full_model_scores")) == [("The book was good.", 0.4404), (None, 0.0)]
+
+
 def test_the_models_mostly_agree_on_sample_headlines(spark, sample_dir):
     standard = {seq: label for seq, _, label in rows_of(headline_scores(spark, sample_dir))}
     full = {seq: label for seq, _, label in rows_of(full_model_headline_scores(spark, sample_dir))}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.sources.committed import AppendTable, SlicedTable, SnapshotTable
-from moodwire.sources.storage import materialize, scratch_folder
+from moodwire.sources.storage import Folder, Steps, materialize, scratch_folder, scratch_scope
 from moodwire.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.compare import assert_rows
 
@@ -79,6 +79,7 @@ def test_an_upsert_rewrites_only_the_slices_that_it_touches(spark, frame, tmp_pa
     add(2, [])
     add(3, [(2, 100), (4, 100)])
     assert table.read([-1]).inputFiles() == untouched
+    assert table.numbers() == [0, 3]
     assert_rows(table.read(), [(-1, 1), (2, 111), (3, 1), (4, 110)])
 
 
@@ -88,6 +89,27 @@ def test_scratch_space_is_under_the_shared_checkpoint_folder(spark):
     assert all(shared in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def stored(rows) -> bool:
+    return all(Folder(rows.sparkSession, name).exists() for name in rows.inputFiles())
+
+
+def test_a_scope_frees_its_own_scratch_space_only(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(before)
+        assert stored(inside)
+    assert stored(before) and not stored(inside)
+    assert stored(materialize(before))
+
+
+def test_an_iterative_job_keeps_only_its_latest_step(spark):
+    steps = Steps()
+    first = steps.store(spark.range(2))
+    second = steps.store(first.select((F.col("id") + 10).alias("id")))
+    assert not stored(first)
+    assert_rows(second, [(10,), (11,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -93,6 +93,9 @@ def test_ingest_publishes_in_order_and_records_failures(spark, frame, places):
     ]
     failures = spark.read.parquet(f"{places[0]}/failures/batch-*").select("poll_id", "outcome", "message")
     assert_rows(failures, [(1, "error", "limit"), (3, "unreadable", None)])
+    state = spark.read.format("statestore").load(places[1])
+    assert_rows(state.select("key.id"), [("a",), ("b",), ("blank",), ("c",)])
+    assert {data_type for _, data_type in state.select("value.*").dtypes} == {"timestamp"}
 
 
 def test_urls_expire_exactly_after_a_day_and_leave_the_state(spark, frame, places):
