@@ -3,11 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.jobs import comment_exports, feed_archive, learning, messages, scored_table
-from moodwire.operators import feed
+from moodwire.operators import bloom, classifier, feed
 from moodwire.operators.full_model import FullModel
 from moodwire.operators.messages import decode_messages
 from moodwire.operators.multiline import repair_records
@@ -16,11 +17,19 @@ from moodwire.plans import named_queries
 from moodwire.session import create_session
 from moodwire.sources import text_files
 from moodwire.sources.tables import SCHEMAS, read_folder, replace_table, watch_folder
-from moodwire.sources.topics import open_topic
+from moodwire.sources.topics import Topic, open_topic
 from moodwire.streaming import comments, dashboard, ingest, scoring, trends
 from moodwire.streaming.job import StreamJob
 from moodwire.streaming.system import news_system_job
 
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
+
+
 OPTIONS = {
     "input": {"required": True, "help": "what to read: a folder, or kafka://host:port/topic"},
     "output": {"required": True, "help": "the folder to write to"},
@@ -28,10 +37,19 @@ OPTIONS = {
     "once": {"action": "store_true", "help": "process what is waiting, then stop"},
     "interval": {"default": "10 seconds", "help": "the time between micro-batches"},
     "show": {"action": "store_true", "help": "print the job's current result and don't run it"},
+    "option": {
+        "type": _setting,
+        "action": "append",
+        "default": [],
+        "metavar": "KEY=VALUE",
+        "help": "an option for reading streams or for Kafka, such as maxBytesPerTrigger=10g",
+    },
     "lexicon": {"required": True, "help": "a Parquet lexicon, or a tab-separated .txt word list"},
     "full-model": {"action": "store_true", "help": "score with the full rules; implied by a .txt list"},
     "keywords": {"required": True, "help": "a Parquet table of keyword and topic"},
     "stored": {"required": True, "help": "the Parquet table of scored articles"},
+    "model": {"required": True, "help": "the model folder that classify-comments wrote"},
+    "filter": {"required": True, "help": "the folder that url-filter wrote"},
     "topic": {"required": True, "help": "where to publish: a folder, or kafka://host:port/topic"},
     "broker": {"help": "kafka://host:port for both topics; by default they are folders"},
     "table": {"help": "a name for the table in the catalog"},
@@ -41,7 +59,8 @@ OPTIONS = {
     "batch-id": {"type": int, "default": 0, "help": "the batch's number; a used one is skipped"},
     "name": {"required": True, "help": "the query; an unknown name lists them all"},
 }
-_STREAM_OPTIONS = ("checkpoint", "once", "interval", "show")
+_INPUT_OPTIONS = ("input", "lexicon", "keywords", "stored", "model", "filter")
+_STREAM_OPTIONS = ("checkpoint", "once", "interval", "show", "option")
 
 
 class Call:
@@ -50,20 +69,24 @@ class Call:
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark = spark
         self.args = args
+        self.options = dict(vars(args).get("option", []))
 
     def table(self, kind: str, path: str | None = None) -> DataFrame:
         return read_folder(self.spark, path or self.args.input, SCHEMAS[kind])
 
     def stream(self, kind: str) -> DataFrame:
-        return watch_folder(self.spark, self.args.input, SCHEMAS[kind])
+        return watch_folder(self.spark, self.args.input, SCHEMAS[kind], options=self.options)
+
+    def topic(self, location: str) -> Topic:
+        return open_topic(self.spark, location, self.options)
 
     def messages(self) -> DataFrame:
-        return open_topic(self.spark, self.args.input).read_stream()
+        return self.topic(self.args.input).read_stream()
 
     def payloads(self) -> DataFrame:
         if self.args.parquet:
             return self.stream("feed_payloads")
-        return text_files.watch_response_files(self.spark, self.args.input)
+        return text_files.watch_response_files(self.spark, self.args.input, self.options)
 
     def lines(self, read: Callable = text_files.read_export_lines) -> DataFrame:
         return self.table("comment_lines") if self.args.parquet else read(self.spark, self.args.input)
@@ -117,6 +140,14 @@ def _classify_comments(call: Call):
     learning.classify_comments(call.table("trailer_comments"), call.args.output)
 
 
+@command("model")
+def _label_comments(call: Call):
+    """Label a table of comments with a classifier that was trained before."""
+    model = read_folder(call.spark, call.args.model, classifier.MODEL)
+    predicted = classifier.predict(call.table("trailer_comments"), "processed_comment", model)
+    replace_table(predicted.select("comment_id", "predicted_label"), call.args.output)
+
+
 @command()
 def _learn_lexicon(call: Call):
     """Learn a lexicon from a table of labelled comments."""
@@ -135,25 +166,44 @@ def _backfill(call: Call):
     feed_archive.backfill(call.table("feed_responses"), call.model(), call.args.output, call.args.table)
 
 
-@command("stored", "topic")
+@command("stored", "topic", "option")
 def _publish_new(call: Call):
     """Publish the responses' articles that aren't stored yet; the output records seen URLs."""
     stored = call.table("scored_articles", call.args.stored)
-    topic = open_topic(call.spark, call.args.topic)
+    topic = call.topic(call.args.topic)
     feed_archive.publish_new_articles(call.table("feed_responses"), stored, topic, call.args.output)
 
 
-@command("batch-id")
+@command()
+def _url_sketches(call: Call):
+    """From a table of responses, store daily sketches of each source's distinct URLs."""
+    feed_archive.store_url_sketches(call.table("feed_responses"), call.args.output)
+
+
+@command()
+def _url_filter(call: Call):
+    """Store a compact summary of the scored table's URLs."""
+    feed_archive.store_url_filter(call.table("scored_articles"), call.args.output)
+
+
+@command("filter")
+def _screen_urls(call: Call):
+    """Write the responses' URLs that a stored summary proves to be new."""
+    url_filter = read_folder(call.spark, call.args.filter, bloom.SCHEMA)
+    replace_table(feed_archive.screen_urls(call.table("feed_responses"), url_filter), call.args.output)
+
+
+@command("batch-id", "option")
 def _replay_articles(call: Call):
     """Publish a table of articles to the topic that the output names."""
-    topic = open_topic(call.spark, call.args.output)
+    topic = call.topic(call.args.output)
     messages.replay_articles(call.table("raw_articles"), topic, call.args.batch_id)
 
 
-@command()
+@command("option")
 def _validate_messages(call: Call):
     """Decode a raw topic into a table, and quarantine faulty messages."""
-    messages.validate_messages(open_topic(call.spark, call.args.input).read(), call.args.output)
+    messages.validate_messages(call.topic(call.args.input).read(), call.args.output)
 
 
 @command()
@@ -193,7 +243,7 @@ def _query(call: Call):
 @command("parquet", "topic", *_STREAM_OPTIONS)
 def _ingest(call: Call):
     """Stream feed responses to a topic of clean articles; failures go to the output."""
-    return ingest.ingest_job(call.payloads(), open_topic(call.spark, call.args.topic), *call.locations)
+    return ingest.ingest_job(call.payloads(), call.topic(call.args.topic), *call.locations)
 
 
 @command("lexicon", "full-model", "topic", "table", "live-view", *_STREAM_OPTIONS)
@@ -205,7 +255,7 @@ def _score(call: Call):
         call.model(),
         f"{output}/table",
         checkpoint,
-        topic=open_topic(call.spark, call.args.topic),
+        topic=call.topic(call.args.topic),
         trend_path=f"{output}/trend",
         table_name=call.args.table,
         live_view=call.args.live_view,
@@ -221,7 +271,14 @@ def _dashboard(call: Call):
 @command("parquet", "lexicon", "full-model", "broker", *_STREAM_OPTIONS)
 def _news_system(call: Call):
     """Run ingest, scoring and dashboard together."""
-    return news_system_job(call.payloads(), call.model(), *call.locations, call.args.broker, with_trend=True)
+    return news_system_job(
+        call.payloads(),
+        call.model(),
+        *call.locations,
+        broker=call.args.broker,
+        with_trend=True,
+        topic_options=call.options,
+    )
 
 
 @command(*_STREAM_OPTIONS)
@@ -283,7 +340,8 @@ def _topic_trend(call: Call):
 @command(*_STREAM_OPTIONS)
 def _trailer_totals(call: Call):
     """Fold comment exports into per-trailer totals as they land."""
-    return comments.trailer_totals_job(text_files.watch_export_lines(call.spark, call.args.input), *call.locations)
+    lines = text_files.watch_export_lines(call.spark, call.args.input, call.options)
+    return comments.trailer_totals_job(lines, *call.locations)
 
 
 @command(*_STREAM_OPTIONS)
@@ -293,6 +351,7 @@ def _comment_bursts(call: Call):
 
 
 def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """Read a command line, or exit with its usage."""
     parser = argparse.ArgumentParser(prog="moodwire", description="Sentiment jobs on news and comments.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, (function, options) in COMMANDS.items():
@@ -300,12 +359,18 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
         for option in ("input", "output", *options):
             sub.add_argument(f"--{option}", **OPTIONS[option])
     args = parser.parse_args(argv)
-    if f"{args.input.rstrip('/')}/".startswith(f"{args.output.rstrip('/')}/"):
-        parser.error("the input must not lie inside the output, which a job may replace")
+    for option in _INPUT_OPTIONS:
+        if (location := vars(args).get(option)) and _lies_in(location, args.output):
+            parser.error(f"--{option} must not lie inside the output, which a job may replace")
     return args
 
 
+def _lies_in(location: str, folder: str) -> bool:
+    return PurePosixPath(location).is_relative_to(folder)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out a parsed command. A batch job runs at once; a stream is started as asked."""
     function, _ = COMMANDS[args.command]
     job = function(Call(spark, args))
     if not isinstance(job, StreamJob):
@@ -319,6 +384,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The ``moodwire`` program."""
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("moodwire").setLevel(logging.INFO)

@@ -54,7 +54,7 @@ def rescore_table(scored: DataFrame, scorer: SentimentModel, path: str) -> DataF
 def start_current_table(scored: DataFrame, path: str) -> None:
     """Create the table of each URL's current article from the history, unless it exists."""
     table = SnapshotTable(scored.sparkSession, f"{path}/articles", CURRENT)
-    if not table.numbers():
+    if not table.next_number():
         table.replace(archive.latest_versions(scored).withColumn("merge_action", F.lit("kept")))
 
 

@@ -41,7 +41,7 @@ def label_moves(rescored: DataFrame) -> DataFrame:
 
 def latest_versions(articles: DataFrame) -> DataFrame:
     """The last arrival of each non-empty ``id``. Tasks reduce their own copies first."""
-    version = F.struct("arrival_seq", *(name for name in articles.columns if name not in ("id", "arrival_seq")))
+    version = F.struct("arrival_seq", *articles.drop("id", "arrival_seq").columns)
     return (
         articles.where(F.col("id") != "")
         .groupBy("id")

@@ -17,7 +17,9 @@ from moodwire.sources.storage import materialize
 # Words are hashed into this many slots each, up to a total that bounds the cluster centres.
 _SLOTS_PER_WORD = 16
 _MAX_SLOTS = 1 << 18
+# Every partition sends its own sums of the centres in each pass, so their number is bounded too.
 _VECTORS_PER_PARTITION = 20_000
+_MAX_PARTITIONS = 1 << 14
 
 
 def assign_clusters(vectors: DataFrame, key: str, k: int, attempts: int = 3) -> DataFrame:
@@ -30,7 +32,7 @@ def assign_clusters(vectors: DataFrame, key: str, k: int, attempts: int = 3) ->
     count = vectors.count()
     if count == 0:
         return vectors.withColumn("cluster", F.lit(0))
-    partitions = count // _VECTORS_PER_PARTITION + 1
+    partitions = min(count // _VECTORS_PER_PARTITION + 1, _MAX_PARTITIONS)
     laid_out = vectors.repartition(partitions, key).sortWithinPartitions(key).persist()
     try:
         runs = [KMeans(k=k, seed=seed, predictionCol="cluster").fit(laid_out) for seed in range(attempts)]
@@ -126,10 +128,11 @@ def _describe_topics(articles: DataFrame, total: int, name_words: int) -> DataFr
     inside = F.col("count") / F.col("article_count")
     overall = F.sum("count").over(Window.partitionBy("word")) / total
     salient = uses.join(topics, "topic_id").withColumn("salience", inside * F.log(inside / overall))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
     names = (
         top_rows_per_group(salient, ["topic_id"], name_words, [F.desc("salience"), "word"])
         .groupBy("topic_id")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word"))).word, " ").alias("top_words"))
+        .agg(F.array_join(in_order.word, " ").alias("top_words"))
     )
     return topics.join(names, "topic_id", "left").select(
         "topic_id", "top_words", *topics.columns[1:], share_of("article_count").alias("share")
@@ -145,4 +148,5 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     parts = F.struct(
         F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
     )
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT())).vector
+    as_text = F.to_json(F.struct(parts.alias("vector")))
+    return F.from_json(as_text, StructType().add("vector", VectorUDT())).vector

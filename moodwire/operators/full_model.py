@@ -85,7 +85,8 @@ class _Word:
     def phrase(self, first: int, last: int) -> Column:
         """The tokens from one offset to another as one string; null if the text has too few."""
         tokens = F.slice(_TOKENS, self.index + (first + 1), last - first + 1)
-        return F.when(self.token(first).isNotNull() & self.token(last).isNotNull(), F.array_join(tokens, " "))
+        complete = self.token(first).isNotNull() & self.token(last).isNotNull()
+        return F.when(complete, F.array_join(tokens, " "))
 
 
 class FullModel(SentimentModel):
@@ -107,7 +108,8 @@ class FullModel(SentimentModel):
         self._lexicon = words.unionByName(emoticons.join(words, "token", "left_anti"))
         self._words = None
         if (entries := collect_if_small(self._lexicon, broadcast_entries)) is not None:
-            self._words = spark.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+            arrays = [column.combine_chunks() for column in entries.columns]
+            self._words = spark.sparkContext.broadcast(arrays)
         self._total = self._sum_of_words()
 
     def _emphasis(self, text: Column) -> Column:
@@ -173,8 +175,8 @@ class FullModel(SentimentModel):
         return word.valence + self._capitals_bonus(word, 0)
 
     def _capitals_bonus(self, word: _Word, offset: int) -> Column:
-        bonus = self.rules.capitals_bonus
-        return F.when(word.is_shouted(offset), F.when(word.valence > 0, bonus).otherwise(-bonus)).otherwise(0.0)
+        bonus = F.when(word.valence > 0, 1).otherwise(-1) * self.rules.capitals_bonus
+        return F.when(word.is_shouted(offset), bonus).otherwise(0.0)
 
     def _modified(self, word: _Word, distance: int) -> Column:
         """Boost and negate by the token this far back, unless that has a valence of its own."""

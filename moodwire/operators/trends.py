@@ -36,6 +36,7 @@ def timed(articles: DataFrame) -> DataFrame:
 
 
 def event_date() -> Column:
+    """The UTC date of the event time."""
     return utc_date(F.col("event_time")).alias("event_date")
 
 

@@ -8,14 +8,16 @@ _LABEL_COUNTS = """count(*) FILTER (sentiment = 1) AS positive_count,
     count(*) FILTER (sentiment = 0) AS neutral_count, count(*) FILTER (sentiment = -1) AS negative_count"""
 
 TRAILER_RANKING = f"""
-SELECT video_title, count(*) AS comment_count, count(DISTINCT video_id) FILTER (video_id <> '') AS video_count,
+SELECT video_title, count(*) AS comment_count,
+    count(DISTINCT video_id) FILTER (video_id <> '') AS video_count,
     rank() OVER (ORDER BY count(*) DESC) AS trailer_rank, count(*) / sum(count(*)) OVER () AS share
 FROM ({sql.TITLED_COMMENTS}) GROUP BY video_title"""
 
 TRAILER_SENTIMENT_BREAKDOWN = f"""
 SELECT video_title, {_LABEL_COUNTS},
     count(*) - positive_count - neutral_count - negative_count AS unlabelled_count,
-    (positive_count - negative_count) / nullif(positive_count + neutral_count + negative_count, 0) AS avg_sentiment
+    (positive_count - negative_count) / nullif(positive_count + neutral_count + negative_count, 0)
+        AS avg_sentiment
 FROM ({sql.TITLED_COMMENTS}) GROUP BY video_title"""
 
 BEST_RECEIVED_TRAILERS = f"""
@@ -91,11 +93,13 @@ FROM (SELECT *, (7 * word_count + 7) / (earlier_count + 7) AS lift FROM compared
 TRAILER_DISTINCTIVE_KEYWORDS = f"""
 WITH counts AS (
     SELECT video_title, word, count(*) AS word_count, count(*) OVER (PARTITION BY word) AS trailer_count
-    FROM (SELECT video_title, unnest({_WORDS}) AS word FROM ({sql.TITLED_COMMENTS})) GROUP BY video_title, word),
+    FROM (SELECT video_title, unnest({_WORDS}) AS word FROM ({sql.TITLED_COMMENTS}))
+    GROUP BY video_title, word),
 weighed AS (
     SELECT *, word_count * ln((SELECT count(DISTINCT video_title) FROM counts) / trailer_count) AS weight
     FROM counts)
-SELECT video_title, row_number() OVER (PARTITION BY video_title ORDER BY round(weight, 6) DESC, word)::INT AS place,
+SELECT video_title,
+    row_number() OVER (PARTITION BY video_title ORDER BY round(weight, 6) DESC, word)::INT AS place,
     word, word_count, trailer_count, weight
 FROM weighed WHERE weight > 0 QUALIFY place <= 5"""
 
@@ -108,7 +112,8 @@ COMMENT_LABEL_AGREEMENT = f"""
 WITH scored AS (
     SELECT sentiment AS given_label, (score >= 0.05)::INT - (score <= -0.05)::INT AS scored_label, comment_id
     FROM ({sql.with_score(_LABELLED, "comment_text")})),
-cells AS (SELECT given_label, unnest([-1, 0, 1]) AS scored_label FROM (SELECT unnest([-1, 0, 1]) AS given_label))
+cells AS (SELECT given_label, unnest([-1, 0, 1]) AS scored_label
+    FROM (SELECT unnest([-1, 0, 1]) AS given_label))
 SELECT given_label, scored_label, count(comment_id) AS comment_count,
     comment_count / nullif(sum(comment_count) OVER (PARTITION BY given_label), 0) AS share_of_given,
     comment_count / nullif(sum(comment_count) OVER (PARTITION BY scored_label), 0) AS share_of_scored
@@ -116,7 +121,8 @@ FROM cells LEFT JOIN scored USING (given_label, scored_label) GROUP BY given_lab
 
 LABEL_THRESHOLD_CALIBRATION = f"""
 WITH scored AS (
-    SELECT comment_id % 5 = 0 AS held_out, sentiment, trunc(round(score * 10000) / 100) AS points, count(*) AS n
+    SELECT comment_id % 5 = 0 AS held_out, sentiment, trunc(round(score * 10000) / 100) AS points,
+        count(*) AS n
     FROM ({sql.with_score(_LABELLED, "comment_text")}) GROUP BY ALL),
 grid AS (SELECT p, unnest(range(1, 100)) AS m FROM (SELECT unnest(range(1, 100)) AS p)),
 tried AS (

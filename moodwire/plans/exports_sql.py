@@ -21,7 +21,8 @@ FROM (SELECT unnest({sql.words("fields[5]")}) AS word FROM ({_RECORDS}) WHERE fi
 GROUP BY word"""
 
 COMMENT_REPORTS_BATCH = f"""
-SELECT 'top_trailer' AS report, video_title AS item, comment_count::DOUBLE AS figure FROM ({MOST_COMMENTED_TRAILER})
+SELECT 'top_trailer' AS report, video_title AS item, comment_count::DOUBLE AS figure
+FROM ({MOST_COMMENTED_TRAILER})
 UNION ALL SELECT 'mean_sentiment', video_title, avg_sentiment FROM ({TRAILER_MEAN_SENTIMENT})
 UNION ALL SELECT 'keywords', word, word_count FROM ({COMMENT_KEYWORD_COUNTS})"""
 

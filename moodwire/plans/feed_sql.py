@@ -3,10 +3,12 @@
 from moodwire.plans import shared_sql as sql
 
 FEED_PAYLOAD_SCAN = f"""
-SELECT poll_id, CASE WHEN NOT readable THEN 'unreadable' WHEN status = 'ok' THEN 'ok' ELSE 'error' END AS outcome,
+SELECT poll_id,
+    CASE WHEN NOT readable THEN 'unreadable' WHEN status = 'ok' THEN 'ok' ELSE 'error' END AS outcome,
     if(outcome = 'error', message, NULL) AS message,
     if(outcome = 'ok', coalesce(len([a FOR a IN articles IF a IS NOT NULL]), 0), 0)::INT AS article_count,
-    if(outcome = 'ok', coalesce(list_unique([a.url FOR a IN articles IF a.url <> '']), 0), 0)::INT AS url_count
+    if(outcome = 'ok', coalesce(list_unique([a.url FOR a IN articles IF a.url <> '']), 0), 0)::INT
+        AS url_count
 FROM ({sql.DECODED_PAYLOADS})"""
 
 FEED_ERROR_REPORT = f"""
@@ -22,7 +24,8 @@ FEED_ARTICLE_ROWS = sql.sightings()
 
 ARTICLE_KEYWORD_SELECTION = f"""
 SELECT poll_id, article_pos, id, title,
-    CASE WHEN in_title AND in_description THEN 'both' WHEN in_title THEN 'title' ELSE 'description' END AS matched_in
+    CASE WHEN in_title AND in_description THEN 'both' WHEN in_title THEN 'title'
+        ELSE 'description' END AS matched_in
 FROM (SELECT *, contains(lower(title), 'technology') AS in_title,
           contains(lower(description), 'technology') AS in_description
       FROM ({sql.sightings()}))
@@ -41,7 +44,8 @@ QUALIFY place <= 20"""
 FIRST_SEEN_ARTICLES = f"""
 SELECT id, poll_id, article_pos, title, source, sighting_count, title_count, last_seen_at
 FROM ({sql.first_sightings()})
-JOIN (SELECT id, count(*) AS sighting_count, count(DISTINCT title) AS title_count, max(fetched_at) AS last_seen_at
+JOIN (SELECT id, count(*) AS sighting_count, count(DISTINCT title) AS title_count,
+    max(fetched_at) AS last_seen_at
       FROM ({sql.sightings()}) GROUP BY id) USING (id)"""
 
 ARTICLE_TEXT_CLEANING = f"""
@@ -77,7 +81,8 @@ WITH urls AS (
     SELECT DISTINCT poll_id, fetched_at::DATE AS fetch_date, id,
         poll_id = min(poll_id) OVER (PARTITION BY id) AS is_new
     FROM ({sql.sightings()}) WHERE id <> ''),
-pages AS (SELECT poll_id, fetch_date, count(*) AS listed, count(*) FILTER (is_new) AS new FROM urls GROUP BY ALL)
+pages AS (
+    SELECT poll_id, fetch_date, count(*) AS listed, count(*) FILTER (is_new) AS new FROM urls GROUP BY ALL)
 SELECT fetch_date, count(*) AS page_count, count(*) FILTER (new = listed) AS gap_count,
     max(new) AS most_new_urls, sum(new) / sum(listed) AS new_share
 FROM pages GROUP BY fetch_date"""

@@ -38,12 +38,14 @@ FROM ({sql.timed(_WRITES)}) WHERE sentiment IN ('positive', 'negative') QUALIFY
 SOURCE_SENTIMENT_SUMMARY = f"""
 SELECT coalesce(source, 'unknown') AS source, count(*) AS article_count,
     count(DISTINCT id) FILTER (id <> '') AS url_count, {sql.LABEL_COUNTS},
-    avg(sentiment_score::DOUBLE) AS avg_score, min(sentiment_score) AS min_score, max(sentiment_score) AS max_score
+    avg(sentiment_score::DOUBLE) AS avg_score, min(sentiment_score) AS min_score,
+    max(sentiment_score) AS max_score
 FROM scored_articles GROUP BY 1"""
 
 TOPIC_SENTIMENT_BREAKDOWN = f"""
 SELECT topic, count(arrival_seq) AS article_count, {sql.LABEL_COUNTS},
-    avg(sentiment_score::DOUBLE) AS avg_score, rank() OVER (ORDER BY count(arrival_seq) DESC)::INT AS topic_rank
+    avg(sentiment_score::DOUBLE) AS avg_score,
+    rank() OVER (ORDER BY count(arrival_seq) DESC)::INT AS topic_rank
 FROM (SELECT DISTINCT topic FROM topic_keywords) LEFT JOIN ({sql.TOPIC_MENTIONS}) USING (topic)
 GROUP BY topic"""
 

@@ -46,7 +46,8 @@ def label(score: str) -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is one well-formed object, else null."""
-    return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN ({text})::JSON END END"
+    return f"""CASE WHEN json_valid({text})
+        THEN CASE WHEN json_type({text}) = 'OBJECT' THEN ({text})::JSON END END"""
 
 
 def with_score(rows: str, text: str, score: str = "score") -> str:

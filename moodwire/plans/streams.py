@@ -160,7 +160,8 @@ def trailer_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Per-trailer totals, built up as whole export files land."""
 
     def build(lines: DataFrame, output: str, checkpoint: str) -> StreamJob:
-        return comments.trailer_totals_job(lines.withColumn("delivery", F.col("file_name")), output, checkpoint)
+        delivered = lines.withColumn("delivery", F.col("file_name"))
+        return comments.trailer_totals_job(delivered, output, checkpoint)
 
     lines = read_table(spark, data_dir, "comment_lines").select("file_name", "value")
     return _replay(lines, F.hash("file_name"), build)

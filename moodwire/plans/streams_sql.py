@@ -21,7 +21,8 @@ QUALIFY coalesce(
     true)"""
 
 HEADLINE_SCORING_STREAM = f"""
-SELECT arrival_seq, id, title, text, source, timestamp, sentiment, sentiment_score FROM ({_SCORED_RAW_MESSAGES})"""
+SELECT arrival_seq, id, title, text, source, timestamp, sentiment, sentiment_score
+FROM ({_SCORED_RAW_MESSAGES})"""
 
 SCORING_RESTART_RECOVERY = f"""
 SELECT received_at::DATE AS received_date, sentiment, count(*) AS row_count, count(*) AS message_count
@@ -31,14 +32,16 @@ SENTIMENT_TREND_STREAM = sql.sliding_trend(f"({_SCORED_RAW_MESSAGES})")
 
 MICRO_BATCH_ROW_COUNTS = f"""
 SELECT batch_date, (row_number() OVER (ORDER BY batch_date) - 1)::INT AS batch_no, count(*) AS row_count,
-    count(*) FILTER (malformed) AS malformed_count, min(arrival_seq) AS first_seq, max(arrival_seq) AS last_seq
+    count(*) FILTER (malformed) AS malformed_count, min(arrival_seq) AS first_seq,
+    max(arrival_seq) AS last_seq
 FROM (SELECT *, received_at::DATE AS batch_date FROM ({sql.decoded_messages("raw_messages")}))
 GROUP BY batch_date"""
 
 DASHBOARD_FEED_STREAM = f"""
 WITH messages AS ({_DASHBOARD_MESSAGES})
 SELECT 'labels' AS panel, row_number() OVER (ORDER BY sentiment)::INT AS place, sentiment,
-    count(arrival_seq) AS article_count, count(arrival_seq) / nullif((SELECT count(*) FROM messages), 0) AS share,
+    count(arrival_seq) AS article_count,
+    count(arrival_seq) / nullif((SELECT count(*) FROM messages), 0) AS share,
     NULL AS title, NULL AS source, NULL AS score_text
 FROM {sql.USUAL_LABELS} FULL JOIN messages USING (sentiment) GROUP BY sentiment
 UNION ALL
@@ -78,7 +81,8 @@ WITH articles AS (
     FROM (SELECT DISTINCT coalesce(source, 'unknown') AS source, arrival_seq, sentiment, sentiment_score
           FROM scored_articles))
 SELECT source, count(*) AS article_count,
-    list_reduce(list(sentiment_score::DOUBLE ORDER BY arrival_seq), lambda mood, score: 0.9 * mood + 0.1 * score) AS mood,
+    list_reduce(list(sentiment_score::DOUBLE ORDER BY arrival_seq),
+        lambda mood, score: 0.9 * mood + 0.1 * score) AS mood,
     max(arrival_seq) AS last_seq, last_sentiment,
     coalesce(min(age) FILTER (sentiment <> last_sentiment) - 1, count(*)) AS streak
 FROM articles GROUP BY source, last_sentiment"""
@@ -90,8 +94,10 @@ SELECT topic, date_trunc('hour', event_time) AS hour_start, count(*) AS article_
 FROM ({sql.timed(f"({sql.TOPIC_MENTIONS})")}) GROUP BY ALL"""
 
 TRAILER_TOTALS_UPSERT_STREAM = f"""
-SELECT title AS video_title, count(*) AS comment_count, count(label) FILTER (len(fields) >= 6) AS labelled_count,
-    coalesce(sum(label) FILTER (len(fields) >= 6), 0)::BIGINT AS label_sum, count(DISTINCT file_name) AS file_count
+SELECT title AS video_title, count(*) AS comment_count,
+    count(label) FILTER (len(fields) >= 6) AS labelled_count,
+    coalesce(sum(label) FILTER (len(fields) >= 6), 0)::BIGINT AS label_sum,
+    count(DISTINCT file_name) AS file_count
 FROM ({sql.export_records()}) WHERE fields[1] <> 'video_id' AND title <> '' GROUP BY title"""
 
 TRAILER_COMMENT_BURSTS_STREAM = f"""
@@ -101,5 +107,6 @@ WITH marked AS (
     FROM ({sql.TITLED_COMMENTS}) WHERE posted_at IS NOT NULL)
 SELECT video_title, min(posted_at) AS first_at, max(posted_at) AS last_at, count(*) AS comment_count,
     avg(sentiment) FILTER (sentiment IN (-1, 0, 1)) AS avg_sentiment
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY video_title ORDER BY posted_at) AS burst FROM marked)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY video_title ORDER BY posted_at) AS burst
+    FROM marked)
 GROUP BY video_title, burst"""

@@ -6,7 +6,7 @@ none of it, and a repeated batch finds its name taken. Like stream checkpoints,
 file system that renames atomically.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +87,8 @@ class AppendTable(_NumberedTable):
             return self._empty
         return read_folder(self.spark, self.folder.uri, self.schema)
 
-    def read_stream(self) -> DataFrame:
-        return watch_folder(self.spark, self.folder.uri, self.schema)
+    def read_stream(self, options: Mapping[str, str] = {}) -> DataFrame:
+        return watch_folder(self.spark, self.folder.uri, self.schema, options=options)
 
 
 class SnapshotTable(_NumberedTable):

@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.session import overridden
@@ -73,15 +75,18 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def watch_folder(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+def watch_folder(
+    spark: SparkSession, path: str, schema: str, fmt: str = "parquet", options: Mapping[str, str] = {}
+) -> DataFrame:
     """Stream the files that land at or below ``path``, starting with the oldest.
 
+    ``options`` go to the reader, such as ``maxBytesPerTrigger`` to work off a backlog in parts.
     By default Spark skips a new file whose modification time is a week behind the newest
     one's, which would lose backfills that were copied with their times.
     """
     Folder(spark, path).create()
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "lineSep": "\n"}
-    return spark.readStream.format(fmt).schema(schema).options(**options).load(path)
+    defaults = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "lineSep": "\n"}
+    return spark.readStream.format(fmt).schema(schema).options(**{**defaults, **options}).load(path)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Text files: comment exports and feed responses coming in, key/value reports going out."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,22 +40,22 @@ def number_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def watch_export_lines(spark: SparkSession, path: str) -> DataFrame:
+def watch_export_lines(spark: SparkSession, path: str, options: Mapping[str, str] = {}) -> DataFrame:
     """Stream the lines of exports as they land. ``delivery`` is the path that a file came by."""
-    return watch_folder(spark, path, "value string", "text").select(
+    return watch_folder(spark, path, "value string", "text", options).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("delivery"),
         "value",
     )
 
 
-def watch_response_files(spark: SparkSession, path: str) -> DataFrame:
+def watch_response_files(spark: SparkSession, path: str, options: Mapping[str, str] = {}) -> DataFrame:
     """Stream files that each hold one answer of the feed, as a poller would save them.
 
     A file's modification time serves as the fetch time and as the order of polls.
     """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return watch_folder(spark, path, schema, "binaryFile").select(
+    return watch_folder(spark, path, schema, "binaryFile", options).select(
         F.unix_micros("modificationTime").alias("poll_id"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),

@@ -3,6 +3,7 @@
 Either way a message is a row of ``arrival_seq``, ``received_at`` and the bytes of ``value``.
 """
 
+from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import urlsplit
 
@@ -14,6 +15,8 @@ from moodwire.sources.tables import MESSAGE
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def read(self) -> DataFrame:
         """All messages published so far."""
 
@@ -30,14 +33,15 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic of Parquet files. A batch that is published again adds nothing."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] = {}):
         self._table = AppendTable(spark, path, MESSAGE)
+        self._options = options
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def read_stream(self) -> DataFrame:
-        return self._table.read_stream()
+        return self._table.read_stream(self._options)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         stamped = messages.withColumns(
@@ -61,14 +65,16 @@ class KafkaTopic:
     # Offsets are interleaved across this many partitions to make one sequence.
     MAX_PARTITIONS = 1 << 12
 
-    def __init__(self, spark: SparkSession, servers: str, name: str):
+    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] = {}):
         self._spark = spark
         self.read_options = {
             "kafka.bootstrap.servers": servers,
             "subscribe": name,
             "startingOffsets": "earliest",
+            **options,
         }
-        self.write_options = {"kafka.bootstrap.servers": servers, "topic": name}
+        client = {key: value for key, value in self.read_options.items() if key.startswith("kafka.")}
+        self.write_options = {**client, "topic": name}
 
     def read(self) -> DataFrame:
         return self.as_messages(self._spark.read.format("kafka").options(**self.read_options).load())
@@ -93,11 +99,14 @@ class KafkaTopic:
         )
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``location``."""
+def open_topic(spark: SparkSession, location: str, options: Mapping[str, str] = {}) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``location``.
+
+    ``options`` go to the stream's reader, and those that start with ``kafka.`` to the writer too.
+    """
     address = urlsplit(location)
     if address.scheme != "kafka":
-        return FolderTopic(spark, location)
+        return FolderTopic(spark, location, options)
     if not address.netloc or not address.path.strip("/"):
         raise ValueError(f"expected kafka://host:port/topic, not {location}")
-    return KafkaTopic(spark, address.netloc, address.path.strip("/"))
+    return KafkaTopic(spark, address.netloc, address.path.strip("/"), options)

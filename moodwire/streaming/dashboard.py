@@ -27,8 +27,9 @@ def dashboard_job(messages: DataFrame, output: str, checkpoint: str) -> StreamJo
 
     def read() -> DataFrame:
         current = panels.read()
-        if not panels.numbers():
-            current = update_panels(current, decode_scored(empty_frame(spark, MESSAGE))).select(current.columns)
+        if not panels.next_number():
+            no_articles = decode_scored(empty_frame(spark, MESSAGE))
+            current = update_panels(current, no_articles).select(current.columns)
         return current.drop("arrival_seq")
 
     decoded = decode_scored(messages).drop("id").withColumn("value", F.when(malformed, F.col("value")))

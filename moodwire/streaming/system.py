@@ -1,5 +1,7 @@
 """The whole news system: ingest, scoring and dashboard, chained through two topics."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from moodwire.operators.scoring import SentimentModel
@@ -22,14 +24,15 @@ def news_system_job(
     checkpoint: str,
     broker: str | None = None,
     with_trend: bool = False,
+    topic_options: Mapping[str, str] = {},
 ) -> StreamJob:
     """Run all three stages. Each has its own checkpoint and can also be resumed alone.
 
     The topics are on ``broker``, given as ``kafka://host:port``, or else folders in ``output``.
     """
     spark = payloads.sparkSession
-    raw = open_topic(spark, f"{broker or output}/{RAW_TOPIC}")
-    scored = open_topic(spark, f"{broker or output}/{SCORED_TOPIC}")
+    raw = open_topic(spark, f"{broker or output}/{RAW_TOPIC}", topic_options)
+    scored = open_topic(spark, f"{broker or output}/{SCORED_TOPIC}", topic_options)
     ingest = ingest_job(payloads, raw, f"{output}/failed_responses", f"{checkpoint}/ingest")
     scoring = scoring_job(
         raw.read_stream(),

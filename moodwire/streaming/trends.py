@@ -114,7 +114,12 @@ def topic_trend_job(scored: DataFrame, topic_keywords: DataFrame, output: str, c
 
 
 def source_mood_job(scored: DataFrame, output: str, checkpoint: str) -> StreamJob:
-    """Keep each source's mood and label streak. Articles must come in ``arrival_seq`` order."""
+    """Keep each source's mood and label streak.
+
+    Batches must come in ``arrival_seq`` order, since a number at or below a source's last one
+    is taken for a replay. They do unless the reader's batch size is limited, or the articles
+    came through a Kafka topic with several partitions.
+    """
     table = SnapshotTable(scored.sparkSession, output, MOODS)
 
     def fold(batch: DataFrame, batch_id: int) -> None:

@@ -140,7 +140,8 @@ class _Maker:
         fields = ["v1", title, self.time_text() or "", self.pick([text, quoted(text)]), quoted(text), label]
         whole = ",".join(fields)
         cut = whole[: self.random.randrange(len(whole))]
-        odd = ["", "\r", ",", '"', 'video_id,x', '"video_id",a,b,c,d,1', "lonely", cut, cut, whole[len(cut) :]]
+        rest = whole[len(cut) :]
+        odd = ["", "\r", ",", '"', "video_id,x", '"video_id",a,b,c,d,1', "lonely", cut, cut, rest]
         return self.pick([whole] * 14 + odd) + self.pick(["", "", "\r"])
 
     def feed_article(self) -> dict | None:

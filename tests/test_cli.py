@@ -1,11 +1,15 @@
 """The command line, on raw files as a user would have them."""
 
 import json
+import os
 
 import pytest
 
 from moodwire import cli
-from tests.compare import assert_rows
+from moodwire.operators.messages import decode_messages
+from moodwire.plans.feed import approx_unseen_urls
+from moodwire.sources.topics import FolderTopic
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -54,7 +58,9 @@ def test_a_named_query(spark, run, empty_dir, tmp_path):
         "repair-comments --parquet --input {data}/comment_lines.parquet",
         "decode-responses --input {data}/feed_payloads.parquet",
         "backfill --input {data}/feed_responses.parquet --lexicon {data}/sentiment_lexicon.parquet",
-        "publish-new --input {data}/feed_responses.parquet --stored {data}/scored_articles.parquet --topic {out}2",
+        "publish-new --input {data}/feed_responses.parquet --topic {out}2"
+        " --stored {data}/scored_articles.parquet",
+        "url-sketches --input {data}/feed_responses.parquet",
         "replay-articles --input {data}/raw_articles.parquet",
         "backfill-trend --input {data}/scored_articles.parquet",
         "compact --input {data}/scored_articles.parquet",
@@ -67,6 +73,46 @@ def test_batch_commands_write_their_output(run, awkward_dir, tmp_path, line):
     assert list((tmp_path / "out").rglob("*.parquet"))
 
 
-def test_an_output_that_holds_the_input_is_refused():
+def test_later_runs_use_a_stored_model_and_filter(spark, run, awkward_dir, tmp_path):
+    comments = f"--input {awkward_dir}/trailer_comments.parquet"
+    run(f"classify-comments {comments} --output {tmp_path}/trained")
+    run(f"label-comments {comments} --model {tmp_path}/trained/model --output {tmp_path}/labels")
+    predictions = spark.read.parquet(f"{tmp_path}/trained/predictions").drop("role", "given_label")
+    assert_rows(spark.read.parquet(f"{tmp_path}/labels"), rows_of(predictions))
+
+    responses = f"--input {awkward_dir}/feed_responses.parquet"
+    run(f"url-filter --input {awkward_dir}/scored_articles.parquet --output {tmp_path}/filter")
+    run(f"screen-urls {responses} --filter {tmp_path}/filter --output {tmp_path}/new")
+    assert_rows(spark.read.parquet(f"{tmp_path}/new"), rows_of(approx_unseen_urls(spark, awkward_dir)))
+
+
+def test_a_backlog_is_ingested_in_parts_with_the_same_result(spark, run, tmp_path):
+    (tmp_path / "polls").mkdir()
+    for poll, urls in enumerate(["ab", "bc", "a", "dc"], start=1):
+        path = tmp_path / f"polls/{poll}.json"
+        articles = [{"url": url, "title": f"Poll {poll}"} for url in urls]
+        path.write_text(json.dumps({"status": "ok", "articles": articles}))
+        os.utime(path, (poll * 60, poll * 60))
+    places = f"--output {tmp_path}/failures --topic {tmp_path}/raw --checkpoint {tmp_path}/checkpoint"
+    run(f"ingest --input {tmp_path}/polls {places} --once --option maxFilesPerTrigger=1")
+    assert len(list((tmp_path / "raw").glob("batch-*"))) == 3
+    published = decode_messages(FolderTopic(spark, f"{tmp_path}/raw").read()).orderBy("arrival_seq")
+    assert [(row.id, row.title) for row in published.collect()] == [
+        ("a", "Poll 1"),
+        ("b", "Poll 1"),
+        ("c", "Poll 2"),
+        ("d", "Poll 4"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "load-comments --input data/exports --output data/",
+        "backfill --input feed --lexicon news/lexicon --output news",
+        "dashboard --input in --output out --checkpoint state --option nonsense",
+    ],
+)
+def test_unsafe_or_malformed_command_lines_are_refused(line):
     with pytest.raises(SystemExit):
-        cli.parse("load-comments --input data/exports --output data/".split())
+        cli.parse(line.split())

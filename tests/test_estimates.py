@@ -69,7 +69,8 @@ def test_daily_sketches_merge_without_counting_a_url_twice(spark):
 
 def test_score_percentiles(spark, data_dir):
     scores = defaultdict(list)
-    for source, score in rows_of(read_table(spark, data_dir, "scored_articles")[["source", "sentiment_score"]]):
+    scored = read_table(spark, data_dir, "scored_articles")
+    for source, score in rows_of(scored.select("source", "sentiment_score")):
         scores["unknown" if source is None else source].append(score)
     estimates = rows_of(approx_score_percentiles(spark, data_dir))
     assert len(estimates) == len(scores)

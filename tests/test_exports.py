@@ -130,7 +130,8 @@ def test_repair_on_whole_tables(spark, data_dir):
 def test_lines_keep_their_order_when_a_file_is_read_in_pieces(spark, tmp_path):
     for name, size in (("a", 900), ("b", 350)):
         (tmp_path / f"{name}.csv").write_text("".join(f"{name}{n}\n" for n in range(size)))
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    with overridden(spark, small_pieces):
         numbered = number_export_lines(spark, str(tmp_path)).collect()
     in_order = [row.value for row in sorted(numbered)]
     assert in_order == [f"a{n}" for n in range(900)] + [f"b{n}" for n in range(350)]

@@ -43,7 +43,8 @@ def test_centrality(spark, data_dir):
 
 
 def test_centrality_of_stars_and_islands_when_words_are_too_many_to_broadcast(frame):
-    titles = [f"hub spoke{letter}" for letter in "abcdefghij"] * 9 + ["one two", "solo solo", "red green blue"]
+    star = [f"hub spoke{letter}" for letter in "abcdefghij"]
+    titles = star * 9 + ["one two", "solo solo", "red green blue"]
     rows = frame("title string", [(title,) for title in titles])
     assert_centralities(word_graphs.keyword_centrality(rows, "title", broadcast_words=3), titles)
 
@@ -168,8 +169,12 @@ def test_planted_topics_are_found_and_named(frame):
         "neutral": ["wallet", "bank", "payment", "lender", "credit"],
     }
     chance = random.Random(4)
+
+    def headline(label: str) -> str:
+        return "The " + " ".join(chance.sample(themes[label], 3))
+
     rows = [
-        (n, None, "The " + " ".join(chance.sample(themes[label], 3)), "says the report", None, None, label, 0.0)
+        (n, None, headline(label), "says the report", None, None, label, 0.0)
         for n, label in enumerate(list(themes) * 40)
     ]
     rows += [rows[0], (999, None, None, "the", None, None, "neutral", 0.0)]

@@ -141,7 +141,8 @@ def test_full_model_is_the_same_with_a_joined_lexicon(spark, sample_dir):
 
 def test_full_model_scores_a_stream(spark, frame, full_model, tmp_path):
     frame("title string", [("The book was good.",), (None,)]).write.parquet(str(tmp_path / "in"))
-    scored = full_model.with_score(watch_folder(spark, str(tmp_path / "in"), "title string"), "title", "score")
+    titles = watch_folder(spark, str(tmp_path / "in"), "title string")
+    scored = full_model.with_score(titles, "title", "score")
     writer = scored.writeStream.format("memory").queryName("full_model_scores")
     writer.trigger(availableNow=True).start().awaitTermination()
     assert rows_of(spark.table("full_model_scores")) == [("The book was good.", 0.4404), (None, 0.0)]

@@ -14,8 +14,8 @@ from tests.compare import assert_rows
 
 def failing_rows(spark):
     """Rows whose write fails after other tasks have written theirs."""
-    rows = spark.range(0, 400, numPartitions=8)
-    return rows.select(F.when(F.col("id") == 399, F.raise_error("disk full")).otherwise(F.col("id")).alias("n"))
+    value = F.when(F.col("id") == 399, F.raise_error("disk full")).otherwise(F.col("id"))
+    return spark.range(0, 400, numPartitions=8).select(value.alias("n"))
 
 
 def test_a_batch_is_appended_once_and_an_empty_one_not_at_all(spark, frame, tmp_path):
@@ -127,6 +127,13 @@ def test_topic_locations(spark, tmp_path):
         open_topic(spark, "kafka://a.example:9092")
 
 
+def test_kafka_client_options_reach_reader_and_writer(spark):
+    options = {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "1000"}
+    topic = open_topic(spark, "kafka://a.example:9092/news-raw", options)
+    assert options.items() <= topic.read_options.items()
+    assert topic.write_options.keys() == {"kafka.bootstrap.servers", "kafka.security.protocol", "topic"}
+
+
 def test_kafka_records_get_distinct_numbers_in_partition_order(frame):
     now = datetime(2025, 3, 3)
     records = frame(

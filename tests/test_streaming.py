@@ -87,9 +87,9 @@ def test_ingest_publishes_in_order_and_records_failures(spark, frame, places):
     with replay_in_order(payloads, "poll_id") as replay:
         replay.feed(to_folder_topic(replay.stream, *places))
     messages = sorted(rows_of(FolderTopic(spark, f"{places[0]}/topic").read()))
+    defaults = {"text": "", "source": "unknown", "timestamp": "2025-03-03T12:00:00.000000"}
     assert [json.loads(value) for _, _, value in messages] == [
-        {"id": url, "title": url.upper(), "text": "", "source": "unknown", "timestamp": "2025-03-03T12:00:00.000000"}
-        for url in "bac"
+        {"id": url, "title": url.upper(), **defaults} for url in "bac"
     ]
     failures = spark.read.parquet(f"{places[0]}/failures/batch-*").select("poll_id", "outcome", "message")
     assert_rows(failures, [(1, "error", "limit"), (3, "unreadable", None)])
@@ -124,7 +124,14 @@ def test_scoring_serves_all_outputs_from_the_same_rows(spark, awkward_dir, score
     caplog.set_level("INFO", "moodwire")
     with replay_in_order(read_table(spark, awkward_dir, "raw_messages"), "arrival_seq") as replay:
         job = scoring.scoring_job(
-            replay.stream, scorer, f"{output}/table", checkpoint, topic, f"{output}/trend", "news", live_view=True
+            replay.stream,
+            scorer,
+            f"{output}/table",
+            checkpoint,
+            topic=topic,
+            trend_path=f"{output}/trend",
+            table_name="news",
+            live_view=True,
         )
         for _ in replay.deliveries():
             job.catch_up()
@@ -162,9 +169,8 @@ def test_one_failing_output_stops_the_others(spark, frame, scorer, tmp_path, mon
     source = FolderTopic(spark, str(tmp_path / "raw"))
     source.publish(frame("arrival_seq bigint, value string", [(1, "{}")]), 0)
     monkeypatch.setattr(SnapshotTable, "replace", lambda *_: 1 / 0)
-    job = scoring.scoring_job(
-        source.read_stream(), scorer, str(tmp_path / "table"), str(tmp_path / "checkpoint"), None, str(tmp_path / "trend")
-    )
+    table, checkpoint, trend = (str(tmp_path / name) for name in ("table", "checkpoint", "trend"))
+    job = scoring.scoring_job(source.read_stream(), scorer, table, checkpoint, trend_path=trend)
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         job.run("100 milliseconds")
     assert spark.streams.active == []
@@ -215,7 +221,12 @@ def test_closed_windows_count_every_timely_article(spark, data_dir):
 
 
 def test_a_mood_ignores_rows_that_are_replayed_in_a_later_batch(frame, places):
-    rows = [(0, 1, "positive", 0.5), (0, 2, "negative", -0.25), (1, 2, "negative", -0.25), (1, 3, "negative", -1.0)]
+    rows = [
+        (0, 1, "positive", 0.5),
+        (0, 2, "negative", -0.25),
+        (1, 2, "negative", -0.25),
+        (1, 3, "negative", -1.0),
+    ]
     scored = frame("batch int, arrival_seq bigint, sentiment string, sentiment_score float", rows)
     with replay_by(scored.withColumn("source", F.lit("Wire")), F.col("batch")) as replay:
         moods = replay.feed(trends.source_mood_job(replay.stream, *places))
