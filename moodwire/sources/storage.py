@@ -32,6 +32,10 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self
 
+    def size(self) -> int:
+        """The bytes in all files at or below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with ``prefix``; none if it is absent."""
         if not self.exists():

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.operators.ordered import with_blocks
+from moodwire.session import overridden
 from moodwire.sources.storage import OwnFolder, scratch_folder
 from moodwire.sources.tables import watch_folder, write_partitioned
 from moodwire.streaming.job import StreamJob
 
 DELIVERIES = 2
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 16 << 20
 
 
 class Replay:
@@ -31,10 +34,17 @@ class Replay:
 
     def feed(self, job: StreamJob) -> DataFrame:
         """Run the job on each delivery, resuming it from its checkpoint, and read its result."""
-        for _ in self.deliveries():
-            job.catch_up()
+        with overridden(job.spark, {_PARTITIONS: str(self._state_partitions())}):
+            for _ in self.deliveries():
+                job.catch_up()
         return job.result()
 
+    def _state_partitions(self) -> int:
+        """No more than the table can fill: each costs files in every batch, and none are merged."""
+        spark = self._waiting.spark
+        useful = max(spark.sparkContext.defaultParallelism, self._waiting.size() // _BYTES_PER_PARTITION)
+        return min(useful, int(spark.conf.get(_PARTITIONS)))
+
 
 @contextmanager
 def replay_by(rows: DataFrame, delivery: Column) -> Iterator[Replay]:
