@@ -14,7 +14,7 @@ CURRENT = f"{SCORED_ARTICLE}, merge_action string"
 
 def backfill_trend(scored: DataFrame, path: str) -> DataFrame:
     """Rebuild the sliding trend from stored articles, in place of an earlier run's."""
-    return replace_table(trends.sliding_trend(trends.minute_totals(scored)), path)
+    return replace_table(trends.sliding_trend(scored), path)
 
 
 def compact_table(scored: DataFrame, path: str) -> DataFrame:

@@ -25,8 +25,6 @@ TREND = (
     "window_start timestamp, window_end timestamp, sentiment string, "
     "article_count bigint, avg_score double"
 )
-# The trend's windows last five minutes and start every minute.
-WINDOW_MINUTES = 5
 
 
 def timed(articles: DataFrame) -> DataFrame:
@@ -45,33 +43,23 @@ def event_hour() -> Column:
     return period_number(F.col("event_time"), HOUR).alias("hour")
 
 
-def minute_totals(scored: DataFrame) -> DataFrame:
-    """The number and summed score of articles per minute and label. Works on streams."""
-    minute = period_number(F.col("event_time"), MINUTE).alias("minute")
-    return (
-        timed(scored)
-        .groupBy(minute, "sentiment")
-        .agg(F.count("*").alias("article_count"), F.sum("sentiment_score").alias("score_sum"))
-    )
-
-
-def sliding_trend(totals: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Count and mean score per label in windows that slide by a minute, from minute totals.
+def sliding_trend(
+    scored: DataFrame, length: str = "5 minutes", slide: str = "1 minute", lateness: str | None = None
+) -> DataFrame:
+    """The number and mean score of articles per label and sliding window. Works on streams.
 
-    Copying the totals into their windows, and not the articles, keeps the work per article
-    and a stream's state independent of the window length.
+    With ``lateness``, a stream closes and forgets the windows that ended that long ago.
     """
-    starts = F.sequence(F.col("minute") - (window_minutes - 1), F.col("minute"))
+    articles = timed(scored)
+    if lateness:
+        articles = articles.withWatermark("event_time", lateness)
     return (
-        totals.withColumn("start", F.explode(starts))
-        .groupBy("start", "sentiment")
-        .agg(F.sum("article_count").alias("article_count"), F.sum("score_sum").alias("score_sum"))
+        articles.groupBy(F.window("event_time", length, slide), "sentiment")
+        .agg(F.count("*").alias("article_count"), F.avg("sentiment_score").alias("avg_score"))
         .select(
-            period_start(F.col("start"), MINUTE).alias("window_start"),
-            period_start(F.col("start") + window_minutes, MINUTE).alias("window_end"),
-            "sentiment",
-            "article_count",
-            (F.col("score_sum") / F.col("article_count")).alias("avg_score"),
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            *["sentiment", "article_count", "avg_score"],
         )
     )
 

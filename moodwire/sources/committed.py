@@ -28,7 +28,7 @@ class _NumberedTable:
 
     def numbers(self) -> list[int]:
         """The committed numbers, in rising order."""
-        return [int(name.removeprefix(self._PREFIX)) for name in self.folder.names(self._PREFIX)]
+        return [int(name.removeprefix(self._PREFIX)) for name in self.folder.names(f"{self._PREFIX}*")]
 
     def has(self, number: int) -> bool:
         """Whether this number is committed."""
@@ -37,7 +37,7 @@ class _NumberedTable:
 
     def next_number(self) -> int:
         """One more than the highest committed number; 0 if nothing is committed."""
-        newest = self.folder.last_name(self._PREFIX)
+        newest = self.folder.last_name(f"{self._PREFIX}*")
         return int(newest.removeprefix(self._PREFIX)) + 1 if newest else 0
 
     def read_newest(self) -> DataFrame:
@@ -56,7 +56,7 @@ class _NumberedTable:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None or (self.folder / f"_writer-{query_id}").exists():
             return
-        if self.folder.names("_writer-") or self.next_number():
+        if self.folder.names("_writer-*") or self.next_number():
             raise RuntimeError(
                 f"{self.folder.uri} was filled by another job or checkpoint; "
                 "resume from that checkpoint or write to a new location"
@@ -74,7 +74,7 @@ class AppendTable(_NumberedTable):
         if not self.has(batch_id):
             with self.folder.staging() as draft:
                 rows.select(self._empty.columns).write.parquet(draft.uri)
-                if len(draft.names("part-")) <= 1 and self._read([draft.uri]).isEmpty():
+                if self._read([draft.uri]).isEmpty():
                     return None
                 draft.move_to(self._numbered(batch_id))
         return self.read_batches([batch_id])
@@ -148,12 +148,10 @@ class SlicedTable(_NumberedTable):
 
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """The current rows of the given slices, or of all."""
-        current = {}
-        for number in self.numbers():
-            version = self._numbered(number)
-            current.update({name: f"{version.uri}/{name}" for name in version.names("slice=")})
-        wanted = current if slices is None else [f"slice={key}" for key in slices]
-        return self._read([current[name] for name in wanted if name in current])
+        wanted = "*" if slices is None else "{" + ",".join(map(str, slices)) + "}"
+        copies = self.folder.find(f"{self._PREFIX}*/slice={wanted}")
+        newest = {location.rpartition("/")[2]: location for location in copies}
+        return self._read(list(newest.values()))
 
     def upsert(
         self, changes: DataFrame, version: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -173,7 +171,7 @@ class SlicedTable(_NumberedTable):
                 committed = draft.move_to(self._numbered(version))
         finally:
             changes.unpersist()
-        for name in committed.names("slice="):
+        for name in committed.names("slice=*"):
             self._supersede(name, committed)
 
     def _supersede(self, slice_name: str, version: OwnFolder) -> None:
@@ -182,5 +180,5 @@ class SlicedTable(_NumberedTable):
         if len(holders) > self._keep:
             oldest = holders.pop(0)
             (oldest / slice_name).discard()
-            if not oldest.names("slice="):
+            if not oldest.names("slice=*"):
                 oldest.discard()

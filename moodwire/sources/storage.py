@@ -36,18 +36,21 @@ class Folder:
         """The bytes in all files at or below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names in the folder that start with ``prefix``; none if it is absent."""
-        if not self.exists():
-            return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in found if name.startswith(prefix))
-
-    def last_name(self, prefix: str) -> str | None:
-        """The last of :meth:`names`, without a call to the JVM for each of the others."""
-        found = self._fs.globStatus((self / f"{prefix}*")._path)
+    def find(self, pattern: str) -> list[str]:
+        """The sorted locations below the folder that match a glob; none if it is absent."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last match, without a call to the JVM for each of the others."""
+        found = self._glob(pattern)
         return found[-1].getPath().getName() if found else None
 
+    def names(self, pattern: str) -> list[str]:
+        return [location.rpartition("/")[2] for location in self.find(pattern)]
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus((self / pattern)._path) or []
+
     def scratch(self, purpose: str) -> "OwnFolder":
         """A folder inside this one, under a name that no other run can have."""
         return OwnFolder(self.spark, f"{self.uri}/{purpose}-{uuid.uuid4().hex}")

@@ -28,7 +28,7 @@ class Replay:
 
     def deliveries(self) -> Iterator[int]:
         """Land one more delivery at each step, in rising order."""
-        for number in sorted(int(name.split("=")[1]) for name in self._waiting.names("block=")):
+        for number in sorted(int(name.split("=")[1]) for name in self._waiting.names("block=*")):
             (self._waiting / f"block={number}").move_to(self._landed / f"delivery-{number}")
             yield number
 

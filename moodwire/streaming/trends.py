@@ -25,19 +25,32 @@ TOP_WORDS = "place int, word string, word_count bigint"
 
 
 def trend_job(scored: DataFrame, output: str, checkpoint: str, live_view: bool = False) -> StreamJob:
-    """Keep the whole sliding trend readable; ``live_view`` also prints its latest windows.
+    """Keep the whole sliding trend readable; ``live_view`` also prints the windows that change.
 
-    Late articles always count. The state is one row per minute and label, so it grows with
-    time and not with volume.
+    Late articles always count. The state is one row per window and label, so it grows with
+    time and not with volume, and a batch rewrites only the days whose windows it changes.
     """
-    table = SnapshotTable(scored.sparkSession, output, trends.TREND)
+    table = SlicedTable(scored.sparkSession, output, trends.TREND)
+    day = period_number(F.col("window_start"), DAY)
 
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        table.replace(trends.sliding_trend(totals), batch_id)
+    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """A window's count only rises, so the greater one is the newer."""
+        return (
+            stored.withColumn("slice", day)
+            .unionByName(changes)
+            .groupBy("slice", "window_start", "window_end", "sentiment")
+            .agg(
+                F.max("article_count").alias("article_count"),
+                F.max_by("avg_score", "article_count").alias("avg_score"),
+            )
+        )
+
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        table.upsert(changes.withColumn("slice", day), batch_id, newest)
         if live_view:
-            table.read().orderBy(F.desc("window_start"), "sentiment").show(truncate=False)
+            changes.orderBy(F.desc("window_start"), "sentiment").show(truncate=False)
 
-    query = each_batch(trends.minute_totals(scored), checkpoint, publish, "complete")
+    query = each_batch(trends.sliding_trend(scored), checkpoint, upsert, "update")
     return StreamJob(scored.sparkSession, [[query]], table.read)
 
 
@@ -49,17 +62,7 @@ def closed_windows_job(
     An article that is later than that may be missing from windows that have closed.
     """
     spark = scored.sparkSession
-    windows = (
-        trends.timed(scored)
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", f"{trends.WINDOW_MINUTES} minutes", "1 minute"), "sentiment")
-        .agg(F.count("*").alias("article_count"), F.avg("sentiment_score").alias("avg_score"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            *["sentiment", "article_count", "avg_score"],
-        )
-    )
+    windows = trends.sliding_trend(scored, lateness=lateness)
     Folder(spark, output).create()
     writer = windows.writeStream.format("parquet").options(path=output, checkpointLocation=checkpoint)
     return StreamJob(spark, [[Output(writer)]], lambda: spark.read.schema(trends.TREND).parquet(output))

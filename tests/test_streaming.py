@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.trends import TREND, timed
 from moodwire.plans import streams, streams_sql
-from moodwire.sources.committed import SnapshotTable
+from moodwire.sources.committed import SlicedTable
 from moodwire.sources.tables import MESSAGE, SCORED_COLUMNS, read_table, watch_folder
 from moodwire.sources.text_files import watch_export_lines
 from moodwire.sources.topics import FolderTopic
@@ -141,7 +141,7 @@ def test_scoring_serves_all_outputs_from_the_same_rows(spark, awkward_dir, score
 
     stored = spark.table("news").select("arrival_seq", *SCORED_COLUMNS)
     assert_matches_sql(stored, streams_sql.HEADLINE_SCORING_STREAM, awkward_dir)
-    trend = SnapshotTable(spark, f"{output}/trend", TREND).read()
+    trend = SlicedTable(spark, f"{output}/trend", TREND).read()
     assert_matches_sql(trend, streams_sql.SENTIMENT_TREND_STREAM, awkward_dir)
     published = {seq: json.loads(value) for seq, _, value in rows_of(topic.read())}
     assert len(published) == topic.read().count() == stored.count()
@@ -168,7 +168,7 @@ def test_a_write_that_fails_halfway_ends_the_job_and_is_redone(spark, awkward_di
 def test_one_failing_output_stops_the_others(spark, frame, scorer, tmp_path, monkeypatch):
     source = FolderTopic(spark, str(tmp_path / "raw"))
     source.publish(frame("arrival_seq bigint, value string", [(1, "{}")]), 0)
-    monkeypatch.setattr(SnapshotTable, "replace", lambda *_: 1 / 0)
+    monkeypatch.setattr(SlicedTable, "upsert", lambda *_: 1 / 0)
     table, checkpoint, trend = (str(tmp_path / name) for name in ("table", "checkpoint", "trend"))
     job = scoring.scoring_job(source.read_stream(), scorer, table, checkpoint, trend_path=trend)
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
@@ -220,6 +220,20 @@ def test_closed_windows_count_every_timely_article(spark, data_dir):
         assert count < len(scores) or mean == pytest.approx(sum(scores) / count)
 
 
+def test_a_late_article_rewrites_only_its_own_day_of_the_trend(frame, places):
+    rows = [
+        (0, "2025-03-03T12:00:00", 0.5),
+        (0, "2025-03-05T12:00:30", 0.25),
+        (1, "2025-03-03T12:04:59", 1.0),
+    ]
+    scored = frame("batch int, timestamp string, sentiment_score float", rows)
+    with replay_by(scored.withColumn("sentiment", F.lit("positive")), F.col("batch")) as replay:
+        trend = replay.feed(trends.trend_job(replay.stream, *places))
+    assert sorted(Path(name).parts[-3][-1] for name in trend.inputFiles()) == ["0", "1"]
+    figures = trend.groupBy("article_count", "avg_score").count()
+    assert_rows(figures, [(1, 0.25, 5), (1, 0.5, 4), (2, 0.75, 1), (1, 1.0, 4)])
+
+
 def test_a_mood_ignores_rows_that_are_replayed_in_a_later_batch(frame, places):
     rows = [
         (0, 1, "positive", 0.5),
