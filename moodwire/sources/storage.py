@@ -28,6 +28,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def create(self) -> "Folder":
         self._fs.mkdirs(self._path)
         return self
@@ -57,12 +60,12 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator["OwnFolder"]:
-        """A folder that Spark's readers overlook. What isn't moved out of it is thrown away."""
-        draft = self.scratch("_staging")
+        """A folder that readers of this one overlook. It is thrown away unless it is moved."""
+        hidden = self.scratch("_staging")
         try:
-            yield draft
+            yield hidden / "draft"
         finally:
-            draft.discard()
+            hidden.discard()
 
 
 class OwnFolder(Folder):

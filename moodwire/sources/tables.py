@@ -94,8 +94,16 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a location that is neither free nor an earlier output, such as a mistyped one."""
+    folder = Folder(spark, path)
+    if folder.is_file() or (folder.last_name("[^_.]*") and not folder.last_name("part[-=]*")):
+        raise FileExistsError(f"{path} holds something other than a job's output and is not replaced")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table in place of an earlier run's, and read them back."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,11 +2,14 @@
 
 import json
 import os
+import re
+from pathlib import Path
 
 import pytest
 
 from moodwire import cli
 from moodwire.operators.messages import decode_messages
+from moodwire.plans import named_queries
 from moodwire.plans.feed import approx_unseen_urls
 from moodwire.sources.topics import FolderTopic
 from tests.compare import assert_rows, rows_of
@@ -44,6 +47,11 @@ def test_the_stages_run_apart_on_saved_responses(spark, run, tmp_path, capsys):
     assert [cell.strip() for cell in headline.split("|")[-4:-1]] == ["Good news", "Wire", "0.440"]
 
 
+def test_the_guide_lists_every_named_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == named_queries().keys()
+
+
 def test_a_named_query(spark, run, empty_dir, tmp_path):
     run(f"query --name label_distribution --input {empty_dir} --output {tmp_path}/out")
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select("article_count"), [(0,)] * 3)

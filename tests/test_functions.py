@@ -138,6 +138,7 @@ def test_only_whole_json_objects_are_decoded(frame):
 
 
 def test_well_formedness_equals_the_json_module_under_random_damage(frame):
+    # A made-up message, which is then damaged on purpose.
     whole = '{"a": "x\\n", "list": [1, {"b": null}, [true]], "n": -1.5e3, "o": {"a": {}}}'
     chance = random.Random(3)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moodwire.sources.committed import AppendTable, SlicedTable, SnapshotTable
 from moodwire.sources.storage import Folder, Steps, materialize, scratch_folder, scratch_scope
+from moodwire.sources.tables import replace_table
 from moodwire.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.compare import assert_rows
 
@@ -83,6 +84,18 @@ def test_an_upsert_rewrites_only_the_slices_that_it_touches(spark, frame, tmp_pa
     assert_rows(table.read(), [(-1, 1), (2, 111), (3, 1), (4, 110)])
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for taken in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(1), str(taken))
+    assert notes.read_text() == "keep"
+    (tmp_path / "out/_temporary").mkdir(parents=True)
+    for count in (2, 1):
+        assert replace_table(spark.range(count), str(tmp_path / "out")).count() == count
+
+
 def test_scratch_space_is_under_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "a").uri.startswith(shared)

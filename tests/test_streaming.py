@@ -77,6 +77,7 @@ def test_ingest_publishes_in_order_and_records_failures(spark, frame, places):
     def body(*articles: tuple) -> str:
         return json.dumps({"status": "ok", "articles": [{"url": u, "title": t} for u, t in articles]})
 
+    # Made-up responses; the last is unreadable on purpose.
     bodies = [
         body(("b", "B"), ("blank", "日本語"), ("a", "A"), ("a", "A edited")),
         '{"status": "error", "message": "limit"}',
