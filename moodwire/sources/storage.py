@@ -49,6 +49,7 @@ class Folder:
         return found[-1].getPath().getName() if found else None
 
     def names(self, pattern: str) -> list[str]:
+        """Like :meth:`find`, with only the last part of each location."""
         return [location.rpartition("/")[2] for location in self.find(pattern)]
 
     def _glob(self, pattern: str):

@@ -54,7 +54,11 @@ def test_copies_of_a_url_combine_before_the_shuffle(spark, sample_dir, plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [scored.latest_headlines_per_source, scored.extreme_headlines_per_day, comments.trending_comment_keywords],
+    [
+        scored.latest_headlines_per_source,
+        scored.extreme_headlines_per_day,
+        comments.trending_comment_keywords,
+    ],
 )
 def test_top_rows_per_group_are_limited_before_the_shuffle(spark, sample_dir, plan_of, query):
     assert ", Partial" in plan_of(query(spark, sample_dir))
