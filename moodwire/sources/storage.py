@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    def qualified(self) -> str:
+        """The full URI, with the scheme that a bare path leaves to Spark's settings."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
