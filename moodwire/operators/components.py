@@ -11,36 +11,38 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``root`` for every linked node but the roots. The number of passes
     grows with the logarithm of the longest chain. No neighbourhood is ever collected: a pass
-    takes minima, which combine before the shuffle, and joins them back.
+    takes minima, which combine before the shuffle, and joins them back. They are stored first,
+    since Spark splits a hot node's join only if neither side ends in an aggregate.
     """
-    steps = Steps()
+    steps, minima = Steps(), Steps()
     edges = steps.store(
         links.where(F.col("node") != F.col("other"))
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = steps.store(_small_star(_large_star(edges)))
+        for star in (large_star, small_star):
+            edges = steps.store(star(edges, minima.store(smallest_neighbours(edges))))
     return edges
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+def smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Point every edge past its smaller end, at that end's smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
+    onward = smallest.withColumnRenamed("node", "root")
     return edges.join(onward, "root", "left").select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Tie each node, and all smaller nodes that it points at, to the smallest of them."""
     tied = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(_smallest_neighbours(edges), "node")
+        edges.join(smallest, "node")
         .select(tied.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )
