@@ -4,8 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Texts up to this long are hashed together, eight bytes at a time. Longer ones go one by one.
+_SHORT_BYTES = 32
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -28,6 +32,22 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return mix(hashes)
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string or binary, made for many short ones."""
+    data, offsets = bytes_of(texts)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    blocks = np.ndarray(len(data) + 1, np.uint64, np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    hashes = mix((lengths.view(np.uint64) * _STEP) ^ (blocks[starts] & _FIRST_BYTES.take(lengths, mode="clip")))
+    longer = np.flatnonzero(lengths > 8)
+    for shift in range(8, _SHORT_BYTES, 8):
+        left = lengths[longer] - shift
+        block = blocks[starts[longer] + shift] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[longer] = mix(hashes[longer] ^ block)
+        longer = longer[left > 8]
+    hashes[longer] = [xxh3_64_intdigest(data[offsets[text] : offsets[text + 1]]) for text in longer]
+    return hashes
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])

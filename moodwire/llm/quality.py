@@ -48,7 +48,7 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, l2: float = 1e-4, steps: int = 40
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, l2: float = 1e-4, steps: int = 25
 ) -> QualityModel:
     """Fit on a sample of at most ``max_rows`` labelled documents, which is held in memory.
 

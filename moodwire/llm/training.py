@@ -30,14 +30,14 @@ class Example(NamedTuple):
 
 
 def buckets_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(FEATURE_BUCKETS - 1)).astype(np.intp)
+    return (hashes & (FEATURE_BUCKETS - 1)).astype(np.intp)
 
 
 def word_features(words: Words, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each distinct word and of its character n-grams, with the word they belong to."""
     hashes, owners = words.subwords(sizes)
     whole = np.arange(len(words.vocabulary))
-    return buckets_of(np.concatenate([words.hashes(), hashes])), np.concatenate([whole, owners])
+    return buckets_of(np.concatenate([words.hashes().astype(np.uint32), hashes])), np.concatenate([whole, owners])
 
 
 def feature_counts(

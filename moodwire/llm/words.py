@@ -1,15 +1,14 @@
 """The words of a batch of texts, as arrays of numbers."""
 
 import string
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from moodwire.llm.arrays import binary_array, bytes_of, offsets_of, owners_of, run_sums, window_hashes
+from moodwire.llm.arrays import binary_array, bytes_of, offsets_of, owners_of, run_sums, text_hashes, window_hashes
 
 # Sets of bytes that separate words. Characters outside ASCII never do.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -18,6 +17,7 @@ NOT_LETTERS = NOT_ALPHANUMERIC + string.digits.encode()
 
 _LOWER_CASE = bytes(range(256)).lower()
 _SPACE = ord(" ")
+_GRAM_STEP = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word of the vocabulary."""
-        words = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        return text_hashes(self.vocabulary)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum over its words of a value given for each word of the vocabulary."""
@@ -48,22 +47,25 @@ class Words:
         starts = np.flatnonzero(owners[: len(hashed)] == owners[size - 1 :])
         return hashed[starts], starts, owners[starts]
 
-    def subwords(self, sizes: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    def subwords(self, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """The character n-grams of the vocabulary's words, each padded with a space at both ends.
 
-        Returns their hashes, and the word that each belongs to.
+        Returns their 32-bit hashes, and the word that each belongs to.
         """
-        padded = b"  ".join(self.vocabulary.to_numpy(zero_copy_only=False))
-        points = np.frombuffer(f" {padded.decode(errors='replace')} ".encode("utf-32-le"), np.uint32)
+        space, nothing = (pa.scalar(text, self.vocabulary.type) for text in (b" ", b""))
+        padded = bytes_of(pc.binary_join_element_wise(space, self.vocabulary, space, nothing))[0].tobytes()
+        points = np.frombuffer(padded.decode(errors="replace").encode("utf-32-le"), np.uint32)
         spaces = points == _SPACE
-        owners = (np.cumsum(spaces) - 1) // 2
-        hashes, words = [], []
-        for size in sizes:
-            hashed = window_hashes(points, size)
-            within = ~spaces if size == 1 else owners[: len(hashed)] == owners[size - 1 :]
-            starts = np.flatnonzero(within & (len(self.vocabulary) > 0))
-            hashes.append(hashed[starts])
-            words.append(owners[starts])
+        owners = (np.cumsum(spaces, dtype=np.int32) - 1) >> 1
+        rolling, hashes, words = np.ones(len(points), np.uint32), [], []
+        for size in range(1, max(sizes) + 1):
+            last = points[size - 1 :]
+            rolling = (rolling[: len(last)] + last) * _GRAM_STEP
+            rolling ^= rolling >> np.uint32(15)
+            if size in sizes:
+                within = ~spaces if size == 1 else owners[: len(last)] == owners[size - 1 :]
+                hashes.append(rolling[within])
+                words.append(owners[: len(last)][within])
         return np.concatenate(hashes), np.concatenate(words)
 
 
