@@ -1,5 +1,7 @@
 """Control over how often an expensive expression runs."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +13,13 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     the column, so a parser would run once per predicate. It never copies a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def array_literal(values: Iterable[int | float | None], element_type: str) -> Column:
+    """A constant array of numbers, built once per query and sent to the JVM in one call.
+
+    ``lit`` makes a call per element, and the optimizer would leave ``from_json`` to run per row.
+    """
+    spelled = [str(value) for value in values]
+    items = F.split(F.lit(" ".join(spelled)), " ") if spelled else F.array()
+    return items.try_cast(f"array<{element_type}>")

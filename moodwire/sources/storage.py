@@ -8,6 +8,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.session import overridden
+
+BROADCAST_BYTES = 16 << 20
+
 # All scratch space of this process lies in a folder of this name.
 _RUN_FOLDER = f"moodwire-{uuid.uuid4().hex}"
 _scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
@@ -29,6 +33,9 @@ class Folder:
         """The full URI, with the scheme that a bare path leaves to Spark's settings."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def sibling(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self._fs.makeQualified(self._path).getParent().toString()}/{name}")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -74,7 +81,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run made. No other kind can be moved or removed."""
+    """A folder that this run made. No other kind can be removed."""
 
     def __truediv__(self, name: str) -> "OwnFolder":
         return OwnFolder(self.spark, f"{self.uri}/{name}")
@@ -85,6 +92,14 @@ class OwnFolder(Folder):
             raise OSError(f"could not publish {self.uri} as {target.uri}")
         return OwnFolder(self.spark, target.uri)
 
+    def swap_in(self, target: Folder) -> None:
+        """Publish the folder in place of another, which is kept beside it under ``_replaced``."""
+        if target.exists():
+            aside = target.sibling("_replaced").create() / f"{target._path.getName()}-{uuid.uuid4().hex}"
+            if not self._fs.rename(target._path, aside._path):
+                raise OSError(f"could not set {target.uri} aside")
+        self.move_to(target)
+
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
@@ -124,6 +139,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark materialized rows for a broadcast join if their files are small. Else Spark shuffles them."""
+    return stored.hint("broadcast") if estimated_bytes(stored) <= max_bytes else stored
+
+
+def partitions_for(stored: DataFrame, partition_bytes: int = 4 << 20) -> int:
+    """How many tasks and files are worth having for work in proportion to materialized rows."""
+    return estimated_bytes(stored) // partition_bytes + 1
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of the rows. For a plain scan, that is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class Steps:
     """Materializes the steps of an iterative job. Each step's table replaces the one before."""
 
@@ -140,7 +170,9 @@ class Steps:
 
 
 def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.uri)
+    # Once the table is written, nothing can need the shuffle files that led to it.
+    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
