@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.sources.storage import Steps
+from moodwire.sources.storage import Steps, partitions_for
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, partitions: int | None = None) -> DataFrame:
     """Map nodes to the smallest node that they can reach over ``links`` of ``node``, ``other``.
 
     Returns ``node`` and ``root`` for every linked node but the roots. The number of passes
     grows with the logarithm of the longest chain. No neighbourhood is ever collected: a pass
     takes minima, which combine before the shuffle, and joins them back. They are stored first,
-    since Spark splits a hot node's join only if neither side ends in an aggregate.
+    since Spark splits a hot node's join only if neither side ends in an aggregate. Passes write
+    no more files than the links fill; ``partitions`` does that for the first table too.
     """
     steps, minima = Steps(), Steps()
-    edges = steps.store(
+    distinct = (
         links.where(F.col("node") != F.col("other"))
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
         .distinct()
     )
-    while not _only_stars(edges):
+    edges = steps.store(distinct.coalesce(partitions) if partitions else distinct)
+    partitions = partitions_for(edges)
+    while not _only_stars(edges, partitions):
         for star in (large_star, small_star):
-            edges = steps.store(star(edges, minima.store(smallest_neighbours(edges))))
+            smallest = minima.store(smallest_neighbours(edges).coalesce(partitions))
+            edges = steps.store(star(edges, smallest).coalesce(partitions))
     return edges
 
 
@@ -48,7 +52,7 @@ def small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     )
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _only_stars(edges: DataFrame, partitions: int) -> bool:
     """Whether every node points at one root, or is pointed at, but never both."""
     ends = F.array(
         F.struct(F.col("node").alias("end"), F.lit(True).alias("points")),
@@ -59,4 +63,4 @@ def _only_stars(edges: DataFrame) -> bool:
         .groupBy("end")
         .agg(F.bool_or("points").alias("points"), F.count("*").alias("degree"))
     )
-    return degrees.where(F.col("points") & (F.col("degree") > 1)).isEmpty()
+    return degrees.where(F.col("points") & (F.col("degree") > 1)).coalesce(partitions).count() == 0
