@@ -10,14 +10,14 @@ that holds much of the table is thus cut like any other, while a light group is
 
 import math
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from moodwire.llm.tasks import array_literal
+from moodwire.functions.evaluation import array_literal
 from moodwire.operators.ordered import with_preceding
 from moodwire.sources.storage import materialize
 
@@ -44,8 +44,22 @@ class _Split:
 
     @property
     def cut(self) -> int:
+        """The greatest key that goes to the lower half."""
         return self.high if self.before + self.weight / 2 <= self.goal else self.low - 1
 
+    @property
+    def lower_shards(self) -> int:
+        return self.shards // 2
+
+    @property
+    def bin_width(self) -> int:
+        return (self.high - self.low) // _HISTOGRAM_BINS + 1
+
+    @property
+    def missing(self) -> int:
+        """The bytes between ``low`` and the median."""
+        return int(self.goal - self.before)
+
 
 @dataclass
 class _Tree:
@@ -55,18 +69,19 @@ class _Tree:
     def route(self, points: DataFrame) -> DataFrame:
         """Add ``shard``, the first shard of the row's deepest node so far."""
 
+        dimension, cut, step = (self.table(self.levels, name) for name in ("dimension", "cut", "lower_shards"))
+
         def descend(node: Column, level: Column) -> Column:
-            beyond = F.col("keys")[level[node][0]] > level[node][1]
-            return node + F.when(beyond, level[node][2]).otherwise(0).cast("int")
+            at = level * self.shards + node
+            return node + F.when(F.col("keys")[dimension[at]] > cut[at], step[at]).otherwise(0).cast("int")
 
-        levels = [self.by_node(level, lambda s: [s.dimension, s.cut, s.shards // 2]) for level in self.levels]
-        shard = F.aggregate(array_literal(levels, "array<array<bigint>>"), F.lit(0), descend)
+        shard = F.aggregate(array_literal(range(len(self.levels)), "int"), F.lit(0), descend)
         return points.withColumn("shard", F.coalesce(shard, F.lit(0)))
 
-    def by_node(self, splits: Iterable[_Split], describe: Callable[[_Split], list[int]]) -> list:
-        """A description for each node by its first shard; null where no node is being split."""
-        described = {split.first: describe(split) for split in splits}
-        return [described.get(first) for first in range(self.shards)]
+    def table(self, levels: Iterable[Iterable[_Split]], attribute: str) -> Column:
+        """An attribute of the splits, by level and then by first shard; null where there is no split."""
+        values = [{split.first: getattr(split, attribute) for split in level} for level in levels]
+        return array_literal((level.get(first) for level in values for first in range(self.shards)), "bigint")
 
 
 def assign_shards(
@@ -112,8 +127,9 @@ def assign_shards(
         splits = _widest_splits(placed, nodes, len(dimensions))
         _find_medians(placed, tree, splits, _TOLERANCE * total / tree.shards, heaviest)
         tree.levels.append(splits)
-        halves = [(s.first, s.shards // 2) for s in splits] + [(s.first + s.shards // 2, (s.shards + 1) // 2) for s in splits]
-        nodes = {first: leaves for first, leaves in halves if leaves > 1}
+        nodes = {split.first: split.lower_shards for split in splits}
+        nodes |= {split.first + split.lower_shards: split.shards - split.lower_shards for split in splits}
+        nodes = {first: leaves for first, leaves in nodes.items() if leaves > 1}
     numbered = _with_slots(tree.route(points), math.ceil(count / tree.shards / _ROWS_PER_BLOCK))
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     return numbered.select(*(F.col("row")[name].alias(name) for name in kept), "shard", "slot")
@@ -160,21 +176,20 @@ def _find_medians(placed: DataFrame, tree: _Tree, splits: list[_Split], toleranc
         return split.low == split.high or split.weight <= (max(tolerance, heaviest) if one_group else tolerance)
 
     while unsettled := {split.first: split for split in splits if not settled(split)}:
-        searches = tree.by_node(
-            unsettled.values(),
-            lambda s: [s.dimension, s.low, s.high, (s.high - s.low) // _HISTOGRAM_BINS + 1, int(s.goal - s.before)],
+        dimension, low, high, bin_width, missing = (
+            tree.table([unsettled.values()], name)[F.col("shard")]
+            for name in ("dimension", "low", "high", "bin_width", "missing")
         )
-        search = array_literal(searches, "array<bigint>")[F.col("shard")]
-        offset = F.when(F.col("key").between(search[1], search[2]), F.col("key") - search[1])
+        offset = F.when(F.col("key").between(low, high), F.col("key") - low)
         in_order = Window.partitionBy("shard").orderBy("bin")
         bins = (
-            placed.select("shard", "size", F.col("keys")[search[0]].alias("key"))
-            .groupBy("shard", F.call_function("div", offset, search[3]).alias("bin"))
+            placed.select("shard", "size", F.col("keys")[dimension].alias("key"))
+            .groupBy("shard", F.call_function("div", offset, bin_width).alias("bin"))
             .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("weight"))
             .withColumn("weight", F.when(F.col("bin").isNotNull(), F.col("weight")))
             .withColumn("before", F.sum("weight").over(in_order) - F.col("weight"))
         )
-        for found in bins.where((search[4] - F.col("before")).between(0, F.col("weight") - 1)).collect():
+        for found in bins.where((missing - F.col("before")).between(0, F.col("weight") - 1)).collect():
             split = unsettled[found.shard]
             split.low, split.high, split.weight = found.low, found.high, found.weight
             split.before += found.before

@@ -1,8 +1,7 @@
 """Running array code over a table's texts, in slices of bounded size."""
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,6 @@ def valid_text(column: str) -> Column:
     return F.make_valid_utf8(F.col(column).cast("string"))
 
 
-def array_literal(values: Iterable, element_type: str) -> Column:
-    """A constant array, sent to the JVM in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts, binaries or lists into slices of about ``budget`` bytes or items. No row is cut."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length

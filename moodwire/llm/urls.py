@@ -14,7 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.tasks import array_literal
+from moodwire.functions.evaluation import array_literal
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
