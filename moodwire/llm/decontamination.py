@@ -20,7 +20,8 @@ from moodwire.llm.tasks import annotate, valid_text
 from moodwire.sources.storage import Steps
 
 _LEAKS = "array<struct<item_id: bigint, first_word: bigint, cosine: double, lcs_share: double, answer_found: boolean>>"
-_COSINES_AT_ONCE = 1 << 20
+_COSINES_AT_ONCE = 1 << 17
+_MASK_SLOTS = 1021
 
 
 @dataclass(frozen=True)
@@ -48,52 +49,77 @@ class Passage(NamedTuple):
     answer: list[int]
 
 
-@dataclass(frozen=True)
 class BenchmarkIndex:
-    """The passages of a block of items, their unit latent vectors, and the cosine that each asks for."""
-
-    space: LatentSpace
-    passages: list[Passage]
-    directions: np.ndarray
-    floors: np.ndarray
-    criteria: Criteria
+    """The passages of a block of items, with their latent vectors and what each asks of a match."""
+
+    def __init__(self, space: LatentSpace, passages: list[Passage], rows: np.ndarray, criteria: Criteria):
+        self.space, self.passages, self.criteria = space, passages, criteria
+        self.lengths = np.array([len(passage.terms) for passage in passages])
+        fewest = np.minimum(criteria.min_common_words, self.lengths)
+        self.needed = np.maximum(np.ceil(criteria.paraphrase_share * self.lengths).astype(int), fewest)
+        latent = space.project(rows)
+        kept = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
+        # A copy of a short passage fills only a part of its window, and the space keeps only a part of it.
+        self.floors = criteria.min_cosine_share * kept * np.sqrt(self.lengths / PASSAGE_WORDS)
+        self.probes = np.ascontiguousarray((latent / (kept * self.floors)[:, None]).T, np.float32)
+        self.masks = np.zeros((len(passages), _MASK_SLOTS + 1), np.uint32)
+        for masks, passage in zip(self.masks, passages):
+            places = np.arange(len(passage.terms), dtype=np.uint32)
+            np.bitwise_or.at(masks, np.array(passage.terms) % _MASK_SLOTS, 1 << places)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the best evidence for every item that it holds."""
         terms, offsets = self.space.terms.of(texts)
         windows, owners, starts = self.space.terms.passages(terms, offsets, PASSAGE_WORDS // 2)
+        cosines, rows, numbers = self.candidates(windows)
+        bounds = self._lcs_bounds(terms, offsets[owners[rows]] + starts[rows], numbers)
+        hopeful = np.flatnonzero(bounds >= self.needed[numbers])
         found: list[dict] = [{} for _ in range(len(texts))]
-        for cosine, window, number in sorted(self.candidates(windows), reverse=True):
-            text, passage = owners[window], self.passages[number]
-            best = found[text].get(passage.item_id, {"lcs_share": 0})["lcs_share"]
+        for pair in hopeful[np.argsort(-cosines[hopeful], kind="stable")]:
+            text, item_id = owners[rows[pair]], self.passages[numbers[pair]].item_id
+            best = found[text].get(item_id, {"lcs_share": 0})["lcs_share"]
             if best < 1:
-                leak = self._check(passage, terms[offsets[text] : offsets[text + 1]], int(starts[window]))
+                leak = self._check(numbers[pair], terms[offsets[text] : offsets[text + 1]], int(starts[rows[pair]]))
                 if leak and leak["lcs_share"] > best:
-                    found[text][passage.item_id] = {"item_id": passage.item_id, "cosine": cosine, **leak}
+                    found[text][item_id] = {"item_id": item_id, "cosine": round(cosines[pair], 4), **leak}
         return [list(items.values()) for items in found]
 
-    def candidates(self, windows: np.ndarray) -> list[tuple[float, int, int]]:
+    def candidates(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The cosine, window and passage of every pair that is close enough."""
-        latent, pairs = self.space.project(windows), []
-        relative = np.ascontiguousarray((self.directions / self.floors[:, None]).T)
-        step = max(_COSINES_AT_ONCE // len(self.passages), 1)
-        for start in range(0, len(latent), step):
-            ratios = latent[start : start + step] @ relative
-            rows, numbers = np.divmod(np.flatnonzero(ratios >= 1), len(self.passages))
-            cosines = ratios[rows, numbers] * self.floors[numbers]
-            pairs += zip(cosines.round(4).tolist(), (start + rows).tolist(), numbers.tolist())
-        return pairs
-
-    def _check(self, passage: Passage, text: np.ndarray, start: int) -> dict | None:
-        criteria, length = self.criteria, len(passage.terms)
-        needed = max(math.ceil(criteria.paraphrase_share * length), min(criteria.min_common_words, length))
+        latent, count = self.space.project(windows), len(self.passages)
+        step, places, ratios = max(_COSINES_AT_ONCE // count, 1), [], []
+        for start in range(0, max(len(latent), 1), step):
+            to_floors = (latent[start : start + step] @ self.probes).ravel()
+            close = np.flatnonzero(to_floors >= 1)
+            places.append(start * count + close)
+            ratios.append(to_floors[close])
+        rows, numbers = np.divmod(np.concatenate(places), count)
+        return np.concatenate(ratios) * self.floors[numbers], rows, numbers
+
+    def _lcs_bounds(self, terms: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Upper bounds on the common subsequences of all candidates, a word position at a time.
+
+        Terms that share a slot count as equal and the widest surroundings are read, which can only
+        lengthen a subsequence. Few candidates are left for the exact check.
+        """
+        slots = np.where(terms < self.space.terms.other, terms % _MASK_SLOTS, _MASK_SLOTS).astype(np.int16)
+        slots = np.pad(slots, (PASSAGE_WORDS, 2 * PASSAGE_WORDS), constant_values=_MASK_SLOTS)
+        masks, bases = self.masks.ravel(), numbers * self.masks.shape[1]
+        rows = np.full(len(starts), (1 << PASSAGE_WORDS) - 1, np.uint32)
+        for shift in range(3 * PASSAGE_WORDS):
+            taken = rows & masks.take(bases + slots[shift:].take(starts))
+            rows = rows + taken | rows - taken
+        return np.bitwise_count(~rows)
+
+    def _check(self, number: int, text: np.ndarray, start: int) -> dict | None:
+        passage, needed, length = self.passages[number], int(self.needed[number]), int(self.lengths[number])
         first = max(start - length, 0)
         common, shift = tightest_match(passage.terms, text[first : start + PASSAGE_WORDS + length].tolist(), needed)
         if common < needed:
             return None
         reach = passage.item_words + len(passage.answer) + PASSAGE_WORDS
         answered = _contains(text[max(start - reach, 0) : start + PASSAGE_WORDS + reach], passage.answer)
-        if not answered and common < criteria.copy_share * length:
+        if not answered and common < self.criteria.copy_share * length:
             return None
         return {"first_word": first + shift, "lcs_share": common / length, "answer_found": answered}
 
@@ -139,13 +165,7 @@ def build_index(texts: DataFrame, items: pa.Table, rank: int, criteria: Criteria
     if not passages:
         return None
     rows = np.array([sorted(one.terms) + [terms.padding] * (PASSAGE_WORDS - len(one.terms)) for one in passages])
-    space = fit_latent_space(texts, terms, rows, rank)
-    latent = space.project(rows)
-    kept = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
-    # A copy fills only a part of its window if the passage is short, and the space keeps only a part of it.
-    fills = np.sqrt([len(one.terms) / PASSAGE_WORDS for one in passages])
-    floors = (criteria.min_cosine_share * kept * fills).astype(np.float32)
-    return BenchmarkIndex(space, passages, latent / kept[:, None], floors, criteria)
+    return BenchmarkIndex(fit_latent_space(texts, terms, rows, rank), passages, rows, criteria)
 
 
 def tightest_match(pattern: list[int], text: list[int], needed: int) -> tuple[int, int]:

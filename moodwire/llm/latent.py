@@ -21,7 +21,7 @@ PASSAGE_WORDS = 32
 # Typographic marks outside ASCII. They separate words, as their plain forms do.
 _TYPOGRAPHY = "[ ¡«»¿ -⁯]"
 _OVERSAMPLING = 8
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 64
 
 
 def normalized_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
