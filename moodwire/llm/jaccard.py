@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.shingles import CHUNK_BYTES, rare_first_sets
 from moodwire.operators.components import connected_components
-from moodwire.sources.storage import materialize
+from moodwire.sources.storage import materialize, partitions_for
 
 _SUFFIX_DEPTH = 2
+_PARTITION_BYTES = 8 << 20
 _PAIR = ["node", "other"]
 
 
@@ -41,15 +42,13 @@ def near_duplicate_groups(
         raise ValueError("the threshold must lie above 0, and at most at 1")
     least = Fraction(threshold).limit_denominator(10_000)
     rows = materialize(rare_first_sets(docs, shingle_words, least, chunk_bytes))
+    # What can link is far less than the corpus, so it needs fewer tasks and files.
+    partitions = max(partitions_for(rows, _PARTITION_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     linkable = rows.where(F.col("digest").isNotNull())
-    sets = materialize(
-        linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("node"),
-            *(F.first(name, ignorenulls=True).alias(name) for name in ("size", "commonness", "tokens")),
-        )
-    )
+    details = (F.first(name, ignorenulls=True).alias(name) for name in ("size", "commonness", "tokens"))
+    sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *details).coalesce(partitions))
     copies = linkable.join(sets.select("digest", "node"), "digest").select("node", F.col("doc_id").alias("other"))
-    roots = _connect(sets, copies, least).withColumnRenamed("node", "doc_id")
+    roots = _connect(sets, copies, least, partitions).withColumnRenamed("node", "doc_id")
     return rows.join(roots, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
@@ -72,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
-def _connect(sets: DataFrame, copies: DataFrame, least: Fraction) -> DataFrame:
+def _connect(sets: DataFrame, copies: DataFrame, least: Fraction, partitions: int) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a smaller one."""
     buckets = materialize(
         _prefix_entries(sets, least)
@@ -84,14 +83,18 @@ def _connect(sets: DataFrame, copies: DataFrame, least: Fraction) -> DataFrame:
             F.count("*").alias("members"),
         )
         .where(F.col("members") > 1)
+        .coalesce(partitions)
     )
     to_leaders = _prefix_entries(sets, least).join(buckets, "token")
-    tried = materialize(_verify(_candidates(to_leaders, "leader", least), sets, least))
-    roots = connected_components(tried.where("linked").select(*_PAIR).union(copies))
+    tried = materialize(_verify(_candidates(to_leaders, "leader", least), sets, least, partitions))
+    roots = connected_components(tried.where("linked").select(*_PAIR).union(copies), partitions)
 
-    candidates = _candidates(_across_groups(sets, buckets, roots, least), "outsider", least)
-    late_links = materialize(_verify(candidates.join(tried, _PAIR, "left_anti"), sets, least).where("linked"))
-    return roots if late_links.isEmpty() else connected_components(late_links.select(*_PAIR).union(roots).toDF(*_PAIR))
+    candidates = _candidates(_across_groups(sets, buckets, roots, least, partitions), "outsider", least)
+    untried = materialize(candidates.join(tried, _PAIR, "left_anti").coalesce(partitions))
+    if untried.isEmpty():
+        return roots
+    late_links = materialize(_verify(untried, sets, least, partitions).where("linked").select(*_PAIR))
+    return roots if late_links.isEmpty() else connected_components(late_links.union(roots), partitions)
 
 
 def _prefix_entries(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -109,7 +112,9 @@ def _prefix_entries(sets: DataFrame, least: Fraction) -> DataFrame:
     return entries.select(*sets.drop("tokens", "digest").columns, F.col("col").alias("token"), reach.alias("reach"))
 
 
-def _across_groups(sets: DataFrame, buckets: DataFrame, roots: DataFrame, least: Fraction) -> DataFrame:
+def _across_groups(
+    sets: DataFrame, buckets: DataFrame, roots: DataFrame, least: Fraction, partitions: int
+) -> DataFrame:
     """Join the entries of each token that lie outside its leader's group with those of other groups."""
 
     def with_group(rows: DataFrame, node: str, group: str) -> DataFrame:
@@ -120,6 +125,7 @@ def _across_groups(sets: DataFrame, buckets: DataFrame, roots: DataFrame, least:
         .join(with_group(buckets, "leader_node", "leader_group"), "token")
         .where((F.col("reach") >= F.col("least_size")) & (F.col("most_reach") >= F.col("size")))
         .select("token", "node", "size", "reach", "group", (F.col("group") != F.col("leader_group")).alias("outside"))
+        .coalesce(partitions)
     )
     outsiders = members.where("outside").select(
         "token", *(F.col(name).alias(f"outsider_{name}") for name in ("node", "size", "reach", "group"))
@@ -145,7 +151,7 @@ def _candidates(joined: DataFrame, partner: str, least: Fraction) -> DataFrame:
     )
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction, partitions: int) -> DataFrame:
     """Fetch both sets of each pair, and say whether it is ``linked``."""
     part, whole = least.numerator, least.denominator
 
@@ -163,6 +169,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     return (
         pairs.join(sides, "node")
         .join(sides.toDF("other", "other_size", "other_tokens"), "other")
+        .coalesce(partitions)
         .mapInArrow(verdicts, "node bigint, other bigint, linked boolean")
     )
 

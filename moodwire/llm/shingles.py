@@ -23,35 +23,37 @@ from moodwire.llm.arrays import (
     list_array,
     offsets_of,
     owners_of,
-    ranges,
     run_sums,
+    text_hashes,
     window_hashes,
 )
-from moodwire.llm.words import words_of
+from moodwire.llm.tasks import slices
+from moodwire.llm.words import WHITE_SPACE, split
 
 CHUNK_BYTES = 4 << 20
 
 # A token is a shingle's frequency class, two per doubling, followed by this many bits of its hash.
 _HASH_BITS = 56
 _ROW_BYTES = 64
+# Arrays made from this much text stay in the processor's cache.
+_CACHED_BYTES = 1 << 17
 _SET_SCHEMA = "doc_id bigint, size bigint, digest binary, commonness double, tokens array<bigint>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit shingle hashes of each text. Fewer than ``size`` words are one shingle."""
-    words = words_of(texts, lower=True)
-    lengths = np.where(words.counts > 0, np.maximum(words.counts, size), 0)
-    starts = offsets_of(lengths)
-    padded = np.zeros(starts[-1], np.uint64)
-    padded[ranges(starts[:-1], words.counts)] = words.hashes()[words.ids]
-    counts = np.maximum(lengths - size + 1, 0)
-    hashes, offsets = window_hashes(padded, size)[ranges(starts[:-1], counts)], offsets_of(counts)
-    for start, stop in pairwise(offsets.tolist()):
-        hashes[start:stop].sort()
-    first = np.ones(len(hashes) + 1, bool)
-    first[1:-1] = hashes[1:] != hashes[:-1]
-    first[offsets] = True
-    return hashes[first[:-1]], offsets_of(run_sums(first[:-1], offsets))
+    sets = []
+    for part in slices(texts, _CACHED_BYTES):
+        words, offsets = split(texts[part], WHITE_SPACE, lower=True)
+        hashes = text_hashes(words)
+        windows = window_hashes(hashes, size)
+        for start, stop in pairwise(offsets.tolist()):
+            if stop - start >= size:
+                found = np.sort(windows[start : stop - size + 1])
+                sets.append(found[np.append(True, found[1:] != found[:-1])])
+            else:
+                sets.append(window_hashes(hashes[start:stop], max(stop - start, 1)))
+    return np.concatenate(sets), offsets_of(np.array([len(found) for found in sets]))
 
 
 def rare_first_sets(docs: DataFrame, size: int, threshold: Fraction, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
