@@ -42,6 +42,11 @@ def keywords(text: Column, min_length: int = 3) -> Column:
     return F.regexp_extract_all(F.lower(present), F.lit(f"[a-z]{{{min_length},}}"), 0)
 
 
+def lower_case(text: Column) -> Column:
+    """Lower case letter by letter, as Arrow has it. ``lower`` alone treats two letters by context."""
+    return F.lower(F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ")))
+
+
 def tokens(text: Column) -> Column:
     """The words as the scorer sees them: split on white space, outer punctuation removed."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)

@@ -10,10 +10,11 @@ from moodwire.functions.labels import (
     POSITIVE,
     label_of,
 )
-from moodwire.functions.text import or_unknown, tokens
+from moodwire.functions.text import lower_case, or_unknown, tokens
+from moodwire.functions.valence import listed_valences
 from moodwire.operators.comments import is_held_out, labelled
 from moodwire.operators.ranking import share_of, top_rows_per_group
-from moodwire.operators.scoring import SentimentModel
+from moodwire.operators.scoring import BROADCAST_ENTRIES, SentimentModel, collect_if_small, with_looked_up
 from moodwire.operators.trends import event_date, timed
 
 
@@ -35,19 +36,27 @@ def title_text_agreement(articles: DataFrame, scorer: SentimentModel) -> DataFra
     )
 
 
-def coverage_by_source(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per source, how many headline tokens the lexicon knows and how many headlines have none."""
-    words = lexicon.where(F.col("kind") == "word").select("token", F.lit(True).alias("known"))
-    uses = articles.select(
-        "arrival_seq",
-        or_unknown(F.col("source")).alias("source"),
-        F.explode_outer(tokens(F.lower("title"))).alias("token"),
-    )
-    headlines = (
-        uses.join(words, "token", "left")
-        .groupBy("source", "arrival_seq")
-        .agg(F.count("token").alias("tokens"), F.count("known").alias("known"))
-    )
+def coverage_by_source(
+    articles: DataFrame, lexicon: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES
+) -> DataFrame:
+    """Per source, how many headline tokens the lexicon knows and how many headlines have none.
+
+    A lexicon of ordinary size is probed within each row, so only sums per source are shuffled.
+    """
+    words = lexicon.where(F.col("kind") == "word").select("token", "valence")
+    source = or_unknown(F.col("source")).alias("source")
+    split = articles.select(source, tokens(lower_case(F.col("title"))).alias("uses"))
+
+    def count_by_join(numbered: DataFrame) -> DataFrame:
+        uses = numbered.select("text_no", F.explode("uses").alias("token"))
+        return uses.join(words, "token", "left_semi").groupBy("text_no").agg(F.count("*").alias("known"))
+
+    if (entries := collect_if_small(words, broadcast_entries)) is None:
+        counted = with_looked_up(split, count_by_join).fillna(0, "known")
+    else:
+        shared = articles.sparkSession.sparkContext.broadcast(tuple(c.combine_chunks() for c in entries.columns))
+        counted = split.withColumn("known", F.size(F.array_compact(listed_valences(F.col("uses"), shared))))
+    headlines = counted.withColumn("tokens", F.size("uses"))
     return headlines.groupBy("source").agg(
         F.count("*").alias("headline_count"),
         F.sum("tokens").alias("token_count"),
@@ -62,7 +71,7 @@ def daily_drivers(articles: DataFrame, lexicon: DataFrame, k: int = 10) -> DataF
     words = lexicon.where((F.col("kind") == "word") & (F.col("valence") != 0))
     weighed = (
         timed(articles)
-        .select(event_date(), F.explode(tokens(F.lower("title"))).alias("token"))
+        .select(event_date(), F.explode(tokens(lower_case(F.col("title")))).alias("token"))
         .groupBy("event_date", "token")
         .agg(F.count("*").alias("occurrences"))
         .join(words, "token")

@@ -8,27 +8,26 @@ a third of all articles is spread over many tasks like any other.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.text import or_unknown
 from moodwire.operators.ordered import with_blocks
 
 MOODS = (
     "source string, article_count bigint, mood double, last_seq bigint, "
     "last_sentiment string, streak bigint"
 )
+MOOD_ARTICLES = "source string, arrival_seq bigint, sentiment string, sentiment_score float"
 # Each article keeps this much of the mood before it; its own score makes up the rest.
 MEMORY = 0.9
 
 
-def update_moods(moods: DataFrame, scored: DataFrame, memory: float = MEMORY) -> DataFrame:
-    """Continue the stored ``moods`` with later articles. Replayed rows count once."""
-    source = or_unknown(F.col("source")).alias("source")
-    articles = scored.select(source, "arrival_seq", "sentiment", "sentiment_score")
-    unseen = (
-        with_blocks(articles, "arrival_seq")
-        .distinct()
-        .join(moods.select("source", "last_seq"), "source", "left")
-        .where(F.isnull("last_seq") | (F.col("arrival_seq") > F.col("last_seq")))
-    )
+def sources_behind(moods: DataFrame, articles: DataFrame) -> DataFrame:
+    """The sources whose stored mood is already past one of these articles, and can't be continued."""
+    firsts = articles.groupBy("source").agg(F.min("arrival_seq").alias("first_seq"))
+    return firsts.join(moods, "source").where(F.col("first_seq") <= F.col("last_seq")).select("source")
+
+
+def update_moods(moods: DataFrame, articles: DataFrame, memory: float = MEMORY) -> DataFrame:
+    """Continue the stored ``moods`` with later articles. Rows repeated among them count once."""
+    unseen = with_blocks(articles, "arrival_seq").distinct()
     score = F.col("sentiment_score").cast("double")
     single_articles = unseen.select(
         "source",

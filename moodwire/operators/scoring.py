@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import DEFAULT_THRESHOLD, label_of
-from moodwire.functions.text import tokens
+from moodwire.functions.text import lower_case, tokens
 from moodwire.functions.valence import (
     Rules,
     WordList,
@@ -26,7 +26,7 @@ BROADCAST_TOKEN_BYTES = 16 << 20
 
 
 def collect_if_small(lexicon: DataFrame, max_entries: int) -> pa.Table | None:
-    """The whole lexicon if it is small enough to broadcast, else None."""
+    """The whole of a table with a ``token`` column if it is small enough to broadcast, else None."""
     entries, size = lexicon.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
     fits = entries <= max_entries and (size or 0) <= BROADCAST_TOKEN_BYTES
     return lexicon.toArrow() if fits else None
@@ -35,7 +35,7 @@ def collect_if_small(lexicon: DataFrame, max_entries: int) -> pa.Table | None:
 def with_looked_up(rows: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Number the rows as ``text_no``, and add to each the row that ``look_up`` gives for it."""
     if rows.isStreaming:
-        raise ValueError("a lexicon this large is joined to the tokens; score inside foreachBatch")
+        raise ValueError("a table this large is joined to the tokens; apply it inside foreachBatch")
     numbered = materialize(rows.withColumn("text_no", F.monotonically_increasing_id()))
     return numbered.join(look_up(numbered), "text_no", "left").drop("text_no")
 
@@ -43,8 +43,9 @@ def with_looked_up(rows: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -
 class SentimentModel(ABC):
     """Scores a text by the sum of its words' valences, each adjusted for its context.
 
-    A lexicon of ordinary size is broadcast, and scoring then needs no shuffle and works on
-    streams. A larger one, such as one learned from a big corpus, is joined to the tokens.
+    A lexicon of ordinary size is broadcast, and scoring then needs no shuffle. A larger one,
+    such as one learned from a big corpus, is joined to the tokens, with equal results. Streaming
+    jobs score each micro-batch as a table, so they take either.
     """
 
     def __init__(self, rules: Rules, threshold: float):
@@ -106,9 +107,9 @@ class Scorer(SentimentModel):
             "text_no",
             text.alias("text"),
             text.rlike("[a-z]").alias("mixed_case"),
-            F.array_position(tokens(F.lower(text)), rules.contrast_word).alias("turn"),
+            F.array_position(tokens(lower_case(text)), rules.contrast_word).alias("turn"),
         ).select("*", F.posexplode(tokens(F.col("text"))).alias("index", "use"))
-        known = uses.withColumn("token", F.lower("use")).join(self._lexicon, "token")
+        known = uses.withColumn("token", lower_case(F.col("use"))).join(self._lexicon, "token")
         in_text = Window.partitionBy("text_no").orderBy("index")
 
         def earlier(distance: int, kind: str) -> Column:

@@ -9,6 +9,7 @@ from moodwire.functions.evaluation import with_computed
 from moodwire.functions.labels import LABELS, NEGATIVE, label_counts
 from moodwire.functions.text import keywords
 from moodwire.functions.times import (
+    DAY,
     HOUR,
     MICROS_PER_SECOND,
     MINUTE,
@@ -25,6 +26,8 @@ TREND = (
     "window_start timestamp, window_end timestamp, sentiment string, "
     "article_count bigint, avg_score double"
 )
+# A watermark starts at 1970 and would drop anything earlier. Whole weeks carry the year 1 past that.
+_WATERMARK_SHIFT = 105_000 * 7 * DAY
 
 
 def timed(articles: DataFrame) -> DataFrame:
@@ -50,20 +53,26 @@ def sliding_trend(
 
     With ``lateness``, a stream closes and forgets the windows that ended that long ago.
     """
-    articles = timed(scored)
+    articles, shift = timed(scored), 0
     if lateness:
+        shift = _WATERMARK_SHIFT
+        articles = articles.withColumn("event_time", _moved("event_time", shift))
         articles = articles.withWatermark("event_time", lateness)
     return (
         articles.groupBy(F.window("event_time", length, slide), "sentiment")
         .agg(F.count("*").alias("article_count"), F.avg("sentiment_score").alias("avg_score"))
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            _moved("window.start", -shift).alias("window_start"),
+            _moved("window.end", -shift).alias("window_end"),
             *["sentiment", "article_count", "avg_score"],
         )
     )
 
 
+def _moved(time: str, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
+
+
 def daily_label_shares(scored: DataFrame) -> DataFrame:
     """Each label's share of a day's articles, and how it moved since the day before."""
     days = (

@@ -4,24 +4,32 @@
 folder and is then renamed to a name that holds the batch number. Readers see all of a batch or
 none of it, and a repeated batch finds its name taken. Like stream checkpoints, this needs a
 file system that renames atomically.
+
+A table that is kept current can also stand in the catalog, as a view that every commit points
+at the folders now in force. Plain Spark SQL then reads exactly the current rows.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.sources.storage import Folder, OwnFolder
 from moodwire.sources.tables import empty_frame, read_folder, watch_folder
 
+log = logging.getLogger(__name__)
+
 
 class _NumberedTable:
     """A table that is made of numbered folders."""
 
     _PREFIX: str
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, view: str | None = None):
         self.spark = spark
+        self._view = view
         self.folder = Folder(spark, path)
         self.schema = schema
         self._empty = empty_frame(spark, schema)
@@ -51,6 +59,17 @@ class _NumberedTable:
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty
 
+    def _publish_view(self, current: Callable[[], list[str]]) -> None:
+        """Point the view at the ``current`` folders, which are named relative to the table's."""
+        if not self._view:
+            return
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._empty.dtypes)
+        query = f"SELECT {nulls} WHERE false"
+        if names := current():
+            columns = ", ".join(f"`{name}`" for name in self._empty.columns)
+            query = f"SELECT {columns} FROM parquet.`{unquote(self.folder.qualified())}/{{{','.join(names)}}}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
+
     def _check_writer(self) -> None:
         """Refuse a second stream, whose batch numbers would pass for repeats of the first's."""
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -73,10 +92,12 @@ class AppendTable(_NumberedTable):
         """Add a batch unless it is there already. Returns it as stored; None if it is empty."""
         if not self.has(batch_id):
             with self.folder.staging() as draft:
-                rows.select(self._empty.columns).write.parquet(draft.uri)
-                if self._read([draft.uri]).isEmpty():
+                written = Observation()
+                rows.select(self._empty.columns).observe(written, F.count("*").alias("rows")).write.parquet(draft.uri)
+                if not (count := written.get["rows"]):
                     return None
                 draft.move_to(self._numbered(batch_id))
+            log.info("batch %d: %d rows stored in %s", batch_id, count, self.folder.uri)
         return self.read_batches([batch_id])
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
@@ -100,10 +121,11 @@ class SnapshotTable(_NumberedTable):
 
     _PREFIX = "version-"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 3):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 3, view: str | None = None):
+        super().__init__(spark, path, schema, view)
         self._keep = keep
         self._written: list[OwnFolder] = []
+        self._publish_view(self._current)
 
     def read(self) -> DataFrame:
         return self.read_newest()
@@ -127,12 +149,16 @@ class SnapshotTable(_NumberedTable):
             if check:
                 check(self._read([draft.uri]))
             self._written.append(draft.move_to(self._numbered(version)))
+        self._publish_view(self._current)
         if len(self._written) > self._keep:
             self._written.pop(0).discard()
 
+    def _current(self) -> list[str]:
+        return list(filter(None, [self.folder.last_name(f"{self._PREFIX}*")]))
+
 
 class SlicedTable(_NumberedTable):
-    """A table whose versions hold only the time slices that changed.
+    """A table whose versions hold only the slices that changed, such as days or buckets of keys.
 
     An update then costs as much as the slices it touches, however long the history is.
     Rows name their slice in a whole-number column ``slice``, which is not read back.
@@ -141,17 +167,15 @@ class SlicedTable(_NumberedTable):
 
     _PREFIX = "version-"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 3):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 3, view: str | None = None):
+        super().__init__(spark, path, schema, view)
         self._keep = keep
         self._written: dict[str, list[OwnFolder]] = {}
+        self._publish_view(self._current)
 
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """The current rows of the given slices, or of all."""
-        wanted = "*" if slices is None else "{" + ",".join(map(str, slices)) + "}"
-        copies = self.folder.find(f"{self._PREFIX}*/slice={wanted}")
-        newest = {location.rpartition("/")[2]: location for location in copies}
-        return self._read(list(newest.values()))
+        return self._read([f"{self.folder.uri}/{name}" for name in self._current(slices)])
 
     def upsert(
         self, changes: DataFrame, version: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -171,9 +195,15 @@ class SlicedTable(_NumberedTable):
                 committed = draft.move_to(self._numbered(version))
         finally:
             changes.unpersist()
+        self._publish_view(self._current)
         for name in committed.names("slice=*"):
             self._supersede(name, committed)
 
+    def _current(self, slices: Iterable[int] | None = None) -> list[str]:
+        wanted = "*" if slices is None else "{" + ",".join(map(str, slices)) + "}"
+        copies = (location.split("/")[-2:] for location in self.folder.find(f"{self._PREFIX}*/slice={wanted}"))
+        return list({name: f"{version}/{name}" for version, name in copies}.values())
+
     def _supersede(self, slice_name: str, version: OwnFolder) -> None:
         holders = self._written.setdefault(slice_name, [])
         holders.append(version)

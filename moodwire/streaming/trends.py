@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import NEGATIVE, POSITIVE
+from moodwire.functions.text import or_unknown
 from moodwire.functions.times import DAY, HOUR, period_number, period_start
 from moodwire.operators import trends
 from moodwire.operators.keywords import keyword_counts, most_used
 from moodwire.operators.matching import KeywordMatcher
-from moodwire.operators.mood import MOODS, update_moods
-from moodwire.sources.committed import SlicedTable, SnapshotTable
-from moodwire.sources.storage import Folder
+from moodwire.operators.mood import MOOD_ARTICLES, MOODS, sources_behind, update_moods
+from moodwire.operators.scoring import SentimentModel
+from moodwire.sources.committed import AppendTable, SlicedTable, SnapshotTable
+from moodwire.sources.storage import Folder, broadcast_if_small, materialize
 from moodwire.streaming.job import LARGE_STATE, Output, StreamJob, each_batch
 
 ALERTS = (
@@ -24,34 +26,41 @@ TOPIC_HOURS = (
 TOP_WORDS = "place int, word string, word_count bigint"
 
 
-def trend_job(scored: DataFrame, output: str, checkpoint: str, live_view: bool = False) -> StreamJob:
-    """Keep the whole sliding trend readable; ``live_view`` also prints the windows that change.
+def trend_job(
+    articles: DataFrame,
+    output: str,
+    checkpoint: str,
+    live_view: bool = False,
+    scorer: SentimentModel | None = None,
+    view: str | None = None,
+) -> StreamJob:
+    """Keep the whole sliding trend readable, also as the catalog's ``view``.
 
-    Late articles always count. The state is one row per window and label, so it grows with
-    time and not with volume, and a batch rewrites only the days whose windows it changes.
+    With a ``scorer``, each batch is scored first. ``live_view`` prints the newest windows of the
+    whole trend. Late articles always count. The table is the only state: a batch is aggregated by
+    itself and added to the days whose windows it changes.
     """
-    table = SlicedTable(scored.sparkSession, output, trends.TREND)
+    table = SlicedTable(articles.sparkSession, output, trends.TREND, view=view)
     day = period_number(F.col("window_start"), DAY)
+    count, mean = F.col("article_count"), F.col("avg_score")
 
-    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """A window's count only rises, so the greater one is the newer."""
+    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        scored_count = F.sum(F.when(mean.isNotNull(), count))
         return (
             stored.withColumn("slice", day)
             .unionByName(changes)
             .groupBy("slice", "window_start", "window_end", "sentiment")
-            .agg(
-                F.max("article_count").alias("article_count"),
-                F.max_by("avg_score", "article_count").alias("avg_score"),
-            )
+            .agg(F.sum(count).alias("article_count"), (F.sum(count * mean) / scored_count).alias("avg_score"))
         )
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        table.upsert(changes.withColumn("slice", day), batch_id, newest)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changes = trends.sliding_trend(scorer.with_sentiment(batch) if scorer else batch)
+        table.upsert(changes.withColumn("slice", day), batch_id, add_up)
         if live_view:
-            changes.orderBy(F.desc("window_start"), "sentiment").show(truncate=False)
+            table.read().orderBy(F.desc("window_start"), "sentiment").show(truncate=False)
 
-    query = each_batch(trends.sliding_trend(scored), checkpoint, upsert, "update")
-    return StreamJob(scored.sparkSession, [[query]], table.read)
+    needed = articles.select("timestamp", *(["title"] if scorer else ["sentiment", "sentiment_score"]))
+    return StreamJob(articles.sparkSession, [[each_batch(needed, checkpoint, upsert)]], table.read)
 
 
 def closed_windows_job(
@@ -65,7 +74,8 @@ def closed_windows_job(
     windows = trends.sliding_trend(scored, lateness=lateness)
     Folder(spark, output).create()
     writer = windows.writeStream.format("parquet").options(path=output, checkpointLocation=checkpoint)
-    return StreamJob(spark, [[Output(writer)]], lambda: spark.read.schema(trends.TREND).parquet(output))
+    query = Output(writer, has_watermark=True)
+    return StreamJob(spark, [[query]], lambda: spark.read.schema(trends.TREND).parquet(output))
 
 
 def spike_alerts_job(scored: DataFrame, output: str, checkpoint: str) -> StreamJob:
@@ -117,19 +127,27 @@ def topic_trend_job(scored: DataFrame, topic_keywords: DataFrame, output: str, c
 
 
 def source_mood_job(scored: DataFrame, output: str, checkpoint: str) -> StreamJob:
-    """Keep each source's mood and label streak.
+    """Keep each source's mood and label streak in ``<output>/moods``, whatever order batches come in.
 
-    Batches must come in ``arrival_seq`` order, since a number at or below a source's last one
-    is taken for a replay. They do unless the reader's batch size is limited, or the articles
-    came through a Kafka topic with several partitions.
+    ``<output>/articles`` logs what was counted. It is read only when a batch reaches back behind
+    a source's last number, and that source is then worked out anew, with each article once.
     """
-    table = SnapshotTable(scored.sparkSession, output, MOODS)
+    spark = scored.sparkSession
+    table = SnapshotTable(spark, f"{output}/moods", MOODS)
+    counted = AppendTable(spark, f"{output}/articles", MOOD_ARTICLES)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        table.replace(update_moods(table.read(), batch), batch_id)
-
-    needed = scored.select("arrival_seq", "source", "sentiment", "sentiment_score")
-    return StreamJob(scored.sparkSession, [[each_batch(needed, checkpoint, fold)]], table.read)
+        if (articles := counted.append(batch, batch_id)) is None:
+            return
+        moods = table.read()
+        if table.next_number() and not (behind := materialize(sources_behind(moods, articles))).isEmpty():
+            behind = broadcast_if_small(behind)
+            moods = moods.join(behind, "source", "left_anti")
+            articles = articles.unionByName(counted.read().join(behind, "source", "left_semi"))
+        table.replace(update_moods(moods, articles), batch_id)
+
+    needed = scored.select(or_unknown(F.col("source")).alias("source"), "arrival_seq", "sentiment", "sentiment_score")
+    return StreamJob(spark, [[each_batch(needed, checkpoint, fold)]], table.read)
 
 
 def top_keywords_job(articles: DataFrame, output: str, checkpoint: str, k: int = 50) -> StreamJob:

@@ -10,6 +10,7 @@ from moodwire.operators.scoring import Scorer
 from moodwire.plans.articles import full_model_headline_scores, headline_scores
 from moodwire.sources.tables import read_table, watch_folder
 from moodwire.sources.text_files import read_word_list
+from moodwire.streaming.trends import trend_job
 from tests.awkward_tables import GAPS, WORDS
 from tests.compare import rows_of
 
@@ -74,10 +75,20 @@ def test_an_empty_lexicon_scores_zero(frame):
     assert scores(frame, Scorer(frame("sentiment_lexicon", [])), ["good!"]) == {"good!": 0.0}
 
 
-def test_a_joined_lexicon_is_refused_on_a_stream(spark, lexicon):
-    stream = spark.readStream.format("rate").load().selectExpr("'good' AS title")
-    with pytest.raises(ValueError, match="foreachBatch"):
-        Scorer(lexicon, broadcast_entries=0).with_sentiment(stream)
+def test_a_streamed_trend_is_the_same_with_a_broadcast_and_a_joined_lexicon(spark, frame, tmp_path):
+    lexicon = frame("sentiment_lexicon", [("nice", "word", 2.7), ("οδοσ", "word", -2.0)])
+    schema = "title string, timestamp string"
+    headlines = [("NİCE day", "2025-03-03T12:00:00"), ("ΟΔΟΣ", "2025-03-03T12:00:00"), (None, None)]
+    frame(schema, headlines).write.parquet(str(tmp_path / "in"))
+    results = []
+    for entries in (2, 1):
+        places = (str(tmp_path / f"{name}-{entries}") for name in ("trend", "checkpoint"))
+        scorer = Scorer(lexicon, broadcast_entries=entries)
+        job = trend_job(watch_folder(spark, str(tmp_path / "in"), schema), *places, scorer=scorer)
+        job.catch_up()
+        results.append(rows_of(job.result()))
+    assert results[0] == results[1]
+    assert sorted(row[2] for row in results[0]) == ["negative"] * 5 + ["positive"] * 5
 
 
 @pytest.fixture(scope="module")
