@@ -1,36 +1,55 @@
 """Strict JSON decoding against a declared schema, and the matching encoders."""
 
+import re
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Keys of the frame in which a value is parsed. No input can know them, so none can forge the frame.
+_VALUES, _END = (f"{name}_{uuid.uuid4().hex[:16]}" for name in ("values", "end"))
+
+# The numbers that Spark would respell: those with a fraction or an exponent, and minus zero.
+_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """Decode UTF-8 JSON into a struct of ``fields`` (DDL); null unless it is one whole object.
 
-    A field of the wrong type is null and leaves the others intact. ``from_json`` alone
-    returns the same struct of nulls for ``{}`` and for junk, and overlooks trailing text.
-    So the value is parsed inside a frame whose last key is only reached if all went well.
+    A number in a string field keeps its spelling. Any other field of the wrong type is null and
+    leaves the others intact. ``from_json`` alone returns the same struct of nulls for ``{}`` and
+    for junk, and overlooks trailing text. So the value is parsed as the first item of a list,
+    whose second item and closing key are only reached if all went well.
     """
-    valid_text = F.try_validate_utf8(text.cast("string"))
-    framed = F.concat(F.lit('{"values":['), valid_text, F.lit('],"complete":true}'))
+    spelled = _quote_numbers(F.try_validate_utf8(text.cast("string")), fields)
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), spelled, F.lit(f',{{"{_END}":true}}],"{_END}":true}}'))
     parsed = F.from_json(
         framed,
-        f"values array<struct<{fields}>>, complete boolean, flawed string",
+        f"{_VALUES} array<struct<{fields}, {_END} boolean>>, {_END} boolean, flawed string",
         {**_STRICT, "columnNameOfCorruptRecord": "flawed"},
     )
 
     def unframe(frame: Column) -> Column:
         # Spark recovers from syntax errors in a field as it does from wrong types. To tell
         # them apart, the few flawed values are read again without any types.
-        valid_syntax = F.from_json(frame.flawed, "complete boolean", _STRICT).complete
-        whole = frame.complete & (F.size(frame["values"]) == 1)
-        return F.when(whole & (frame.flawed.isNull() | valid_syntax), frame["values"][0])
+        valid_syntax = F.from_json(frame.flawed, f"{_END} boolean", _STRICT)[_END]
+        items = frame[_VALUES]
+        whole = frame[_END] & (F.size(items) == 2) & F.get(items, 1)[_END]
+        return F.when(whole & (frame.flawed.isNull() | valid_syntax), items[0].dropFields(_END))
 
     return F.transform(F.array(parsed), unframe)[0]
 
 
+def _quote_numbers(text: Column, fields: str) -> Column:
+    """Put quotes around such numbers where their key names a string field. Validity is unchanged."""
+    names = sorted(set(re.findall(r"(\w+):? +string\b", fields)))
+    if not names:
+        return text
+    return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*+:\s*+)({_RESPELLED_NUMBER})', '$1"$2"')
+
+
 def encode_object(*columns: Column | str, keep_nulls: bool) -> Column:
     """One line of JSON with a key per column; null fields are written or left out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": str(not keep_nulls).lower()})

@@ -158,6 +158,19 @@ def test_well_formedness_equals_the_json_module_under_random_damage(frame):
     assert [value for value, got in zip(values, decoded) if got != is_object(value)] == []
 
 
+def test_a_number_in_a_string_field_keeps_its_spelling(frame):
+    numbers = ["1.50", "1e3", "-0", "20250303.5", "0.123456789012345678901234567890", "-1E+999", "7", "true"]
+    values = [f'{{"n": 1.50, "id" : {number}, "t": "\\"id\\": 1.50"}}' for number in numbers]
+    decoded = evaluate(frame, lambda value: json_codec.parse_object(value, "id string, n double, t string"), values)
+    assert [(row["id"], row["n"], row["t"]) for row in decoded] == [(text, 1.5, '"id": 1.50') for text in numbers]
+
+
+def test_a_value_cannot_close_the_frame_that_it_is_parsed_in(frame):
+    # Made up to imitate the end of a list and of an object.
+    values = ['{"id":"a"}],"complete":true}', '{"id":"a"}],"x":[1', '{"id":"a"},{}],"x":[1', '{"id":01.5}']
+    assert evaluate(frame, lambda value: json_codec.parse_object(value, "id string"), values) == [None] * 4
+
+
 def test_values_survive_encoding(frame):
     values = ["", 'tab\t "quote" \\ \r\n', "é😀 ", "]", None]
     encoded = evaluate(frame, json_codec.encode_value, values)
