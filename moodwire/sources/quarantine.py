@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.sources.tables import check_replaceable, write_partitioned
+from moodwire.sources.tables import replacing, write_partitioned
 
 
 class Screened(NamedTuple):
@@ -37,8 +37,8 @@ def write_screened(
     names = dict.fromkeys([*table_columns, *quarantine_columns])
     routed = rows.withColumn("part", F.when(valid, "table").otherwise("quarantine"))
     routed = routed.select(*map(value, names), "part")
-    check_replaceable(rows.sparkSession, path)
-    write_partitioned(routed, "part", path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as draft:
+        write_partitioned(routed, "part", draft)
     stored = rows.sparkSession.read.schema(routed.schema).parquet(path)
     return Screened(
         stored.where(in_table).select(*table_columns),

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,8 @@ MESSAGE = "arrival_seq bigint, received_at timestamp, value binary"
 
 def feed_article_schema(*fields: str) -> str:
     """The DDL of the named article fields, or of all of them."""
-    return ", ".join(f"{name} {FEED_ARTICLE_FIELDS[name]}" for name in fields or FEED_ARTICLE_FIELDS)
+    names = dict.fromkeys(fields or FEED_ARTICLE_FIELDS)
+    return ", ".join(f"{name} {FEED_ARTICLE_FIELDS[name]}" for name in names)
 
 
 def feed_response_schema(*article_fields: str) -> str:
@@ -89,30 +91,43 @@ def watch_folder(
     return spark.readStream.format(fmt).schema(schema).options(**{**defaults, **options}).load(path)
 
 
+def watch_table(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] = {}) -> DataFrame:
+    """Stream an input table from where it lies. The pattern matches a single file as well as a folder."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**{"maxFileAge": "36500d", **options})
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given DDL schema."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a location that is neither free nor an earlier output, such as a mistyped one."""
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A location to write to, which takes the place of ``path`` only if the block succeeds.
+
+    An earlier output is set aside, not removed. A location that is neither free nor an earlier
+    output, such as a mistyped one, is refused.
+    """
     folder = Folder(spark, path)
     if folder.is_file() or (folder.last_name("[^_.]*") and not folder.last_name("part[-=]*")):
         raise FileExistsError(f"{path} holds something other than a job's output and is not replaced")
+    with folder.sibling(".").staging() as draft:
+        yield draft.uri
+        draft.swap_in(folder)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table in place of an earlier run's, and read them back."""
-    check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitioned(rows: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
+def write_partitioned(rows: DataFrame, column: str, path: str) -> None:
     """Write Parquet in a folder per value of ``column``, without a sort if the values are few."""
     with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-        writer.partitionBy(column).parquet(path)
+        rows.write.partitionBy(column).parquet(path)
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.json_codec import decode_value, encode_value
 from moodwire.sources.storage import materialize
-from moodwire.sources.tables import check_replaceable, watch_folder
+from moodwire.sources.tables import replacing, watch_folder
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -81,8 +81,8 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
 def write_key_values(rows: DataFrame, key: Column, value: Column, path: str) -> None:
     """Write one line per row: a JSON key, a tab and a JSON value. Replaces earlier output."""
     line = F.concat_ws("\t", encode_value(key), encode_value(value))
-    check_replaceable(rows.sparkSession, path)
-    rows.select(line).write.mode("overwrite").text(path)
+    with replacing(rows.sparkSession, path) as draft:
+        rows.select(line).write.text(draft)
 
 
 def read_key_values(spark: SparkSession, path: str, value_type: str) -> DataFrame:

@@ -62,8 +62,11 @@ class KafkaTopic:
     again after a failure appears twice.
     """
 
-    # Offsets are interleaved across this many partitions to make one sequence.
+    # A sequence number holds the milliseconds since 2020, the partition, and the offset's low bits.
+    # That lasts until 2054, for up to 2,048 messages per partition and millisecond.
     MAX_PARTITIONS = 1 << 12
+    _OFFSETS = 1 << 11
+    _EPOCH_MILLIS = 1_577_836_800_000
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] = {}):
         self._spark = spark
@@ -91,9 +94,12 @@ class KafkaTopic:
 
     @classmethod
     def as_messages(cls, records: DataFrame) -> DataFrame:
-        """Turn the connector's records into messages that keep each partition's order."""
+        """Turn the connector's records into messages ordered by time, partition and offset."""
+        too_many = F.raise_error(f"a topic can have at most {cls.MAX_PARTITIONS} partitions")
+        partition = F.when(F.col("partition") < cls.MAX_PARTITIONS, F.col("partition")).otherwise(too_many)
+        moment = (F.unix_millis("timestamp") - cls._EPOCH_MILLIS) * cls.MAX_PARTITIONS + partition
         return records.select(
-            (F.col("offset") * cls.MAX_PARTITIONS + F.col("partition")).alias("arrival_seq"),
+            (moment * cls._OFFSETS + F.col("offset") % cls._OFFSETS).alias("arrival_seq"),
             F.col("timestamp").alias("received_at"),
             "value",
         )

@@ -96,6 +96,27 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
         assert replace_table(spark.range(count), str(tmp_path / "out")).count() == count
 
 
+def test_a_failed_rerun_leaves_the_earlier_output_and_a_good_one_sets_it_aside(spark, tmp_path):
+    path = str(tmp_path / "out")
+    replace_table(spark.range(2), path)
+    with pytest.raises(Exception, match="disk full"):
+        replace_table(failing_rows(spark), path)
+    assert spark.read.parquet(path).count() == 2
+    assert replace_table(spark.range(3), path).count() == 3
+    assert [spark.read.parquet(str(old)).count() for old in (tmp_path / "_replaced").iterdir()] == [2]
+
+
+def test_plain_sql_reads_exactly_the_current_rows_through_a_view(spark, frame, tmp_path):
+    snapshots = SnapshotTable(spark, str(tmp_path / "a b"), "n bigint", keep=1, view="snapshots")
+    sliced = SlicedTable(spark, str(tmp_path / "sliced"), "n bigint", keep=1, view="sliced")
+    assert spark.sql("SELECT n FROM snapshots UNION ALL SELECT n FROM sliced").isEmpty()
+    for version, rows in enumerate([[(1,), (2,)], [(4,)], [(6,)]]):
+        snapshots.replace(frame("n bigint", rows))
+        sliced.upsert(frame("n bigint", rows).withColumn("slice", F.col("n") % 2), version, lambda _, new: new)
+    assert_rows(spark.sql("SELECT * FROM snapshots"), [(6,)])
+    assert_rows(spark.sql("SELECT * FROM sliced"), [(1,), (6,)])
+
+
 def test_scratch_space_is_under_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "a").uri.startswith(shared)
@@ -147,12 +168,12 @@ def test_kafka_client_options_reach_reader_and_writer(spark):
     assert topic.write_options.keys() == {"kafka.bootstrap.servers", "kafka.security.protocol", "topic"}
 
 
-def test_kafka_records_get_distinct_numbers_in_partition_order(frame):
-    now = datetime(2025, 3, 3)
-    records = frame(
-        "partition int, offset bigint, timestamp timestamp, value binary",
-        [(0, 0, now, b"a"), (1, 0, now, b"b"), (0, 1, now, b"c")],
-    )
-    messages = KafkaTopic.as_messages(records).orderBy("arrival_seq").collect()
-    assert [message.value for message in messages] == [b"a", b"b", b"c"]
-    assert len({message.arrival_seq for message in messages}) == 3
+def test_kafka_records_are_ordered_by_time_then_partition_then_offset(frame):
+    now, later = datetime(2025, 3, 3), datetime(2025, 3, 3, 0, 0, 0, 1000)
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    records = [(0, 10**12, now, b"a"), (0, 10**12 + 1, now, b"b"), (4095, 7, now, b"c"), (1, 0, later, b"d")]
+    messages = KafkaTopic.as_messages(frame(schema, records[::-1])).orderBy("arrival_seq").collect()
+    assert [message.value for message in messages] == [b"a", b"b", b"c", b"d"]
+    assert len({message.arrival_seq for message in messages}) == 4
+    with pytest.raises(Exception, match="at most 4096 partitions"):
+        KafkaTopic.as_messages(frame(schema, [(4096, 0, now, b"a")])).collect()
