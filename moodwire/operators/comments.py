@@ -9,7 +9,7 @@ from moodwire.functions.text import strip
 from moodwire.functions.times import utc_date
 from moodwire.operators.components import connected_components
 from moodwire.operators.ranking import rank_by_count, top_rows, top_rows_per_group
-from moodwire.sources.storage import materialize
+from moodwire.sources.storage import broadcast_if_small, materialize
 
 # Every fifth comment is kept out of training, to test what was learned.
 _HOLD_OUT_EVERY = 5
@@ -106,7 +106,7 @@ def daily_chart(comments: DataFrame, k: int = 10) -> DataFrame:
     """Each day's most commented trailers, with their place among all of the day before.
 
     No day is sorted in full: a previous place is found by counting the trailers that were
-    ahead, for the k charted ones only.
+    ahead, for the k charted ones only. Those few rows are broadcast, so a busy day stays spread out.
     """
     counts = materialize(
         on_trailers(dated(comments))
@@ -121,7 +121,7 @@ def daily_chart(comments: DataFrame, k: int = 10) -> DataFrame:
         F.col("comment_count").alias("rival_count"),
     )
     own_past = day_before.withColumnsRenamed({"rival": "video_title", "rival_count": "past_count"})
-    returning = chart.join(own_past, ["posted_date", "video_title"])
+    returning = broadcast_if_small(materialize(chart.join(own_past, ["posted_date", "video_title"])))
     not_behind = (F.col("rival_count") > F.col("past_count")) | (
         (F.col("rival_count") == F.col("past_count")) & (F.col("rival") <= F.col("video_title"))
     )
@@ -138,7 +138,8 @@ def identity_groups(comments: DataFrame) -> DataFrame:
     """Group the videos that are linked by shared titles, as renames and re-uploads are.
 
     Videos are linked to the smallest video of each of their titles, not to one another, so a
-    title makes as many links as it has videos.
+    title makes as many links as it has videos. Aggregates are stored before they are joined
+    back, which lets Spark split a generic title or a giant group over many tasks.
     """
     namings = materialize(
         comments.where(F.col("video_id") != "")
@@ -146,16 +147,15 @@ def identity_groups(comments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("comment_count"))
     )
     titled = namings.where(F.col("video_title") != "")
-    anchors = titled.groupBy("video_title").agg(F.min("video_id").alias("other"))
+    anchors = materialize(titled.groupBy("video_title").agg(F.min("video_id").alias("other")))
     links = titled.join(anchors, "video_title").select(F.col("video_id").alias("node"), "other")
     roots = connected_components(links).withColumnRenamed("node", "video_id")
-    videos = (
+    videos = materialize(
         namings.groupBy("video_id")
         .agg(F.sum("comment_count").alias("comment_count"))
         .join(roots, "video_id", "left")
         .select("video_id", F.coalesce("root", "video_id").alias("group_id"), "comment_count")
     )
-    groups = videos.groupBy("group_id").agg(
-        F.count("*").alias("group_videos"), F.sum("comment_count").alias("group_comments")
-    )
+    sizes = F.count("*").alias("group_videos"), F.sum("comment_count").alias("group_comments")
+    groups = materialize(videos.groupBy("group_id").agg(*sizes))
     return videos.join(groups, "group_id").select(*videos.columns, "group_videos", "group_comments")

@@ -11,6 +11,7 @@ from moodwire.functions.times import MICROS_PER_SECOND, floor_div, micros_betwee
 from moodwire.operators.feed import SIGHTING_ORDER, earliest, first_sightings, sightings, succeeded
 from moodwire.operators.ordered import with_preceding
 from moodwire.operators.scoring import SentimentModel
+from moodwire.sources.storage import materialize
 
 # Delays are whole seconds, so a block of this width has at most as many distinct values.
 _DELAY_BLOCK_SECONDS = 1 << 16
@@ -169,7 +170,7 @@ def publication_delays(seen: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("articles"))
         .withColumn("block", floor_div(F.col("delay"), _DELAY_BLOCK_SECONDS))
     )
-    totals = histogram.groupBy("source").agg(F.sum("articles").alias("article_count"))
+    totals = materialize(histogram.groupBy("source").agg(F.sum("articles").alias("article_count")))
     cumulative = with_preceding(histogram, ["source"], "delay", "articles", F.sum, add)
     reached = F.coalesce("preceding", F.lit(0)) + F.col("articles")
 

@@ -1,12 +1,26 @@
 """The shapes of physical plans on which speed at scale depends."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.operators import exports, feed
+from moodwire.operators import components, exports, feed, lexicon_reports, mood
+from moodwire.operators.comments import daily_chart
 from moodwire.plans import articles, comments, scored
-from moodwire.sources.tables import read_feed_responses, read_table
+from moodwire.session import overridden
+from moodwire.sources.storage import materialize
+from moodwire.sources.tables import empty_frame, read_feed_responses, read_table
+from tests.compare import assert_rows, rows_of
+
+# As on a table so large that nothing is broadcast unasked and a hot key counts as skew.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 @pytest.fixture
@@ -70,3 +84,35 @@ def test_top_rows_per_group_are_limited_before_the_shuffle(spark, sample_dir, pl
 def test_overall_rankings_sort_only_their_top(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert steps(plan, "TakeOrderedAndProject") == steps(plan, "Exchange") == 1
+
+
+def test_the_join_on_a_giant_component_is_split(spark, plan_of):
+    nodes = spark.range(2, 30_000, numPartitions=4)
+    edges = materialize(nodes.selectExpr("id AS node", "sign(id - 2)::bigint AS root"))
+    smallest = materialize(components.smallest_neighbours(edges.where("node < 20")))
+    with overridden(spark, AT_SCALE):
+        joined = components.large_star(edges, smallest)
+        joined.collect()
+        assert "skew=true" in plan_of(joined)
+
+
+def test_a_busy_source_s_mood_is_spread_over_blocks(spark, sample_dir, plan_of):
+    articles = read_table(spark, sample_dir, "scored_articles")
+    with overridden(spark, AT_SCALE):
+        plan = plan_of(mood.update_moods(empty_frame(spark, mood.MOODS), articles))
+    assert re.search(r"hashpartitioning\(source#\d+, block#\d+, \d+\)", plan) and "Join" not in plan
+
+
+def test_a_day_s_trailers_meet_the_chart_by_broadcast(spark, sample_dir, plan_of):
+    with overridden(spark, AT_SCALE):
+        plan = plan_of(daily_chart(read_table(spark, sample_dir, "trailer_comments")))
+    assert steps(plan, "BroadcastHashJoin") == 1
+    assert not re.search(r"hashpartitioning\(posted_date#\d+, \d+\)", plan)
+
+
+def test_lexicon_coverage_shuffles_only_sums_and_equals_the_joined_form(spark, sample_dir, plan_of):
+    tables = [read_table(spark, sample_dir, name) for name in ("raw_articles", "sentiment_lexicon")]
+    coverage = lexicon_reports.coverage_by_source(*tables)
+    plan = plan_of(coverage)
+    assert steps(plan, "Exchange") == 1 and steps(plan, "Generate") == 0
+    assert_rows(lexicon_reports.coverage_by_source(*tables, broadcast_entries=0), rows_of(coverage))
