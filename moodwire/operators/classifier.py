@@ -7,12 +7,13 @@ model however the rows are partitioned.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.evaluation import with_computed
 from moodwire.functions.labels import COMMENT_LABELS, LABELS, label_counts, valid_comment_label
 from moodwire.operators.comments import is_held_out
+from moodwire.operators.scoring import BROADCAST_ENTRIES, collect_if_small, with_looked_up
 
 COUNTS = [f"{label}_count" for label in LABELS]
 MODEL = "feature string, " + ", ".join(f"{name} bigint" for name in COUNTS)
@@ -24,9 +25,8 @@ NEGATORS = (
 ).split()
 _NEGATION_REACH = 3
 
-# The model's size: together these bound what is sent to the tasks at some 7 MB.
-MAX_FEATURES = 100_000
-_MAX_FEATURE_BYTES = 40
+# Weights are whole numbers of this unit, so that their sum doesn't depend on its order.
+_WEIGHT_UNIT = 1e-6
 # A feature needs this chi-squared against the label: p < 0.05 at two degrees of freedom.
 _MIN_CHI_SQUARED = 5.99
 # The model's row for this feature holds the number of training comments per label.
@@ -57,9 +57,6 @@ def train(examples: DataFrame, text: str, label: str) -> DataFrame:
         .agg(*counts)
         .withColumn("chi_squared", sum(map(deviation, COUNTS)))
         .where(F.col("chi_squared") >= _MIN_CHI_SQUARED)
-        .where(F.octet_length("feature") <= _MAX_FEATURE_BYTES)
-        .orderBy(F.desc("chi_squared"), "feature")
-        .limit(MAX_FEATURES)
     )
     sizes = examples.sparkSession.range(1, numPartitions=1).select(
         F.lit(_EVERY_COMMENT).alias("feature"), *(F.lit(totals[name]).alias(name) for name in COUNTS)
@@ -67,28 +64,31 @@ def train(examples: DataFrame, text: str, label: str) -> DataFrame:
     return telling.drop("chi_squared").unionByName(sizes)
 
 
-def predict(rows: DataFrame, text: str, model: DataFrame) -> DataFrame:
-    """Add ``predicted_label``. This needs no shuffle and works on streams."""
-    table = model.orderBy("feature").limit(MAX_FEATURES + 1).toArrow()
-    counts = np.column_stack([table[name].to_numpy() for name in COUNTS])
-    sizes, counts = counts[0], counts[1:]
-    presence = (counts + 1) / (sizes + 2)
-    with np.errstate(divide="ignore"):
-        bias = np.log(sizes) + np.log1p(-presence).sum(axis=0)
-    weights = np.vstack([np.log(presence / (1 - presence)), np.zeros(len(COUNTS))])
-    shared = rows.sparkSession.sparkContext.broadcast((table["feature"][1:].combine_chunks(), weights))
-
-    @F.arrow_udf("int")
-    def most_likely(features: pa.Array) -> pa.Array:
-        known, weights = shared.value
-        found = pc.index_in(features.flatten(), value_set=known).fill_null(-1).to_numpy()
-        row_of = pc.list_parent_indices(features).to_numpy()
-        evidence = [np.bincount(row_of, column[found], len(features)) for column in weights.T]
-        best = (np.column_stack(evidence) + bias).argmax(axis=1)
-        return pa.array(np.array(COMMENT_LABELS)[best], pa.int32())
+def predict(rows: DataFrame, text: str, model: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
+    """Add ``predicted_label``, from all of the model's features. A tie goes to the first label.
 
-    predicted = _with_features(rows, text).withColumn("predicted_label", most_likely("features"))
-    return predicted.drop("features")
+    A model of ordinary size is broadcast, which needs no shuffle and works on streams. A larger
+    one is joined to the features, with equal results.
+    """
+    sizes = model.where(F.col("feature") == _EVERY_COMMENT).first()
+    features = model.where(F.col("feature") != _EVERY_COMMENT)
+    presence = [(F.col(name) + 1) / (sizes[name] + 2) for name in COUNTS]
+    weights = features.select(
+        F.col("feature").alias("token"),
+        *(_in_units(F.log(share / (1 - share))).alias(label) for share, label in zip(presence, LABELS)),
+    )
+    absence = features.agg(*(F.sum(_in_units(F.log1p(-share))) for share in presence)).first()
+    weighed = _with_evidence(_with_features(rows, text), weights, broadcast_entries)
+    # A label without examples has no logarithm, so its score is null and it is never chosen.
+    scores = F.array(
+        *(
+            F.coalesce(F.col("evidence")[place], F.lit(0)) + _in_units(F.log(F.lit(sizes[name]))) + (absent or 0)
+            for place, (name, absent) in enumerate(zip(COUNTS, absence))
+        )
+    )
+    best = F.coalesce(F.array_position(scores, F.array_max(scores)), F.lit(1)).cast("int")
+    predicted = weighed.withColumn("predicted_label", F.element_at(F.lit(list(COMMENT_LABELS)), best))
+    return predicted.drop("features", "evidence")
 
 
 def accuracy(predictions: DataFrame) -> float | None:
@@ -97,6 +97,34 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.where(F.col("role") == "test").agg(F.avg(right)).first()[0]
 
 
+def _in_units(weight: Column) -> Column:
+    return F.rint(weight / _WEIGHT_UNIT).cast("long")
+
+
+def _with_evidence(rows: DataFrame, weights: DataFrame, broadcast_entries: int) -> DataFrame:
+    """Add ``evidence``: for each label, the summed weight of the row's known ``features``."""
+
+    def sum_by_join(numbered: DataFrame) -> DataFrame:
+        known = numbered.select("text_no", F.explode("features").alias("token")).join(weights, "token")
+        return known.groupBy("text_no").agg(F.array(*map(F.sum, LABELS)).alias("evidence"))
+
+    if (table := collect_if_small(weights, broadcast_entries)) is None:
+        return with_looked_up(rows, sum_by_join)
+    columns = [np.append(table[label].to_numpy(), 0) for label in LABELS]
+    shared = rows.sparkSession.sparkContext.broadcast((table["token"].combine_chunks(), columns))
+
+    @F.arrow_udf("array<bigint>")
+    def sum_weights(features: pa.Array) -> pa.Array:
+        known, by_label = shared.value
+        found = pc.index_in(features.flatten(), value_set=known).fill_null(-1).to_numpy()
+        row_of = pc.list_parent_indices(features).to_numpy()
+        sums = np.column_stack([np.bincount(row_of, column[found], len(features)) for column in by_label])
+        offsets = np.arange(0, sums.size + 1, len(by_label), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, sums.ravel().astype(np.int64))
+
+    return rows.withColumn("evidence", sum_weights("features"))
+
+
 def _with_features(rows: DataFrame, text: str) -> DataFrame:
     """Add a text's distinct words, where "good" after a negator is the feature "not good"."""
     plain = F.lower(F.coalesce(text, F.lit("")))

@@ -1,8 +1,9 @@
 """Grouping trailers and articles by their words, with k-means on tf-idf vectors."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors, VectorUDT
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,34 +12,35 @@ from moodwire.functions.labels import label_counts
 from moodwire.functions.text import keywords
 from moodwire.operators.comments import on_trailers
 from moodwire.operators.keywords import trailer_word_counts
+from moodwire.operators.ordered import with_dense_numbers
 from moodwire.operators.ranking import share_of, top_rows_per_group
-from moodwire.sources.storage import materialize
+from moodwire.sources.storage import broadcast_if_small, materialize
 
-# Words are hashed into this many slots each, up to a total that bounds the cluster centres.
-_SLOTS_PER_WORD = 16
-_MAX_SLOTS = 1 << 18
-# Every partition sends its own sums of the centres in each pass, so their number is bounded too.
-_VECTORS_PER_PARTITION = 20_000
+# Every partition sends its own sums of the centres in each pass, so their number is bounded.
+_VECTORS_PER_PARTITION = 2_000
 _MAX_PARTITIONS = 1 << 14
+# Two clusters are parts of one topic if their centres have these cosines: as they are, and as
+# seen from the mean of all articles, which discounts the words that every topic uses.
+_MERGE_COSINE, _MERGE_CENTRED_COSINE = 0.3, 0.15
 
 
-def assign_clusters(vectors: DataFrame, key: str, k: int, attempts: int = 3) -> DataFrame:
-    """Add the ``cluster`` of each row's ``features``, from the best of several k-means runs.
+def fit_clusters(
+    vectors: DataFrame, key: str, k: int, attempts: int = 3, distance: str = "euclidean"
+) -> KMeansModel | None:
+    """The best of several k-means runs on stored ``features``; None if there are none.
 
     Seeding samples by position, so the rows are first laid out by ``key`` alone. The same
     rows then give the same clusters however they were stored.
     """
-    vectors = materialize(vectors)
-    count = vectors.count()
-    if count == 0:
-        return vectors.withColumn("cluster", F.lit(0))
+    if not (count := vectors.count()):
+        return None
     partitions = min(count // _VECTORS_PER_PARTITION + 1, _MAX_PARTITIONS)
     laid_out = vectors.repartition(partitions, key).sortWithinPartitions(key).persist()
     try:
-        runs = [KMeans(k=k, seed=seed, predictionCol="cluster").fit(laid_out) for seed in range(attempts)]
+        k_means = KMeans(k=k, predictionCol="cluster", distanceMeasure=distance)
         # A run that leaves clusters empty only wins if all do. Rounding hides summation noise.
-        best = min(
-            runs,
+        return min(
+            (k_means.setSeed(seed).fit(laid_out) for seed in range(attempts)),
             key=lambda run: (
                 -sum(size > 0 for size in run.summary.clusterSizes),
                 float(f"{run.summary.trainingCost:.9g}"),
@@ -46,7 +48,24 @@ def assign_clusters(vectors: DataFrame, key: str, k: int, attempts: int = 3) ->
         )
     finally:
         laid_out.unpersist()
-    return best.transform(vectors)
+
+
+def word_vectors(uses: DataFrame, key: str, kept: DataFrame) -> DataFrame:
+    """Per ``key``, its kept ``words`` and their unit tf-idf vector ``features``, stored.
+
+    ``uses`` has ``word`` and ``word_count``, and ``kept`` has ``word`` and ``rarity``. Every kept
+    word gets a coordinate of its own, however many there are.
+    """
+    numbered = materialize(with_dense_numbers(materialize(kept), "word", "slot"))
+    entry = F.struct("slot", (F.col("word_count") * F.col("rarity")).alias("weight"), "word")
+    entries = (
+        uses.join(broadcast_if_small(numbered), "word")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    weights = _sparse_vector(max(numbered.count(), 1), F.col("entries.slot"), F.col("entries.weight"))
+    weighed = entries.select(key, F.col("entries.word").alias("words"), weights.alias("weights"))
+    return materialize(_unit_length(weighed))
 
 
 def cluster_trailers(comments: DataFrame, k: int = 8, rarest_in: int = 20) -> DataFrame:
@@ -54,67 +73,60 @@ def cluster_trailers(comments: DataFrame, k: int = 8, rarest_in: int = 20) -> Da
     counts = materialize(trailer_word_counts(comments))
     trailers = counts.select("video_title").distinct().count()
     users = F.col("count")
-    kept = materialize(
+    kept = (
         counts.groupBy("word")
         .count()
         .where((users >= 2) & (users < trailers) & (users * rarest_in >= trailers))
         .select("word", F.log(trailers / users).alias("rarity"))
     )
-    slots = min(_MAX_SLOTS, _SLOTS_PER_WORD * (kept.count() + 1))
-    entries = (
-        counts.join(kept, "word")
-        .groupBy("video_title", F.pmod(F.hash("word"), F.lit(slots)).alias("slot"))
-        .agg(F.sum(F.col("word_count") * F.col("rarity")).alias("weight"))
-        .groupBy("video_title")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"))
-    )
-    weights = _sparse_vector(slots, F.col("entries.slot"), F.col("entries.weight"))
-    vectors = _unit_length(entries.select("video_title", weights.alias("weights")))
+    vectors = word_vectors(counts, "video_title", kept)
+    model = fit_clusters(vectors, "video_title", k)
+    clustered = model.transform(vectors) if model else vectors.withColumn("cluster", F.lit(0))
     sizes = on_trailers(comments).groupBy("video_title").agg(F.count("*").alias("comment_count"))
-    return sizes.join(assign_clusters(vectors, "video_title", k), "video_title").select(
-        "video_title", "comment_count", "cluster"
-    )
+    return sizes.join(clustered, "video_title").select("video_title", "comment_count", "cluster")
 
 
 def discover_topics(
-    scored: DataFrame,
-    k: int = 16,
-    name_words: int = 5,
-    vocabulary_size: int = 4096,
-    word_shares: tuple[float, float] = (0.004, 0.12),
+    scored: DataFrame, k: int = 24, name_words: int = 5, min_articles: int = 5, max_share: float = 0.5
 ) -> DataFrame:
-    """Cluster articles into topics, and give each topic's telling words, size and sentiment.
+    """Cluster articles into at most ``k`` topics, and give each its telling words, size and sentiment.
 
-    Only words in a middling share of the articles say something about topics: ``word_shares``
-    gives the range. Articles without such a word make up topic -1, which has no name.
-    Replayed rows count once.
+    Every word counts that is in ``min_articles`` or more, and in at most ``max_share`` of all.
+    Articles without such a word make up topic -1, which has no name. K-means cuts large topics
+    into parts, so clusters with similar centres are merged. Replayed rows count once.
     """
     words = F.array_distinct(keywords(F.concat_ws(" ", "title", "text")))
     articles = materialize(
         scored.select("arrival_seq", "sentiment", "sentiment_score", words.alias("words")).distinct()
     )
     total = articles.count()
-    least, most = word_shares
-    vocabulary = (
-        articles.select(F.explode("words").alias("word"))
-        .groupBy("word")
+    uses = articles.select("arrival_seq", F.explode("words").alias("word"), F.lit(1).alias("word_count"))
+    kept = (
+        uses.groupBy("word")
         .count()
-        .where(F.col("count").between(max(2, least * total), max(2, most * total)))
-        .select("word", "count", F.log(total / F.col("count")).alias("rarity"))
-        .orderBy(F.desc("count"), "word")
-        .take(vocabulary_size)
+        .where(F.col("count").between(min_articles, max_share * total))
+        .select("word", F.log((total + 1) / F.col("count")).alias("rarity"))
     )
-    known = [row.word for row in vocabulary]
-    articles = articles.withColumn("words", F.filter("words", lambda word: word.isin(known)))
-    assigned = articles.where(F.size("words") == 0).withColumn("cluster", F.lit(-1))
-    if known:
-        present = CountVectorizerModel.from_vocabulary(known, "words", "present")
-        rarity = Vectors.dense([row.rarity for row in vocabulary])
-        weigh = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="weights")
-        weighed = weigh.transform(present.transform(articles.where(F.size("words") > 0)))
-        clustered = assign_clusters(_unit_length(weighed.drop("present")), "arrival_seq", k)
-        assigned = assigned.unionByName(clustered.drop("features"))
-    return _describe_topics(assigned.withColumnRenamed("cluster", "topic_id"), total, name_words)
+    vectors = word_vectors(uses, "arrival_seq", kept)
+    clustered = vectors.withColumn("topic_id", F.lit(-1))
+    if model := fit_clusters(vectors, "arrival_seq", k, attempts=1, distance="cosine"):
+        clustered = model.transform(vectors).withColumn("topic_id", F.lit(_topic_numbers(model))[F.col("cluster")])
+    assigned = articles.drop("words").join(clustered.drop("features"), "arrival_seq", "left")
+    return _describe_topics(materialize(assigned.fillna(-1, "topic_id")), total, name_words)
+
+
+def _topic_numbers(model: KMeansModel) -> list[int]:
+    """The topic of each cluster: clusters share one if a chain of similar centres connects them."""
+
+    def cosines(vectors: np.ndarray) -> np.ndarray:
+        units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        return units @ units.T
+
+    centres = np.array(model.clusterCenters())
+    mean = np.average(centres, axis=0, weights=model.summary.clusterSizes[: len(centres)])
+    similar = (cosines(centres) >= _MERGE_COSINE) & (cosines(centres - mean) >= _MERGE_CENTRED_COSINE)
+    connected = np.linalg.matrix_power(similar | np.eye(len(centres), dtype=bool), len(centres))
+    return np.unique(connected.argmax(axis=1), return_inverse=True)[1].tolist()
 
 
 def _describe_topics(articles: DataFrame, total: int, name_words: int) -> DataFrame:

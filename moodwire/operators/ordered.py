@@ -5,6 +5,7 @@ summary row per block, and the two results are combined.
 """
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -65,6 +66,17 @@ def with_preceding(
     )
 
 
+def with_dense_numbers(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number rows without gaps from 0, in an order that depends on the distinct ``key`` alone."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = (partitions * _BLOCKS_PER_PARTITION).bit_length()
+    placed = rows.withColumns(
+        {"block": F.shiftright(F.xxhash64(key), 64 - bits), "order": F.struct(F.xxhash64(key), key), "one": F.lit(1)}
+    )
+    counted = with_preceding(placed, [], "order", "one", F.sum, operator.add)
+    return counted.select(*rows.columns, F.coalesce("preceding", F.lit(0)).alias(name))
+
+
 def trailing_sum(count: str, keys: Sequence[str], period: str, length: int) -> Column:
     """The sum of ``count`` over the ``length`` numbered periods before each row's, or 0.
 

@@ -1,7 +1,9 @@
 """Iterative and learned jobs against dense solutions, and on held-out or planted data."""
 
+import itertools
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.jobs.learning import classify_comments, learn_lexicon
-from moodwire.operators import clustering, word_graphs
+from moodwire.operators import classifier, clustering, word_graphs
 from moodwire.operators.components import connected_components
 from moodwire.operators.scoring import Scorer
 from moodwire.plans import articles, comments, scored
@@ -178,7 +180,7 @@ def test_planted_topics_are_found_and_named(frame):
         for n, label in enumerate(list(themes) * 40)
     ]
     rows += [rows[0], (999, None, None, "the", None, None, "neutral", 0.0)]
-    topics = clustering.discover_topics(frame("scored_articles", rows), k=3, word_shares=(0.01, 0.5))
+    topics = clustering.discover_topics(frame("scored_articles", rows))
     found = topics.select("top_words", "positive_count", "negative_count", "neutral_count")
     assert {(frozenset((name or "").split()), *counts) for name, *counts in rows_of(found)} == {
         (frozenset(themes["positive"]), 40, 0, 0),
@@ -186,3 +188,22 @@ def test_planted_topics_are_found_and_named(frame):
         (frozenset(themes["neutral"]), 0, 0, 40),
         (frozenset(), 0, 0, 1),
     }
+
+
+def test_every_kept_word_has_a_coordinate_of_its_own(frame):
+    words = list(map("".join, itertools.product(string.ascii_lowercase, repeat=3)))
+    uses = frame("key int, word string, word_count int", [(n % 2, word, 1) for n, word in enumerate(words)])
+    vectors = clustering.word_vectors(uses, "key", uses.select("word", F.lit(1.0).alias("rarity"))).collect()
+    assert sorted(index for row in vectors for index in row.features.indices) == list(range(len(words)))
+
+
+def test_a_large_model_predicts_with_all_its_features_broadcast_or_joined(spark, frame):
+    long_word = "漢" * 30
+    texts = [("zzz", 1), (long_word, -1), ("plain", 0)]
+    examples = frame("text string, label int", texts * 20)
+    filler = spark.range(100_001).selectExpr("concat('f', id)", "1L", "1L", "1L")
+    model = classifier.train(examples, "text", "label").union(filler)
+    rows = frame("text string, label int", [*texts, (f"zzz plain {long_word}", 1), (None, 1)])
+    for entries in (200_000, 100_000):
+        predicted = classifier.predict(rows, "text", model, broadcast_entries=entries)
+        assert_rows(predicted.select("text", "predicted_label"), rows_of(rows))
