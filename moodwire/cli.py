@@ -42,17 +42,19 @@ OPTIONS = {
         "action": "append",
         "default": [],
         "metavar": "KEY=VALUE",
-        "help": "an option for reading streams or for Kafka, such as maxBytesPerTrigger=10g",
+        "help": "an option for reading streams or for Kafka, such as maxBytesPerTrigger=10000000000",
     },
     "lexicon": {"required": True, "help": "a Parquet lexicon, or a tab-separated .txt word list"},
     "full-model": {"action": "store_true", "help": "score with the full rules; implied by a .txt list"},
+    "keyword": {"help": "ingest only articles whose title or description holds this, in any case"},
+    "language": {"help": "ingest only articles in this language, such as en"},
     "keywords": {"required": True, "help": "a Parquet table of keyword and topic"},
     "stored": {"required": True, "help": "the Parquet table of scored articles"},
     "model": {"required": True, "help": "the model folder that classify-comments wrote"},
     "filter": {"required": True, "help": "the folder that url-filter wrote"},
     "topic": {"required": True, "help": "where to publish: a folder, or kafka://host:port/topic"},
     "broker": {"help": "kafka://host:port for both topics; by default they are folders"},
-    "table": {"help": "a name for the table in the catalog"},
+    "table": {"help": "a name in the catalog, under which plain SQL reads the current rows"},
     "live-view": {"action": "store_true", "help": "print scored rows and the trend as they change"},
     "parquet": {"action": "store_true", "help": "the input is a Parquet table, not raw files"},
     "report": {"action": "append", "choices": list(comment_exports.REPORTS), "help": "default: all"},
@@ -97,6 +99,10 @@ class Call:
         lexicon = self.table("sentiment_lexicon", self.args.lexicon)
         return FullModel(lexicon) if self.args.full_model else Scorer(lexicon)
 
+    @property
+    def search(self) -> feed.Search:
+        return feed.Search(self.args.keyword, self.args.language)
+
     @property
     def locations(self) -> tuple[str, str]:
         return self.args.output, self.args.checkpoint
@@ -160,10 +166,11 @@ def _decode_responses(call: Call):
     feed_archive.decode_responses(call.table("feed_payloads"), call.args.output)
 
 
-@command("lexicon", "full-model", "table")
+@command("lexicon", "full-model", "table", "keyword", "language")
 def _backfill(call: Call):
     """Ingest, score and store a table of decoded responses."""
-    feed_archive.backfill(call.table("feed_responses"), call.model(), call.args.output, call.args.table)
+    responses = call.table("feed_responses")
+    feed_archive.backfill(responses, call.model(), call.args.output, call.args.table, call.search)
 
 
 @command("stored", "topic", "option")
@@ -240,10 +247,10 @@ def _query(call: Call):
     replace_table(queries[call.args.name](call.spark, call.args.input), call.args.output)
 
 
-@command("parquet", "topic", *_STREAM_OPTIONS)
+@command("parquet", "topic", "keyword", "language", *_STREAM_OPTIONS)
 def _ingest(call: Call):
     """Stream feed responses to a topic of clean articles; failures go to the output."""
-    return ingest.ingest_job(call.payloads(), call.topic(call.args.topic), *call.locations)
+    return ingest.ingest_job(call.payloads(), call.topic(call.args.topic), *call.locations, call.search)
 
 
 @command("lexicon", "full-model", "topic", "table", "live-view", *_STREAM_OPTIONS)
@@ -262,13 +269,13 @@ def _score(call: Call):
     )
 
 
-@command(*_STREAM_OPTIONS)
+@command("table", *_STREAM_OPTIONS)
 def _dashboard(call: Call):
     """Stream the scored topic to the dashboard's panels."""
-    return dashboard.dashboard_job(call.messages(), *call.locations)
+    return dashboard.dashboard_job(call.messages(), *call.locations, view=call.args.table)
 
 
-@command("parquet", "lexicon", "full-model", "broker", *_STREAM_OPTIONS)
+@command("parquet", "lexicon", "full-model", "broker", "table", "keyword", "language", *_STREAM_OPTIONS)
 def _news_system(call: Call):
     """Run ingest, scoring and dashboard together."""
     return news_system_job(
@@ -278,6 +285,8 @@ def _news_system(call: Call):
         broker=call.args.broker,
         with_trend=True,
         topic_options=call.options,
+        table_name=call.args.table,
+        search=call.search,
     )
 
 
@@ -306,10 +315,10 @@ def _expiring_dedup(call: Call):
     return ingest.expiring_dedup_job(responses, *call.locations)
 
 
-@command(*_STREAM_OPTIONS)
+@command("table", *_STREAM_OPTIONS)
 def _trend(call: Call):
     """Follow the scored table and keep the whole sliding trend."""
-    return trends.trend_job(call.stream("scored_articles"), *call.locations)
+    return trends.trend_job(call.stream("scored_articles"), *call.locations, view=call.args.table)
 
 
 @command(*_STREAM_OPTIONS)
@@ -337,11 +346,11 @@ def _topic_trend(call: Call):
     return trends.topic_trend_job(call.stream("scored_articles"), keywords, *call.locations)
 
 
-@command(*_STREAM_OPTIONS)
+@command("table", *_STREAM_OPTIONS)
 def _trailer_totals(call: Call):
     """Fold comment exports into per-trailer totals as they land."""
     lines = text_files.watch_export_lines(call.spark, call.args.input, call.options)
-    return comments.trailer_totals_job(lines, *call.locations)
+    return comments.trailer_totals_job(lines, *call.locations, view=call.args.table)
 
 
 @command(*_STREAM_OPTIONS)

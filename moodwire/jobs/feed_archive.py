@@ -31,10 +31,17 @@ def decode_responses(payloads: DataFrame, output: str) -> Screened:
     )
 
 
-def backfill(responses: DataFrame, scorer: SentimentModel, path: str, name: str | None = None) -> DataFrame:
+def backfill(
+    responses: DataFrame,
+    scorer: SentimentModel,
+    path: str,
+    name: str | None = None,
+    search: feed.Search = feed.Search(),
+) -> DataFrame:
     """Ingest, score and store an archive of responses, as the catalog table ``name`` if given."""
     spark = responses.sparkSession
-    articles = feed.with_headline(feed.as_articles(feed.first_sightings(feed.sightings(responses))))
+    seen = search.select(feed.sightings(responses))
+    articles = feed.with_headline(feed.as_articles(feed.first_sightings(seen)))
     stored = replace_table(scorer.with_sentiment(articles).select(*SCORED_COLUMNS), path)
     if name:
         register_table(spark, name, path, SCORED_ARTICLE)

@@ -4,6 +4,8 @@ A *sighting* is one article in one successful response. Pages overlap, so a URL
 several times; sightings are ordered by ``poll_id`` and then by position in the list.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,33 @@ DEFAULT_LANGUAGE = "en"
 PAGE_SIZE = 20
 
 
+@dataclass(frozen=True)
+class Search:
+    """Which sightings to ingest: those that hold a keyword, in any case, and are in a language.
+
+    Either may be left out.
+    """
+
+    keyword: str | None = None
+    language: str | None = None
+
+    @property
+    def fields(self) -> list[str]:
+        """The article fields that the search reads."""
+        return ["title", "description"] * bool(self.keyword) + ["language"] * bool(self.language)
+
+    def select(self, seen: DataFrame) -> DataFrame:
+        if self.language:
+            seen = seen.where(F.col("language") == self.language)
+        if self.keyword:
+            seen = seen.where(_holds("title", self.keyword) | _holds("description", self.keyword))
+        return seen
+
+
+def _holds(field: str, keyword: str) -> Column:
+    return F.lower(field).contains(keyword.lower())
+
+
 def succeeded() -> Column:
     """Whether a response's status is exactly ``ok``. Never null."""
     return F.col("status").eqNullSafe("ok")
@@ -116,9 +145,7 @@ def mentioning(
     seen: DataFrame, keyword: str = DEFAULT_KEYWORD, language: str = DEFAULT_LANGUAGE
 ) -> DataFrame:
     """The sightings in a language that hold a keyword; ``matched_in`` tells where."""
-    in_title, in_description = (
-        F.lower(field).contains(keyword.lower()) for field in ("title", "description")
-    )
+    in_title, in_description = _holds("title", keyword), _holds("description", keyword)
     where = (
         F.when(in_title, F.when(in_description, "both").otherwise("title"))
         .when(in_description, "description")

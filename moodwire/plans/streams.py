@@ -1,9 +1,11 @@
 """The streaming jobs, run over stored tables.
 
-Each table is replayed in deliveries. The job stops after each and resumes from its checkpoint,
-and the query returns the job's final output.
+Where order matters, a table is replayed in deliveries, and the job stops after each and resumes
+from its checkpoint. Elsewhere the job streams the table's own files. Either way micro-batches are
+bounded in bytes, and the query returns the job's final output.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +15,13 @@ from moodwire.functions.times import DAY, period_number
 from moodwire.operators.messages import decode_messages
 from moodwire.operators.scoring import Scorer
 from moodwire.sources.storage import scratch_folder
-from moodwire.sources.tables import SCORED_COLUMNS, read_feed_responses, read_table
+from moodwire.sources.tables import SCORED_COLUMNS, read_feed_responses, read_table, watch_table
 from moodwire.sources.topics import FolderTopic
 from moodwire.streaming import comments, dashboard, ingest, scoring, trends
 from moodwire.streaming.drill import recovery_drill
 from moodwire.streaming.job import StreamJob
-from moodwire.streaming.replay import replay_by, replay_in_order
-from moodwire.streaming.system import news_system_job
+from moodwire.streaming.replay import BATCH_BYTES, replay_by, replay_in_order
+from moodwire.streaming.system import TABLE, news_system_job
 
 # Builds a job from its input stream, output location and checkpoint location.
 JobFactory = Callable[[DataFrame, str, str], StreamJob]
@@ -40,6 +42,18 @@ def _replay_scored(spark: SparkSession, data_dir: str, columns: list[str], build
     return _replay(scored, "arrival_seq", build)
 
 
+def _in_place(spark: SparkSession, data_dir: str, table: str, build: JobFactory) -> DataFrame:
+    stream = watch_table(spark, data_dir, table, {"maxBytesPerTrigger": str(BATCH_BYTES)})
+    job = build(stream, *_locations(spark))
+    job.catch_up()
+    return job.result()
+
+
+def _catalog_name() -> str:
+    """A name for the scored table that no other run has."""
+    return f"{TABLE}_{uuid.uuid4().hex}"
+
+
 def _scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer(read_table(spark, data_dir, "sentiment_lexicon"))
 
@@ -61,7 +75,8 @@ def expiring_url_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score raw messages into a table, a topic and a live trend, and return the table."""
+    """Score raw messages into a table, a topic and a live trend, and return the table from the catalog."""
+    name = _catalog_name()
 
     def build(messages: DataFrame, output: str, checkpoint: str) -> StreamJob:
         return scoring.scoring_job(
@@ -71,10 +86,25 @@ def headline_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             checkpoint,
             topic=FolderTopic(spark, f"{output}/topic"),
             trend_path=f"{output}/trend",
+            table_name=name,
+        )
+
+    _in_place(spark, data_dir, "raw_messages", build)
+    return spark.table(name).select("arrival_seq", *SCORED_COLUMNS)
+
+
+def live_scoring_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score raw messages with the console's live views on, and return the trend as SQL users see it."""
+    name = _catalog_name()
+
+    def build(messages: DataFrame, output: str, checkpoint: str) -> StreamJob:
+        places = {"trend_path": f"{output}/trend", "table_name": name}
+        return scoring.scoring_job(
+            messages, _scorer(spark, data_dir), f"{output}/table", checkpoint, live_view=True, **places
         )
 
-    table = _replay(read_table(spark, data_dir, "raw_messages"), "arrival_seq", build)
-    return table.select("arrival_seq", *SCORED_COLUMNS)
+    _in_place(spark, data_dir, "raw_messages", build)
+    return spark.table(f"{name}_trend")
 
 
 def scoring_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +118,9 @@ def sentiment_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build(messages: DataFrame, output: str, checkpoint: str) -> StreamJob:
         headlines = decode_messages(messages, "title string, timestamp string")
-        return trends.trend_job(_scorer(spark, data_dir).with_sentiment(headlines), output, checkpoint)
+        return trends.trend_job(headlines, output, checkpoint, scorer=_scorer(spark, data_dir))
 
-    messages = read_table(spark, data_dir, "raw_messages").select("arrival_seq", "value")
-    return _replay(messages, "arrival_seq", build)
+    return _in_place(spark, data_dir, "raw_messages", build)
 
 
 def micro_batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +132,12 @@ def micro_batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's two panels: label counts with shares, and the twenty latest headlines."""
-    return _replay(read_table(spark, data_dir, "scored_messages"), "arrival_seq", dashboard.dashboard_job)
+    return _in_place(spark, data_dir, "scored_messages", dashboard.dashboard_job)
 
 
 def recent_article_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty scored articles that arrived last."""
-    messages = read_table(spark, data_dir, "scored_messages")
-    return _replay(messages, "arrival_seq", dashboard.recent_articles_job)
+    return _in_place(spark, data_dir, "scored_messages", dashboard.recent_articles_job)
 
 
 def feed_to_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +152,7 @@ def feed_to_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_headline_keywords_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most used headline keywords since the stream began."""
-    headlines = read_table(spark, data_dir, "raw_articles").select("arrival_seq", "title")
-    return _replay(headlines, "arrival_seq", trends.top_keywords_job)
+    return _in_place(spark, data_dir, "raw_articles", trends.top_keywords_job)
 
 
 def closed_trend_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +163,7 @@ def closed_trend_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def negative_spike_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours whose share of negative headlines is over 1.5 times that of the day before."""
-    return _replay_scored(spark, data_dir, ["timestamp", "sentiment"], trends.spike_alerts_job)
+    return _in_place(spark, data_dir, "scored_articles", trends.spike_alerts_job)
 
 
 def source_mood_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +179,7 @@ def topic_sentiment_trend_stream(spark: SparkSession, data_dir: str) -> DataFram
         keywords = read_table(spark, data_dir, "topic_keywords")
         return trends.topic_trend_job(scored, keywords, output, checkpoint)
 
-    columns = ["title", "text", "timestamp", "sentiment", "sentiment_score"]
-    return _replay_scored(spark, data_dir, columns, build)
+    return _in_place(spark, data_dir, "scored_articles", build)
 
 
 def trailer_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +195,4 @@ def trailer_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def trailer_comment_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trailer's bursts of comments without a pause of over thirty minutes."""
-    needed = ["comment_id", "video_title", "posted_at", "sentiment"]
-    rows = read_table(spark, data_dir, "trailer_comments").select(needed)
-    return _replay(rows, "comment_id", comments.comment_bursts_job)
+    return _in_place(spark, data_dir, "trailer_comments", comments.comment_bursts_job)

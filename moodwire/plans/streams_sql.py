@@ -110,3 +110,5 @@ SELECT video_title, min(posted_at) AS first_at, max(posted_at) AS last_at, count
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY video_title ORDER BY posted_at) AS burst
     FROM marked)
 GROUP BY video_title, burst"""
+
+LIVE_SCORING_VIEW_STREAM = SENTIMENT_TREND_STREAM

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.times import DAY, period_number
 from moodwire.operators.bursts import PIECES, bursts, join_pieces, slot_pieces
 from moodwire.operators.exports import trailer_totals
-from moodwire.sources.committed import AppendTable, SlicedTable, SnapshotTable
+from moodwire.sources.committed import AppendTable, SlicedTable
 from moodwire.streaming.job import StreamJob, each_batch
 
 TOTALS = (
@@ -16,35 +16,41 @@ TOTALS = (
 _BURST_SLICE_SECONDS = 7 * DAY
 
 
-def trailer_totals_job(lines: DataFrame, output: str, checkpoint: str) -> StreamJob:
+def trailer_totals_job(
+    lines: DataFrame, output: str, checkpoint: str, buckets: int = 16, view: str | None = None
+) -> StreamJob:
     """Merge newly landed exports into ``<output>/totals``, without reading old ones again.
 
     ``lines`` has ``file_name``, ``delivery`` and ``value``, and brings whole files.
-    ``<output>/files`` lists the files that were counted, so a second delivery is ignored.
+    ``<output>/files`` lists the name and a fingerprint of each counted file, so a second delivery
+    is ignored, while another export of the same name counts. Totals are kept in ``buckets`` by
+    title, a number to keep for good, and a batch rewrites only those that it touches.
     """
     spark = lines.sparkSession
-    totals = SnapshotTable(spark, f"{output}/totals", TOTALS)
-    counted = AppendTable(spark, f"{output}/files", "file_name string, delivery string")
+    totals = SlicedTable(spark, f"{output}/totals", TOTALS, view=view)
+    counted = AppendTable(spark, f"{output}/files", "file_name string, fingerprint decimal(38), delivery string")
+    bucket = F.pmod(F.hash("video_title"), F.lit(buckets))
+    identity = ["file_name", "fingerprint"]
+
+    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        both = stored.withColumn("slice", bucket).unionByName(changes)
+        return both.groupBy("slice", "video_title").agg(*(F.sum(name).alias(name) for name in stored.columns[1:]))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        per_file = trailer_totals(batch, "file_name", "delivery").persist()
-        try:
-            files = per_file.groupBy("file_name").agg(F.min("delivery").alias("delivery"))
-            new_files = counted.append(files.join(counted.read(), "file_name", "left_anti"), batch_id)
-            if new_files is None:
-                return
-            stored = totals.read()
-            merged = (
-                per_file.join(new_files, ["file_name", "delivery"], "left_semi")
-                .withColumn("file_count", F.lit(1))
-                .select(stored.columns)
-                .unionByName(stored)
-                .groupBy("video_title")
-                .agg(*(F.sum(name).alias(name) for name in stored.columns[1:]))
-            )
-            totals.replace(merged, batch_id)
-        finally:
-            per_file.unpersist()
+        files = (
+            batch.groupBy("file_name", "delivery")
+            .agg(F.sum(F.xxhash64("value").cast("decimal(38)")).alias("fingerprint"))
+            .groupBy(*identity)
+            .agg(F.min("delivery").alias("delivery"))
+        )
+        if (new_files := counted.append(files.join(counted.read(), identity, "left_anti"), batch_id)) is None:
+            return
+        changes = (
+            trailer_totals(batch, "delivery")
+            .join(new_files, "delivery", "left_semi")
+            .withColumns({"file_count": F.lit(1), "slice": bucket})
+        )
+        totals.upsert(changes.drop("delivery"), batch_id, add_up)
 
     return StreamJob(spark, [[each_batch(lines, checkpoint, merge)]], totals.read)
 

@@ -10,14 +10,14 @@ from moodwire.sources.tables import MESSAGE, empty_frame
 from moodwire.streaming.job import StreamJob, each_batch
 
 
-def dashboard_job(messages: DataFrame, output: str, checkpoint: str) -> StreamJob:
-    """Keep label counts, shares and the latest headlines in ``<output>/panels``.
+def dashboard_job(messages: DataFrame, output: str, checkpoint: str, view: str | None = None) -> StreamJob:
+    """Keep label counts, shares and the latest headlines in ``<output>/panels``, and as the catalog's ``view``.
 
     Both panels are one table, so a reader never sees them from different batches.
     Undecodable messages go to ``<output>/undecodable``.
     """
     spark = messages.sparkSession
-    panels = SnapshotTable(spark, f"{output}/panels", PANELS)
+    panels = SnapshotTable(spark, f"{output}/panels", PANELS, view=view)
     undecodable = AppendTable(spark, f"{output}/undecodable", MESSAGE)
     malformed = F.col("malformed")
 

@@ -6,6 +6,7 @@ before the shuffle, and emit a group in the batch that creates it.
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from moodwire.functions.times import DAY, MICROS_PER_SECOND, micros_between
 from moodwire.operators import feed
 from moodwire.operators.messages import decode_messages, encode_articles, in_sequence
 from moodwire.sources.committed import AppendTable
+from moodwire.sources.storage import BROADCAST_BYTES, estimated_bytes
 from moodwire.sources.tables import ARTICLE_COLUMNS
 from moodwire.sources.topics import Topic
 from moodwire.streaming.job import LARGE_STATE, StreamJob, each_batch
@@ -24,19 +26,22 @@ FAILURES = "poll_id bigint, fetched_at timestamp, outcome string, message string
 FRESH_SIGHTINGS = "poll_id bigint, article_pos int, id string, fetched_at timestamp, title string"
 
 
-def ingest_job(payloads: DataFrame, topic: Topic, failures_path: str, checkpoint: str) -> StreamJob:
-    """Publish the first copy of every article, and record failed and unreadable responses.
+def ingest_job(
+    payloads: DataFrame, topic: Topic, failures_path: str, checkpoint: str, search: feed.Search = feed.Search()
+) -> StreamJob:
+    """Publish the first copy of every article that ``search`` selects, and record failed responses.
 
     URLs are remembered for good, so the state holds them alone and none of the texts. A batch
     is made of two kinds of rows: the decoded responses, and the ``id`` of each URL that is new.
+    Known URLs are cut before any text is shuffled, unless the new ones are too many to broadcast.
     """
     spark = payloads.sparkSession
     failures = AppendTable(spark, failures_path, FAILURES)
     failed = F.col("outcome") != "ok"
-    responses = feed.decode_payloads(payloads, "url", "title", "description", "source")
+    responses = feed.decode_payloads(payloads, "url", "title", "description", "source", *search.fields)
     responses = responses.withColumn("body", F.when(failed, F.col("body")))
     new_ids = (
-        feed.sightings(feed.decode_payloads(payloads, "url"))
+        search.select(feed.sightings(feed.decode_payloads(payloads, "url", *search.fields)))
         .withColumn("batch", F.current_timestamp())
         .groupBy("id")
         .agg(_all_in_this_batch(F.col("batch")).alias("new"))
@@ -45,11 +50,15 @@ def ingest_job(payloads: DataFrame, topic: Topic, failures_path: str, checkpoint
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if (stored := failures.append(batch.where(failed), batch_id)) is not None:
-            log.warning("batch %d: %d responses failed, see %s", batch_id, stored.count(), failures_path)
-        firsts = feed.first_sightings(feed.sightings(batch)).join(batch.select("id"), "id", "left_semi")
-        numbered = in_sequence(firsts, feed.SIGHTING_ORDER, topic.next_seq())
-        topic.publish(encode_articles(feed.with_headline(feed.as_articles(numbered))), batch_id)
+        if failures.append(batch.where(failed), batch_id) is not None:
+            log.warning("batch %d: some responses failed, see %s", batch_id, failures_path)
+        seen, new = search.select(feed.sightings(batch)), batch.select("id").dropna()
+        if estimated_bytes(batch) <= BROADCAST_BYTES or _bytes_of_ids(new) <= BROADCAST_BYTES:
+            firsts = feed.first_sightings(seen.join(F.broadcast(new), "id", "left_semi"))
+        else:
+            firsts = feed.first_sightings(seen).join(new, "id", "left_semi")
+        articles = feed.with_headline(feed.as_articles(firsts))
+        topic.publish(encode_articles(in_sequence(articles, feed.SIGHTING_ORDER, topic.next_seq())), batch_id)
 
     both = responses.unionByName(new_ids, allowMissingColumns=True)
     query = each_batch(both, checkpoint, publish, "update", defaults=LARGE_STATE)
@@ -68,7 +77,7 @@ def expiring_dedup_job(
     Time is cut into periods of that length. Only a URL's first sighting in a period can be
     fresh, and only the period before can say otherwise. So the state is kept per pair of
     periods, and the watermark drops a URL's pairs once it has stayed away. Responses are
-    expected in ``fetched_at`` order, give or take ``lateness``.
+    expected in ``fetched_at`` order, give or take ``lateness``; a warning counts what came later.
     """
     spark = responses.sparkSession
     memory = memory_seconds * MICROS_PER_SECOND
@@ -93,7 +102,11 @@ def expiring_dedup_job(
     # Expired URLs are dropped with the next data; a batch just for that would emit nothing.
     defaults = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     query = each_batch(fresh, checkpoint, table.append, "update", defaults=defaults)
-    return StreamJob(spark, [[query]], table.read)
+    return StreamJob(spark, [[replace(query, has_watermark=True)]], table.read)
+
+
+def _bytes_of_ids(ids: DataFrame) -> int:
+    return ids.agg(F.sum(F.octet_length("id") + 8)).first()[0] or 0
 
 
 def _all_in_this_batch(batch_time: Column) -> Column:

@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping the queries that make up a streaming job."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.session import overridden
 from moodwire.sources.storage import scratch_scope
 
+log = logging.getLogger(__name__)
+
 # For state that grows with the data: keep it on disk and checkpoint only its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,10 +26,14 @@ _POLL_SECONDS = 0.05
 
 @dataclass(frozen=True)
 class Output:
-    """A streaming query that is ready to start, with defaults for unset session settings."""
+    """A streaming query that is ready to start, with defaults for unset session settings.
+
+    If it ``has_watermark``, the rows that it drops as too late are reported.
+    """
 
     writer: DataStreamWriter
     defaults: Mapping[str, str] = field(default_factory=dict)
+    has_watermark: bool = False
 
 
 def each_batch(
@@ -86,15 +93,31 @@ class StreamJob:
 
     def _run(self, outputs: Sequence[Output], **trigger) -> None:
         with ExitStack() as cleanup:
-            running = []
+            running, reported = [], {}
             for output in outputs:
                 running.append(self._start(output, trigger))
                 cleanup.callback(running[-1].stop)
+                if output.has_watermark:
+                    reported[running[-1]] = -1
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                reported = {query: _report_late_rows(query, after) for query, after in reported.items()}
 
     def _start(self, output: Output, trigger: Mapping) -> StreamingQuery:
         conf = self.spark.conf
         unset = {key: value for key, value in output.defaults.items() if conf.get(key, None) is None}
         with overridden(self.spark, unset):
             return output.writer.trigger(**trigger).start()
+
+
+def _report_late_rows(query: StreamingQuery, after: int) -> int:
+    """Warn of what the watermark dropped in the batches ``after`` a number. Returns the last one seen."""
+    if (latest := query.lastProgress) is None or latest.batchId <= after:
+        return after
+    for progress in query.recentProgress:
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if progress.batchId > after and progress.numInputRows:
+            after = progress.batchId
+            if dropped:
+                log.warning("batch %d: %d groups of rows came too late and were dropped", after, dropped)
+    return after

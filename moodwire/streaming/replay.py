@@ -1,5 +1,9 @@
-"""Feeding a stored table to a streaming job, to backfill it or to try it out."""
+"""Feeding a stored table to a streaming job in a given order, to backfill it or to try it out.
 
+That takes a copy of the table. A job to which order doesn't matter can stream it in place.
+"""
+
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,11 +12,13 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.ordered import with_blocks
 from moodwire.session import overridden
-from moodwire.sources.storage import OwnFolder, scratch_folder
+from moodwire.sources.storage import OwnFolder, estimated_bytes, scratch_folder
 from moodwire.sources.tables import watch_folder, write_partitioned
 from moodwire.streaming.job import StreamJob
 
-DELIVERIES = 2
+# A failed micro-batch is redone whole, so none is to be much larger than this.
+BATCH_BYTES = 64 << 30
+MIN_DELIVERIES = 2
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 16 << 20
 
@@ -57,8 +63,15 @@ def replay_by(rows: DataFrame, delivery: Column) -> Iterator[Replay]:
 
 
 @contextmanager
-def replay_in_order(rows: DataFrame, order: Column | str, deliveries: int = DELIVERIES) -> Iterator[Replay]:
-    """Replay rows along a numeric order, in deliveries of about equal size. Ties stay together."""
+def replay_in_order(
+    rows: DataFrame, order: Column | str, deliveries: int = MIN_DELIVERIES, batch_bytes: int = BATCH_BYTES
+) -> Iterator[Replay]:
+    """Replay a stored table along a numeric order, in deliveries of about equal size. Ties stay together.
+
+    There are at least ``deliveries``, and as many as it takes to keep each to ``batch_bytes``.
+    """
+    if rows.inputFiles():
+        deliveries = max(deliveries, math.ceil(estimated_bytes(rows) / batch_bytes))
     key = F.col(order) if isinstance(order, str) else order
     cut = with_blocks(rows.withColumn("replay_order", key), "replay_order", deliveries)
     with replay_by(cut.drop("replay_order"), F.col("block")) as replay:

@@ -1,7 +1,5 @@
 """Scoring: from raw article messages to the scored table, the scored topic and the trend."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +9,9 @@ from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.committed import AppendTable
 from moodwire.sources.tables import ARTICLE, SCORED_ARTICLE, register_table
 from moodwire.sources.topics import Topic
-from moodwire.streaming.job import Output, StreamJob, each_batch
+from moodwire.streaming.job import StreamJob, each_batch
 from moodwire.streaming.trends import trend_job
 
-log = logging.getLogger(__name__)
-
 SCORED_TABLE = f"arrival_seq bigint, received_at timestamp, {SCORED_ARTICLE}"
 DECODED_TABLE = f"arrival_seq bigint, received_at timestamp, {ARTICLE}, malformed boolean"
 BATCH_LOG = (
@@ -38,7 +34,7 @@ def scoring_job(
 
     Undecodable messages are kept as neutral rows of nulls. ``topic`` gets the scored rows as
     JSON, ``trend_path`` the sliding trend, and with ``live_view`` the console shows them.
-    ``table_name`` puts the table in the catalog.
+    ``table_name`` puts the table in the catalog, and the trend as ``<table_name>_trend``.
     """
     spark = messages.sparkSession
     table = AppendTable(spark, table_path, SCORED_TABLE)
@@ -49,7 +45,8 @@ def scoring_job(
         stored = table.append(scorer.with_sentiment(decode_messages(batch).drop("value")), batch_id)
         if stored is None:
             return
-        log.info("batch %d: %d rows stored in %s", batch_id, stored.count(), table_path)
+        if live_view:
+            stored.show(truncate=False)
         if table_name:
             spark.catalog.refreshTable(table_name)
         if topic:
@@ -57,10 +54,8 @@ def scoring_job(
 
     followers = []
     if trend_path:
-        followers += trend_job(table.read_stream(), trend_path, f"{checkpoint}/trend", live_view).stages[0]
-    if live_view:
-        console = table.read_stream().writeStream.format("console").option("truncate", False)
-        followers.append(Output(console.option("checkpointLocation", f"{checkpoint}/console")))
+        view = table_name and f"{table_name}_trend"
+        followers = trend_job(table.read_stream(), trend_path, f"{checkpoint}/trend", live_view, view=view).stages[0]
     return StreamJob(spark, [[each_batch(messages, f"{checkpoint}/table", store)], followers], table.read)
 
 

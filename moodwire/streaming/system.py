@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from moodwire.operators.feed import Search
 from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.topics import open_topic
 from moodwire.streaming.dashboard import dashboard_job
@@ -25,15 +26,19 @@ def news_system_job(
     broker: str | None = None,
     with_trend: bool = False,
     topic_options: Mapping[str, str] = {},
+    table_name: str | None = None,
+    search: Search = Search(),
 ) -> StreamJob:
     """Run all three stages. Each has its own checkpoint and can also be resumed alone.
 
     The topics are on ``broker``, given as ``kafka://host:port``, or else folders in ``output``.
+    ``table_name`` puts the scored table in the catalog, with the views ``<table_name>_trend`` and
+    ``<table_name>_panels``. Only the articles that ``search`` selects are ingested.
     """
     spark = payloads.sparkSession
     raw = open_topic(spark, f"{broker or output}/{RAW_TOPIC}", topic_options)
     scored = open_topic(spark, f"{broker or output}/{SCORED_TOPIC}", topic_options)
-    ingest = ingest_job(payloads, raw, f"{output}/failed_responses", f"{checkpoint}/ingest")
+    ingest = ingest_job(payloads, raw, f"{output}/failed_responses", f"{checkpoint}/ingest", search)
     scoring = scoring_job(
         raw.read_stream(),
         scorer,
@@ -41,6 +46,8 @@ def news_system_job(
         f"{checkpoint}/scoring",
         topic=scored,
         trend_path=f"{output}/trend" if with_trend else None,
+        table_name=table_name,
     )
-    dashboard = dashboard_job(scored.read_stream(), f"{output}/dashboard", f"{checkpoint}/dashboard")
+    panels = table_name and f"{table_name}_panels"
+    dashboard = dashboard_job(scored.read_stream(), f"{output}/dashboard", f"{checkpoint}/dashboard", panels)
     return ingest.then(scoring).then(dashboard)

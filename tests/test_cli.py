@@ -29,6 +29,20 @@ def test_comment_reports_from_a_folder_of_exports(run, tmp_path):
     assert part.read_text() == '"Top_Commented_Trailer"\t{"video_title":"Alpha","comment_count":2}\n'
 
 
+def test_the_whole_system_takes_a_search_a_table_name_and_the_help_s_own_option(spark, run, tmp_path):
+    (tmp_path / "polls").mkdir()
+    (tmp_path / "words.txt").write_text("good\t1.9\n")
+    listed = [("a", "Good tech", "en"), ("b", "Good food", "en"), ("c", "Gute Tech", "de")]
+    articles = [dict(zip(("url", "title", "language"), one)) for one in listed]
+    (tmp_path / "polls/1.json").write_text(json.dumps({"status": "ok", "articles": articles}))
+    places = f"--input {tmp_path}/polls --output {tmp_path}/news --checkpoint {tmp_path}/checkpoints"
+    options = f"--option {cli.OPTIONS['option']['help'].split()[-1]} --keyword tech --language en"
+    run(f"news-system {places} --lexicon {tmp_path}/words.txt --once --table live {options}")
+    assert_rows(spark.sql("SELECT id, sentiment FROM live"), [("a", "positive")])
+    assert_rows(spark.sql("SELECT sum(article_count) FROM live_trend"), [(5,)])
+    assert_rows(spark.sql("SELECT title FROM live_panels WHERE panel = 'recent'"), [("Good tech",)])
+
+
 def test_the_stages_run_apart_on_saved_responses(spark, run, tmp_path, capsys):
     (tmp_path / "polls").mkdir()
     (tmp_path / "words.txt").write_text("good\t1.9\t0.9\t[2, 2]\n")

@@ -11,8 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from moodwire.operators.trends import TREND, timed
+from moodwire.operators.feed import Search
+from moodwire.operators.messages import in_sequence
+from moodwire.operators.trends import timed
 from moodwire.plans import streams, streams_sql
+from moodwire.session import overridden
 from moodwire.sources.committed import SlicedTable
 from moodwire.sources.tables import MESSAGE, SCORED_COLUMNS, read_table, watch_folder
 from moodwire.sources.text_files import watch_export_lines
@@ -42,9 +45,9 @@ def as_delivered_files(lines, output, checkpoint):
     return comments.trailer_totals_job(lines.withColumn("delivery", F.col("file_name")), output, checkpoint)
 
 
-def to_folder_topic(payloads, output, checkpoint):
+def to_folder_topic(payloads, output, checkpoint, search=Search()):
     topic = FolderTopic(payloads.sparkSession, f"{output}/topic")
-    return ingest.ingest_job(payloads, topic, f"{output}/failures", checkpoint)
+    return ingest.ingest_job(payloads, topic, f"{output}/failures", checkpoint, search)
 
 
 @pytest.mark.parametrize(
@@ -56,7 +59,7 @@ def to_folder_topic(payloads, output, checkpoint):
         ("scored_messages", "-arrival_seq", dashboard.recent_articles_job, "RECENT_ARTICLE_BUFFER_STREAM"),
         ("raw_articles", "arrival_seq", trends.top_keywords_job, "TOP_HEADLINE_KEYWORDS_STREAM"),
         ("scored_articles", "hash(id)", trends.spike_alerts_job, "NEGATIVE_SPIKE_ALERTS_STREAM"),
-        ("scored_articles", "arrival_seq", trends.source_mood_job, "SOURCE_MOOD_STREAM"),
+        ("scored_articles", "hash(arrival_seq)", trends.source_mood_job, "SOURCE_MOOD_STREAM"),
         ("comment_lines", "hash(file_name)", as_delivered_files, "TRAILER_TOTALS_UPSERT_STREAM"),
         ("trailer_comments", "comment_id", comments.comment_bursts_job, "TRAILER_COMMENT_BURSTS_STREAM"),
     ],
@@ -92,6 +95,7 @@ def test_ingest_publishes_in_order_and_records_failures(spark, frame, places):
     assert [json.loads(value) for _, _, value in messages] == [
         {"id": url, "title": url.upper(), **defaults} for url in "bac"
     ]
+    assert [seq for seq, _, _ in messages] == [0, 1, 2]
     failures = spark.read.parquet(f"{places[0]}/failures/batch-*").select("poll_id", "outcome", "message")
     assert_rows(failures, [(1, "error", "limit"), (3, "unreadable", None)])
     state = spark.read.format("statestore").load(places[1])
@@ -99,6 +103,59 @@ def test_ingest_publishes_in_order_and_records_failures(spark, frame, places):
     assert {data_type for _, data_type in state.select("value.*").dtypes} == {"timestamp"}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_ingest_takes_only_what_the_search_selects(frame, places, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(ingest, "BROADCAST_BYTES", broadcast_bytes)
+    # Made-up articles. The first copy of "a" doesn't match, so it doesn't keep the second out.
+    listed = [("a", "Other", "en"), ("a", "New TECH", "en"), ("b", "Tech", "de"), ("a", "Tech again", "en")]
+    body = {"status": "ok", "articles": [dict(zip(("url", "title", "language"), one)) for one in listed]}
+    with replay_by(frame("feed_payloads", [(1, NOON, json.dumps(body))]), F.lit(0)) as replay:
+        published = replay.feed(to_folder_topic(replay.stream, *places, Search("tech", "en")))
+    assert_rows(published.select("id", "title"), [("a", "New TECH")])
+
+
+def test_sequence_numbers_have_no_gaps_across_partitions(spark):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = in_sequence(spark.range(100, numPartitions=4).selectExpr("99 - id AS n"), ["n"], 10)
+    assert_rows(numbered, [(n, n + 10) for n in range(100)])
+
+
+def test_deliveries_are_bounded_in_bytes(spark, sample_dir):
+    messages = read_table(spark, sample_dir, "raw_messages")
+    quarter = os.path.getsize(f"{sample_dir}/raw_messages.parquet") // 4 + 1
+    with replay_in_order(messages, "arrival_seq", batch_bytes=quarter) as replay:
+        assert list(replay.deliveries()) == [0, 1, 2, 3]
+
+
+def test_responses_that_come_too_late_are_reported(frame, places, caplog):
+    days = [0, 9, 10, 1]
+    rows = [(n, NOON + timedelta(days=day), "ok", None, [{"url": f"u{n}"}]) for n, day in enumerate(days)]
+    with replay_by(frame("feed_responses", rows), F.col("poll_id")) as replay:
+        replay.feed(ingest.expiring_dedup_job(replay.stream, *places))
+    assert caplog.text.count("came too late") == 1
+
+
+def test_the_live_view_shows_long_titles_uncut_and_the_whole_trend(frame, scorer, places, capsys):
+    title = "A good but very long headline " * 5
+    times = ["2025-03-03T12:00:00", "2025-03-04T08:00:00"]
+    rows = [(n, NOON, json.dumps({"title": title, "timestamp": at}).encode()) for n, at in enumerate(times)]
+    output, checkpoint = places
+    with replay_by(frame(MESSAGE, rows), F.col("arrival_seq")) as replay:
+        views = {"trend_path": f"{output}/trend", "live_view": True}
+        replay.feed(scoring.scoring_job(replay.stream, scorer, f"{output}/table", checkpoint, **views))
+    shown = capsys.readouterr().out
+    assert shown.count(title) == 2
+    assert shown.rpartition("window_start")[2].count("positive") == 10
+
+
+def test_an_article_from_before_1970_is_in_its_closed_windows(frame, places):
+    rows = [("1969-07-20T20:17:00", "positive", 0.5), ("2025-03-03T12:00:00", "neutral", 0.0)]
+    scored = frame("timestamp string, sentiment string, sentiment_score float", rows)
+    with replay_by(scored, F.lit(0)) as replay:
+        windows = replay.feed(trends.closed_windows_job(replay.stream, *places))
+    assert_rows(windows.select("window_start"), [(datetime(1969, 7, 20, 20, 13 + n),) for n in range(5)])
+
+
 def test_urls_expire_exactly_after_a_day_and_leave_the_state(spark, frame, places):
     day, tick = timedelta(days=1), timedelta(microseconds=1)
     sightings = [
@@ -142,8 +199,7 @@ def test_scoring_serves_all_outputs_from_the_same_rows(spark, awkward_dir, score
 
     stored = spark.table("news").select("arrival_seq", *SCORED_COLUMNS)
     assert_matches_sql(stored, streams_sql.HEADLINE_SCORING_STREAM, awkward_dir)
-    trend = SlicedTable(spark, f"{output}/trend", TREND).read()
-    assert_matches_sql(trend, streams_sql.SENTIMENT_TREND_STREAM, awkward_dir)
+    assert_matches_sql(spark.table("news_trend"), streams_sql.SENTIMENT_TREND_STREAM, awkward_dir)
     published = {seq: json.loads(value) for seq, _, value in rows_of(topic.read())}
     assert len(published) == topic.read().count() == stored.count()
     for seq, *fields in rows_of(stored):
@@ -248,6 +304,15 @@ def test_a_mood_ignores_rows_that_are_replayed_in_a_later_batch(frame, places):
     assert_rows(moods, [("Wire", 3, (0.5 * 0.9 - 0.025) * 0.9 - 0.1, 3, "negative", 2)])
 
 
+def test_a_mood_counts_every_row_when_its_parts_come_out_of_order(frame, places):
+    rows = [(n < 50, "Wire", n, "positive", n / 128) for n in range(100)] + [(False, None, 200, "neutral", 0.0)]
+    schema = "late boolean, source string, arrival_seq bigint, sentiment string, sentiment_score float"
+    with replay_by(frame(schema, rows), F.col("late").cast("int")) as replay:
+        moods = replay.feed(trends.source_mood_job(replay.stream, *places))
+    mood = sum(0.1 * n / 128 * 0.9 ** (99 - n) for n in range(100))
+    assert_rows(moods, [("Wire", 100, mood, 99, "positive", 100), ("unknown", 1, 0.0, 200, "neutral", 1)])
+
+
 def test_a_late_comment_joins_two_bursts_across_a_week_boundary(frame, places):
     # Stored weeks run from Thursday to Thursday.
     midnight, minutes = datetime(2025, 3, 6), timedelta(minutes=1)
@@ -279,3 +344,15 @@ def test_an_export_counts_once_however_often_and_late_it_lands(spark, tmp_path,
     os.utime(landing / "old.csv", (1_000_000, 1_000_000))
     job.catch_up()
     assert_rows(job.result(), [("Alpha", 3, 2, 2, 2), ("Beta", 1, 1, -1, 1)])
+
+
+def test_different_exports_of_one_name_both_count_and_rewrite_only_their_buckets(spark, tmp_path, places):
+    landing = tmp_path / "landing"
+    job = comments.trailer_totals_job(watch_export_lines(spark, str(landing)), *places)
+    for day, titles in [("d1", range(40)), ("d2", [0])]:
+        (landing / day).mkdir()
+        (landing / day / "export.csv").write_text("".join(f"v,T{title}\n" for title in titles))
+        job.catch_up()
+    totals = job.result()
+    assert_rows(totals.groupBy("comment_count", "file_count").count(), [(1, 1, 39), (2, 2, 1)])
+    assert [Path(name).parts[-3][-1] for name in totals.inputFiles()].count("1") == 1
