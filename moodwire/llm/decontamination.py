@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.llm.arrays import list_array
 from moodwire.llm.latent import PASSAGE_WORDS, LatentSpace, Terms, fit_latent_space, normalized_words
 from moodwire.llm.tasks import annotate, valid_text
 from moodwire.sources.storage import Steps
 
-_LEAKS = "array<struct<item_id: bigint, first_word: bigint, cosine: double, lcs_share: double, answer_found: boolean>>"
+_LEAKS = (
+    "array<struct<item_id: bigint, first_word: bigint, cosine: double, lcs_share: double, answer_found: boolean>>"
+)
 _COSINES_AT_ONCE = 1 << 17
 _MASK_SLOTS = 1021
 
@@ -144,7 +147,8 @@ def with_contamination(
     searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for block in range(blocks):
         members = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().toArrow()
-        if index := build_index(texts, members.sort_by([("item_id", "ascending"), ("text", "ascending")]), rank, criteria):
+        in_order = members.sort_by([(name, "ascending") for name in members.column_names])
+        if index := build_index(texts, in_order, rank, criteria):
             searched = _search(searched, index)
             searched = steps.store(searched) if block < blocks - 1 else searched
     return searched.withColumns({"leaks": F.array_sort("leaks"), "contaminated": F.size("leaks") > 0})
@@ -154,13 +158,12 @@ def build_index(texts: DataFrame, items: pa.Table, rank: int, criteria: Criteria
     """Index a block of items in the latent space that they span with the corpus. None if it has no passage."""
     questions, answers = items["text"].combine_chunks(), items["answer"].combine_chunks()
     terms = Terms(normalized_words(pa.concat_arrays([questions, answers]))[0].unique())
-    (words, offsets), (answer_words, answer_offsets) = terms.of(questions), terms.of(answers)
+    numbered = (list_array(*terms.of(column)).to_pylist() for column in (questions, answers))
     passages = []
-    for row, item_id in enumerate(items["item_id"].to_pylist()):
-        item = words[offsets[row] : offsets[row + 1]].tolist()
+    for item_id, item, answer in zip(items["item_id"].to_pylist(), *numbered):
         if len(item) >= criteria.min_item_words:
-            answer = answer_words[answer_offsets[row] : answer_offsets[row + 1]].tolist() or item[-criteria.closing_words :]
-            starts = np.linspace(0, max(len(item) - PASSAGE_WORDS, 0), math.ceil(len(item) / PASSAGE_WORDS)).astype(int)
+            answer = answer or item[-criteria.closing_words :]
+            starts = np.linspace(0, max(len(item) - PASSAGE_WORDS, 0), math.ceil(len(item) / PASSAGE_WORDS), dtype=int)
             passages += [Passage(item_id, item[start : start + PASSAGE_WORDS], len(item), answer) for start in starts]
     if not passages:
         return None
@@ -178,10 +181,13 @@ def tightest_match(pattern: list[int], text: list[int], needed: int) -> tuple[in
         masks[term] = masks.get(term, 0) | 1 << place
     columns = [masks.get(term, 0) for term in text]
     most, best = _lcs_length(columns, len(pattern)), (0, 0)
-    for start in range(len(columns) - needed + 1 if most >= needed else 0):
-        if columns[start] and (common := _lcs_length(columns[start : start + len(pattern) * 3 // 2], len(pattern))) >= best[0]:
+    if most < needed:
+        return best
+    for start in (place for place, matches in enumerate(columns) if matches):
+        common = _lcs_length(columns[start : start + len(pattern) * 3 // 2], len(pattern))
+        if common >= best[0]:
             best = common, start
-        elif columns[start] and best[0] == most:
+        elif best[0] == most:
             break
     return best
 

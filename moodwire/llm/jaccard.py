@@ -145,7 +145,7 @@ def _candidates(joined: DataFrame, partner: str, least: Fraction) -> DataFrame:
         joined.where(F.col("node") != theirs("node"))
         .where(shorter * least.denominator >= longer * least.numerator)
         .where((F.col("reach") >= theirs("size")) & (theirs("reach") >= F.col("size")))
-        .select(F.greatest("node", theirs("node")).alias("node"), F.least("node", theirs("node")).alias("other"), "token")
+        .withColumns({"node": F.greatest("node", theirs("node")), "other": F.least("node", theirs("node"))})
         .groupBy(*_PAIR)
         .agg(F.min("token").alias("token"))
     )
@@ -159,10 +159,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction, partitions: int)
         for batch in batches:
             sizes = batch["size"].to_numpy() + batch["other_size"].to_numpy()
             needed = -(-sizes * part // (part + whole))
-            linked = [
-                overlaps(ours.values.to_numpy(), theirs.values.to_numpy(), token, need)
-                for ours, theirs, token, need in zip(batch["tokens"], batch["other_tokens"], batch["token"].to_numpy(), needed)
-            ]
+            ours, theirs = ((tokens.values.to_numpy() for tokens in batch[side]) for side in ("tokens", "other_tokens"))
+            linked = list(map(overlaps, ours, theirs, batch["token"].to_numpy(), needed))
             yield batch.select(_PAIR).append_column("linked", pa.array(linked, pa.bool_()))
 
     sides = sets.select("node", "size", "tokens")

@@ -35,6 +35,14 @@ class Match(NamedTuple):
     template_start: int
     length: int
 
+    @property
+    def stop(self) -> int:
+        return self.start + self.length
+
+    @property
+    def template_stop(self) -> int:
+        return self.template_start + self.length
+
 
 class Span(NamedTuple):
     label: str
@@ -97,7 +105,8 @@ class LicenseScanner:
         for (_, state, length), owner, stop in zip(hits, owners.tolist(), (ends - bounds[owners] + 1).tolist()):
             for size, labels in self.phrases.items():
                 if length >= size:
-                    mentions[owner] += [(label, stop - size) for label in labels.get(self.automaton.shortened(state, size), ())]
+                    named = labels.get(self.automaton.shortened(state, size), ())
+                    mentions[owner] += [(label, stop - size) for label in named]
             if length >= self.min_match:
                 seeds[owner].append((stop - self.min_match, self.automaton.shortened(state, self.min_match)))
         return np.diff(offsets), mentions, [self._spans(found) if found else [] for found in seeds]
@@ -105,7 +114,7 @@ class LicenseScanner:
     def _spans(self, seeds: list[tuple[int, int]]) -> list[Span]:
         """Of chains that overlap in the text, the one that explains most words best is kept."""
         spans = [span for template, matches in self._matches(seeds).items() for span in self._chains(template, matches)]
-        spans.sort(key=lambda span: (-span.coverage**2 * self.templates[span.template][1], span.template, span.first_word))
+        spans.sort(key=lambda span: (-span.coverage**2 * self.templates[span.template][1], span))
         kept, taken = [], set()
         for span in spans:
             words = range(span.first_word, span.last_word + 1)
@@ -134,17 +143,17 @@ class LicenseScanner:
         chains: list[tuple[int, Match, Match]] = []
         spans = []
         for match in matches:
-            chains = [chain for chain in chains if match.start - chain[2].start - chain[2].length <= self.max_gap]
+            chains = [chain for chain in chains if match.start - chain[2].stop <= self.max_gap]
             covered, first = match.length, match
             for earlier, opening, last in chains:
-                gaps = (match.start - last.start - last.length, match.template_start - last.template_start - last.length)
+                gaps = (match.start - last.stop, match.template_start - last.template_stop)
                 added = match.length + min(*gaps, 0)
                 if added > 0 and gaps[1] <= self.max_gap and earlier + added > covered:
                     covered, first = earlier + added, opening
             chains.append((covered, first, match))
             if covered >= self.min_coverage * size:
-                last_word, template_last = match.start + match.length - 1, match.template_start + match.length - 1
-                spans.append(Span(label, first.start, last_word, template, first.template_start, template_last, covered / size))
+                in_text, in_template = (first.start, match.stop - 1), (first.template_start, match.template_stop - 1)
+                spans.append(Span(label, *in_text, template, *in_template, covered / size))
         return spans
 
 

@@ -11,7 +11,6 @@ returns the exact bytes. That includes a literal U+2581, which plain SentencePie
 
 import heapq
 import os
-import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 _NO_CANDIDATE = np.iinfo(np.int64).max
+# A candidate's priority is its piece's rank followed by its position.
 _POSITION_BITS = 32
+_POSITION = (1 << _POSITION_BITS) - 1
 # Stretches up to this long share vectorised steps. Each longer one gets a heap of its own.
 _SHORT_STRETCH = 48
 _SLICE_BYTES = 1 << 18
@@ -162,7 +163,7 @@ class _Agenda:
     ):
         self.vocabulary = vocabulary
         self.skip_below = np.uint64(round(dropout * 2**32))
-        table = np.full(min(int(points.max(initial=0)), sys.maxunicode) + 1, vocabulary.size)
+        table = np.full(int(points.max(initial=0)) + 1, vocabulary.size)
         known = [point for point in vocabulary.characters if point < len(table)]
         table[known] = [vocabulary.characters[point] for point in known]
         self.symbols = table[points]
@@ -170,7 +171,8 @@ class _Agenda:
         owners = owners_of(offsets)
         self.salts = keys[owners] + ((self.previous[1:] - offsets[owners]).astype(np.uint64) << np.uint64(24))
         self.begins = np.ones(len(points) + 1, bool)
-        self.begins[1:-1] = vocabulary.neighbours.get_indexer(vocabulary.pair_keys(self.symbols[:-1], self.symbols[1:])) < 0
+        adjacent = vocabulary.pair_keys(self.symbols[:-1], self.symbols[1:])
+        self.begins[1:-1] = vocabulary.neighbours.get_indexer(adjacent) < 0
         self.begins[offsets] = True
         self.priorities = np.full(len(points) + 1, _NO_CANDIDATE)
         self.results = np.zeros(len(points), np.int64)
@@ -188,7 +190,7 @@ class _Agenda:
             best = np.minimum.reduceat(self.priorities, stretches.ravel())[::2]
             waiting = np.flatnonzero(best != _NO_CANDIDATE)
             stretches = stretches.take(waiting, axis=0)
-            self._merge(best[waiting] & ((1 << _POSITION_BITS) - 1))
+            self._merge(best[waiting] & _POSITION)
         return self.symbols
 
     def _skipped(self, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -218,20 +220,19 @@ class _Agenda:
     def _run_long(self, start: int, stop: int) -> None:
         """Work off one stretch with a heap, since vectorised steps would take quadratic time."""
         vocabulary, symbols, previous = self.vocabulary, self.symbols, self.previous
-        waiting = start + np.flatnonzero(self.priorities[start:stop] != _NO_CANDIDATE)
+        lengths, waiting = vocabulary.lengths, start + np.flatnonzero(self.priorities[start:stop] != _NO_CANDIDATE)
         heap = sorted(zip(self.priorities[waiting].tolist(), self.results[waiting].tolist()))
         self.priorities[start:stop] = _NO_CANDIDATE
         while heap:
             priority, piece = heapq.heappop(heap)
-            place = priority & ((1 << _POSITION_BITS) - 1)
-            absorbed, following = place + vocabulary.lengths[symbols[place]], place + vocabulary.lengths[piece]
-            if symbols[place] < 0 or absorbed >= following or absorbed + vocabulary.lengths[symbols[absorbed]] != following:
-                continue
-            if self._skipped(np.array([place]), np.array([piece]))[0]:
+            place = priority & _POSITION
+            absorbed, following = place + lengths[symbols[place]], place + lengths[piece]
+            stands = symbols[place] >= 0 and absorbed < following == absorbed + lengths[symbols[absorbed]]
+            if not stands or self._skipped(np.array([place]), np.array([piece]))[0]:
                 continue
             symbols[place], symbols[absorbed], previous[following] = piece, -1, place
-            for joint in (place, following):
-                if start < joint < stop and (key := vocabulary.pair_keys(symbols[previous[joint]], symbols[joint])) in vocabulary.pairs:
+            for joint in (joint for joint in (place, following) if start < joint < stop):
+                if (key := vocabulary.pair_keys(symbols[previous[joint]], symbols[joint])) in vocabulary.pairs:
                     formed = int(vocabulary.merged[vocabulary.pairs.get_loc(key)])
                     heapq.heappush(heap, (int(vocabulary.ranks[formed] << _POSITION_BITS | previous[joint]), formed))
 

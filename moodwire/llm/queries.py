@@ -36,9 +36,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sharded = sharding.assign_shards(
         described, F.col("size"), ["lang", "n_chars", "line_breaks"], shards=SHARDS, group=F.col("text_crc32")
     )
-    return sharded.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
-    )
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def dropout_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

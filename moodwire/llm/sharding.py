@@ -164,7 +164,8 @@ def _widest_splits(placed: DataFrame, nodes: dict[int, int], dimensions: int) ->
         if (leaves := nodes.get(first)) and weight:
             widths = [(high >> 2 * _HASH_BITS) - (low >> 2 * _HASH_BITS) for low, high in zip(lows, highs)]
             widest = widths.index(max(widths))
-            splits.append(_Split(first, leaves, widest, lows[widest], highs[widest], weight, weight * (leaves // 2) / leaves))
+            goal = weight * (leaves // 2) / leaves
+            splits.append(_Split(first, leaves, widest, lows[widest], highs[widest], weight, goal))
     return splits
 
 
@@ -197,7 +198,7 @@ def _find_medians(placed: DataFrame, tree: _Tree, splits: list[_Split], toleranc
 
 def _with_slots(placed: DataFrame, blocks: int) -> DataFrame:
     """Number each shard's rows in blocks of the hash order, so that no task sorts a whole shard."""
-    bits = max(blocks - 1, 1).bit_length()
-    blocked = placed.select("row", "shard", "order", F.shiftright("order", 64 - bits).alias("block"), F.lit(1).alias("one"))
+    block = F.shiftright("order", 64 - max(blocks - 1, 1).bit_length())
+    blocked = placed.select("row", "shard", "order", block.alias("block"), F.lit(1).alias("one"))
     counted = with_preceding(blocked, ["shard"], "order", "one", F.sum, operator.add)
     return counted.withColumn("slot", F.coalesce("preceding", F.lit(0)))

@@ -39,11 +39,12 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         weights, buckets = array_literal(self.weights, "double"), F.lit(len(self.weights))
-        # For 64-bit terms, ``hash`` is the function by which ``HashingTF`` picks a bucket.
-        margin = F.aggregate(
-            _gram_hashes(host, path), F.lit(self.bias), lambda total, gram: total + weights[F.pmod(F.hash(gram), buckets)]
-        )
-        return 1 / (1 + F.exp(-margin))
+
+        def add_weight(total: Column, gram: Column) -> Column:
+            """For 64-bit terms, ``hash`` is the function by which ``HashingTF`` picks a bucket."""
+            return total + weights[F.pmod(F.hash(gram), buckets)]
+
+        return 1 / (1 + F.exp(-F.aggregate(_gram_hashes(host, path), F.lit(self.bias), add_weight)))
 
 
 def host_of(url: Column) -> Column:
@@ -76,7 +77,9 @@ def train_url_model(labelled: DataFrame, buckets: int = 1 << 14, l2: float = 0.0
     return UrlModel(tuple(round(float(weight), 6) for weight in fitted.coefficients.toArray()), fitted.intercept)
 
 
-def with_url_verdict(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
+def with_url_verdict(
+    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` for each ``url``.
 
     The longest fitting rule decides, and among equally long ones the first. Without a rule, a

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from moodwire.llm.tasks import slices
+from moodwire.llm.tasks import slices, valid_text
 from moodwire.sources.storage import Folder, materialize
 
 INDEX_SCHEMA = (
@@ -38,10 +38,13 @@ RECORD_SCHEMA = (
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
+_ARCHIVE_INFO = b"software: moodwire\r\nformat: WARC File Format 1.1\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NO_URL = "about:blank"
 _UNSAFE_IN_URL = re.compile(rb"[\x00-\x20\x7f]")
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_LEVEL = 4
+_ENTRIES_PER_BATCH = 10_000
 
 
 def write_archives(
@@ -66,7 +69,9 @@ def write_archives(
     archives = (folder / "archives").create().qualified()
     date = (captured_at or datetime.datetime.now(datetime.UTC)).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select(
-        F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+        F.col("page_id").cast("long"),
+        valid_text("url").alias("url"),
+        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumns({"digest": F.sha1("payload"), "payload_bytes": F.length("payload")})
     # Stored, this side has a known size, and a join on a hot digest can be split.
     originals = materialize(
@@ -144,9 +149,11 @@ def coalesce_ranges(
     """Group sorted triples of file, offset and length into reads."""
     name, members = "", []
     for file, offset, length in entries:
-        if members and (file != name or offset - sum(members[-1]) > max_gap or offset + length - members[0][0] > max_read):
-            yield name, members
-            members = []
+        if members:
+            gap, span = offset - sum(members[-1]), offset + length - members[0][0]
+            if file != name or gap > max_gap or span > max_read:
+                yield name, members
+                members = []
         name = file
         members.append((offset, length))
     if members:
@@ -178,20 +185,23 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, _, value in pairs}
 
 
-def _write_file(archives: str, rows: Iterator[dict], date: str, file_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    archives: str, rows: Iterator[dict], date: str, file_bytes: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Write rows to a new archive until it is full, and yield their index entries."""
     filesystem, folder = pyarrow.fs.FileSystem.from_uri(archives)
     name, entries = f"pages-{uuid.uuid4().hex}.warc.gz", []
     info = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(name), "WARC-Date": date, "WARC-Filename": name}
     with filesystem.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as archive:
-        offset = archive.write(_member(info, "application/warc-fields", b"software: moodwire\r\nformat: WARC File Format 1.1\r\n"))
+        offset = archive.write(_member(info, "application/warc-fields", _ARCHIVE_INFO))
         for row in rows:
             length = archive.write(_page_record(row, date))
             kind = "revisit" if row["original"] else "response"
-            entries.append(dict(zip(schema.names, (name, offset, length, row["url"], row["digest"], row["page_id"], kind))))
+            entry = name, offset, length, row["url"], row["digest"], row["page_id"], kind
+            entries.append(dict(zip(schema.names, entry)))
             if (offset := offset + length) >= file_bytes:
                 break
-            if len(entries) == 10_000:
+            if len(entries) == _ENTRIES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(entries, schema)
                 entries = []
     yield pa.RecordBatch.from_pylist(entries, schema)
@@ -215,8 +225,8 @@ def _page_record(row: dict, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n"
-    return _member(fields, "application/http;msgtype=response", http.encode() + (row["payload"] or b""))
+    block = _HTTP_HEAD % row["payload_bytes"] + (row["payload"] or b"")
+    return _member(fields, "application/http;msgtype=response", block)
 
 
 def _member(fields: dict, content_type: str, block: bytes) -> bytes:

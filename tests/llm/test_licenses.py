@@ -13,6 +13,7 @@ from tests.llm.samples import DOCUMENT, ODD_ROWS, prose
 SCANNER = LicenseScanner()
 MIT_TEXT = TEMPLATES[1][1]
 sequences = st.lists(st.integers(0, 2), max_size=10)
+sentences = st.lists(st.sampled_from("MIT license apache- general Public. the é x".split())).map(" ".join)
 
 
 def words(text: str | None) -> list[str]:
@@ -27,23 +28,29 @@ def spans(text: str) -> list:
 @given(st.lists(sequences, max_size=4), sequences)
 def test_matching_statistics_match_a_search_of_every_substring(known, text):
     substrings = {tuple(one[a:b]) for one in known for a in range(len(one)) for b in range(len(one) + 1)} | {()}
-    expected = [max(stop - a for a in range(stop + 1) if tuple(text[a:stop]) in substrings) for stop in range(1, len(text) + 1)]
+    stops = range(1, len(text) + 1)
+    expected = [max(stop - a for a in range(stop + 1) if tuple(text[a:stop]) in substrings) for stop in stops]
     assert [length for _, length in SuffixAutomaton(known).matching_statistics(text)] == expected
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("MIT license apache- general Public. the é x".split())).map(" ".join), max_size=4))
+@given(st.lists(sentences, max_size=4))
 def test_every_place_of_every_phrase_is_found(texts):
     counts, mentions, _ = SCANNER.scan(pa.array(texts, pa.string()))
     for text, count, found in zip(map(words, texts), counts, mentions):
-        places = [(label, at) for label, phrase in PHRASES for at in range(len(text)) if text[at:][: len(words(phrase))] == words(phrase)]
+        places = [
+            (label, start)
+            for label, phrase in PHRASES
+            for start in range(len(text))
+            if text[start:][: len(words(phrase))] == words(phrase)
+        ]
         assert (count, sorted(found)) == (len(text), sorted(places))
 
 
 def test_each_template_is_found_as_itself_amid_other_text():
     for number, (label, text) in enumerate(TEMPLATES):
-        size = len(words(text))
-        assert spans(f"{prose(1, 40)} {text.upper()} {prose(2, 40)}") == [(label, 40, 39 + size, number, 0, size - 1, 1.0)]
+        last, found = len(words(text)) - 1, spans(f"{prose(1, 40)} {text.upper()} {prose(2, 40)}")
+        assert found == [(label, 40, 40 + last, number, 0, last, 1.0)]
 
 
 def test_matches_are_chained_across_edits_but_not_across_long_gaps_or_out_of_order():
@@ -59,5 +66,6 @@ def test_odd_rows_and_labels(frame, odd_docs, no_docs):
     found = with_licenses(odd_docs).selectExpr("doc_id", "n_words", "size(spans) + size(mentions) + size(licenses)")
     assert_rows(found, [(key, len(words(text)), 0) for key, text in ODD_ROWS])
     both = frame(DOCUMENT, [(1, "See the MIT-license. All rights reserved."), (2, "under the mit"), (3, "license")])
-    assert_rows(with_licenses(both).select("doc_id", "licenses"), [(1, ["all-rights-reserved", "mit"]), (2, []), (3, [])])
+    labelled = with_licenses(both).select("doc_id", "licenses")
+    assert_rows(labelled, [(1, ["all-rights-reserved", "mit"]), (2, []), (3, [])])
     assert with_licenses(no_docs).isEmpty()

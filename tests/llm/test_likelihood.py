@@ -45,7 +45,9 @@ def test_likelihoods_and_expected_counts_match_a_sum_over_all_paths(chain):
         total = sum(weights.values()) or 1
         scores.append(math.log10(total))
         for path, weight in weights.items():
-            np.add.at(counts, ([*sequence, *(4 + state for state in path[1:]), -1], [*path, *path[:-1], path[0]]), weight / total)
+            np.add.at(counts, (sequence, list(path)), weight / total)
+            np.add.at(counts, (4 + np.array(path)[1:], np.array(path)[:-1]), weight / total)
+            counts[-1, path[0]] += weight / total
     assert np.allclose(chain.log10_likelihoods(*PACKED), scores)
     assert np.allclose(chain.expected_counts(*PACKED), counts, atol=1e-5)
 
@@ -73,7 +75,7 @@ def test_base_scores_match_plain_counting(odd_docs, model):
 def test_the_words_of_each_symbol_share_all_of_its_probability(model):
     counts = Counter(token for _, text in TRAINING for token in words_in(text, lower=True))
     packed = model.lexicon.encode(pa.array([" ".join(counts)]))[0][0].as_py()
-    masses = np.bincount(np.frombuffer(packed, np.uint16), [*(count + 1 for count in counts.values()), len(TRAINING) + 1])
+    masses = np.bincount(np.frombuffer(packed, np.uint16), np.array([*counts.values(), len(TRAINING)]) + 1)
     unseen_shares = np.arange(len(masses)) < len(masses) - model.lexicon.own_symbols
     assert np.array_equal(masses + unseen_shares, model.lexicon.masses)
 

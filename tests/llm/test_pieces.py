@@ -81,7 +81,8 @@ def test_seed_and_key_decide_the_segmentation_and_partitions_do_not(frame, vocab
     docs = frame(DOCUMENT, [(key, prose(0, 200)) for key in range(3)])
 
     def ids(rows, seed: int) -> dict:
-        return {row.doc_id: tuple(row.piece_ids) for row in pieces.with_piece_ids(rows, vocabulary, seed=seed).collect()}
+        with_ids = pieces.with_piece_ids(rows, vocabulary, seed=seed)
+        return {row.doc_id: tuple(row.piece_ids) for row in with_ids.collect()}
 
     first = ids(docs.coalesce(1), 0)
     assert first == ids(docs.repartition(3), 0)
