@@ -5,11 +5,14 @@ folder of input tables, from which it learns. All but the last return the column
 Nulls, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm import decontamination, jaccard, language, pieces, quality
 from moodwire.llm.tables import read_table
+from moodwire.session import create_session
 from moodwire.sources.storage import Steps
 
 
@@ -68,3 +71,15 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(docs: DataFrame) -> DataFrame:
     return docs.select("document.*")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--input", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(create_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
