@@ -17,7 +17,7 @@ from moodwire.operators.trends import timed
 from moodwire.plans import streams, streams_sql
 from moodwire.session import overridden
 from moodwire.sources.committed import SlicedTable
-from moodwire.sources.tables import MESSAGE, SCORED_COLUMNS, read_table, watch_folder
+from moodwire.sources.tables import MESSAGE, SCORED_COLUMNS, read_table, watch_folder, watch_table
 from moodwire.sources.text_files import watch_export_lines
 from moodwire.sources.topics import FolderTopic
 from moodwire.streaming import comments, dashboard, ingest, scoring, trends
@@ -127,6 +127,16 @@ def test_deliveries_are_bounded_in_bytes(spark, sample_dir):
         assert list(replay.deliveries()) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(1 << 30, 1), (1, 2)])
+def test_a_folder_table_streams_in_place_in_bounded_batches(spark, frame, tmp_path, places, batch_bytes, batches):
+    for seq in range(2):
+        frame(MESSAGE, [(seq, NOON, b"{}")]).coalesce(1).write.parquet(f"{tmp_path}/raw_messages.parquet", "append")
+    messages = watch_table(spark, str(tmp_path), "raw_messages", {"maxBytesPerTrigger": str(batch_bytes)})
+    job = scoring.message_log_job(messages, *places)
+    job.catch_up()
+    assert_rows(job.result().select("row_count"), [(2 // batches,)] * batches)
+
+
 def test_responses_that_come_too_late_are_reported(frame, places, caplog):
     days = [0, 9, 10, 1]
     rows = [(n, NOON + timedelta(days=day), "ok", None, [{"url": f"u{n}"}]) for n, day in enumerate(days)]
