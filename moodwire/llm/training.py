@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import count_keys, list_array, offsets_of, owners_of, ranges, sum_by_key
+from moodwire.llm.arrays import binary_array, count_keys, offsets_of, owners_of, ranges, sum_by_key
 from moodwire.llm.tasks import annotate
 from moodwire.llm.words import Words
 
@@ -18,6 +18,8 @@ FEATURE_BUCKETS = 1 << 18
 # One in so many examples is kept out of the fit, to calibrate its probabilities.
 _CALIBRATION_STEP = 4
 _DRAWS = 1 << 52
+# Examples are fetched a partition at a time, so that the JVM never holds the whole sample.
+_EXAMPLES_PER_FETCH = 250
 
 
 class Example(NamedTuple):
@@ -45,7 +47,8 @@ def feature_counts(
 ) -> tuple[pa.Array, pa.Array, np.ndarray]:
     """Per text, the buckets of its words' features, how often each occurs, and its number of words.
 
-    ``more`` holds the buckets and texts of further features.
+    The first two are packed as 32-bit integers and floats. ``more`` holds the buckets and texts
+    of further features.
     """
     buckets, owners = word_features(words, sizes)
     distinct = max(len(words.vocabulary), 1)
@@ -60,7 +63,8 @@ def feature_counts(
         weights = np.concatenate([weights, np.ones_like(more[0])])
     keys, counts = sum_by_key(keys, weights)
     offsets = np.searchsorted(keys, np.arange(len(words.offsets)) * FEATURE_BUCKETS)
-    return list_array(keys % FEATURE_BUCKETS, offsets), list_array(counts, offsets), words.counts
+    packed = (keys % FEATURE_BUCKETS).astype(np.int32), counts.astype(np.float32)
+    return *(binary_array(values, offsets) for values in packed), words.counts
 
 
 def draw(key: Column) -> Column:
@@ -74,18 +78,18 @@ def collect_examples(sample: DataFrame, featurize: Callable, max_rows: int) -> l
     Executors make the features, of whole texts. An example has at most one entry per bucket.
     Texts without a word are left out.
     """
-    schema = "buckets array<int>, values array<float>, n_words bigint"
-    table = (
+    schema, order = "buckets binary, values binary, n_words bigint", ("draw", "tie", "label")
+    chosen = (
         annotate(sample.withColumn("tie", F.xxhash64("text")), [F.col("text")], featurize, schema, 1 << 18)
         .where(F.col("n_words") > 0)
-        .select("buckets", "values", "n_words", "label", "draw", "tie")
-        .orderBy("draw", "tie", "label")
+        .select(*order, "buckets", "values", "n_words")
+        .orderBy(*order)
         .limit(max_rows)
-        .toArrow()
+        .repartition(max_rows // _EXAMPLES_PER_FETCH + 1)
     )
     return [
-        Example(buckets.values.to_numpy(), values.values.to_numpy(), n_words.as_py(), label.as_py())
-        for buckets, values, n_words, label in zip(*table.columns[:4])
+        Example(np.frombuffer(row.buckets, np.int32), np.frombuffer(row.values, np.float32), row.n_words, row.label)
+        for row in sorted(chosen.toLocalIterator(), key=lambda row: row[: len(order)])
     ]
 
 

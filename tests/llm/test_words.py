@@ -29,7 +29,7 @@ def test_a_text_has_the_same_features_in_any_batch(batch):
 
     assert features(batch) == [features([text])[0] for text in batch]
     for text, (_, counts) in zip(batch, features(batch)):
-        assert sum(counts) == sum(1 + 2 * len(word) for word in words_in(text))
+        assert np.frombuffer(counts, np.float32).sum() == sum(1 + 2 * len(word) for word in words_in(text))
 
 
 def test_slices_keep_to_their_budget_and_never_cut_a_row():
