@@ -38,13 +38,15 @@ class UrlModel:
     bias: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        weights, buckets = array_literal(self.weights, "double"), F.lit(len(self.weights))
+        grams, buckets = _gram_hashes(host, path), F.lit(len(self.weights))
 
-        def add_weight(total: Column, gram: Column) -> Column:
+        def margin(weights: Column) -> Column:
             """For 64-bit terms, ``hash`` is the function by which ``HashingTF`` picks a bucket."""
-            return total + weights[F.pmod(F.hash(gram), buckets)]
+            found = F.transform(grams, lambda gram: weights[F.pmod(F.hash(gram), buckets)])
+            return F.aggregate(found, F.lit(self.bias), lambda total, weight: total + weight)
 
-        return 1 / (1 + F.exp(-F.aggregate(_gram_hashes(host, path), F.lit(self.bias), add_weight)))
+        # Bound to an argument, the array is not built per n-gram even where Spark folds no constants.
+        return 1 / (1 + F.exp(-F.transform(F.array(array_literal(self.weights, "double")), margin)[0]))
 
 
 def host_of(url: Column) -> Column:

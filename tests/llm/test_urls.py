@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.llm.urls import ALLOW, BLOCK, Rule, train_url_model, with_url_verdict
+from moodwire.sources.storage import materialize
 from tests.compare import assert_rows
 from tests.llm.samples import prose
 
@@ -23,8 +24,12 @@ def model(frame):
 def test_unseen_urls_are_judged_by_host_and_by_path(frame, model):
     judged = with_url_verdict(frame(LABELLED, made_up_urls(range(1000, 1100))), model)
     assert all((row.verdict == BLOCK) == row.blocked for row in judged.collect())
-    plan = judged._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "Exchange", "UDF"))
+
+
+def test_judging_is_one_projection_with_constant_weights(frame, model, capsys):
+    with_url_verdict(materialize(frame(LABELLED, made_up_urls(range(4)))), model, RULES).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and not any(step in plan for step in ("Python", "Exchange", "UDF", "split("))
 
 
 def test_the_longest_fitting_rule_decides_on_odd_urls(frame):
