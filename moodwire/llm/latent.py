@@ -19,7 +19,7 @@ from moodwire.llm.words import NOT_ALPHANUMERIC, look_up, split
 PASSAGE_WORDS = 32
 
 # Typographic marks outside ASCII. They separate words, as their plain forms do.
-_TYPOGRAPHY = "[ ¡«»¿ -⁯]"
+_TYPOGRAPHY = r"[\x{A0}¡«»¿\x{2000}-\x{206F}]"
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 64
 

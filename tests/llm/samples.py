@@ -21,7 +21,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\r\v\f"),
     (4, "One"),
-    (5, "a b\x1cc\x00d İ É 漢字 🙂 ▁ 12 #*$"),
+    (5, "a\xa0b\x1cc\x00d İ É 漢字 🙂 ▁ 12 #*$"),
     (6, "same line\n\n \nsame line\nsame line\r\n \nsame line"),
     (7, "one two three four five six seven eight nine " * 3),
     (7, "one two three four five six seven eight nine " * 3),
