@@ -11,6 +11,7 @@ returns the exact bytes. That includes a literal U+2581, which plain SentencePie
 
 import heapq
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,10 @@ _POSITION = (1 << _POSITION_BITS) - 1
 # Stretches up to this long share vectorised steps. Each longer one gets a heap of its own.
 _SHORT_STRETCH = 48
 _SLICE_BYTES = 1 << 18
+# An agenda takes over a hundred bytes per character, so a long text is merged a window at a time.
+_WINDOW = 1 << 19
+# The dropout hash reads a candidate's position followed by its piece.
+_PIECE_BITS = np.uint64(24)
 
 
 @dataclass(frozen=True)
@@ -57,6 +62,17 @@ class PieceVocabulary:
     def pair_keys(self, left, right):
         return left * (self.size + 1) + right
 
+    def symbols_of(self, points: np.ndarray) -> np.ndarray:
+        """The piece of each code point."""
+        table = np.full(int(points.max(initial=0)) + 1, self.size)
+        known = [point for point in self.characters if point < len(table)]
+        table[known] = [self.characters[point] for point in known]
+        return table[points]
+
+    def apart(self, symbols: np.ndarray) -> np.ndarray:
+        """For each character but the last, whether it stands beside the next one in no piece."""
+        return self.neighbours.get_indexer(self.pair_keys(symbols[:-1], symbols[1:])) < 0
+
 
 def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     """Read a SentencePiece BPE model with byte fallback, by default from ``$TOKENIZER_DIR``."""
@@ -128,15 +144,23 @@ def with_decoded_text(rows: DataFrame, vocabulary: PieceVocabulary, output: str
     return decoded.withColumn(output, F.col(f"`{output}`").cast("string"))
 
 
-def encode(vocabulary: PieceVocabulary, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
-    """The piece ids of binary texts, each under its own 64-bit dropout key."""
+def encode(
+    vocabulary: PieceVocabulary, texts: pa.Array, keys: np.ndarray, dropout: float, window: int = _WINDOW
+) -> pa.ListArray:
+    """The piece ids of binary texts, each under its own 64-bit dropout key. ``window`` changes no id."""
     prefix = " " * vocabulary.leading_space
     spaced = [prefix + text.decode(errors="surrogateescape") if text else "" for text in texts.to_pylist()]
     points = np.frombuffer("".join(spaced).encode("utf-32-le", "surrogatepass"), np.uint32)
     offsets = offsets_of(np.array([len(text) for text in spaced], np.int64))
-    symbols = _Agenda(vocabulary, points, offsets, keys, dropout).run()
-    ids, id_offsets = _spell_out(vocabulary, symbols, points, offsets)
-    return list_array(ids, id_offsets, texts.is_null().to_numpy(zero_copy_only=False))
+    parts, counts = [], np.zeros(len(texts), np.int64)
+    for start, stop in _windows(vocabulary, points, window):
+        within = np.clip(offsets, start, stop) - start
+        passed = np.maximum(start - offsets[:-1], 0).astype(np.uint64)
+        symbols = _Agenda(vocabulary, points[start:stop], within, keys + (passed << _PIECE_BITS), dropout).run()
+        ids, id_offsets = _spell_out(vocabulary, symbols, points[start:stop], within)
+        parts.append(ids)
+        counts += np.diff(id_offsets)
+    return list_array(np.concatenate(parts), offsets_of(counts), texts.is_null().to_numpy(zero_copy_only=False))
 
 
 def decode(vocabulary: PieceVocabulary, piece_ids: pa.ListArray) -> pa.Array:
@@ -150,6 +174,18 @@ def decode(vocabulary: PieceVocabulary, piece_ids: pa.ListArray) -> pa.Array:
     return pc.if_else(piece_ids.is_null(), None, texts)
 
 
+def _windows(vocabulary: PieceVocabulary, points: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Cover the characters with windows of about ``size``, cut only where no piece can reach across."""
+    start = 0
+    for mark in range(size, len(points), size):
+        gaps = np.flatnonzero(vocabulary.apart(vocabulary.symbols_of(points[mark - 1 : mark + size])))
+        if len(gaps):
+            cut = mark + int(gaps[0])
+            yield start, cut
+            start = cut
+    yield start, len(points)
+
+
 class _Agenda:
     """The merges of many texts at once.
 
@@ -163,16 +199,12 @@ class _Agenda:
     ):
         self.vocabulary = vocabulary
         self.skip_below = np.uint64(round(dropout * 2**32))
-        table = np.full(int(points.max(initial=0)) + 1, vocabulary.size)
-        known = [point for point in vocabulary.characters if point < len(table)]
-        table[known] = [vocabulary.characters[point] for point in known]
-        self.symbols = table[points]
+        self.symbols = vocabulary.symbols_of(points)
         self.previous = np.arange(-1, len(points))
         owners = owners_of(offsets)
-        self.salts = keys[owners] + ((self.previous[1:] - offsets[owners]).astype(np.uint64) << np.uint64(24))
+        self.salts = keys[owners] + ((self.previous[1:] - offsets[owners]).astype(np.uint64) << _PIECE_BITS)
         self.begins = np.ones(len(points) + 1, bool)
-        adjacent = vocabulary.pair_keys(self.symbols[:-1], self.symbols[1:])
-        self.begins[1:-1] = vocabulary.neighbours.get_indexer(adjacent) < 0
+        self.begins[1:-1] = vocabulary.apart(self.symbols)
         self.begins[offsets] = True
         self.priorities = np.full(len(points) + 1, _NO_CANDIDATE)
         self.results = np.zeros(len(points), np.int64)

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ def processor():
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-def encoded(vocabulary, batch: list[str], dropout: float, key: int = 7) -> list[list[int]]:
+def encoded(vocabulary, batch: list[str], dropout: float, key: int = 7, **options) -> list[list[int]]:
     keys = np.full(len(batch), key, np.uint64)
-    return pieces.encode(vocabulary, pa.array(batch, pa.binary()), keys, dropout).to_pylist()
+    return pieces.encode(vocabulary, pa.array(batch, pa.binary()), keys, dropout, **options).to_pylist()
 
 
 def merge_by_merge(processor, text: str, key: int, dropout: float) -> list[int]:
@@ -70,6 +71,23 @@ def test_any_bytes_come_back_exactly(vocabulary, batch):
     assert pieces.decode(vocabulary, ids).to_pylist() == batch
 
 
+@settings(deadline=None, max_examples=40)
+@given(texts, st.integers(1, 40))
+def test_the_window_changes_no_id(vocabulary, batch, window):
+    batch = [None, *batch, ""]
+    assert encoded(vocabulary, batch, 0.3, window=window) == encoded(vocabulary, batch, 0.3)
+
+
+def test_a_very_long_text_takes_little_more_memory_than_its_characters(vocabulary):
+    text = pa.array([(prose(0, 2000) * 400)[:2_000_000]], pa.binary())
+    tracemalloc.start()
+    ids = pieces.encode(vocabulary, text, np.zeros(1, np.uint64), 0.1, window=1 << 15)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * text.nbytes
+    assert pieces.decode(vocabulary, ids).to_pylist() == text.to_pylist()
+
+
 def test_odd_rows_survive_encoding_and_decoding(odd_docs, no_docs, vocabulary):
     with_ids = pieces.with_piece_ids(odd_docs, vocabulary).drop("text")
     decoded = pieces.with_decoded_text(with_ids, vocabulary)
