@@ -1,12 +1,15 @@
 """A hidden Markov model over symbol sequences: the scaled forward and backward recursions.
 
-Many sequences advance together, one position per step (Rabiner, Proc. IEEE 1989). No
-sequence is cut, so likelihoods and expected counts are exact.
+Many sequences advance together, one position per step (Rabiner, Proc. IEEE 1989). So that a
+very long one doesn't advance alone, it is laid out as segments side by side. Each segment is told
+the state probabilities that all symbols before and after it imply, by a chain of one transfer
+matrix per segment. Likelihoods and expected counts are thus exact for the whole sequence.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +17,20 @@ from moodwire.llm.arrays import batches_by_size, offsets_of, ranges, run_sums
 
 # The symbols whose state vectors are in memory at once.
 _GROUP_SYMBOLS = 1 << 20
+_SEGMENT_SYMBOLS = 1 << 12
+
+
+class _Segments(NamedTuple):
+    """Segments by their ``offsets`` in the symbols, and sequences by their ``firsts`` in the segments.
+
+    A column of ``priors`` holds the probabilities of a segment's first state, given the symbols before.
+    One of ``futures`` is proportional to the probability of the symbols after it, given the next state.
+    """
+
+    offsets: np.ndarray
+    firsts: np.ndarray
+    priors: np.ndarray
+    futures: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -30,23 +47,38 @@ class HiddenMarkovModel:
         states, symbols = self.emissions.shape
         return symbols + states + 1, states
 
-    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(
+        self, symbols: np.ndarray, offsets: np.ndarray, segment_symbols: int = _SEGMENT_SYMBOLS
+    ) -> np.ndarray:
         """The log probability of each sequence, summed over all state paths."""
-        scores = np.zeros(len(offsets) - 1)
-        for members, places, packed, steps in _packed_groups(symbols, offsets):
-            scales = self._forward(self.emissions.take(packed, axis=1), steps)
-            scores[members] = run_sums(np.log10(scales)[places], offsets_of(np.diff(offsets)[members]))
-        return scores
-
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        segments = self._segments(symbols, offsets, segment_symbols)
+        lengths = np.diff(segments.offsets)
+        scores = np.zeros(len(lengths))
+        for members, places, packed, steps in _packed_groups(symbols, segments.offsets):
+            scales = self._forward(self.emissions.take(packed, axis=1), steps, segments.priors[:, members])
+            scores[members] = run_sums(np.log10(scales)[places], offsets_of(lengths[members]))
+        return run_sums(scores, segments.firsts)
+
+    def expected_counts(
+        self, symbols: np.ndarray, offsets: np.ndarray, segment_symbols: int = _SEGMENT_SYMBOLS
+    ) -> np.ndarray:
         """The E step of Baum-Welch. The counts of different sequences add up."""
         counts, n_symbols = np.zeros(self.count_shape), self.emissions.shape[1]
         emissions, transitions = self.emissions.astype(np.float32), self.transitions.astype(np.float32)
-        for _, _, packed, steps in _packed_groups(symbols, offsets):
+        segments = self._segments(symbols, offsets, segment_symbols)
+        lengths, opening = np.diff(segments.offsets), np.zeros(len(segments.offsets), bool)
+        opening[segments.firsts] = True
+        for members, places, packed, steps in _packed_groups(symbols, segments.offsets):
             occupancy = emissions.take(packed, axis=1)
             evidence = occupancy.copy()
-            evidence /= self._forward(occupancy, steps)
-            moves = np.zeros_like(self.transitions)
+            evidence /= self._forward(occupancy, steps, segments.priors[:, members])
+            # Where a sequence goes on, the backward recursion starts from the segment's future.
+            followed = ~opening[members + 1]
+            ends, later = places[np.cumsum(lengths[members]) - 1][followed], segments.futures[:, members[followed]]
+            later /= (occupancy[:, ends] * (transitions @ later)).sum(axis=0)
+            moves, backward = occupancy[:, ends] @ later.T, transitions @ later
+            occupancy[:, ends] *= backward
+            evidence[:, ends] *= backward
             for step in range(len(steps) - 2, 0, -1):
                 later = evidence[:, steps[step] : steps[step + 1]]
                 earlier = slice(steps[step - 1], steps[step - 1] + later.shape[1])
@@ -56,14 +88,40 @@ class HiddenMarkovModel:
                 evidence[:, earlier] *= backward
             counts[:n_symbols] += np.column_stack([np.bincount(packed, row, n_symbols) for row in occupancy])
             counts[n_symbols:-1] += (moves * self.transitions).T
-            counts[-1] += occupancy[:, : steps[1]].sum(axis=1)
+            counts[-1] += occupancy[:, np.flatnonzero(opening[members])].sum(axis=1)
         return counts
 
-    def _forward(self, alpha: np.ndarray, steps: list[int]) -> np.ndarray:
+    def _segments(self, symbols: np.ndarray, offsets: np.ndarray, size: int) -> _Segments:
+        """Cut sequences into segments of at most ``size``. An empty sequence has none."""
+        counts = -(-np.diff(offsets) // size)
+        starts = np.repeat(offsets[:-1], counts) + ranges(np.zeros_like(counts), counts) * size
+        cuts, firsts = np.append(starts, offsets[-1]), offsets_of(counts)
+        priors, futures = np.tile(self.start[:, None], len(starts)), np.ones((len(self.start), len(starts)))
+        chained = np.flatnonzero(np.repeat(counts > 1, counts))
+        transfers = dict(zip(chained.tolist(), self._transfers(symbols, starts[chained], np.diff(cuts)[chained])))
+        for first, stop in zip(firsts[:-1][counts > 1].tolist(), firsts[1:][counts > 1].tolist()):
+            for segment in range(first, stop - 1):
+                priors[:, segment + 1] = _normalized(priors[:, segment] @ transfers[segment])
+            for segment in range(stop - 1, first, -1):
+                futures[:, segment - 1] = _normalized(transfers[segment] @ futures[:, segment])
+        return _Segments(cuts, firsts, priors, futures)
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per segment and up to a factor: the probability of its symbols and the next state, by first state."""
+        states, order = len(self.start), np.argsort(-lengths, kind="stable")
+        products, by_symbol = np.tile(np.eye(states), (len(order), 1, 1)), np.ascontiguousarray(self.emissions.T)
+        starts = starts[order]
+        for step, running in enumerate((len(order) - np.cumsum(np.bincount(lengths))[:-1]).tolist()):
+            current = products[:running]
+            current *= by_symbol.take(symbols[starts[:running] + step], axis=0)[:, None, :]
+            moved = (current.reshape(-1, states) @ self.transitions).reshape(current.shape)
+            np.divide(moved, moved.sum(axis=(1, 2), keepdims=True), out=current)
+        return products[np.argsort(order)]
+
+    def _forward(self, alpha: np.ndarray, steps: list[int], priors: np.ndarray) -> np.ndarray:
         """Turn emission probabilities into scaled forward variables, in place. Returns the scales."""
         scales, ones = np.empty(alpha.shape[1], alpha.dtype), np.ones(len(alpha), alpha.dtype)
-        onward = np.ascontiguousarray(self.transitions.T, alpha.dtype)
-        prior = np.broadcast_to(self.start.astype(alpha.dtype)[:, None], (len(alpha), steps[1]))
+        onward, prior = np.ascontiguousarray(self.transitions.T, alpha.dtype), priors.astype(alpha.dtype)
         for first, last in pairwise(steps):
             current = alpha[:, first:last]
             current *= prior[:, : last - first]

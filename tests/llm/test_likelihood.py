@@ -90,3 +90,16 @@ def test_a_model_without_training_text_still_scores(frame, no_docs):
     row = score_documents(frame(DOCUMENT, [(1, "a b")]), blank).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0) and row.score < 0
     assert score_documents(no_docs, blank).isEmpty()
+
+
+@pytest.mark.parametrize("segment_symbols", [1, 2, 7, 64])
+def test_segments_change_neither_likelihoods_nor_counts(segment_symbols):
+    random = np.random.default_rng(1)
+    lasting = 0.98 * np.eye(3) + 0.02 * random.dirichlet(np.ones(3), 3)
+    chain = HiddenMarkovModel(random.dirichlet(np.ones(3)), lasting, random.dirichlet(np.ones(5), 3))
+    offsets = np.cumsum([0, 0, 1, 7, 0, 14, 15, 900, 2, 0])
+    symbols = random.integers(0, 5, offsets[-1]).astype(np.uint16)
+    scores = chain.log10_likelihoods(symbols, offsets, segment_symbols)
+    np.testing.assert_allclose(scores, chain.log10_likelihoods(symbols, offsets, 900), rtol=1e-12)
+    counts = chain.expected_counts(symbols, offsets, segment_symbols)
+    np.testing.assert_allclose(counts, chain.expected_counts(symbols, offsets, 900), rtol=1e-4)
