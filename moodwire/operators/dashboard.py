@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from moodwire.functions.numbers import format_fixed
 from moodwire.functions.text import shorten
 from moodwire.operators.headlines import with_every_label
-from moodwire.operators.ranking import top_rows
+from moodwire.operators.ranking import numbered, share_of, top_rows
+from moodwire.sources.storage import BROADCAST_BYTES, estimated_bytes, materialize
 
 PANELS = (
     "panel string, place int, sentiment string, article_count bigint, share double, "
@@ -34,13 +35,27 @@ def update_buffer(buffer: DataFrame, articles: DataFrame, k: int = BUFFERED_ARTI
     return latest_arrivals(buffer, arrivals, k)
 
 
+def label_panel(counts: DataFrame, one_task_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Add up ``article_count`` per ``sentiment``, with its ``share`` and its ``place`` by name.
+
+    Messages may bring any label, so one task numbers the labels only if they are known to be few.
+    """
+    labels = with_every_label(counts)
+    if estimated_bytes(counts) > one_task_bytes:
+        labels = materialize(labels)
+        if estimated_bytes(labels) > one_task_bytes:
+            total = labels.agg(F.sum("article_count")).first()[0]
+            shares = labels.withColumn("share", F.try_divide("article_count", F.lit(total)))
+            return numbered(shares, ["sentiment"], "place").withColumn("place", F.col("place").cast("int"))
+    place = F.row_number().over(Window.orderBy("sentiment"))
+    return labels.withColumns({"share": share_of("article_count"), "place": place})
+
+
 def update_panels(panels: DataFrame, articles: DataFrame, k: int = SHOWN_ARTICLES) -> DataFrame:
     """Fold decoded scored messages into the panels ``labels`` and ``recent``."""
     old_counts = panels.where(F.col("panel") == "labels").select("sentiment", "article_count")
     new_counts = articles.select("sentiment", F.lit(1).alias("article_count"))
-    labels = with_every_label(new_counts.unionByName(old_counts)).withColumns(
-        {"panel": F.lit("labels"), "place": F.row_number().over(Window.orderBy("sentiment"))}
-    )
+    labels = label_panel(new_counts.unionByName(old_counts)).withColumn("panel", F.lit("labels"))
     headlines = (
         articles.orderBy(F.desc("arrival_seq"))
         .limit(k)

@@ -21,17 +21,12 @@ from moodwire.sources.storage import materialize
 
 
 def with_every_label(counts: DataFrame) -> DataFrame:
-    """Add up ``article_count`` per ``sentiment``, with a row for each usual label, and shares."""
+    """Add up ``article_count`` per ``sentiment``, with a row for each usual label."""
     zeros = counts.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(LABELS))).alias("sentiment"), F.lit(0).alias("article_count")
     )
     sums = [F.sum(name).alias(name) for name in counts.columns if name != "sentiment"]
-    return (
-        counts.unionByName(zeros, allowMissingColumns=True)
-        .groupBy("sentiment")
-        .agg(*sums)
-        .withColumn("share", share_of("article_count"))
-    )
+    return counts.unionByName(zeros, allowMissingColumns=True).groupBy("sentiment").agg(*sums)
 
 
 def label_distribution(scored: DataFrame) -> DataFrame:
@@ -39,7 +34,7 @@ def label_distribution(scored: DataFrame) -> DataFrame:
     articles = scored.select("sentiment", F.lit(1).alias("article_count"), "sentiment_score")
     mean = F.try_divide("sentiment_score", "article_count")
     return with_every_label(articles).select(
-        "sentiment", "article_count", "share", mean.alias("avg_score")
+        "sentiment", "article_count", share_of("article_count").alias("share"), mean.alias("avg_score")
     )
 
 

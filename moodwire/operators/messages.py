@@ -1,36 +1,21 @@
 """Articles as JSON messages, and back."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.evaluation import array_literal, with_computed
+from moodwire.functions.evaluation import with_computed
 from moodwire.functions.json_codec import encode_object, parse_object
 from moodwire.functions.labels import NEUTRAL
 from moodwire.functions.times import parse_time
-from moodwire.sources.storage import materialize
+from moodwire.operators.ranking import numbered
 from moodwire.sources.tables import ARTICLE, ARTICLE_COLUMNS, SCORED_COLUMNS
 
-# ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
-_PLACE_BITS = 33
-
 
 def in_sequence(articles: DataFrame, order: Sequence[str], first_seq: int) -> DataFrame:
-    """Add an ``arrival_seq`` that rises along ``order`` from ``first_seq``, without gaps.
-
-    The sorted rows are stored with their partition and their place in it. One count per
-    partition then says where its numbers start.
-    """
-    placed = materialize(articles.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
-    start = F.lit(first_seq)
-    if len(placed.inputFiles()) > 1:
-        partition = F.shiftright("place", _PLACE_BITS).cast("int")
-        sizes = dict(placed.groupBy(partition).count().collect())
-        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=first_seq)
-        start = array_literal(starts, "bigint")[partition]
-    return placed.withColumn("arrival_seq", start + F.col("place") % (1 << _PLACE_BITS)).drop("place")
+    """Add an ``arrival_seq`` that rises along ``order`` from ``first_seq``, without gaps."""
+    return numbered(articles, order, "arrival_seq", first_seq)
 
 
 def encode_articles(articles: DataFrame) -> DataFrame:

@@ -1,12 +1,35 @@
 """Top-k lists and ranks that stay distributed when one group holds much of the data."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.evaluation import array_literal
+from moodwire.sources.storage import materialize
+
 Order = Sequence[Column | str]
 
+# ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
+_PLACE_BITS = 33
+
+
+def numbered(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
+    """Number any amount of rows along ``order``, without gaps, in the column ``name``.
+
+    The sorted rows are stored with their partition and their place in it. One count per
+    partition then says where its numbers start.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    start = F.lit(first)
+    if len(placed.inputFiles()) > 1:
+        partition = F.shiftright(name, _PLACE_BITS).cast("int")
+        sizes = dict(placed.groupBy(partition).count().collect())
+        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=first)
+        start = array_literal(starts, "bigint")[partition]
+    return placed.withColumn(name, start + F.col(name) % (1 << _PLACE_BITS))
+
 
 def top_rows(rows: DataFrame, k: int, order: Order) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered by ``place``. Each task keeps only its own k."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.operators import components, exports, feed, lexicon_reports, mood
+from moodwire.operators import components, dashboard, exports, feed, lexicon_reports, mood
 from moodwire.operators.comments import daily_chart
 from moodwire.plans import articles, comments, scored
 from moodwire.session import overridden
@@ -116,3 +116,12 @@ def test_lexicon_coverage_shuffles_only_sums_and_equals_the_joined_form(spark, s
     plan = plan_of(coverage)
     assert steps(plan, "Exchange") == 1 and steps(plan, "Generate") == 0
     assert_rows(lexicon_reports.coverage_by_source(*tables, broadcast_entries=0), rows_of(coverage))
+
+
+def test_many_labels_are_numbered_by_many_tasks_and_alike(spark, plan_of):
+    counts = spark.range(3000, numPartitions=4).selectExpr("concat('é', id % 700) AS sentiment", "id AS article_count")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spread, single = dashboard.label_panel(counts, one_task_bytes=0), dashboard.label_panel(counts)
+    assert len(spread.inputFiles()) > 1 and steps(plan_of(spread), "Window") == 0
+    assert spread.dtypes == single.dtypes
+    assert_rows(spread, rows_of(single))
