@@ -59,3 +59,16 @@ def merge_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
     action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
     merged = both.select("id", F.coalesce("new", "old").alias("row"), action.alias("merge_action"))
     return merged.select("id", "row.*", "merge_action")
+
+
+def as_patch(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``changes`` alone, with their ``merge_action``. Of the target, only the ids are read."""
+    known = target.select("id", F.lit("updated").alias("merge_action")).join(changes.select("id"), "id", "left_semi")
+    return changes.join(known, "id", "left").fillna({"merge_action": "inserted"})
+
+
+def apply_patches(target: DataFrame, patches: DataFrame) -> DataFrame:
+    """The target with each patched id's row of the highest ``merged_in``, in place of its own."""
+    row = F.struct(*patches.drop("id").columns)
+    newest = patches.groupBy("id").agg(F.max_by(row, "merged_in").alias("row")).select("id", "row.*")
+    return target.join(patches.select("id"), "id", "left_anti").unionByName(newest)

@@ -130,6 +130,37 @@ def test_merging_twice_alters_no_article(spark, table, scorer, tmp_path):
     assert_rows(scored_table.merge_into_current_table(changes, scorer, path).drop("merge_action"), once)
 
 
+def test_patches_give_the_table_that_rewrites_give(spark, table, scorer, tmp_path):
+    changes = table("raw_articles")
+    merges = [
+        (changes.where("arrival_seq % 2 = 0"), 1e9),
+        (changes.where("id IS NULL"), 1e9),
+        (changes.withColumn("title", F.lit("good news")), 1e9),
+        (changes.where("arrival_seq % 3 = 0"), 0),
+        (changes.where("arrival_seq % 2 = 1"), 1e9),
+    ]
+    patched, rewritten = str(tmp_path / "patched"), str(tmp_path / "rewritten")
+    for path in (patched, rewritten):
+        scored_table.start_current_table(table("scored_articles"), path)
+    for rows, rewrite_share in merges:
+        expected = scored_table.merge_into_current_table(rows, scorer, rewritten, rewrite_share=0)
+        assert_rows(scored_table.merge_into_current_table(rows, scorer, patched, rewrite_share), rows_of(expected))
+    assert_rows(scored_table.read_current_table(spark, patched), rows_of(expected.drop("merge_action")))
+    assert len(list(tmp_path.glob("patched/articles/version-*"))) == 2
+    nameless = sum(rows.where("id IS NULL OR id = ''").count() for rows, _ in merges)
+    assert spark.read.parquet(f"{patched}/quarantine/batch-*").count() == nameless
+
+
+def test_a_small_merge_writes_only_its_changes(spark, sample_dir, scorer, tmp_path):
+    path, changes = str(tmp_path / "current"), str(tmp_path / "changes")
+    read_table(spark, sample_dir, "raw_articles").where("id != ''").limit(1).write.parquet(changes)
+    scored_table.start_current_table(read_table(spark, sample_dir, "scored_articles"), path)
+    merged = scored_table.merge_into_current_table(spark.read.parquet(changes), scorer, path)
+    assert merged.where("merge_action != 'kept'").count() == 1
+    assert spark.read.parquet(f"{path}/patches/batch-*").count() == 1
+    assert len(list(tmp_path.glob("current/articles/version-*"))) == 1
+
+
 def test_a_rerun_replaces_the_trend(table, tmp_path):
     scored_table.backfill_trend(table("scored_articles"), str(tmp_path / "trend"))
     assert_rows(scored_table.backfill_trend(table("scored_articles").limit(0), str(tmp_path / "trend")), [])
