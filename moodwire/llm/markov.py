@@ -17,7 +17,8 @@ from moodwire.llm.arrays import batches_by_size, offsets_of, ranges, run_sums
 
 # The symbols whose state vectors are in memory at once.
 _GROUP_SYMBOLS = 1 << 20
-_SEGMENT_SYMBOLS = 1 << 12
+# Transfer matrices cost a pass of their own, which only pays for sequences longer than this.
+_SEGMENT_SYMBOLS = 1 << 15
 
 
 class _Segments(NamedTuple):
