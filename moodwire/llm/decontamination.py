@@ -134,7 +134,7 @@ def with_contamination(
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where it gives no answer,
     an item's closing words stand for it, as in a cloze task. It is searched in blocks of about
-    ``block_bytes``, so that tasks never hold more, whatever its size.
+    ``block_bytes``, so that tasks never hold more, whatever its size and however many items share an id.
 
     A null or blank text is clean, as is everything under an empty benchmark. Null items are
     ignored, items that share an id (or have none) are reported as one, and repeated documents
@@ -142,18 +142,24 @@ def with_contamination(
     """
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text"), answer.alias("answer"))
-    total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 1
-    blocks, texts, steps = math.ceil(total / block_bytes), docs.select(valid_text("text")), Steps()
+    blocks, texts, steps = item_blocks(items, block_bytes), docs.select(valid_text("text")), Steps()
     searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for block in range(blocks):
-        members = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().toArrow()
-        in_order = members.sort_by([(name, "ascending") for name in members.column_names])
+    for block in blocks:
+        in_order = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
         if index := build_index(texts, in_order, rank, criteria):
             searched = _search(searched, index)
-            searched = steps.store(searched) if block < blocks - 1 else searched
+            searched = searched if block is blocks[-1] else steps.store(searched)
     return searched.withColumns({"leaks": F.array_sort("leaks"), "contaminated": F.size("leaks") > 0})
 
 
+def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Deal the distinct items into blocks of about ``block_bytes``, by a hash of their whole content."""
+    distinct = items.distinct()
+    total = distinct.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 1
+    count = math.ceil(total / block_bytes)
+    return [distinct.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == block) for block in range(count)]
+
+
 def build_index(texts: DataFrame, items: pa.Table, rank: int, criteria: Criteria) -> BenchmarkIndex | None:
     """Index a block of items in the latent space that they span with the corpus. None if it has no passage."""
     questions, answers = items["text"].combine_chunks(), items["answer"].combine_chunks()
@@ -206,8 +212,14 @@ def _contains(text: np.ndarray, words: list[int]) -> bool:
     return any(text[start : start + len(words)].tolist() == words for start in starts)
 
 
+def _strongest(leaks: list[dict]) -> list[dict]:
+    """One leak per item id, whose texts may lie in several blocks."""
+    ranked = sorted(leaks, key=lambda leak: (leak["lcs_share"], leak["cosine"]))
+    return list({leak["item_id"]: leak for leak in ranked}.values())
+
+
 def _search(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     def extend(texts: pa.Array, earlier: pa.Array) -> list[list]:
-        return [[before + new for before, new in zip(earlier.to_pylist(), index.leaks(texts))]]
+        return [[_strongest(before + new) for before, new in zip(earlier.to_pylist(), index.leaks(texts))]]
 
     return annotate(docs, [valid_text("text"), F.col("leaks")], extend, f"leaks {_LEAKS}")

@@ -4,14 +4,16 @@ With every set sorted rare first, two similar sets must share a shingle within s
 Documents are joined on those, pairs pass the length, positional and suffix filters, and each
 remaining pair is verified once.
 
-Groups of copies never turn into all their pairs. Equal sets are reduced to one beforehand.
-Then every document is first compared only with the most typical document under each of its
-prefix shingles, which connects a group of near copies in linear work. The full join follows,
-but only for the pairs that this left in different groups, so no link that matters is lost.
+Equal sets are reduced to one beforehand, so exact copies never turn into pairs. Where only the
+groups are wanted, near copies don't either. Every document is first compared only with the most
+typical document under each of its prefix shingles, which connects a group of near copies in
+linear work. The full join follows, but only for the pairs that this left in different groups,
+so no link that matters is lost.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,45 @@ _PARTITION_BYTES = 8 << 20
 _PAIR = ["node", "other"]
 
 
+class SimilarPairs(NamedTuple):
+    """``members`` has ``doc_id`` and ``representative``; ``links`` has ``doc_id``, ``other_id`` and ``similarity``."""
+
+    members: DataFrame
+    links: DataFrame
+
+
+class _Corpus(NamedTuple):
+    """A row per document, the distinct sets that can link, and which document has which set."""
+
+    rows: DataFrame
+    sets: DataFrame
+    copies: DataFrame
+    least: Fraction
+    partitions: int
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, chunk_bytes: int = CHUNK_BYTES
+) -> SimilarPairs:
+    """The join itself: every link between different shingle sets, with its Jaccard similarity.
+
+    The least id with a set represents it, and links name representatives, the greater id first.
+    Their number can be the square of a group of near copies; :func:`near_duplicate_groups` avoids
+    that, and says how texts are shingled. A null or blank text represents itself and has no link.
+    An id with several texts is a member once per representative, and links by its closest text.
+    Rows without an id are left out, and other columns are ignored.
+    """
+    rows, sets, copies, least, partitions = _shingled(docs, shingle_words, threshold, chunk_bytes)
+    alone = rows.where(F.col("digest").isNull() & F.col("doc_id").isNotNull()).select("doc_id", "doc_id")
+    members = copies.select("other", "node").union(alone).toDF("doc_id", "representative").distinct()
+    entries = materialize(_prefix_entries(sets, least).select("token", "node", "size", "reach").coalesce(partitions))
+    earlier = entries.toDF("token", "earlier_node", "earlier_size", "earlier_reach")
+    joined = entries.join(earlier, "token").where(F.col("earlier_node") < F.col("node"))
+    verified = _verify(materialize(_candidates(joined, "earlier", least)), sets, least, partitions)
+    links = verified.where("linked").groupBy(*_PAIR).agg(F.max("similarity"))
+    return SimilarPairs(members, links.toDF("doc_id", "other_id", "similarity"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -38,16 +79,7 @@ def near_duplicate_groups(
     and links with nothing. Rows that share an id are versions of one document, in one group.
     A row without an id links with nothing and has a null group. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must lie above 0, and at most at 1")
-    least = Fraction(threshold).limit_denominator(10_000)
-    rows = materialize(rare_first_sets(docs, shingle_words, least, chunk_bytes))
-    # What can link is far less than the corpus, so it needs fewer tasks and files.
-    partitions = max(partitions_for(rows, _PARTITION_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
-    linkable = rows.where(F.col("digest").isNotNull())
-    details = (F.first(name, ignorenulls=True).alias(name) for name in ("size", "commonness", "tokens"))
-    sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *details).coalesce(partitions))
-    copies = linkable.join(sets.select("digest", "node"), "digest").select("node", F.col("doc_id").alias("other"))
+    rows, sets, copies, least, partitions = _shingled(docs, shingle_words, threshold, chunk_bytes)
     roots = _connect(sets, copies, least, partitions).withColumnRenamed("node", "doc_id")
     return rows.join(roots, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
@@ -71,6 +103,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
+def _shingled(docs: DataFrame, shingle_words: int, threshold: float, chunk_bytes: int) -> _Corpus:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie above 0, and at most at 1")
+    least = Fraction(threshold).limit_denominator(10_000)
+    rows = materialize(rare_first_sets(docs, shingle_words, least, chunk_bytes))
+    # What can link is far less than the corpus, so it needs fewer tasks and files.
+    partitions = max(partitions_for(rows, _PARTITION_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    linkable = rows.where(F.col("digest").isNotNull())
+    details = (F.first(name, ignorenulls=True).alias(name) for name in ("size", "commonness", "tokens"))
+    sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *details).coalesce(partitions))
+    copies = linkable.join(sets.select("digest", "node"), "digest").select("node", F.col("doc_id").alias("other"))
+    return _Corpus(rows, sets, copies, least, partitions)
+
+
 def _connect(sets: DataFrame, copies: DataFrame, least: Fraction, partitions: int) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a smaller one."""
     buckets = materialize(
@@ -86,7 +132,7 @@ def _connect(sets: DataFrame, copies: DataFrame, least: Fraction, partitions: in
         .coalesce(partitions)
     )
     to_leaders = _prefix_entries(sets, least).join(buckets, "token")
-    tried = materialize(_verify(_candidates(to_leaders, "leader", least), sets, least, partitions))
+    tried = materialize(_verify(_candidates(to_leaders, "leader", least), sets, least, partitions).drop("similarity"))
     roots = connected_components(tried.where("linked").select(*_PAIR).union(copies), partitions)
 
     candidates = _candidates(_across_groups(sets, buckets, roots, least, partitions), "outsider", least)
@@ -152,7 +198,7 @@ def _candidates(joined: DataFrame, partner: str, least: Fraction) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction, partitions: int) -> DataFrame:
-    """Fetch both sets of each pair, and say whether it is ``linked``."""
+    """Fetch both sets of each pair, and say whether it is ``linked``. Only a link's ``similarity`` is exact."""
     part, whole = least.numerator, least.denominator
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,25 +206,26 @@ def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction, partitions: int)
             sizes = batch["size"].to_numpy() + batch["other_size"].to_numpy()
             needed = -(-sizes * part // (part + whole))
             ours, theirs = ((tokens.values.to_numpy() for tokens in batch[side]) for side in ("tokens", "other_tokens"))
-            linked = list(map(overlaps, ours, theirs, batch["token"].to_numpy(), needed))
-            yield batch.select(_PAIR).append_column("linked", pa.array(linked, pa.bool_()))
+            shared = np.fromiter(map(overlap, ours, theirs, batch["token"].to_numpy(), needed), np.int64)
+            results = [shared >= needed, shared / (sizes - shared)]
+            yield pa.record_batch([*batch.select(_PAIR).columns, *results], [*_PAIR, "linked", "similarity"])
 
     sides = sets.select("node", "size", "tokens")
     return (
         pairs.join(sides, "node")
         .join(sides.toDF("other", "other_size", "other_tokens"), "other")
         .coalesce(partitions)
-        .mapInArrow(verdicts, "node bigint, other bigint, linked boolean")
+        .mapInArrow(verdicts, "node bigint, other bigint, linked boolean, similarity double")
     )
 
 
-def overlaps(ours: np.ndarray, theirs: np.ndarray, token: int, needed: int) -> bool:
-    """Whether two sorted sets share ``needed`` tokens. The suffix filter, from ``token`` on, goes first."""
+def overlap(ours: np.ndarray, theirs: np.ndarray, token: int, needed: int) -> int:
+    """The tokens that two sorted sets share, or 0 if the suffix filter from ``token`` on rules out ``needed``."""
     here, there = ours.searchsorted(token), theirs.searchsorted(token)
     allowed = len(ours) + len(theirs) - 2 * needed - abs(here - there)
     if least_difference(ours[here:], theirs[there:], _SUFFIX_DEPTH) > allowed:
-        return False
-    return bool(np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours) >= needed)
+        return 0
+    return int(np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours))
 
 
 def least_difference(ours: np.ndarray, theirs: np.ndarray, depth: int) -> int:

@@ -10,7 +10,7 @@ that holds much of the table is thus cut like any other, while a light group is
 
 import math
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,6 +51,11 @@ class _Split:
     def lower_shards(self) -> int:
         return self.shards // 2
 
+    @property
+    def boundary(self) -> int:
+        """The first shard of the upper half. No two nodes of a tree have the same."""
+        return self.first + self.lower_shards
+
     @property
     def bin_width(self) -> int:
         return (self.high - self.low) // _HISTOGRAM_BINS + 1
@@ -63,25 +68,30 @@ class _Split:
 
 @dataclass
 class _Tree:
+    """The splits by their boundary, so that a plan holds two numbers per shard at any depth."""
+
     shards: int
-    levels: list[list[_Split]] = field(default_factory=list)
+    splits: dict[int, _Split] = field(default_factory=dict)
 
     def route(self, points: DataFrame) -> DataFrame:
         """Add ``shard``, the first shard of the row's deepest node so far."""
+        dimension, cut = (self.table(self.splits, name) for name in ("dimension", "cut"))
 
-        dimension, cut, step = (self.table(self.levels, name) for name in ("dimension", "cut", "lower_shards"))
-
-        def descend(node: Column, level: Column) -> Column:
-            at = level * self.shards + node
-            return node + F.when(F.col("keys")[dimension[at]] > cut[at], step[at]).otherwise(0).cast("int")
+        def descend(node: Column, _: Column) -> Column:
+            """A node is its first shard and the one after its last."""
+            first, stop = node[0], node[1]
+            boundary = first + F.shiftright(stop - first, 1)
+            upper = F.when(boundary > first, F.col("keys")[dimension[boundary]] > cut[boundary])
+            return F.when(upper, F.array(boundary, stop)).when(~upper, F.array(first, boundary)).otherwise(node)
 
-        shard = F.aggregate(array_literal(range(len(self.levels)), "int"), F.lit(0), descend)
-        return points.withColumn("shard", F.coalesce(shard, F.lit(0)))
+        levels = array_literal(range((self.shards - 1).bit_length()), "int")
+        root = F.array(F.lit(0), F.lit(self.shards)).cast("array<int>")
+        return points.withColumn("shard", F.coalesce(F.aggregate(levels, root, descend)[0], F.lit(0)))
 
-    def table(self, levels: Iterable[Iterable[_Split]], attribute: str) -> Column:
-        """An attribute of the splits, by level and then by first shard; null where there is no split."""
-        values = [{split.first: getattr(split, attribute) for split in level} for level in levels]
-        return array_literal((level.get(first) for level in values for first in range(self.shards)), "bigint")
+    def table(self, splits: Mapping[int, _Split], attribute: str) -> Column:
+        """An attribute of the splits, by the shard that they are listed under; null for the others."""
+        values = {shard: getattr(split, attribute) for shard, split in splits.items()}
+        return array_literal(map(values.get, range(self.shards)), "bigint")
 
 
 def assign_shards(
@@ -126,9 +136,9 @@ def assign_shards(
         placed = tree.route(points)
         splits = _widest_splits(placed, nodes, len(dimensions))
         _find_medians(placed, tree, splits, _TOLERANCE * total / tree.shards, heaviest)
-        tree.levels.append(splits)
+        tree.splits |= {split.boundary: split for split in splits}
         nodes = {split.first: split.lower_shards for split in splits}
-        nodes |= {split.first + split.lower_shards: split.shards - split.lower_shards for split in splits}
+        nodes |= {split.boundary: split.shards - split.lower_shards for split in splits}
         nodes = {first: leaves for first, leaves in nodes.items() if leaves > 1}
     numbered = _with_slots(tree.route(points), math.ceil(count / tree.shards / _ROWS_PER_BLOCK))
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
@@ -178,7 +188,7 @@ def _find_medians(placed: DataFrame, tree: _Tree, splits: list[_Split], toleranc
 
     while unsettled := {split.first: split for split in splits if not settled(split)}:
         dimension, low, high, bin_width, missing = (
-            tree.table([unsettled.values()], name)[F.col("shard")]
+            tree.table(unsettled, name)[F.col("shard")]
             for name in ("dimension", "low", "high", "bin_width", "missing")
         )
         offset = F.when(F.col("key").between(low, high), F.col("key") - low)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodwire.llm import latent
-from moodwire.llm.decontamination import tightest_match, with_contamination
+from moodwire.llm.decontamination import item_blocks, tightest_match, with_contamination
 from tests.compare import assert_rows
 from tests.llm.samples import DOCUMENT, ODD_ROWS, prose
 
@@ -75,6 +75,15 @@ def test_copies_and_paraphrases_are_caught_and_clean_texts_are_not(frame, block_
     assert max(found) < 600
 
 
+def test_items_under_one_id_are_spread_over_blocks_and_reported_once(frame):
+    items = [(7, text, None) for _, text, _ in ITEMS[20:60]]
+    benchmark = frame(BENCHMARK, items + items[:1] * 500)
+    sizes = [block.count() for block in item_blocks(benchmark, 6000)]
+    assert len(sizes) == 3 and sum(sizes) == len(items) and max(sizes) < 0.6 * len(items)
+    docs = frame(DOCUMENT, [(1, " ".join(text for _, text, _ in items)), (2, amid(3, items[5][1])), (3, prose(1, 90))])
+    assert leaked(with_contamination(docs, benchmark, block_bytes=6000)) == {1: [7], 2: [7]}
+
+
 def test_odd_rows_and_odd_items(frame, odd_docs):
     item = "“One two three” four—five six seven eight nine"
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "one two"), (None, "A second and quite different version.")]

@@ -1,13 +1,15 @@
 import random
+from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodwire.llm.jaccard import drop_near_duplicates, least_difference, near_duplicate_groups, overlaps
+from moodwire.llm.jaccard import drop_near_duplicates, least_difference, near_duplicate_groups, overlap, similar_pairs
 from moodwire.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
 from tests.compare import assert_rows
-from tests.llm.samples import DOCUMENT, ODD_ROWS, assert_matches_sql, prose
+from tests.llm.samples import DOCUMENT, ODD_ROWS, assert_matches_sql, prose, words_in
 
 sets = st.sets(st.integers(0, 30), min_size=1).map(lambda items: np.array(sorted(items)))
 
@@ -16,6 +18,11 @@ def numbered(prefix: str, start: int, stop: int) -> str:
     return " ".join(f"{prefix}{number}" for number in range(start, stop))
 
 
+def shingles(text: str | None) -> frozenset:
+    words = words_in(text, lower=True)
+    return frozenset(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1))))
+
+
 def hard_texts() -> list[str]:
     """Pairs on both sides of the threshold, a chain, a cloud of edits, and texts that share a passage."""
     draw, passage = random.Random(0), numbered("p", 0, 64)
@@ -37,7 +44,8 @@ def hard_texts() -> list[str]:
 @given(sets, sets, st.integers(0, 30), st.integers(1, 20))
 def test_the_suffix_filter_never_rejects_a_true_pair(ours, theirs, token, needed):
     assert least_difference(ours, theirs, 3) <= len(set(ours) ^ set(theirs))
-    assert overlaps(ours, theirs, token, needed) == (len(set(ours) & set(theirs)) >= needed)
+    shared = len(set(ours) & set(theirs))
+    assert overlap(ours, theirs, token, needed) in ([shared] if shared >= needed else [0, shared])
 
 
 def test_groups_match_all_pairs_across_many_chunks(frame, odd_docs):
@@ -47,6 +55,21 @@ def test_groups_match_all_pairs_across_many_chunks(frame, odd_docs):
     assert_matches_sql(groups, NEAR_DUPLICATE_COMPONENTS, documents=docs.select("doc_id", "text").toArrow())
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.75])
+def test_the_join_finds_every_link_between_different_sets(frame, odd_docs, threshold):
+    rows = [*enumerate(hard_texts(), 100), (900, "FIRST version of a text"), (901, None)]
+    docs = odd_docs.unionByName(frame(DOCUMENT, rows), allowMissingColumns=True)
+    members, links = similar_pairs(docs, threshold=threshold, chunk_bytes=20_000)
+    known = [(key, shingles(text)) for key, text in rows + ODD_ROWS if key is not None]
+    least = {found: key for key, found in sorted(known, key=lambda row: -row[0]) if found}
+    assert_rows(members, {(key, least.get(found, key)) for key, found in known})
+    pairs = [
+        (max(least[ours], least[theirs]), min(least[ours], least[theirs]), len(ours & theirs) / len(ours | theirs))
+        for ours, theirs in combinations(least, 2)
+    ]
+    assert_rows(links, [pair for pair in pairs if pair[2] >= threshold])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     copy = odd_docs.where("doc_id = 4").withColumn("doc_id", odd_docs.doc_id + 100)
     kept = drop_near_duplicates(odd_docs.union(copy))
@@ -56,3 +79,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
 
 def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
+    assert all(table.isEmpty() for table in similar_pairs(no_docs))
