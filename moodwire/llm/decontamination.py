@@ -1,13 +1,16 @@
 """Finding benchmark items in a corpus, also where they are reworded, by latent semantic retrieval.
 
-Items and documents are cut into passages. Every window of every document is compared with the
-items' passages by cosine in a latent space. A close window is only a candidate. It counts if it
-keeps most of the passage's words in order, by their longest common subsequence, or if it keeps
+Items and documents are cut into overlapping passages. Every window of every document is compared
+with the items' passages by cosine in a latent space. A close window is only a candidate, as is one
+with a long verbatim run of an item. The verdict is on the item's excerpts of a passage's length,
+one from every word on, so it doesn't depend on where passages are cut. A candidate counts if it
+keeps most of an excerpt's words in order, by their longest common subsequence, or if it keeps
 a good part of them and the item's answer stands nearby. Case and punctuation are ignored.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import list_array
+from moodwire.llm.arrays import list_array, ranges
 from moodwire.llm.latent import PASSAGE_WORDS, LatentSpace, Terms, fit_latent_space, normalized_words
+from moodwire.llm.runs import RunFinder
 from moodwire.llm.tasks import annotate, valid_text
 from moodwire.sources.storage import Steps
 
@@ -25,6 +29,7 @@ _LEAKS = (
 )
 _COSINES_AT_ONCE = 1 << 17
 _MASK_SLOTS = 1021
+_STRIDE = PASSAGE_WORDS // 2
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,7 @@ class Criteria:
     """What makes a window a candidate, and a candidate a leak.
 
     ``min_cosine_share`` is relative to the cosine that a verbatim copy would reach. A leak needs
-    ``copy_share`` of a passage's words, or ``paraphrase_share`` and the answer, within a stretch
+    ``copy_share`` of an excerpt's words, or ``paraphrase_share`` and the answer, within a stretch
     half as long again, and never fewer than ``min_common_words``. A shorter item must occur
     whole, and one of under ``min_item_words`` identifies nothing and is not searched for.
     """
@@ -46,8 +51,11 @@ class Criteria:
 
 
 class Passage(NamedTuple):
+    """``terms`` are searched for. ``context`` holds all excerpts that lie nearer to them than to another passage."""
+
     item_id: int | None
     terms: list[int]
+    context: list[int]
     item_words: int
     answer: list[int]
 
@@ -60,29 +68,39 @@ class BenchmarkIndex:
         self.lengths = np.array([len(passage.terms) for passage in passages])
         fewest = np.minimum(criteria.min_common_words, self.lengths)
         self.needed = np.maximum(np.ceil(criteria.paraphrase_share * self.lengths).astype(int), fewest)
+        self.enough = np.maximum(np.ceil(criteria.copy_share * self.lengths).astype(int), self.needed)
+        self.widths = np.array([len(passage.context) for passage in passages])
+        runs = (
+            (passage.context[start : start + words], number)
+            for number, (passage, words) in enumerate(zip(passages, self.enough.tolist()))
+            for start in range(len(passage.context) - words + 1)
+        )
+        self.runs = RunFinder(runs, np.int32)
         latent = space.project(rows)
         kept = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
         # A copy of a short passage fills only a part of its window, and the space keeps only a part of it.
         self.floors = criteria.min_cosine_share * kept * np.sqrt(self.lengths / PASSAGE_WORDS)
         self.probes = np.ascontiguousarray((latent / (kept * self.floors)[:, None]).T, np.float32)
-        self.masks = np.zeros((len(passages), _MASK_SLOTS + 1), np.uint32)
+        self.masks = np.zeros((len(passages), _MASK_SLOTS + 1), np.uint64)
         for masks, passage in zip(self.masks, passages):
-            places = np.arange(len(passage.terms), dtype=np.uint32)
-            np.bitwise_or.at(masks, np.array(passage.terms) % _MASK_SLOTS, 1 << places)
+            places = np.arange(len(passage.context), dtype=np.uint64)
+            np.bitwise_or.at(masks, np.array(passage.context) % _MASK_SLOTS, 1 << places)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the best evidence for every item that it holds."""
         terms, offsets = self.space.terms.of(texts)
-        windows, owners, starts = self.space.terms.passages(terms, offsets, PASSAGE_WORDS // 2)
-        cosines, rows, numbers = self.candidates(windows)
-        bounds = self._lcs_bounds(terms, offsets[owners[rows]] + starts[rows], numbers)
-        hopeful = np.flatnonzero(bounds >= self.needed[numbers])
+        windows, owners, starts = self.space.terms.passages(terms, offsets, _STRIDE)
+        pairs = zip(self.candidates(windows), self._verbatim(terms, offsets, windows, owners))
+        cosines, rows, numbers = map(np.concatenate, pairs)
+        pairs, shifts, bounds = self._hopeful_excerpts(terms, offsets[owners[rows]] + starts[rows], numbers)
+        order = np.lexsort((-cosines[pairs], -bounds))
         found: list[dict] = [{} for _ in range(len(texts))]
-        for pair in hopeful[np.argsort(-cosines[hopeful], kind="stable")]:
-            text, item_id = owners[rows[pair]], self.passages[numbers[pair]].item_id
+        for pair, shift, bound in zip(pairs[order].tolist(), shifts[order].tolist(), bounds[order].tolist()):
+            row, number = rows[pair], numbers[pair]
+            text, item_id = owners[row], self.passages[number].item_id
             best = found[text].get(item_id, {"lcs_share": 0})["lcs_share"]
-            if best < 1:
-                leak = self._check(numbers[pair], terms[offsets[text] : offsets[text + 1]], int(starts[rows[pair]]))
+            if best < bound / self.lengths[number]:
+                leak = self._check(number, shift, terms[offsets[text] : offsets[text + 1]], int(starts[row]))
                 if leak and leak["lcs_share"] > best:
                     found[text][item_id] = {"item_id": item_id, "cosine": round(cosines[pair], 4), **leak}
         return [list(items.values()) for items in found]
@@ -99,32 +117,54 @@ class BenchmarkIndex:
         rows, numbers = np.divmod(np.concatenate(places), count)
         return np.concatenate(ratios) * self.floors[numbers], rows, numbers
 
-    def _lcs_bounds(self, terms: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Upper bounds on the common subsequences of all candidates, a word position at a time.
+    def _verbatim(self, terms: np.ndarray, offsets: np.ndarray, windows: np.ndarray, owners: np.ndarray) -> tuple:
+        """The cosine, window and passage of every run that is a leak by itself, however low the cosine."""
+        found = {(text, start // _STRIDE, number) for text, start, number in self.runs.find(terms, offsets)}
+        texts, steps, numbers = np.array(sorted(found), np.intp).reshape(-1, 3).T
+        rows = np.minimum(np.searchsorted(owners, texts) + steps, np.searchsorted(owners, texts, "right") - 1)
+        to_floors = (self.space.project(windows[rows]) * self.probes.T[numbers]).sum(axis=1)
+        return to_floors * self.floors[numbers], rows, numbers
+
+    def _hopeful_excerpts(self, terms: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The candidate, the shift in its context and the bound of every excerpt that may keep enough words."""
+        slots = np.where(terms < self.space.terms.other, terms % _MASK_SLOTS, _MASK_SLOTS).astype(np.int16)
+        slots = np.pad(slots, (PASSAGE_WORDS, 2 * PASSAGE_WORDS), constant_values=_MASK_SLOTS)
+        pairs = np.flatnonzero(self._lcs_bounds(slots, starts, numbers) >= self.needed[numbers])
+        counts = (self.widths - self.lengths + 1)[numbers[pairs]]
+        pairs, shifts = np.repeat(pairs, counts), ranges(np.zeros_like(counts), counts)
+        excerpts = (((1 << self.lengths[numbers[pairs]]) - 1) << shifts).astype(np.uint64)
+        bounds = self._lcs_bounds(slots, starts[pairs], numbers[pairs], excerpts).astype(int)
+        hopeful = bounds >= self.needed[numbers[pairs]]
+        return pairs[hopeful], shifts[hopeful], bounds[hopeful]
+
+    def _lcs_bounds(
+        self, slots: np.ndarray, starts: np.ndarray, numbers: np.ndarray, within: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Upper bounds on the common subsequences with whole contexts, or with their words ``within`` a mask.
 
         Terms that share a slot count as equal and the widest surroundings are read, which can only
         lengthen a subsequence. Few candidates are left for the exact check.
         """
-        slots = np.where(terms < self.space.terms.other, terms % _MASK_SLOTS, _MASK_SLOTS).astype(np.int16)
-        slots = np.pad(slots, (PASSAGE_WORDS, 2 * PASSAGE_WORDS), constant_values=_MASK_SLOTS)
         masks, bases = self.masks.ravel(), numbers * self.masks.shape[1]
-        rows = np.full(len(starts), (1 << PASSAGE_WORDS) - 1, np.uint32)
+        rows = ~np.zeros(len(starts), np.uint64)
         for shift in range(3 * PASSAGE_WORDS):
             taken = rows & masks.take(bases + slots[shift:].take(starts))
+            if within is not None:
+                taken &= within
             rows = rows + taken | rows - taken
         return np.bitwise_count(~rows)
 
-    def _check(self, number: int, text: np.ndarray, start: int) -> dict | None:
+    def _check(self, number: int, shift: int, text: np.ndarray, start: int) -> dict | None:
         passage, needed, length = self.passages[number], int(self.needed[number]), int(self.lengths[number])
-        first = max(start - length, 0)
-        common, shift = tightest_match(passage.terms, text[first : start + PASSAGE_WORDS + length].tolist(), needed)
+        first, excerpt = max(start - length, 0), passage.context[shift : shift + length]
+        common, place = tightest_match(excerpt, text[first : start + PASSAGE_WORDS + length].tolist(), needed)
         if common < needed:
             return None
         reach = passage.item_words + len(passage.answer) + PASSAGE_WORDS
         answered = _contains(text[max(start - reach, 0) : start + PASSAGE_WORDS + reach], passage.answer)
-        if not answered and common < self.criteria.copy_share * length:
+        if not answered and common < self.enough[number]:
             return None
-        return {"first_word": first + shift, "lcs_share": common / length, "answer_found": answered}
+        return {"first_word": first + place, "lcs_share": common / length, "answer_found": answered}
 
 
 def with_contamination(
@@ -169,8 +209,7 @@ def build_index(texts: DataFrame, items: pa.Table, rank: int, criteria: Criteria
     for item_id, item, answer in zip(items["item_id"].to_pylist(), *numbered):
         if len(item) >= criteria.min_item_words:
             answer = answer or item[-criteria.closing_words :]
-            starts = np.linspace(0, max(len(item) - PASSAGE_WORDS, 0), math.ceil(len(item) / PASSAGE_WORDS), dtype=int)
-            passages += [Passage(item_id, item[start : start + PASSAGE_WORDS], len(item), answer) for start in starts]
+            passages += [Passage(item_id, *cut, len(item), answer) for cut in _cuts(item)]
     if not passages:
         return None
     rows = np.array([sorted(one.terms) + [terms.padding] * (PASSAGE_WORDS - len(one.terms)) for one in passages])
@@ -198,6 +237,17 @@ def tightest_match(pattern: list[int], text: list[int], needed: int) -> tuple[in
     return best
 
 
+def _cuts(item: list[int]) -> list[tuple[list[int], list[int]]]:
+    """The terms and context of passages that overlap by half or more. Each excerpt is in one context."""
+    last = max(len(item) - PASSAGE_WORDS, 0)
+    starts = np.linspace(0, last, math.ceil(last / _STRIDE) + 1, dtype=int).tolist()
+    firsts = [0, *((before + after) // 2 + 1 for before, after in pairwise(starts)), last + 1]
+    return [
+        (item[start : start + PASSAGE_WORDS], item[first : stop - 1 + PASSAGE_WORDS])
+        for start, (first, stop) in zip(starts, pairwise(firsts))
+    ]
+
+
 def _lcs_length(columns: list[int], length: int) -> int:
     """The bit-parallel recurrence of Crochemore et al. (2001), over the pattern's match masks."""
     full = row = (1 << length) - 1

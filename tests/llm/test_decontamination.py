@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodwire.llm import latent
-from moodwire.llm.decontamination import item_blocks, tightest_match, with_contamination
+from moodwire.llm.decontamination import Criteria, item_blocks, tightest_match, with_contamination
 from tests.compare import assert_rows
 from tests.llm.samples import DOCUMENT, ODD_ROWS, prose
 
@@ -95,3 +95,25 @@ def test_odd_rows_and_odd_items(frame, odd_docs):
 def test_empty_tables(frame, odd_docs, no_docs):
     assert not leaked(with_contamination(odd_docs, frame(BENCHMARK, [])))
     assert with_contamination(no_docs, frame(BENCHMARK, ITEMS[:3])).isEmpty()
+
+
+def excerpts(length: int) -> list[tuple[int, str]]:
+    """The id and the words of each excerpt, from every offset of three long items."""
+    items = [(item, text.split()) for item, text, _ in (ITEMS[47], ITEMS[52], ITEMS[69])]
+    return [(item, " ".join(words[at : at + length])) for item, words in items for at in range(len(words) - length + 1)]
+
+
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(min_cosine_share=100)])
+def test_a_long_run_is_caught_at_every_offset_whatever_its_cosine(frame, criteria):
+    planted = excerpts(24) + excerpts(41)
+    too_short = [(1000 + key, text) for key, (_, text) in enumerate(excerpts(23))]
+    docs = frame(DOCUMENT, [(key, amid(key, text)) for key, (_, text) in enumerate(planted)] + too_short)
+    found = leaked(with_contamination(docs, frame(BENCHMARK, ITEMS), criteria=criteria))
+    assert found == {key: [item] for key, (item, _) in enumerate(planted)}
+
+
+def test_an_edited_excerpt_is_caught_at_every_offset(frame):
+    planted = excerpts(32)
+    docs = frame(DOCUMENT, [(key, amid(key, reworded(text, 6))) for key, (_, text) in enumerate(planted)])
+    found = leaked(with_contamination(docs, frame(BENCHMARK, ITEMS)))
+    assert found == {key: [item] for key, (item, _) in enumerate(planted)}
