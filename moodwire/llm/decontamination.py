@@ -38,8 +38,10 @@ class Criteria:
 
     ``min_cosine_share`` is relative to the cosine that a verbatim copy would reach. A leak needs
     ``copy_share`` of an excerpt's words, or ``paraphrase_share`` and the answer, within a stretch
-    half as long again, and never fewer than ``min_common_words``. A shorter item must occur
-    whole, and one of under ``min_item_words`` identifies nothing and is not searched for.
+    half as long again, and never fewer than ``min_common_words``. For an item without an answer,
+    ``unanswered_share`` is enough alone, and most of its ``closing_words``, in order, stand for one.
+    A shorter item must occur whole, and one of under ``min_item_words`` identifies nothing and is
+    not searched for.
     """
 
     min_cosine_share: float = 0.35
@@ -48,6 +50,7 @@ class Criteria:
     min_common_words: int = 9
     min_item_words: int = 5
     closing_words: int = 3
+    unanswered_share: float = 0.6
 
 
 class Passage(NamedTuple):
@@ -58,6 +61,7 @@ class Passage(NamedTuple):
     context: list[int]
     item_words: int
     answer: list[int]
+    closing: list[int]
 
 
 class BenchmarkIndex:
@@ -68,7 +72,9 @@ class BenchmarkIndex:
         self.lengths = np.array([len(passage.terms) for passage in passages])
         fewest = np.minimum(criteria.min_common_words, self.lengths)
         self.needed = np.maximum(np.ceil(criteria.paraphrase_share * self.lengths).astype(int), fewest)
-        self.enough = np.maximum(np.ceil(criteria.copy_share * self.lengths).astype(int), self.needed)
+        unanswered = min(criteria.copy_share, criteria.unanswered_share)
+        shares = np.array([criteria.copy_share if passage.answer else unanswered for passage in passages])
+        self.enough = np.maximum(np.ceil(shares * self.lengths).astype(int), self.needed)
         self.widths = np.array([len(passage.context) for passage in passages])
         runs = (
             (passage.context[start : start + words], number)
@@ -160,8 +166,9 @@ class BenchmarkIndex:
         common, place = tightest_match(excerpt, text[first : start + PASSAGE_WORDS + length].tolist(), needed)
         if common < needed:
             return None
-        reach = passage.item_words + len(passage.answer) + PASSAGE_WORDS
-        answered = _contains(text[max(start - reach, 0) : start + PASSAGE_WORDS + reach], passage.answer)
+        reach = passage.item_words + len(passage.answer or passage.closing) + PASSAGE_WORDS
+        nearby = text[max(start - reach, 0) : start + PASSAGE_WORDS + reach]
+        answered = _contains(nearby, passage.answer) if passage.answer else _holds_most(nearby, passage.closing)
         if not answered and common < self.enough[number]:
             return None
         return {"first_word": first + place, "lcs_share": common / length, "answer_found": answered}
@@ -173,8 +180,9 @@ def with_contamination(
     """Add ``leaks``, the evidence for each item that a whole ``text`` holds, and ``contaminated``.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where it gives no answer,
-    an item's closing words stand for it, as in a cloze task. It is searched in blocks of about
-    ``block_bytes``, so that tasks never hold more, whatever its size and however many items share an id.
+    an item's closing words stand for it, as in a cloze task, and fewer words in order are enough
+    alone. It is searched in blocks of about ``block_bytes``, so that tasks never hold more, whatever
+    its size and however many items share an id.
 
     A null or blank text is clean, as is everything under an empty benchmark. Null items are
     ignored, items that share an id (or have none) are reported as one, and repeated documents
@@ -208,8 +216,8 @@ def build_index(texts: DataFrame, items: pa.Table, rank: int, criteria: Criteria
     passages = []
     for item_id, item, answer in zip(items["item_id"].to_pylist(), *numbered):
         if len(item) >= criteria.min_item_words:
-            answer = answer or item[-criteria.closing_words :]
-            passages += [Passage(item_id, *cut, len(item), answer) for cut in _cuts(item)]
+            closing = item[-criteria.closing_words :]
+            passages += [Passage(item_id, *cut, len(item), answer, closing) for cut in _cuts(item)]
     if not passages:
         return None
     rows = np.array([sorted(one.terms) + [terms.padding] * (PASSAGE_WORDS - len(one.terms)) for one in passages])
@@ -262,6 +270,12 @@ def _contains(text: np.ndarray, words: list[int]) -> bool:
     return any(text[start : start + len(words)].tolist() == words for start in starts)
 
 
+def _holds_most(text: np.ndarray, words: list[int]) -> bool:
+    """Whether over half of the words stand close together and in order."""
+    most = len(words) // 2 + 1
+    return tightest_match(words, text.tolist(), most)[0] >= most
+
+
 def _strongest(leaks: list[dict]) -> list[dict]:
     """One leak per item id, whose texts may lie in several blocks."""
     ranked = sorted(leaks, key=lambda leak: (leak["lcs_share"], leak["cosine"]))

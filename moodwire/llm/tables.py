@@ -8,7 +8,10 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+# These are null where the files lack them.
+OPTIONAL_COLUMNS = {"benchmark": ["answer string"]}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = ", ".join([SCHEMAS[name], *OPTIONAL_COLUMNS.get(name, ())])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

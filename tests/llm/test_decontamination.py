@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from moodwire.llm import latent
 from moodwire.llm.decontamination import Criteria, item_blocks, tightest_match, with_contamination
+from moodwire.llm.tables import read_table
 from tests.compare import assert_rows
 from tests.llm.samples import DOCUMENT, ODD_ROWS, prose
 
@@ -117,3 +118,29 @@ def test_an_edited_excerpt_is_caught_at_every_offset(frame):
     docs = frame(DOCUMENT, [(key, amid(key, reworded(text, 6))) for key, (_, text) in enumerate(planted)])
     found = leaked(with_contamination(docs, frame(BENCHMARK, ITEMS)))
     assert found == {key: [item] for key, (item, _) in enumerate(planted)}
+
+
+def test_paraphrases_are_caught_without_an_answer(frame):
+    longer = [(item, text) for item, text, _ in ITEMS if len(text.split()) > 15]
+    whole = [(item, amid(item, reworded(text, 3))) for item, text in longer]
+    openings = [(item, " ".join(text.split()[:32])) for item, text in longer if len(text.split()) > 40]
+    unfinished = [(200 + item, amid(item, reworded(text, 3))) for item, text in openings]
+    shuffled = [(800 + item, amid(item, " ".join(text.split()[::-1]))) for item, text in longer]
+    docs = frame(DOCUMENT, whole + unfinished + shuffled + [(1000 + seed, prose(seed, 300)) for seed in range(200)])
+    found = leaked(with_contamination(docs, frame(BENCHMARK, ITEMS).drop("answer")))
+    for planted in (whole, unfinished):
+        assert np.mean([found.get(key) == [key % 200] for key, _ in planted]) >= 0.9
+    assert max(found) < 800
+
+
+def test_two_of_the_three_closing_words_stand_for_an_answer(frame):
+    words = [f"w{number}" for number in range(30)]
+    docs = frame(DOCUMENT, [(1, " ".join([*words[:15], "w27 other w29"])), (2, " ".join(words[:17]))])
+    assert leaked(with_contamination(docs, frame(BENCHMARK, [(5, " ".join(words), None)]))) == {1: [5]}
+
+
+def test_the_benchmark_is_read_with_its_answers_if_it_has_any(spark, frame, tmp_path):
+    items = frame(BENCHMARK, ITEMS[:1])
+    for folder, stored, answer in (("with", items, "answer0"), ("without", items.drop("answer"), None)):
+        stored.write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+        assert_rows(read_table(spark, f"{tmp_path}/{folder}", "benchmark"), [(*ITEMS[0][:2], answer)])
