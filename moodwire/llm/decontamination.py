@@ -6,19 +6,23 @@ with a long verbatim run of an item. The verdict is on the item's excerpts of a
 one from every word on, so it doesn't depend on where passages are cut. A candidate counts if it
 keeps most of an excerpt's words in order, by their longest common subsequence, or if it keeps
 a good part of them and the item's answer stands nearby. Case and punctuation are ignored.
+
+Items of very few words, and those in scripts without spaces, are searched for by their whole text.
 """
 
 import math
+import re
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import list_array, ranges
+from moodwire.llm.arrays import bytes_of, list_array, ranges
 from moodwire.llm.latent import PASSAGE_WORDS, LatentSpace, Terms, fit_latent_space, normalized_words
 from moodwire.llm.runs import RunFinder
 from moodwire.llm.tasks import annotate, valid_text
@@ -29,7 +33,12 @@ _LEAKS = (
 )
 _COSINES_AT_ONCE = 1 << 17
 _MASK_SLOTS = 1021
+_ANSWER_BYTES = 8 * PASSAGE_WORDS
 _STRIDE = PASSAGE_WORDS // 2
+# Thai, Lao, Tibetan, Myanmar, Khmer, and the scripts and marks of Chinese and Japanese.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]"
+)
 
 
 @dataclass(frozen=True)
@@ -40,8 +49,8 @@ class Criteria:
     ``copy_share`` of an excerpt's words, or ``paraphrase_share`` and the answer, within a stretch
     half as long again, and never fewer than ``min_common_words``. For an item without an answer,
     ``unanswered_share`` is enough alone, and most of its ``closing_words``, in order, stand for one.
-    A shorter item must occur whole, and one of under ``min_item_words`` identifies nothing and is
-    not searched for.
+    A shorter item must occur whole. One that has neither ``min_item_words`` nor ``min_item_chars``
+    would be found in any text by chance, so it only counts for a text that consists of it.
     """
 
     min_cosine_share: float = 0.35
@@ -51,6 +60,7 @@ class Criteria:
     min_item_words: int = 5
     closing_words: int = 3
     unanswered_share: float = 0.6
+    min_item_chars: int = 12
 
 
 class Passage(NamedTuple):
@@ -174,6 +184,42 @@ class BenchmarkIndex:
         return {"first_word": first + place, "lcs_share": common / length, "answer_found": answered}
 
 
+class LiteralIndex:
+    """Items that are matched by their whole normalised text. No latent search is involved, so cosines are 0."""
+
+    def __init__(self, items: list[tuple[int | None, str, str]], criteria: Criteria):
+        self.whole: dict[str, list[tuple]] = {}
+        runs = []
+        for item_id, text, answer in items:
+            if len(text) >= criteria.min_item_chars:
+                runs.append((np.frombuffer(text.encode(), np.uint8), (item_id, text, answer)))
+            else:
+                self.whole.setdefault(text, []).append((item_id, text, answer))
+        self.runs = RunFinder(runs, np.uint8)
+
+    def leaks(self, texts: pa.Array) -> list[list[dict]]:
+        """For each text, the first place of every item that it holds."""
+        plain = _normalized_texts(texts)
+        encoded, found = plain.to_pylist(), [{} for _ in range(len(texts))]
+        hits = [(row, 0, item) for row, text in enumerate(encoded) for item in self.whole.get(text.decode(), ())]
+        for row, start, (item_id, item, answer) in chain(hits, self.runs.find(*bytes_of(plain))):
+            text, stop = encoded[row], start + len(item.encode())
+            if item_id in found[row]:
+                continue
+            # A character has at most four bytes.
+            before, after = text[max(start - 4, 0) : start], text[stop : stop + 4]
+            if _apart(before.decode(errors="ignore"), item) and _apart(item, after.decode(errors="ignore")):
+                nearby = text[max(start - _ANSWER_BYTES, 0) : stop + len(answer.encode()) + _ANSWER_BYTES]
+                found[row][item_id] = {
+                    "item_id": item_id,
+                    "first_word": text.count(b" ", 0, start),
+                    "cosine": 0.0,
+                    "lcs_share": 1.0,
+                    "answer_found": not answer or _mentions(nearby.decode(errors="ignore"), answer),
+                }
+        return [list(items.values()) for items in found]
+
+
 def with_contamination(
     docs: DataFrame, benchmark: DataFrame, rank: int = 64, criteria: Criteria = Criteria(), block_bytes: int = 1 << 20
 ) -> DataFrame:
@@ -194,8 +240,9 @@ def with_contamination(
     searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for block in blocks:
         in_order = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
-        if index := build_index(texts, in_order, rank, criteria):
-            searched = _search(searched, index)
+        indexes = build_index(texts, in_order, rank, criteria), build_literal_index(in_order, criteria)
+        if any(indexes):
+            searched = _search(searched, list(filter(None, indexes)))
             searched = searched if block is blocks[-1] else steps.store(searched)
     return searched.withColumns({"leaks": F.array_sort("leaks"), "contaminated": F.size("leaks") > 0})
 
@@ -224,6 +271,20 @@ def build_index(texts: DataFrame, items: pa.Table, rank: int, criteria: Criteria
     return BenchmarkIndex(fit_latent_space(texts, terms, rows, rank), passages, rows, criteria)
 
 
+def build_literal_index(items: pa.Table, criteria: Criteria) -> LiteralIndex | None:
+    """Index the items that have too few words for a passage, or no spaces to tell them by. None if there is none."""
+    texts, answers = (
+        _normalized_texts(items[name].combine_chunks()).cast(pa.large_string()).to_pylist()
+        for name in ("text", "answer")
+    )
+    literal = [
+        (item_id, text, answer)
+        for item_id, text, answer in zip(items["item_id"].to_pylist(), texts, answers)
+        if text and (text.count(" ") + 1 < criteria.min_item_words or _UNSPACED.search(text))
+    ]
+    return LiteralIndex(literal, criteria) if literal else None
+
+
 def tightest_match(pattern: list[int], text: list[int], needed: int) -> tuple[int, int]:
     """The longest common subsequence with any stretch of 1.5 times the pattern's length, and its start.
 
@@ -276,14 +337,33 @@ def _holds_most(text: np.ndarray, words: list[int]) -> bool:
     return tightest_match(words, text.tolist(), most)[0] >= most
 
 
+def _normalized_texts(texts: pa.Array) -> pa.Array:
+    """The bytes of each text's normalised words, with one space between them."""
+    words, offsets = normalized_words(texts)
+    lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), words.cast(pa.large_binary()))
+    return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
+
+
+def _apart(left: str, right: str) -> bool:
+    """Whether a word may end between two texts."""
+    seam = left[-1:] + right[:1]
+    return len(seam) < 2 or not seam.isalnum() or bool(_UNSPACED.search(seam))
+
+
+def _mentions(text: str, phrase: str) -> bool:
+    places = (match.span() for match in re.finditer(re.escape(phrase), text))
+    return any(_apart(text[:start], phrase) and _apart(phrase, text[stop:]) for start, stop in places)
+
+
 def _strongest(leaks: list[dict]) -> list[dict]:
     """One leak per item id, whose texts may lie in several blocks."""
     ranked = sorted(leaks, key=lambda leak: (leak["lcs_share"], leak["cosine"]))
     return list({leak["item_id"]: leak for leak in ranked}.values())
 
 
-def _search(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+def _search(docs: DataFrame, indexes: list[BenchmarkIndex | LiteralIndex]) -> DataFrame:
     def extend(texts: pa.Array, earlier: pa.Array) -> list[list]:
-        return [[_strongest(before + new) for before, new in zip(earlier.to_pylist(), index.leaks(texts))]]
+        found = zip(earlier.to_pylist(), *(index.leaks(texts) for index in indexes))
+        return [[_strongest(sum(leaks, [])) for leaks in found]]
 
     return annotate(docs, [valid_text("text"), F.col("leaks")], extend, f"leaks {_LEAKS}")

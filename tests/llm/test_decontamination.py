@@ -144,3 +144,27 @@ def test_the_benchmark_is_read_with_its_answers_if_it_has_any(spark, frame, tmp_
     for folder, stored, answer in (("with", items, "answer0"), ("without", items.drop("answer"), None)):
         stored.write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
         assert_rows(read_table(spark, f"{tmp_path}/{folder}", "benchmark"), [(*ITEMS[0][:2], answer)])
+
+
+@pytest.mark.parametrize("passages", [[], ITEMS[:3]])
+def test_short_and_unspaced_items_are_found_by_their_whole_text(frame, passages):
+    # The questions and texts are made up for the test.
+    unspaced = "下列哪一条河流经过这座城市的北部并且最终流入大海"
+    items = [(201, "Define oxidative phosphorylation.", "ATP"), (202, unspaced, None), (203, "Why not?", None)]
+    texts = [
+        "define oxidative phosphorylation",
+        amid(1, "DEFINE: oxidative,\nphosphorylation? ATP"),
+        f"今天的题目是{unspaced}请回答",
+        "why NOT",
+        amid(2, "why not"),
+        "redefine oxidative phosphorylation",
+        "define oxidative",
+        "phosphorylation",
+        unspaced[:-1],
+        None,
+    ]
+    searched = with_contamination(frame(DOCUMENT, list(enumerate(texts))), frame(BENCHMARK, items + passages))
+    assert_rows(
+        searched.where("contaminated").select("doc_id", "leaks.item_id", "leaks.first_word", "leaks.answer_found"),
+        [(0, [201], [0], [False]), (1, [201], [1], [True]), (2, [202], [0], [True]), (3, [203], [0], [True])],
+    )
