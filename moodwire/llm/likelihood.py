@@ -1,12 +1,12 @@
 """Scoring texts by a hidden Markov language model that is trained on the whole corpus.
 
 A text's tokens are its words, with A-Z in lower case, and then an end mark. The latent states
-emit symbols. A frequent word is a symbol of its own. Any other word shares a symbol with the
-words that end alike, and takes its part of that symbol by its exact corpus count plus one. So
-the model is a proper distribution over an unbounded vocabulary, with matrices of bounded size.
+emit symbols. Every word that training saw at least eight times is a symbol of its own. A rarer
+word shares a symbol with the words that end alike, and takes its part of that symbol by its exact
+corpus count plus one. So the model is a proper distribution over an unbounded vocabulary.
 
-Counts stay in a table. A bounded head of it goes to the tasks, and the remaining words, none
-of which is hot, get theirs by a join. Words are identified by 64-bit hashes.
+Counts stay in a table. Its head, with all words that are symbols, goes to the tasks, and the
+remaining words, none of which is hot, get theirs by a join. Words are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -28,7 +28,6 @@ from moodwire.sources.storage import materialize
 _ENDINGS = 251
 _ENDING_BITS = 8
 _MIN_SYMBOL_COUNT = 8
-_SYMBOL_TYPE = np.uint16
 _SYMBOL_BYTES_PER_SLICE = 16 << 20
 # The counts that a task gathers before it sends them on.
 _PENDING_COUNTS = 1 << 21
@@ -49,7 +48,8 @@ class Lexicon:
         keys = _keys(words)
         places = self.keys.get_indexer(keys)
         own = (places >= 0) & (places < self.own_symbols)
-        symbols = np.where(own, _ENDINGS + places, keys & ((1 << _ENDING_BITS) - 1)).astype(_SYMBOL_TYPE)
+        symbols = np.where(own, _ENDINGS + places, keys & ((1 << _ENDING_BITS) - 1))
+        symbols = symbols.astype(_symbol_type(len(self.masses)))
         counts = np.append(self.counts, 0)[places]
         outside = (places < 0)[words.ids]
         return (
@@ -76,18 +76,17 @@ def train_markov_model(
     docs: DataFrame,
     states: int = 8,
     iterations: int = 5,
-    own_symbols: int = 1 << 14,
+    own_symbols: int | None = None,
     head_words: int = 1 << 19,
     smoothing: float = 1000.0,
 ) -> MarkovLanguageModel:
     """Count all tokens of every ``text``, and run Baum-Welch over all of them.
 
-    At most ``own_symbols`` words are symbols of their own. ``head_words`` bounds what is sent
-    to the tasks, and has no effect on scores. A null text is empty, repeated rows count each
-    time, and a table without rows gives a model that is uniform over the word endings.
+    The model grows with the words that are symbols of their own, unless ``own_symbols`` limits
+    their number. Rarer words go to the tasks as far as they fit into ``head_words``, which has no
+    effect on scores. A null text is empty, repeated rows count each time, and a table without
+    rows gives a model that is uniform over the word endings.
     """
-    if not own_symbols <= min(head_words, np.iinfo(_SYMBOL_TYPE).max - _ENDINGS):
-        raise ValueError("own_symbols must fit into the head and into 16 bits")
     texts = docs.select(F.col("text").cast("binary"))
     partial = texts.mapInArrow(_count_tokens, "key bigint, count bigint")
     counts = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
@@ -118,7 +117,7 @@ def score_documents(docs: DataFrame, model: MarkovLanguageModel) -> DataFrame:
     def measure(texts: pa.Array) -> tuple:
         parts = [lexicon.encode(texts[part]) for part in slices(texts)]
         packed, *totals, rest = zip(*parts)
-        symbols, offsets = _unpack(pa.concat_arrays(packed))
+        symbols, offsets = _unpack(pa.concat_arrays(packed), len(log_masses))
         latent = chain.log10_likelihoods(symbols, offsets) - run_sums(log_masses[symbols], offsets)
         return latent, *map(np.concatenate, totals), pa.concat_arrays(rest)
 
@@ -181,15 +180,17 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield combined()
 
 
-def _summarize(counts: DataFrame, own_symbols: int, head_words: int) -> tuple[int, int, Lexicon]:
+def _summarize(counts: DataFrame, own_symbols: int | None, head_words: int) -> tuple[int, int, Lexicon]:
     """Read the totals off a histogram of the counts, and fetch the levels that fit into the head."""
     levelled = counts.withColumn("level", F.floor(4 * F.log2("count")))
     ending = F.col("key").bitwiseAND((1 << _ENDING_BITS) - 1).alias("ending")
     cells = levelled.groupBy("level", ending).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
     level, endings, words, tokens = (column.to_numpy() for column in cells.toArrow().columns)
     words_from = np.cumsum(np.bincount(level, words, 1)[::-1])[::-1]
-    head_level = int(np.count_nonzero(words_from > head_words))
-    own_level = max(np.count_nonzero(words_from > own_symbols), int(4 * np.log2(_MIN_SYMBOL_COUNT)))
+    own_level = int(4 * np.log2(_MIN_SYMBOL_COUNT))
+    if own_symbols is not None:
+        own_level = max(int(np.count_nonzero(words_from > own_symbols)), own_level)
+    head_level = min(int(np.count_nonzero(words_from > head_words)), own_level)
     head = levelled.where(F.col("level") >= head_level).select("key", "count").toArrow()
     head = head.sort_by([("count", "descending"), ("key", "ascending")])
     head_counts, pooled = head["count"].to_numpy(), level < own_level
@@ -200,15 +201,20 @@ def _summarize(counts: DataFrame, own_symbols: int, head_words: int) -> tuple[in
     return int(tokens.sum()), int(words.sum()), Lexicon(pd.Index(head["key"].to_numpy()), head_counts, own, masses)
 
 
-def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = bytes_of(packed)
-    return data.view(_SYMBOL_TYPE), offsets // np.dtype(_SYMBOL_TYPE).itemsize
+def _symbol_type(n_symbols: int) -> np.dtype:
+    return np.dtype(np.uint16 if n_symbols <= 1 << 16 else np.uint32)
+
+
+def _unpack(packed: pa.Array, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    (data, offsets), kind = bytes_of(packed), _symbol_type(n_symbols)
+    return data.view(kind), offsets // kind.itemsize
 
 
 def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
-    return sum_matrices(
-        sequences, lambda packed: chain.expected_counts(*_unpack(packed)), chain.count_shape, _SYMBOL_BYTES_PER_SLICE
-    )
+    def count(packed: pa.Array) -> np.ndarray:
+        return chain.expected_counts(*_unpack(packed, chain.emissions.shape[1]))
+
+    return sum_matrices(sequences, count, chain.count_shape, _SYMBOL_BYTES_PER_SLICE)
 
 
 def _seeded_chain(sequences: DataFrame, background: np.ndarray, states: int) -> HiddenMarkovModel:
@@ -216,7 +222,8 @@ def _seeded_chain(sequences: DataFrame, background: np.ndarray, states: int) ->
 
     Random noise alone would leave the states nearly alike for many passes.
     """
-    seed_bytes, width = 2000, len(background)
+    width, kind = len(background), _symbol_type(len(background))
+    seed_bytes = 1000 * kind.itemsize
     seeds = (
         sequences.select(F.substring("symbols", 1, seed_bytes).alias("symbols"))
         .orderBy(F.length("symbols") < seed_bytes // 4, F.xxhash64("symbols"))
@@ -224,7 +231,7 @@ def _seeded_chain(sequences: DataFrame, background: np.ndarray, states: int) ->
     )
     emissions = background * np.random.default_rng(0).uniform(0.8, 1.2, (states, width))
     for state, seed in enumerate(seeds):
-        symbols = np.frombuffer(seed.symbols, _SYMBOL_TYPE)
+        symbols = np.frombuffer(seed.symbols, kind)
         emissions[state] += np.bincount(symbols, minlength=width) / len(symbols)
     transitions = 0.9 * np.eye(states) + 0.1 / states
     return HiddenMarkovModel(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=1, keepdims=True))

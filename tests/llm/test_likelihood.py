@@ -103,3 +103,15 @@ def test_segments_change_neither_likelihoods_nor_counts(segment_symbols):
     np.testing.assert_allclose(scores, chain.log10_likelihoods(symbols, offsets, 900), rtol=1e-12)
     counts = chain.expected_counts(symbols, offsets, segment_symbols)
     np.testing.assert_allclose(counts, chain.expected_counts(symbols, offsets, 900), rtol=1e-4)
+
+
+def test_every_word_of_the_minimum_count_has_its_own_emissions(frame):
+    """There are more such words than the head holds, or than 16 bits can number."""
+    texts = [" ".join(f"w{number}" for number in range(start, start + 500)) for start in range(0, 70_000, 500)]
+    docs = frame(DOCUMENT, list(enumerate(texts * 8 + ["seldom"])))
+    wide = train_markov_model(docs, states=2, iterations=1, head_words=400)
+    assert wide.lexicon.own_symbols == 70_001
+    packed = wide.lexicon.encode(pa.array([" ".join(texts)]))[0][0].as_py()
+    assert len(set(np.frombuffer(packed, np.uint32).tolist())) == 70_001
+    row = score_documents(frame(DOCUMENT, [(1, texts[-1])]), wide).first()
+    assert row.n_known == 501 and row.score == pytest.approx(row.base_score, rel=0.1)
