@@ -7,17 +7,58 @@ PHRASES = (
     ("gpl", "General Public License"),
 )
 
+# The openings of the short licences. They are often quoted alone, so they are templates too.
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+    and associated documentation files (the "Software"), to deal in the Software without restriction,
+    including without limitation the rights to use, copy, modify, merge, publish, distribute,
+    sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+    furnished to do so, subject to the following conditions: The above copyright notice and this
+    permission notice shall be included in all copies or substantial portions of the Software."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: 1. Redistributions of source code must retain the
+    above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions
+    in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution."""
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+    fee is hereby granted, provided that the above copyright notice and this permission notice appear
+    in all copies."""
+_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+    modify, publish, use, compile, sell, or distribute this software, either in source code form or as
+    a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+    INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR
+    OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+    CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO
+    THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+    AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER
+    RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
+    TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the
+    following acknowledgement: This product includes software developed by the copyright holder."""
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS
+    OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+    FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS
+    BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING,
+    BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+    BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+    LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+    SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of this software
+    dedicate any and all copyright interest in the software to the public domain. We make this dedication
+    for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+    dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this
+    software under copyright law."""
+_UNLICENSE_DISCLAIMER = _MIT_DISCLAIMER.replace(" OR COPYRIGHT HOLDERS", "")
+_UNLICENSE_LINK = "For more information, please refer to <https://unlicense.org/>"
+
 TEMPLATES = (
     ("mit", "Released under the MIT License."),
-    (
-        "mit",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-        and associated documentation files (the "Software"), to deal in the Software without restriction,
-        including without limitation the rights to use, copy, modify, merge, publish, distribute,
-        sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-        furnished to do so, subject to the following conditions: The above copyright notice and this
-        permission notice shall be included in all copies or substantial portions of the Software.""",
-    ),
+    ("mit", _MIT),
     ("apache", "Licensed under the Apache License, Version 2.0."),
     (
         "apache",
@@ -37,31 +78,14 @@ TEMPLATES = (
         will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
         FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
     ),
-    (
-        "bsd",
-        """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met: 1. Redistributions of source code must retain the
-        above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions
-        in binary form must reproduce the above copyright notice, this list of conditions and the
-        following disclaimer in the documentation and/or other materials provided with the distribution.""",
-    ),
-    (
-        "isc",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-        fee is hereby granted, provided that the above copyright notice and this permission notice appear
-        in all copies.""",
-    ),
+    ("bsd", _BSD),
+    ("isc", _ISC),
     (
         "mpl",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
         the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ),
-    (
-        "unlicense",
-        """This is free and unencumbered software released into the public domain. Anyone is free to copy,
-        modify, publish, use, compile, sell, or distribute this software, either in source code form or as
-        a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
-    ),
+    ("unlicense", _UNLICENSE),
     ("cc-by", "Licensed under CC BY 4.0."),
     ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
@@ -69,4 +93,10 @@ TEMPLATES = (
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
+    ("mit", f"{_MIT} {_MIT_DISCLAIMER}"),
+    ("isc", f"{_ISC} {_ISC_DISCLAIMER}"),
+    ("bsd-2-clause", f"{_BSD} {_BSD_DISCLAIMER}"),
+    ("bsd-3-clause", f"{_BSD} 3. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    ("bsd-4-clause", f"{_BSD} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    ("unlicense", f"{_UNLICENSE} {_UNLICENSE_DEDICATION} {_UNLICENSE_DISCLAIMER} {_UNLICENSE_LINK}"),
 )

@@ -1,6 +1,7 @@
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -69,3 +70,21 @@ def test_odd_rows_and_labels(frame, odd_docs, no_docs):
     labelled = with_licenses(both).select("doc_id", "licenses")
     assert_rows(labelled, [(1, ["all-rights-reserved", "mit"]), (2, []), (3, [])])
     assert with_licenses(no_docs).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "label, ending",
+    [
+        ("mit", "or the use or other dealings in the software"),
+        ("isc", "the use or performance of this software"),
+        ("unlicense", "please refer to https unlicense org"),
+        *((f"bsd-{clauses}-clause", "the possibility of such damage") for clauses in (2, 3, 4)),
+    ],
+)
+def test_a_whole_short_licence_is_one_span_up_to_its_last_word(label, ending):
+    wording = " ".join(words(dict(TEMPLATES)[label]))
+    assert wording.endswith(ending)
+    # The holder's name is made up for the test.
+    text = wording.replace("the copyright holder ", "acme widgets ltd ")
+    (span,) = spans(f"{prose(1, 40)} {text} {prose(2, 40)}")
+    assert (span.label, span.first_word, span.last_word) == (label, 40, 39 + len(words(text)))
