@@ -3,11 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm import decontamination, jaccard, language, licenses, likelihood, pieces, quality, sharding, warc
+from moodwire.llm import (
+    alignment,
+    decontamination,
+    encoders,
+    jaccard,
+    language,
+    licenses,
+    likelihood,
+    periodic,
+    pieces,
+    quality,
+    search,
+    sharding,
+    warc,
+)
 from moodwire.llm.tables import read_table
-from moodwire.sources.storage import scratch_folder
+from moodwire.sources.storage import materialize, scratch_folder
 
 SHARDS = 16
+# The search for neighbours: the steps per unit of a component, which ids ask, and how many answers they get.
+VECTOR_SCALE = 256
+QUERY_STRIDE = 50
+NEIGHBOURS = 5
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +122,40 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual its links are."""
+    aligner = alignment.TokenAligner(encoders.load_byte_bpe(), encoders.load_sentencepiece())
+    aligned = materialize(aligner.align(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    digested = aligner.with_notation(aligned).withColumn("groups_sha256", digest).drop("notation")
+    supported = aligner.with_link_support(digested, aligner.link_counts(aligned))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five other embeddings of the highest inner product, in steps of 1/256."""
+    vector = search.fixed_point(F.col("embedding"), VECTOR_SCALE)
+    rows = read_table(spark, data_dir, "embeddings").withColumn("vector", vector)
+    matches = search.top_matches(rows.where(F.col("vec_id") % QUERY_STRIDE == 0), rows, NEIGHBOURS)
+    return matches.withColumnRenamed("match_id", "vec_id")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text."""
+    runs = F.col("runs")
+    # Runs are listed by start and period, so the first of the longest wins a tie.
+    longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])).cast("int") - 1)
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run.start, run["length"], run.period), F.lit("\n")))
+    return periodic.with_periodic_runs(docs).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.call_function("div", 1000 * longest["length"], longest.period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of a document's id puts it in a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
