@@ -1,5 +1,7 @@
 """Instants and UTC calendar arithmetic that don't depend on the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,12 @@ def parse_time(text: Column) -> Column:
     return complete.try_cast("timestamp")
 
 
+def instant_of(moment: datetime) -> Column:
+    """A constant instant. A time without a zone is UTC."""
+    elapsed = moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
+    return F.timestamp_micros(F.lit(elapsed // timedelta(microseconds=1)))
+
+
 def format_time(instant: Column) -> Column:
     """Write an instant in UTC, like 2025-01-31T09:05:00.000000."""
     micros = F.unix_micros(instant)

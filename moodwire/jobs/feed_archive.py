@@ -7,14 +7,9 @@ from moodwire.operators import bloom, feed, feed_health
 from moodwire.operators.messages import encode_articles, in_sequence
 from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.committed import AppendTable
+from moodwire.sources.plain import register_table
 from moodwire.sources.quarantine import Screened, write_screened
-from moodwire.sources.tables import (
-    ARTICLE,
-    SCORED_ARTICLE,
-    SCORED_COLUMNS,
-    register_table,
-    replace_table,
-)
+from moodwire.sources.tables import ARTICLE, SCORED_ARTICLE, SCORED_COLUMNS, replace_table
 from moodwire.sources.topics import Topic
 
 _LEDGER = f"poll_id bigint, article_pos int, {ARTICLE}"
@@ -40,11 +35,12 @@ def backfill(
 ) -> DataFrame:
     """Ingest, score and store an archive of responses, as the catalog table ``name`` if given."""
     spark = responses.sparkSession
+    if name:
+        register_table(spark, name, path, SCORED_ARTICLE)
     seen = search.select(feed.sightings(responses))
     articles = feed.with_headline(feed.as_articles(feed.first_sightings(seen)))
     stored = replace_table(scorer.with_sentiment(articles).select(*SCORED_COLUMNS), path)
     if name:
-        register_table(spark, name, path, SCORED_ARTICLE)
         spark.catalog.refreshTable(name)
     return stored
 

@@ -13,7 +13,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.sources.storage import Folder, OwnFolder
@@ -22,6 +22,24 @@ from moodwire.sources.tables import empty_frame, read_folder, watch_folder
 log = logging.getLogger(__name__)
 
 
+def stream_id(spark: SparkSession) -> str | None:
+    """The lasting id of the stream whose batch is being handled, if any."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def claim_for_stream(folder: Folder, is_filled: Callable[[], object] = bool) -> None:
+    """Refuse a second stream, which would repeat the first's rows or take its own batches for repeats."""
+    query_id = stream_id(folder.spark)
+    if query_id is None or (folder / f"_writer-{query_id}").exists():
+        return
+    if folder.names("_writer-*") or is_filled():
+        raise RuntimeError(
+            f"{folder.uri} was filled by another job or checkpoint; "
+            "resume from that checkpoint or write to a new location"
+        )
+    (folder / f"_writer-{query_id}").create()
+
+
 class _NumberedTable:
     """A table that is made of numbered folders."""
 
@@ -40,7 +58,7 @@ class _NumberedTable:
 
     def has(self, number: int) -> bool:
         """Whether this number is committed."""
-        self._check_writer()
+        claim_for_stream(self.folder, self.next_number)
         return self._numbered(number).exists()
 
     def next_number(self) -> int:
@@ -59,29 +77,21 @@ class _NumberedTable:
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty
 
-    def _publish_view(self, current: Callable[[], list[str]]) -> None:
-        """Point the view at the ``current`` folders, which are named relative to the table's."""
+    def _current(self) -> list[str]:
+        """The folders now in force, named relative to the table's."""
+        return self.folder.names(f"{self._PREFIX}*")
+
+    def _publish(self) -> None:
+        """Point the view at the current folders."""
         if not self._view:
             return
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._empty.dtypes)
         query = f"SELECT {nulls} WHERE false"
-        if names := current():
+        if names := self._current():
             columns = ", ".join(f"`{name}`" for name in self._empty.columns)
             query = f"SELECT {columns} FROM parquet.`{unquote(self.folder.qualified())}/{{{','.join(names)}}}`"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
 
-    def _check_writer(self) -> None:
-        """Refuse a second stream, whose batch numbers would pass for repeats of the first's."""
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if query_id is None or (self.folder / f"_writer-{query_id}").exists():
-            return
-        if self.folder.names("_writer-*") or self.next_number():
-            raise RuntimeError(
-                f"{self.folder.uri} was filled by another job or checkpoint; "
-                "resume from that checkpoint or write to a new location"
-            )
-        (self.folder / f"_writer-{query_id}").create()
-
 
 class AppendTable(_NumberedTable):
     """An append-only table with one folder per non-empty batch."""
@@ -125,7 +135,7 @@ class SnapshotTable(_NumberedTable):
         super().__init__(spark, path, schema, view)
         self._keep = keep
         self._written: list[OwnFolder] = []
-        self._publish_view(self._current)
+        self._publish()
 
     def read(self) -> DataFrame:
         return self.read_newest()
@@ -145,14 +155,17 @@ class SnapshotTable(_NumberedTable):
         if self.has(version):
             return
         with self.folder.staging() as draft:
-            rows.select(self._empty.columns).write.partitionBy(*partition_by).parquet(draft.uri)
+            self._write(rows.select(self._empty.columns).write.partitionBy(*partition_by), draft)
             if check:
                 check(self._read([draft.uri]))
             self._written.append(draft.move_to(self._numbered(version)))
-        self._publish_view(self._current)
+        self._publish()
         if len(self._written) > self._keep:
             self._written.pop(0).discard()
 
+    def _write(self, writer: DataFrameWriter, draft: Folder) -> None:
+        writer.parquet(draft.uri)
+
     def _current(self) -> list[str]:
         return list(filter(None, [self.folder.last_name(f"{self._PREFIX}*")]))
 
@@ -171,7 +184,7 @@ class SlicedTable(_NumberedTable):
         super().__init__(spark, path, schema, view)
         self._keep = keep
         self._written: dict[str, list[OwnFolder]] = {}
-        self._publish_view(self._current)
+        self._publish()
 
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """The current rows of the given slices, or of all."""
@@ -195,7 +208,7 @@ class SlicedTable(_NumberedTable):
                 committed = draft.move_to(self._numbered(version))
         finally:
             changes.unpersist()
-        self._publish_view(self._current)
+        self._publish()
         for name in committed.names("slice=*"):
             self._supersede(name, committed)
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.session import overridden
 
 BROADCAST_BYTES = 16 << 20
+# Beside an output, the folder that keeps what was taken out of it.
+REPLACED = "_replaced"
 
 # All scratch space of this process lies in a folder of this name.
 _RUN_FOLDER = f"moodwire-{uuid.uuid4().hex}"
@@ -29,10 +31,18 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def qualified(self) -> str:
         """The full URI, with the scheme that a bare path leaves to Spark's settings."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def location(self) -> str:
+        """The same without escapes, as Spark's readers and the catalog take it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def sibling(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self._fs.makeQualified(self._path).getParent().toString()}/{name}")
 
@@ -50,6 +60,13 @@ class Folder:
         """The bytes in all files at or below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified_millis(self) -> int:
+        """When the folder last changed, by the file system's clock."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def subfolders(self) -> list["Folder"]:
+        return [self / status.getPath().getName() for status in self._glob("*") if status.isDirectory()]
+
     def find(self, pattern: str) -> list[str]:
         """The sorted locations below the folder that match a glob; none if it is absent."""
         return [status.getPath().toString() for status in self._glob(pattern)]
@@ -66,6 +83,15 @@ class Folder:
     def _glob(self, pattern: str):
         return self._fs.globStatus((self / pattern)._path) or []
 
+    def rename(self, target: "Folder") -> None:
+        """Give a folder or file a name that is still free, in one step where renaming is atomic."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def set_aside(self, output: "Folder") -> None:
+        """Move what was part of an output out of its readers' way, and keep it beside the output."""
+        self.rename(output.sibling(REPLACED).create() / f"{output.name}-{uuid.uuid4().hex}")
+
     def scratch(self, purpose: str) -> "OwnFolder":
         """A folder inside this one, under a name that no other run can have."""
         return OwnFolder(self.spark, f"{self.uri}/{purpose}-{uuid.uuid4().hex}")
@@ -87,17 +113,14 @@ class OwnFolder(Folder):
         return OwnFolder(self.spark, f"{self.uri}/{name}")
 
     def move_to(self, target: Folder) -> "OwnFolder":
-        """Publish the folder under a new name, in one step where renaming is atomic."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not publish {self.uri} as {target.uri}")
+        """Publish the folder under a new name."""
+        self.rename(target)
         return OwnFolder(self.spark, target.uri)
 
     def swap_in(self, target: Folder) -> None:
         """Publish the folder in place of another, which is kept beside it under ``_replaced``."""
         if target.exists():
-            aside = target.sibling("_replaced").create() / f"{target._path.getName()}-{uuid.uuid4().hex}"
-            if not self._fs.rename(target._path, aside._path):
-                raise OSError(f"could not set {target.uri} aside")
+            target.set_aside(target)
         self.move_to(target)
 
     def discard(self) -> None:

@@ -128,11 +128,3 @@ def write_partitioned(rows: DataFrame, column: str, path: str) -> None:
     """Write Parquet in a folder per value of ``column``, without a sort if the values are few."""
     with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
         rows.write.partitionBy(column).parquet(path)
-
-
-def register_table(spark: SparkSession, name: str, path: str, schema: str) -> None:
-    """Create a catalog table over the Parquet files below ``path``, unless it exists."""
-    Folder(spark, path).create()
-    if not spark.catalog.tableExists(name):
-        columns = empty_frame(spark, schema).schema
-        spark.catalog.createTable(name, path, "parquet", columns, recursiveFileLookup="true")
