@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from moodwire.operators import archive, trends
 from moodwire.operators.scoring import SentimentModel
+from moodwire.sources.bucketed import BucketedSnapshots
 from moodwire.sources.committed import AppendTable, SnapshotTable
-from moodwire.sources.storage import estimated_bytes
+from moodwire.sources.storage import partitions_for
 from moodwire.sources.tables import SCHEMAS, SCORED_ARTICLE, replace_table
 
 COMPACTED = f"{SCHEMAS['scored_articles']}, copies bigint, event_date date"
-CURRENT = f"{SCORED_ARTICLE}, merge_action string, merged_in bigint"
+CURRENT = f"{SCORED_ARTICLE}, merge_action string"
+_BUCKET_BYTES = 128 << 20
 
 
 def backfill_trend(scored: DataFrame, path: str) -> DataFrame:
@@ -52,61 +54,40 @@ def rescore_table(scored: DataFrame, scorer: SentimentModel, path: str) -> DataF
     return archive.label_moves(scored.sparkSession.read.schema(rescored.schema).parquet(path))
 
 
-def start_current_table(scored: DataFrame, path: str) -> None:
-    """Create the table of each URL's current article from the history, unless it exists."""
-    table = _CurrentTable(scored.sparkSession, path)
+def start_current_table(scored: DataFrame, path: str, name: str | None = None, buckets: int | None = None) -> None:
+    """Create the table of each URL's current article from the history, unless it exists.
+
+    It keeps its number of ``buckets`` for good. By default that suits the history's present size.
+    """
+    spark = scored.sparkSession
+    if buckets is None and scored.inputFiles():
+        wanted = max(partitions_for(scored, _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+        buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    table = open_current_table(spark, path, name, buckets)
     if not table.next_number():
-        untouched = {"merge_action": F.lit("kept"), "merged_in": F.lit(0).cast("long")}
-        table.copies.replace(archive.latest_versions(scored).withColumns(untouched))
+        table.replace(table.buckets.deal(archive.latest_versions(scored)).withColumn("merge_action", F.lit("kept")))
 
 
 def merge_into_current_table(
-    changes: DataFrame, scorer: SentimentModel, path: str, rewrite_share: float = 0.25
+    changes: DataFrame, scorer: SentimentModel, path: str, name: str | None = None
 ) -> DataFrame:
     """Score new articles and merge them in by URL. Those without one go to ``quarantine``.
 
-    Few changes are stored alone, as a patch. The table is rewritten only once its patches would
-    pass ``rewrite_share`` of its bytes, so over time the writing grows with the changes, not with
-    the table. Either way there is one commit, and a stop before it leaves the old table in force.
+    Only the changes are shuffled: each task joins one stored bucket with its changes, and writes
+    that bucket of the next version. A stop before the commit leaves the old version in force.
     Returns the table, with the ``merge_action`` that this merge took on each row.
     """
     spark = changes.sparkSession
-    table = _CurrentTable(spark, path)
-    version, scored = table.next_number(), scorer.with_sentiment(archive.latest_versions(changes))
-    number = F.lit(version).cast("long")
-    if table.patch_bytes() + estimated_bytes(changes) > rewrite_share * estimated_bytes(table.copies.read()):
-        table.copies.replace(archive.merge_versions(table.read(), scored).withColumn("merged_in", number), version)
-    else:
-        table.patches.append(archive.as_patch(table.read(), scored).withColumn("merged_in", number), version)
+    table = open_current_table(spark, path, name)
+    scored = scorer.with_sentiment(archive.latest_versions(changes))
+    table.replace(archive.merge_versions(table.read(), table.buckets.deal(scored)))
     quarantine = AppendTable(spark, f"{path}/quarantine", SCHEMAS["raw_articles"])
     quarantine.append(changes.where(F.coalesce("id", F.lit("")) == ""), quarantine.next_number())
-    action = F.when(F.col("merged_in") == version, F.col("merge_action")).otherwise("kept")
-    return table.read().withColumn("merge_action", action).drop("merged_in")
-
-
-def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    """Each URL's current article."""
-    return _CurrentTable(spark, path).read().drop("merge_action", "merged_in")
-
-
-class _CurrentTable:
-    """Full ``copies`` of the table and ``patches``, numbered in one series. Those after the last copy count."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.copies = SnapshotTable(spark, f"{path}/articles", CURRENT)
-        self.patches = AppendTable(spark, f"{path}/patches", CURRENT)
-
-    def next_number(self) -> int:
-        return max(self.copies.next_number(), self.patches.next_number())
-
-    def read(self) -> DataFrame:
-        copy, pending = self.copies.read(), self._pending()
-        return archive.apply_patches(copy, self.patches.read_batches(pending)) if pending else copy
+    return table.read_newest()
 
-    def patch_bytes(self) -> int:
-        pending = self._pending()
-        return estimated_bytes(self.patches.read_batches(pending)) if pending else 0
 
-    def _pending(self) -> list[int]:
-        after_copy = self.copies.next_number()
-        return [number for number in self.patches.numbers() if number >= after_copy]
+def open_current_table(
+    spark: SparkSession, path: str, name: str | None = None, buckets: int | None = None
+) -> BucketedSnapshots:
+    """The table of each URL's current article, which plain SQL reads as ``name``."""
+    return BucketedSnapshots(spark, f"{path}/articles", CURRENT, "id", buckets, name)

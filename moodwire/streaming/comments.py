@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from moodwire.functions.times import DAY, period_number
 from moodwire.operators.bursts import PIECES, bursts, join_pieces, slot_pieces
 from moodwire.operators.exports import trailer_totals
+from moodwire.sources.bucketed import Buckets, name_for
 from moodwire.sources.committed import AppendTable, SlicedTable
+from moodwire.sources.plain import CatalogTable
+from moodwire.sources.storage import Folder
 from moodwire.streaming.job import StreamJob, each_batch
 
 TOTALS = (
@@ -17,25 +20,28 @@ _BURST_SLICE_SECONDS = 7 * DAY
 
 
 def trailer_totals_job(
-    lines: DataFrame, output: str, checkpoint: str, buckets: int = 16, view: str | None = None
+    lines: DataFrame, output: str, checkpoint: str, buckets: int | None = None, view: str | None = None
 ) -> StreamJob:
     """Merge newly landed exports into ``<output>/totals``, without reading old ones again.
 
     ``lines`` has ``file_name``, ``delivery`` and ``value``, and brings whole files.
     ``<output>/files`` lists the name and a fingerprint of each counted file, so a second delivery
-    is ignored, while another export of the same name counts. Totals are kept in ``buckets`` by
-    title, a number to keep for good, and a batch rewrites only those that it touches.
+    is ignored, while another export of the same name counts.
+
+    A batch adds its own sums to a table in ``buckets`` by title, and reads no stored ones. The
+    totals, which are also the catalog's ``view``, add up each bucket without a shuffle.
     """
     spark = lines.sparkSession
-    totals = SlicedTable(spark, f"{output}/totals", TOTALS, view=view)
+    folder = Folder(spark, f"{output}/totals")
+    by_title = Buckets.of(folder, "video_title", buckets)
+    sums = CatalogTable(spark, name_for(folder), folder.uri, TOTALS, clustering=by_title.clause)
+    figures = ", ".join(f"sum({name}) AS {name}" for name in sums.schema.names[1:])
+    totals = f"SELECT video_title, {figures} FROM {sums.name} GROUP BY video_title"
+    if view:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {totals}")
     counted = AppendTable(spark, f"{output}/files", "file_name string, fingerprint decimal(38), delivery string")
-    bucket = F.pmod(F.hash("video_title"), F.lit(buckets))
     identity = ["file_name", "fingerprint"]
 
-    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.withColumn("slice", bucket).unionByName(changes)
-        return both.groupBy("slice", "video_title").agg(*(F.sum(name).alias(name) for name in stored.columns[1:]))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         files = (
             batch.groupBy("file_name", "delivery")
@@ -45,14 +51,12 @@ def trailer_totals_job(
         )
         if (new_files := counted.append(files.join(counted.read(), identity, "left_anti"), batch_id)) is None:
             return
-        changes = (
-            trailer_totals(batch, "delivery")
-            .join(new_files, "delivery", "left_semi")
-            .withColumns({"file_count": F.lit(1), "slice": bucket})
-        )
-        totals.upsert(changes.drop("delivery"), batch_id, add_up)
+        per_file = trailer_totals(batch, "delivery").join(new_files, "delivery", "left_semi")
+        added = (F.sum(name).alias(name) for name in sums.schema.names[1:])
+        changes = per_file.withColumn("file_count", F.lit(1)).groupBy("video_title").agg(*added)
+        sums.append_batch(by_title.deal(changes), batch_id)
 
-    return StreamJob(spark, [[each_batch(lines, checkpoint, merge)]], totals.read)
+    return StreamJob(spark, [[each_batch(lines, checkpoint, merge)]], lambda: spark.sql(totals))
 
 
 def comment_bursts_job(comments: DataFrame, output: str, checkpoint: str) -> StreamJob:

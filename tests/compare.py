@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, or with rows that a test spells out."""
 
+import contextlib
 import datetime
+import io
 import math
 from collections.abc import Iterable
 
@@ -44,6 +46,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.UTC).replace(tzinfo=None)

@@ -11,9 +11,10 @@ from moodwire.jobs.messages import validate_messages
 from moodwire.operators import archive
 from moodwire.operators.matching import KeywordMatcher
 from moodwire.plans.articles import article_message_publish
-from moodwire.sources.tables import ARTICLE_COLUMNS, read_table
+from moodwire.sources.bucketed import BucketedSnapshots
+from moodwire.sources.tables import ARTICLE_COLUMNS, SCORED_COLUMNS, read_table
 from moodwire.sources.topics import FolderTopic
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -73,6 +74,8 @@ def test_backfill_creates_its_table_and_a_rerun_leaves_the_same_rows(spark, fram
                 ("", "No link", "", "unknown", "2025-03-03T09:05:00.000000", "neutral"),
             ],
         )
+    with pytest.raises(ValueError, match="lies in"):
+        feed_archive.backfill(responses, scorer, str(tmp_path / "elsewhere"), "backfilled")
 
 
 def test_new_articles_are_published_once_also_after_a_failed_run(spark, frame, tmp_path, monkeypatch):
@@ -130,35 +133,47 @@ def test_merging_twice_alters_no_article(spark, table, scorer, tmp_path):
     assert_rows(scored_table.merge_into_current_table(changes, scorer, path).drop("merge_action"), once)
 
 
-def test_patches_give_the_table_that_rewrites_give(spark, table, scorer, tmp_path):
-    changes = table("raw_articles")
+def test_plain_sql_and_plain_parquet_readers_see_every_merge(spark, table, scorer, tmp_path):
+    path, changes = str(tmp_path / "a b"), table("raw_articles")
+    scored_table.start_current_table(table("scored_articles"), path, "latest", buckets=5)
+    expected = {row[1]: row[1:] for row in sorted(set(rows_of(table("scored_articles")))) if row[1]}
     merges = [
-        (changes.where("arrival_seq % 2 = 0"), 1e9),
-        (changes.where("id IS NULL"), 1e9),
-        (changes.withColumn("title", F.lit("good news")), 1e9),
-        (changes.where("arrival_seq % 3 = 0"), 0),
-        (changes.where("arrival_seq % 2 = 1"), 1e9),
+        changes.where("arrival_seq % 2 = 0"),
+        changes.where("id IS NULL"),
+        changes.where("id = 'https://x.example/hot'").withColumn("title", F.lit("good news")),
     ]
-    patched, rewritten = str(tmp_path / "patched"), str(tmp_path / "rewritten")
-    for path in (patched, rewritten):
-        scored_table.start_current_table(table("scored_articles"), path)
-    for rows, rewrite_share in merges:
-        expected = scored_table.merge_into_current_table(rows, scorer, rewritten, rewrite_share=0)
-        assert_rows(scored_table.merge_into_current_table(rows, scorer, patched, rewrite_share), rows_of(expected))
-    assert_rows(scored_table.read_current_table(spark, patched), rows_of(expected.drop("merge_action")))
-    assert len(list(tmp_path.glob("patched/articles/version-*"))) == 2
-    nameless = sum(rows.where("id IS NULL OR id = ''").count() for rows, _ in merges)
-    assert spark.read.parquet(f"{patched}/quarantine/batch-*").count() == nameless
-
-
-def test_a_small_merge_writes_only_its_changes(spark, sample_dir, scorer, tmp_path):
-    path, changes = str(tmp_path / "current"), str(tmp_path / "changes")
-    read_table(spark, sample_dir, "raw_articles").where("id != ''").limit(1).write.parquet(changes)
-    scored_table.start_current_table(read_table(spark, sample_dir, "scored_articles"), path)
-    merged = scored_table.merge_into_current_table(spark.read.parquet(changes), scorer, path)
-    assert merged.where("merge_action != 'kept'").count() == 1
-    assert spark.read.parquet(f"{path}/patches/batch-*").count() == 1
-    assert len(list(tmp_path.glob("current/articles/version-*"))) == 1
+    for rows in merges:
+        scored_table.merge_into_current_table(rows, scorer, path, "latest")
+        scored = sorted(rows_of(scorer.with_sentiment(rows).select("arrival_seq", *SCORED_COLUMNS)))
+        expected |= {row[1]: row[1:] for row in scored if row[1]}
+        newest = max((tmp_path / "a b/articles").glob("version-*"))
+        for reader in (spark.sql("SELECT * FROM latest"), spark.read.parquet(str(newest))):
+            assert_rows(reader.drop("merge_action"), expected.values())
+    nameless = sum(rows.where("id IS NULL OR id = ''").count() for rows in merges)
+    assert spark.read.parquet(f"{path}/quarantine/batch-*").count() == nameless
+    assert len(spark.table("latest").inputFiles()) == 5
+
+
+def test_a_merge_shuffles_only_the_changes_also_in_a_new_session(spark, table, scorer, tmp_path, monkeypatch):
+    scored_table.start_current_table(table("scored_articles"), str(tmp_path), "forgotten", buckets=2)
+    spark.sql("DROP TABLE forgotten")
+    plans = []
+    monkeypatch.setattr(BucketedSnapshots, "replace", lambda _, rows: plans.append(physical_plan(rows)))
+    scored_table.merge_into_current_table(table("raw_articles"), scorer, str(tmp_path), "forgotten")
+    stored_side, _, changed_side = plans[0].partition("Bucketed: true")
+    assert "Exchange" not in stored_side and "Exchange" in changed_side
+    assert "SelectedBucketsCount: 1 out of 2" in physical_plan(spark.table("forgotten").where("id = 'a'").distinct())
+
+
+def test_a_failed_merge_leaves_the_old_table_and_a_foreign_name_is_refused(spark, table, scorer, tmp_path):
+    scored_table.start_current_table(table("scored_articles"), f"{tmp_path}/one", "survivor")
+    before = rows_of(spark.table("survivor"))
+    faulty = table("raw_articles").withColumn("text", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        scored_table.merge_into_current_table(faulty, scorer, f"{tmp_path}/one", "survivor")
+    with pytest.raises(ValueError, match="lies in"):
+        scored_table.start_current_table(table("scored_articles"), f"{tmp_path}/other", "survivor")
+    assert_rows(spark.table("survivor"), before)
 
 
 def test_a_rerun_replaces_the_trend(table, tmp_path):
