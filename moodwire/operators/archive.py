@@ -1,14 +1,22 @@
 """Upkeep of the scored table, which is append-only and holds replayed writes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import restore_score
+from moodwire.functions.text import or_unknown
 from moodwire.functions.times import parse_time, utc_date
 from moodwire.operators.scoring import SentimentModel
+from moodwire.sources.articles import with_event_date
 from moodwire.sources.tables import SCORED_COLUMNS
 
 STORED_COLUMNS = ("arrival_seq", *SCORED_COLUMNS)
+# What tells an article from all others, in the table and in the topic alike.
+ARTICLE_KEY = ("id", "timestamp")
+
+_TOTALS_KEY = ("period", "source", "sentiment")
+# Sequence numbers are summarised in at most 65,536 spans of this many bits.
+_SPAN_BITS = 48
 
 
 def compact(scored: DataFrame) -> DataFrame:
@@ -61,14 +69,52 @@ def merge_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select("id", "row.*", "merge_action")
 
 
-def as_patch(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``changes`` alone, with their ``merge_action``. Of the target, only the ids are read."""
-    known = target.select("id", F.lit("updated").alias("merge_action")).join(changes.select("id"), "id", "left_semi")
-    return changes.join(known, "id", "left").fillna({"merge_action": "inserted"})
+def is_before(cut_off: Column) -> Column:
+    """Whether an article's event time is readable and lies before an instant. Never null."""
+    return F.coalesce(parse_time(F.col("timestamp")) < cut_off, F.lit(False))
+
+
+def daily_totals(scored: DataFrame, count: str) -> DataFrame:
+    """The ``count`` and ``score_sum`` per ``period``, source and label, with each write once.
+
+    The period is the event's UTC date as text, or ``undated``.
+    """
+    period = F.coalesce(F.col("event_date").cast("string"), F.lit("undated")).alias("period")
+    source = or_unknown(F.col("source")).alias("source")
+    writes = with_event_date(scored).select("arrival_seq", period, source, "sentiment", "sentiment_score").distinct()
+    return writes.groupBy(*_TOTALS_KEY).agg(F.count("*").alias(count), F.sum("sentiment_score").alias("score_sum"))
+
+
+def history(scored: DataFrame, expired_totals: DataFrame) -> DataFrame:
+    """The ``expired_count``, ``kept_count`` and common ``avg_score`` per period, source and label."""
+    expired, kept = (F.coalesce(F.sum(name), F.lit(0)) for name in ("expired_count", "kept_count"))
+    mean = F.sum("score_sum") / (expired + kept)
+    both = daily_totals(scored, "kept_count").unionByName(expired_totals, allowMissingColumns=True)
+    return both.groupBy(*_TOTALS_KEY).agg(
+        expired.alias("expired_count"), kept.alias("kept_count"), mean.alias("avg_score")
+    )
+
+
+def lost_messages(announced: DataFrame, scored: DataFrame) -> DataFrame:
+    """For each announced article that the table lacks, its least ``arrival_seq``, as ``message_seq``.
+
+    Keys are compared as text, with null equal to null. Both sides are reduced to one row per key first.
+    """
+    firsts = announced.groupBy(*ARTICLE_KEY).agg(F.min("arrival_seq").alias("message_seq"))
+    stored = scored.select(*(F.col(name).alias(f"stored_{name}") for name in ARTICLE_KEY)).distinct()
+    same = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in ARTICLE_KEY]
+    return firsts.join(stored, same, "left_anti").select("message_seq")
+
 
+def unused_numbers(scored: DataFrame, count: int) -> int:
+    """The first of ``count`` consecutive values that no row has as its ``arrival_seq``.
 
-def apply_patches(target: DataFrame, patches: DataFrame) -> DataFrame:
-    """The target with each patched id's row of the highest ``merged_in``, in place of its own."""
-    row = F.struct(*patches.drop("id").columns)
-    newest = patches.groupBy("id").agg(F.max_by(row, "merged_in").alias("row")).select("id", "row.*")
-    return target.join(patches.select("id"), "id", "left_anti").unionByName(newest)
+    Negative ones are preferred: a stream counts upwards, and would give the next higher ones again.
+    """
+    spans = scored.groupBy(F.shiftright("arrival_seq", _SPAN_BITS)).agg(F.min("arrival_seq"), F.max("arrival_seq"))
+    taken = sorted([(low, high) for span, low, high in spans.collect() if span is not None] + [(0, 0)])
+    gaps = zip([-(2**63), *(high + 1 for _, high in taken)], [*(low for low, _ in taken), 2**63])
+    stops = [stop for start, stop in gaps if stop - start >= max(count, 1)]
+    if not stops:
+        raise ValueError(f"the table has no {count} consecutive free values of arrival_seq")
+    return max(stops, key=lambda stop: (stop <= 0, stop)) - max(count, 1)
