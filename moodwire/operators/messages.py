@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.evaluation import with_computed
 from moodwire.functions.json_codec import encode_object, parse_object
-from moodwire.functions.labels import NEUTRAL
+from moodwire.functions.labels import LABELS, NEUTRAL
 from moodwire.functions.times import parse_time
 from moodwire.operators.ranking import numbered
 from moodwire.sources.tables import ARTICLE, ARTICLE_COLUMNS, SCORED_COLUMNS
@@ -59,6 +59,19 @@ def with_verdict(decoded: DataFrame) -> DataFrame:
     return timed.withColumn("verdict", verdict)
 
 
+def with_scored_verdict(messages: DataFrame) -> DataFrame:
+    """Add each scored message's ``id`` and ``timestamp``, and its first fault as the ``verdict``, or ``ok``."""
+    demands = {
+        "malformed": ~F.col("malformed"),
+        "no_id": F.col("id") != "",
+        "bad_label": F.col("sentiment").isin(*LABELS),
+        "bad_score": F.col("sentiment_score").between(-1, 1),
+    }
+    faults = (F.when(~met.eqNullSafe(True), fault) for fault, met in demands.items())
+    decoded = decode_messages(messages, "id string, timestamp string, sentiment string, sentiment_score double")
+    return decoded.withColumn("verdict", F.coalesce(*faults, F.lit("ok")))
+
+
 def reconcile(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The article ids that a message stream and a table hold a different number of times."""
     deliveries = decode_messages(messages, "id string").select("id", F.lit(True).alias("sent"))
