@@ -1,55 +1,49 @@
 """Message topics, on Kafka or in a folder.
 
 Either way a message is a row of ``arrival_seq``, ``received_at`` and the bytes of ``value``.
+To follow a topic as a stream, see :func:`moodwire.streaming.inbox.subscribe`.
 """
 
 from collections.abc import Mapping
-from typing import Protocol
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.sources.committed import AppendTable
+from moodwire.operators.ranking import numbered
+from moodwire.sources.committed import AppendTable, stream_id
 from moodwire.sources.tables import MESSAGE
 
-
-class Topic(Protocol):
-    """What the jobs need of a topic."""
-
-    def read(self) -> DataFrame:
-        """All messages published so far."""
-
-    def read_stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest one."""
-
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Publish rows of ``arrival_seq`` and ``value`` as one numbered batch."""
-
-    def next_seq(self) -> int:
-        """The first ``arrival_seq`` that a producer can give to new messages."""
+# The order of a Kafka topic's records, which no two of them share.
+RECORD_ORDER = ("received_at", "partition", "offset")
+# How the keys of this library's messages start. Other producers may give one key to many messages.
+KEY_PREFIX = "moodwire/"
 
 
 class FolderTopic:
     """A topic of Parquet files. A batch that is published again adds nothing."""
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] = {}):
+        self.spark = spark
         self._table = AppendTable(spark, path, MESSAGE)
         self._options = options
 
     def read(self) -> DataFrame:
+        """All messages published so far."""
         return self._table.read()
 
     def read_stream(self) -> DataFrame:
+        """The messages as a stream, from the earliest one."""
         return self._table.read_stream(self._options)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        stamped = messages.withColumns(
-            {"received_at": F.current_timestamp(), "value": F.col("value").cast("binary")}
-        )
+        """Publish rows of ``arrival_seq`` and ``value`` as one numbered batch. They keep a ``received_at``."""
+        received = F.col("received_at") if "received_at" in messages.columns else F.current_timestamp()
+        stamped = messages.withColumns({"received_at": received, "value": F.col("value").cast("binary")})
         self._table.append(stamped, batch_id)
 
     def next_seq(self) -> int:
+        """The first ``arrival_seq`` that a producer can give to new messages."""
         if not self._table.next_number():
             return 0
         return self._table.read_newest().agg(F.max("arrival_seq")).first()[0] + 1
@@ -58,18 +52,13 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. It needs the ``spark-sql-kafka-0-10`` package for your Spark version.
 
-    The broker numbers the messages, and delivery is at least once: a batch that is published
-    again after a failure appears twice.
+    A batch that is published again after a failure stands in the topic twice. Both copies of a
+    message have the same key, by which readers take it once. They number the messages themselves,
+    since a timestamp, a partition and an offset don't fit into one number.
     """
 
-    # A sequence number holds the milliseconds since 2020, the partition, and the offset's low bits.
-    # That lasts until 2054, for up to 2,048 messages per partition and millisecond.
-    MAX_PARTITIONS = 1 << 12
-    _OFFSETS = 1 << 11
-    _EPOCH_MILLIS = 1_577_836_800_000
-
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] = {}):
-        self._spark = spark
+        self.spark = spark
         self.read_options = {
             "kafka.bootstrap.servers": servers,
             "subscribe": name,
@@ -80,29 +69,37 @@ class KafkaTopic:
         self.write_options = {**client, "topic": name}
 
     def read(self) -> DataFrame:
-        return self.as_messages(self._spark.read.format("kafka").options(**self.read_options).load())
+        """The first copy of every message so far, numbered from 0 in the order of their records."""
+        first = F.min(F.struct(*RECORD_ORDER, "value")).alias("first")
+        firsts = _identified(self._load(self.spark.read)).groupBy("identity").agg(first).select("first.*")
+        return as_messages(firsts, 0)
 
-    def read_stream(self) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self.read_options)
-        return self.as_messages(reader.load())
+    def record_stream(self) -> DataFrame:
+        """All records as a stream. Those of one ``identity`` are copies of one message."""
+        return _identified(self._load(self.spark.readStream))
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        messages.select("value").write.format("kafka").options(**self.write_options).save()
+        """Publish rows of ``arrival_seq`` and ``value``, keyed by their producer, their batch and that number.
+
+        A stream is known by the id in its checkpoint. A batch job has none, so the content stands in.
+        """
+        value = F.col("value").cast("binary")
+        producer = F.coalesce(F.lit(stream_id(self.spark)), F.hex(F.xxhash64(value)))
+        key = F.concat(F.lit(KEY_PREFIX), F.concat_ws("/", producer, F.lit(batch_id), "arrival_seq"))
+        self._send(messages.select(key.cast("binary").alias("key"), value.alias("value")))
 
     def next_seq(self) -> int:
+        """Numbers only have to differ within a batch."""
         return 0
 
-    @classmethod
-    def as_messages(cls, records: DataFrame) -> DataFrame:
-        """Turn the connector's records into messages ordered by time, partition and offset."""
-        too_many = F.raise_error(f"a topic can have at most {cls.MAX_PARTITIONS} partitions")
-        partition = F.when(F.col("partition") < cls.MAX_PARTITIONS, F.col("partition")).otherwise(too_many)
-        moment = (F.unix_millis("timestamp") - cls._EPOCH_MILLIS) * cls.MAX_PARTITIONS + partition
-        return records.select(
-            (moment * cls._OFFSETS + F.col("offset") % cls._OFFSETS).alias("arrival_seq"),
-            F.col("timestamp").alias("received_at"),
-            "value",
-        )
+    def _load(self, reader) -> DataFrame:
+        return reader.format("kafka").options(**self.read_options).load()
+
+    def _send(self, records: DataFrame) -> None:
+        records.write.format("kafka").options(**self.write_options).save()
+
+
+Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, location: str, options: Mapping[str, str] = {}) -> Topic:
@@ -116,3 +113,17 @@ def open_topic(spark: SparkSession, location: str, options: Mapping[str, str] =
     if not address.netloc or not address.path.strip("/"):
         raise ValueError(f"expected kafka://host:port/topic, not {location}")
     return KafkaTopic(spark, address.netloc, address.path.strip("/"), options)
+
+
+def as_messages(records: DataFrame, first_seq: int) -> DataFrame:
+    """Number Kafka records without gaps, by timestamp, then partition, then offset."""
+    ordered = numbered(records.select(*RECORD_ORDER, "value"), RECORD_ORDER, "arrival_seq", first_seq)
+    return ordered.select("arrival_seq", "received_at", "value")
+
+
+def _identified(records: DataFrame) -> DataFrame:
+    key = F.col("key").cast("string")
+    identity = F.when(key.startswith(KEY_PREFIX), key).otherwise(F.concat_ws("/", "partition", "offset"))
+    return records.select(
+        identity.alias("identity"), F.col("timestamp").alias("received_at"), "partition", "offset", "value"
+    )

@@ -20,6 +20,8 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# For state that expires: drop it with the next data, as a batch just for that would emit nothing.
+NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 0.05
 
@@ -42,17 +44,18 @@ def each_batch(
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
     cache: bool = False,
+    stateful: bool = False,
     defaults: Mapping[str, str] = {},
 ) -> Output:
     """Pass each micro-batch and its number to ``handle``. Use ``cache`` if it reads them twice.
 
-    An aggregate's batch is always computed in full first: that is what commits its state,
-    also when ``handle`` skips a batch that it has stored before.
+    The batch of an aggregate, or of another ``stateful`` stream, is always computed in full first:
+    that is what commits its state, also when ``handle`` skips a batch that it has stored before.
     """
     # Spark turns adaptive execution off for a stream with state. The handler's own queries have
     # none, and need it to split skewed joins and to merge small partitions.
     settings = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
-    stateful = mode != "append"
+    stateful = stateful or mode != "append"
 
     def run_handler(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), overridden(batch.sparkSession, settings), ExitStack() as cleanup:
