@@ -21,8 +21,18 @@ MEMORY = 0.9
 
 def sources_behind(moods: DataFrame, articles: DataFrame) -> DataFrame:
     """The sources whose stored mood is already past one of these articles, and can't be continued."""
-    firsts = articles.groupBy("source").agg(F.min("arrival_seq").alias("first_seq"))
-    return firsts.join(moods, "source").where(F.col("first_seq") <= F.col("last_seq")).select("source")
+    return _overlaps(moods, articles).select("source")
+
+
+def numbers_passed(moods: DataFrame, articles: DataFrame) -> tuple[int, int] | None:
+    """A range of numbers with all articles that their source's mood is already past, if there are any."""
+    first, last = _overlaps(moods, articles).agg(F.min("least_seq"), F.max(F.least("most_seq", "last_seq"))).first()
+    return None if first is None else (first, last)
+
+
+def _overlaps(moods: DataFrame, articles: DataFrame) -> DataFrame:
+    bounds = F.min("arrival_seq").alias("least_seq"), F.max("arrival_seq").alias("most_seq")
+    return articles.groupBy("source").agg(*bounds).join(moods, "source").where(F.col("least_seq") <= F.col("last_seq"))
 
 
 def update_moods(moods: DataFrame, articles: DataFrame, memory: float = MEMORY) -> DataFrame:

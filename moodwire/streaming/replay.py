@@ -5,7 +5,7 @@ That takes a copy of the table. A job to which order doesn't matter can stream i
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +40,16 @@ class Replay:
 
     def feed(self, job: StreamJob) -> DataFrame:
         """Run the job on each delivery, resuming it from its checkpoint, and read its result."""
-        with overridden(job.spark, {_PARTITIONS: str(self._state_partitions())}):
+        with self.sized_state():
             for _ in self.deliveries():
                 job.catch_up()
         return job.result()
 
-    def _state_partitions(self) -> int:
-        """No more than the table can fill: each costs files in every batch, and none are merged."""
+    def sized_state(self) -> AbstractContextManager:
+        """Give new state no more partitions than the table can fill: each costs files in every batch."""
         spark = self._waiting.spark
         useful = max(spark.sparkContext.defaultParallelism, self._waiting.size() // _BYTES_PER_PARTITION)
-        return min(useful, int(spark.conf.get(_PARTITIONS)))
+        return overridden(spark, {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))})
 
 
 @contextmanager

@@ -1,18 +1,22 @@
 """Scoring: from raw article messages to the scored table, the scored topic and the trend."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import utc_date
 from moodwire.operators.messages import decode_messages, encode_scored
 from moodwire.operators.scoring import SentimentModel
+from moodwire.sources.articles import open_scored_table, with_event_date
 from moodwire.sources.committed import AppendTable
-from moodwire.sources.tables import ARTICLE, SCORED_ARTICLE, register_table
+from moodwire.sources.tables import ARTICLE
 from moodwire.sources.topics import Topic
-from moodwire.streaming.job import StreamJob, each_batch
-from moodwire.streaming.trends import trend_job
+from moodwire.streaming.console import Console
+from moodwire.streaming.job import Output, StreamJob, each_batch
+from moodwire.streaming.trends import LiveTrend
 
-SCORED_TABLE = f"arrival_seq bigint, received_at timestamp, {SCORED_ARTICLE}"
 DECODED_TABLE = f"arrival_seq bigint, received_at timestamp, {ARTICLE}, malformed boolean"
 BATCH_LOG = (
     "batch_date date, batch_no int, row_count bigint, malformed_count bigint, "
@@ -28,35 +32,61 @@ def scoring_job(
     topic: Topic | None = None,
     trend_path: str | None = None,
     table_name: str | None = None,
-    live_view: bool = False,
+    screens_path: str | None = None,
 ) -> StreamJob:
-    """Score every message once into a Parquet table, and serve the other outputs from there.
+    """Score every message once, and serve all outputs from those rows.
 
-    Undecodable messages are kept as neutral rows of nulls. ``topic`` gets the scored rows as
-    JSON, ``trend_path`` the sliding trend, and with ``live_view`` the console shows them.
-    ``table_name`` puts the table in the catalog, and the trend as ``<table_name>_trend``.
+    Undecodable messages are kept as neutral rows of nulls. The rows are appended to the catalog's
+    table ``table_name``, which is created at ``table_path`` if it is absent, or without a name to
+    that folder. ``topic`` gets them as JSON, and ``trend_path`` their sliding trend, in the catalog
+    as ``<table_name>_trend``. With ``screens_path`` the console shows both, and records its screens there.
     """
     spark = messages.sparkSession
-    table = AppendTable(spark, table_path, SCORED_TABLE)
-    if table_name:
-        register_table(spark, table_name, table_path, SCORED_TABLE)
+    table = open_scored_table(spark, table_path, table_name)
+    trend = trend_path and LiveTrend(spark, trend_path, table_name and f"{table_name}_trend")
+    console = screens_path and Console(spark, screens_path)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        stored = table.append(scorer.with_sentiment(decode_messages(batch).drop("value")), batch_id)
-        if stored is None:
-            return
-        if live_view:
-            stored.show(truncate=False)
-        if table_name:
-            spark.catalog.refreshTable(table_name)
+    def serve(scored: DataFrame, batch_id: int) -> None:
+        table.append_batch(with_event_date(scored), batch_id)
         if topic:
-            topic.publish(encode_scored(stored), batch_id)
+            topic.publish(encode_scored(scored), batch_id)
+        if trend:
+            trend.add(scored, batch_id)
+        if console:
+            console.show(batch_id, scored, trend.read() if trend else None)
+
+    query = _each_scored_batch(messages, scorer, f"{checkpoint}/table", serve, cache=bool(topic or trend or console))
+    return StreamJob(spark, [[query]], table.read)
+
+
+def watch_job(messages: DataFrame, scorer: SentimentModel, output: str, checkpoint: str) -> StreamJob:
+    """Score messages only to show them: after each batch, its first rows and the newest of the whole trend.
+
+    No article is stored or published. The job's result is the record of its screens, in ``<output>/screens``.
+    """
+    spark = messages.sparkSession
+    trend, console = LiveTrend(spark, f"{output}/trend"), Console(spark, f"{output}/screens")
+
+    def show(scored: DataFrame, batch_id: int) -> None:
+        trend.add(scored, batch_id)
+        console.show(batch_id, scored, trend.read())
+
+    return StreamJob(spark, [[_each_scored_batch(messages, scorer, checkpoint, show, cache=True)]], console.read)
+
+
+def _each_scored_batch(
+    messages: DataFrame, scorer: SentimentModel, checkpoint: str, handle: Callable[[DataFrame, int], None], cache: bool
+) -> Output:
+    def score(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        scored = scorer.with_sentiment(decode_messages(batch).drop("value"))
+        with ExitStack() as cleanup:
+            if cache:
+                cleanup.callback(scored.persist().unpersist)
+            handle(scored, batch_id)
 
-    followers = []
-    if trend_path:
-        view = table_name and f"{table_name}_trend"
-        followers = trend_job(table.read_stream(), trend_path, f"{checkpoint}/trend", live_view, view=view).stages[0]
-    return StreamJob(spark, [[each_batch(messages, f"{checkpoint}/table", store)], followers], table.read)
+    return each_batch(messages, checkpoint, score)
 
 
 def message_log_job(messages: DataFrame, output: str, checkpoint: str) -> StreamJob:

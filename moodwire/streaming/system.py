@@ -1,13 +1,16 @@
-"""The whole news system: ingest, scoring and dashboard, chained through two topics."""
+"""Whole systems: ingest, scoring and the dashboard, chained through topics."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from moodwire.operators.feed import Search
+from moodwire.operators.feed import DEFAULT_KEYWORD, DEFAULT_LANGUAGE, Search
 from moodwire.operators.scoring import SentimentModel
+from moodwire.sources.tables import SCORED_COLUMNS
 from moodwire.sources.topics import open_topic
 from moodwire.streaming.dashboard import dashboard_job
+from moodwire.streaming.inbox import subscribe
 from moodwire.streaming.ingest import ingest_job
 from moodwire.streaming.job import StreamJob
 from moodwire.streaming.scoring import scoring_job
@@ -39,8 +42,9 @@ def news_system_job(
     raw = open_topic(spark, f"{broker or output}/{RAW_TOPIC}", topic_options)
     scored = open_topic(spark, f"{broker or output}/{SCORED_TOPIC}", topic_options)
     ingest = ingest_job(payloads, raw, f"{output}/failed_responses", f"{checkpoint}/ingest", search)
+    to_score, to_show = subscribe(raw, f"{checkpoint}/raw-inbox"), subscribe(scored, f"{checkpoint}/scored-inbox")
     scoring = scoring_job(
-        raw.read_stream(),
+        to_score.messages,
         scorer,
         f"{output}/{TABLE}",
         f"{checkpoint}/scoring",
@@ -49,5 +53,29 @@ def news_system_job(
         table_name=table_name,
     )
     panels = table_name and f"{table_name}_panels"
-    dashboard = dashboard_job(scored.read_stream(), f"{output}/dashboard", f"{checkpoint}/dashboard", panels)
-    return ingest.then(scoring).then(dashboard)
+    dashboard = dashboard_job(to_show.messages, f"{output}/dashboard", f"{checkpoint}/dashboard", panels)
+    return ingest.then(to_score.job).then(scoring).then(to_show.job).then(dashboard)
+
+
+def keyword_news_job(
+    payloads: DataFrame,
+    scorer: SentimentModel,
+    output: str,
+    checkpoint: str,
+    table_name: str = TABLE,
+    search: Search = Search(DEFAULT_KEYWORD, DEFAULT_LANGUAGE),
+    broker: str | None = None,
+    topic_options: Mapping[str, str] = {},
+) -> StreamJob:
+    """Follow one search from the feed to a table of the catalog, by way of the raw topic.
+
+    An absent table is created in ``output``. An existing one keeps its place, its columns and its
+    rows, so several searches can fill one table. The job's result is that table, read by plain SQL.
+    """
+    spark = payloads.sparkSession
+    raw = open_topic(spark, f"{broker or output}/{RAW_TOPIC}", topic_options)
+    ingest = ingest_job(payloads, raw, f"{output}/failed_responses", f"{checkpoint}/ingest", search)
+    receiving, messages = subscribe(raw, f"{checkpoint}/raw-inbox")
+    scoring = scoring_job(messages, scorer, f"{output}/{TABLE}", f"{checkpoint}/scoring", table_name=table_name)
+    query = f"SELECT {', '.join(SCORED_COLUMNS)} FROM {table_name}"
+    return replace(ingest.then(receiving).then(scoring), result=lambda: spark.sql(query))

@@ -1,6 +1,6 @@
 """Live trends and alerts on a stream of scored articles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.labels import NEGATIVE, POSITIVE
@@ -9,7 +9,7 @@ from moodwire.functions.times import DAY, HOUR, period_number, period_start
 from moodwire.operators import trends
 from moodwire.operators.keywords import keyword_counts, most_used
 from moodwire.operators.matching import KeywordMatcher
-from moodwire.operators.mood import MOOD_ARTICLES, MOODS, sources_behind, update_moods
+from moodwire.operators.mood import MOOD_ARTICLES, MOODS, numbers_passed, sources_behind, update_moods
 from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.committed import AppendTable, SlicedTable, SnapshotTable
 from moodwire.sources.storage import Folder, broadcast_if_small, materialize
@@ -26,41 +26,46 @@ TOPIC_HOURS = (
 TOP_WORDS = "place int, word string, word_count bigint"
 
 
-def trend_job(
-    articles: DataFrame,
-    output: str,
-    checkpoint: str,
-    live_view: bool = False,
-    scorer: SentimentModel | None = None,
-    view: str | None = None,
-) -> StreamJob:
-    """Keep the whole sliding trend readable, also as the catalog's ``view``.
+class LiveTrend:
+    """The whole sliding trend as a table, which is also the catalog's ``view``.
 
-    With a ``scorer``, each batch is scored first. ``live_view`` prints the newest windows of the
-    whole trend. Late articles always count. The table is the only state: a batch is aggregated by
-    itself and added to the days whose windows it changes.
+    Late articles always count. The table is the only state: a batch is aggregated by itself and
+    added to the days whose windows it changes.
     """
-    table = SlicedTable(articles.sparkSession, output, trends.TREND, view=view)
-    day = period_number(F.col("window_start"), DAY)
-    count, mean = F.col("article_count"), F.col("avg_score")
 
-    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None):
+        self._table = SlicedTable(spark, path, trends.TREND, view=view)
+        self._day = period_number(F.col("window_start"), DAY)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def add(self, scored: DataFrame, batch_id: int) -> None:
+        """Count a batch of scored articles, unless it was counted before."""
+        self._table.upsert(trends.sliding_trend(scored).withColumn("slice", self._day), batch_id, self._add_up)
+
+    def _add_up(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        count, mean = F.col("article_count"), F.col("avg_score")
         scored_count = F.sum(F.when(mean.isNotNull(), count))
         return (
-            stored.withColumn("slice", day)
+            stored.withColumn("slice", self._day)
             .unionByName(changes)
             .groupBy("slice", "window_start", "window_end", "sentiment")
             .agg(F.sum(count).alias("article_count"), (F.sum(count * mean) / scored_count).alias("avg_score"))
         )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes = trends.sliding_trend(scorer.with_sentiment(batch) if scorer else batch)
-        table.upsert(changes.withColumn("slice", day), batch_id, add_up)
-        if live_view:
-            table.read().orderBy(F.desc("window_start"), "sentiment").show(truncate=False)
+
+def trend_job(
+    articles: DataFrame, output: str, checkpoint: str, scorer: SentimentModel | None = None, view: str | None = None
+) -> StreamJob:
+    """Keep a :class:`LiveTrend` of a stream. With a ``scorer``, each batch is scored first."""
+    trend = LiveTrend(articles.sparkSession, output, view)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        trend.add(scorer.with_sentiment(batch) if scorer else batch, batch_id)
 
     needed = articles.select("timestamp", *(["title"] if scorer else ["sentiment", "sentiment_score"]))
-    return StreamJob(articles.sparkSession, [[each_batch(needed, checkpoint, upsert)]], table.read)
+    return StreamJob(articles.sparkSession, [[each_batch(needed, checkpoint, add)]], trend.read)
 
 
 def closed_windows_job(
@@ -129,18 +134,22 @@ def topic_trend_job(scored: DataFrame, topic_keywords: DataFrame, output: str, c
 def source_mood_job(scored: DataFrame, output: str, checkpoint: str) -> StreamJob:
     """Keep each source's mood and label streak in ``<output>/moods``, whatever order batches come in.
 
-    ``<output>/articles`` logs what was counted. It is read only when a batch reaches back behind
-    a source's last number, and that source is then worked out anew, with each article once.
+    ``<output>/articles`` logs what was counted. Rows from behind their source's last number are
+    looked up there by their range of numbers, and dropped if they are replays. Only for a row that
+    is really late is its source worked out anew from the log.
     """
     spark = scored.sparkSession
     table = SnapshotTable(spark, f"{output}/moods", MOODS)
     counted = AppendTable(spark, f"{output}/articles", MOOD_ARTICLES)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        moods = table.read()
+        passed = numbers_passed(moods, batch) if table.next_number() else None
+        if passed:
+            batch = batch.join(counted.read().where(F.col("arrival_seq").between(*passed)), "arrival_seq", "left_anti")
         if (articles := counted.append(batch, batch_id)) is None:
             return
-        moods = table.read()
-        if table.next_number() and not (behind := materialize(sources_behind(moods, articles))).isEmpty():
+        if passed and not (behind := materialize(sources_behind(moods, articles))).isEmpty():
             behind = broadcast_if_small(behind)
             moods = moods.join(behind, "source", "left_anti")
             articles = articles.unionByName(counted.read().join(behind, "source", "left_semi"))
