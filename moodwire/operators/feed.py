@@ -40,12 +40,15 @@ class Search:
         """The article fields that the search reads."""
         return ["title", "description"] * bool(self.keyword) + ["language"] * bool(self.language)
 
-    def select(self, seen: DataFrame) -> DataFrame:
-        if self.language:
-            seen = seen.where(F.col("language") == self.language)
+    def matches(self) -> Column:
+        """Whether the search selects a sighting."""
+        selected = F.col("language") == self.language if self.language else F.lit(True)
         if self.keyword:
-            seen = seen.where(_holds("title", self.keyword) | _holds("description", self.keyword))
-        return seen
+            selected &= _holds("title", self.keyword) | _holds("description", self.keyword)
+        return selected
+
+    def select(self, seen: DataFrame) -> DataFrame:
+        return seen.where(self.matches())
 
 
 def _holds(field: str, keyword: str) -> Column:
@@ -93,6 +96,29 @@ def sightings(responses: DataFrame) -> DataFrame:
 
     The URL becomes ``id``, empty if missing. A missing source is ``unknown``.
     """
+    return (
+        responses.where(F.col("status") == "ok")
+        .select("poll_id", "fetched_at", F.posexplode("articles").alias("article_pos", "article"))
+        .where(F.col("article").isNotNull())
+        .select(*SIGHTING_ORDER, "fetched_at", *_article_columns(responses))
+    )
+
+
+def sightings_and_failures(responses: DataFrame, search: Search) -> DataFrame:
+    """From one pass over decoded responses: the sightings that a search selects, and a row per failure.
+
+    All rows keep their response's columns, of which ``outcome`` tells the two kinds apart.
+    """
+    listed = F.posexplode_outer(F.when(succeeded(), F.col("articles"))).alias("article_pos", "article")
+    return (
+        responses.select("*", listed)
+        .select("*", *_article_columns(responses))
+        .where(~succeeded() | F.col("article").isNotNull() & search.matches())
+        .drop("articles", "article")
+    )
+
+
+def _article_columns(responses: DataFrame) -> list[Column]:
     article = F.col("article")
     converted = {
         "url": F.coalesce(article.url, F.lit("")).alias("id"),
@@ -100,16 +126,7 @@ def sightings(responses: DataFrame) -> DataFrame:
         "published_at": parse_time(article.published_at).alias("published_at"),
     }
     fields = responses.schema["articles"].dataType.elementType.names
-    return (
-        responses.where(F.col("status") == "ok")
-        .select("poll_id", "fetched_at", F.posexplode("articles").alias("article_pos", "article"))
-        .where(article.isNotNull())
-        .select(
-            *SIGHTING_ORDER,
-            "fetched_at",
-            *(converted.get(name, article[name].alias(name)) for name in fields),
-        )
-    )
+    return [converted.get(name, article[name].alias(name)) for name in fields]
 
 
 def earliest(columns: list[str]) -> Column:

@@ -8,22 +8,31 @@ before the shuffle, and emit a group in the batch that creates it.
 import logging
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.text import clean_text
 from moodwire.functions.times import DAY, MICROS_PER_SECOND, micros_between
 from moodwire.operators import feed
 from moodwire.operators.messages import decode_messages, encode_articles, in_sequence
 from moodwire.sources.committed import AppendTable
-from moodwire.sources.storage import BROADCAST_BYTES, estimated_bytes
 from moodwire.sources.tables import ARTICLE_COLUMNS
 from moodwire.sources.topics import Topic
-from moodwire.streaming.job import LARGE_STATE, StreamJob, each_batch
+from moodwire.streaming.job import LARGE_STATE, NO_IDLE_BATCHES, StreamJob, each_batch
 
 log = logging.getLogger(__name__)
 
 FAILURES = "poll_id bigint, fetched_at timestamp, outcome string, message string, body string"
 FRESH_SIGHTINGS = "poll_id bigint, article_pos int, id string, fetched_at timestamp, title string"
+DECODED = (
+    f"{FAILURES}, body_hash bigint, decoded_in bigint, sighting_no bigint, "
+    "id string, title string, description string, source string, has_headline boolean"
+)
+# The most new articles of a batch whose numbers, at 16 bytes each, are sent to every task.
+BROADCAST_SIGHTINGS = 1 << 20
+
+# The order of a batch's sightings. Responses with one poll number go by a hash of their body.
+_PLACE = ("poll_id", "body_hash", "sighting_no")
 
 
 def ingest_job(
@@ -31,38 +40,47 @@ def ingest_job(
 ) -> StreamJob:
     """Publish the first copy of every article that ``search`` selects, and record failed responses.
 
-    URLs are remembered for good, so the state holds them alone and none of the texts. A batch
-    is made of two kinds of rows: the decoded responses, and the ``id`` of each URL that is new.
-    Known URLs are cut before any text is shuffled, unless the new ones are too many to broadcast.
+    The first stage parses each body, once, and stores its sightings in the checkpoint's folder. The
+    second streams only their URLs and places through the state, which remembers them for good. It
+    then numbers the new ones and picks their texts from the stored sightings, a stored batch at a
+    time. So no text is cached or sorted, and none is shuffled unless the new URLs are very many.
     """
     spark = payloads.sparkSession
+    decoded = AppendTable(spark, f"{checkpoint}/decoded", DECODED)
     failures = AppendTable(spark, failures_path, FAILURES)
     failed = F.col("outcome") != "ok"
-    responses = feed.decode_payloads(payloads, "url", "title", "description", "source", *search.fields)
-    responses = responses.withColumn("body", F.when(failed, F.col("body")))
-    new_ids = (
-        search.select(feed.sightings(feed.decode_payloads(payloads, "url", *search.fields)))
-        .withColumn("batch", F.current_timestamp())
-        .groupBy("id")
-        .agg(_all_in_this_batch(F.col("batch")).alias("new"))
-        .where("new")
-        .select("id")
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if failures.append(batch.where(failed), batch_id) is not None:
+    def decode(batch: DataFrame, batch_id: int) -> None:
+        responses = feed.decode_payloads(batch, "url", "title", "description", "source", *search.fields)
+        responses = responses.withColumns({"body_hash": F.xxhash64("body"), "body": F.when(failed, F.col("body"))})
+        marks = {
+            "decoded_in": F.lit(batch_id).cast("long"),
+            "sighting_no": F.monotonically_increasing_id(),
+            "has_headline": clean_text(F.col("title")) != "",
+        }
+        stored = decoded.append(feed.sightings_and_failures(responses, search).withColumns(marks), batch_id)
+        if stored is not None and failures.append(stored.where(failed), batch_id) is not None:
             log.warning("batch %d: some responses failed, see %s", batch_id, failures_path)
-        seen, new = search.select(feed.sightings(batch)), batch.select("id").dropna()
-        if estimated_bytes(batch) <= BROADCAST_BYTES or _bytes_of_ids(new) <= BROADCAST_BYTES:
-            firsts = feed.first_sightings(seen.join(F.broadcast(new), "id", "left_semi"))
-        else:
-            firsts = feed.first_sightings(seen).join(new, "id", "left_semi")
-        articles = feed.with_headline(feed.as_articles(firsts))
-        topic.publish(encode_articles(in_sequence(articles, feed.SIGHTING_ORDER, topic.next_seq())), batch_id)
 
-    both = responses.unionByName(new_ids, allowMissingColumns=True)
-    query = each_batch(both, checkpoint, publish, "update", defaults=LARGE_STATE)
-    return StreamJob(spark, [[query]], lambda: decode_messages(topic.read()).select(*ARTICLE_COLUMNS))
+    def publish(firsts: DataFrame, _: int) -> None:
+        for number, count in sorted(firsts.groupBy("decoded_in").count().collect()):
+            places = _sequenced(firsts.where(F.col("decoded_in") == number), count, topic.next_seq())
+            sightings = places.join(decoded.read_batches([number]), "sighting_no")
+            topic.publish(encode_articles(feed.as_articles(sightings)), number)
+
+    first = F.min(F.struct("decoded_in", *_PLACE, "has_headline")).alias("first")
+    new = (
+        decoded.read_stream()
+        .where(~failed)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("id")
+        .agg(first, _all_in_this_batch(F.col("batch")).alias("new"))
+        .where(F.col("new") & F.col("first.has_headline"))
+        .select("first.*")
+    )
+    decoding = each_batch(payloads, f"{checkpoint}/decoding", decode)
+    publishing = each_batch(new, f"{checkpoint}/urls", publish, "update", defaults=LARGE_STATE)
+    return StreamJob(spark, [[decoding], [publishing]], lambda: decode_messages(topic.read()).select(*ARTICLE_COLUMNS))
 
 
 def expiring_dedup_job(
@@ -99,14 +117,16 @@ def expiring_dedup_job(
     fresh = pairs.where(F.col("new") & was_away).select("id", "first.*")
 
     table = AppendTable(spark, output, FRESH_SIGHTINGS)
-    # Expired URLs are dropped with the next data; a batch just for that would emit nothing.
-    defaults = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    query = each_batch(fresh, checkpoint, table.append, "update", defaults=defaults)
+    query = each_batch(fresh, checkpoint, table.append, "update", defaults={**LARGE_STATE, **NO_IDLE_BATCHES})
     return StreamJob(spark, [[replace(query, has_watermark=True)]], table.read)
 
 
-def _bytes_of_ids(ids: DataFrame) -> int:
-    return ids.agg(F.sum(F.octet_length("id") + 8)).first()[0] or 0
+def _sequenced(firsts: DataFrame, count: int, first_seq: int) -> DataFrame:
+    """Give each of ``count`` sightings its ``arrival_seq``, in one task if they are few enough to broadcast."""
+    if count > BROADCAST_SIGHTINGS:
+        return in_sequence(firsts, _PLACE, first_seq).select("sighting_no", "arrival_seq")
+    number = F.row_number().over(Window.orderBy(*_PLACE)).cast("long") + (first_seq - 1)
+    return F.broadcast(firsts.select("sighting_no", number.alias("arrival_seq")))
 
 
 def _all_in_this_batch(batch_time: Column) -> Column:
