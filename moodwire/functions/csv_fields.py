@@ -37,6 +37,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
+def quote(value: Column) -> Column:
+    """The inverse of :func:`unquote`. Only a value with a comma or a quote is put in quotes."""
+    enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.contains(",") | value.contains('"'), enclosed).otherwise(value)
+
+
 def split_fields(line: Column) -> Column:
     """All field values of a record. An empty line has none."""
     return F.transform(raw_fields(line), unquote)

@@ -1,4 +1,4 @@
-"""Jobs on comment exports: the three reports, and loading into a typed table."""
+"""Jobs on comment exports: preparing them, the three reports, and loading into a typed table."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.operators import exports
+from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.quarantine import Screened, write_screened
 from moodwire.sources.storage import materialize
-from moodwire.sources.text_files import read_key_values, write_key_values
+from moodwire.sources.text_files import read_export_lines, read_key_values, write_export_lines, write_key_values
 
 # The key of the one line that names the most commented trailer.
 TOP_TRAILER_KEY = "Top_Commented_Trailer"
@@ -35,6 +36,15 @@ REPORTS = {
 }
 
 
+def prepare_exports(comments: DataFrame, scorer: SentimentModel, output: str) -> DataFrame:
+    """Clean, score and label raw comments, and write them as the exports that the reports read.
+
+    A rerun replaces the earlier files. Returns the comments as read back from the files' lines.
+    """
+    write_export_lines(exports.export_lines(comments, scorer), exports.HEADER, output)
+    return exports.exported_comments(read_export_lines(comments.sparkSession, output))
+
+
 def write_reports(lines: DataFrame, output: str, names: Sequence[str] = tuple(REPORTS)) -> None:
     """Write each named report to ``<output>/<name>`` as lines of JSON key, tab, JSON value.
 

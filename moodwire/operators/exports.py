@@ -10,16 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.csv_fields import raw_fields, split_fields, unquote, without_line_end
+from moodwire.functions.csv_fields import quote, raw_fields, split_fields, unquote, without_line_end
 from moodwire.functions.evaluation import with_computed
-from moodwire.functions.labels import parse_comment_label
+from moodwire.functions.labels import COMMENT_LABELS, label_of, parse_comment_label
 from moodwire.functions.numbers import round_exact
-from moodwire.functions.text import keywords, strip
-from moodwire.functions.times import parse_time
+from moodwire.functions.text import clean_text, keywords, strip
+from moodwire.functions.times import format_time, parse_time
+from moodwire.operators.scoring import SentimentModel
 
 # The layout of an export, and the first field of its header line.
 FIELDS = ("video_id", "video_title", "posted_at", "comment_text", "processed_comment", "sentiment")
 HEADER_MARK = "video_id"
+HEADER = ",".join(FIELDS)
 USED = "used"
 
 
@@ -96,6 +98,29 @@ def with_records(lines: DataFrame) -> tuple[DataFrame, Record, Record]:
     return split.withColumns(labels), Record(""), Record("flat_")
 
 
+def export_lines(comments: DataFrame, scorer: SentimentModel) -> DataFrame:
+    """One line per raw comment, as ``value``, with its text cleaned and labelled. Nothing is shuffled.
+
+    Null becomes the empty field and a line break a space, so every report reads the comment whole.
+    """
+    fields = {
+        name: F.regexp_replace(F.coalesce(name, F.lit("")), r"[\r\n]", " ")
+        for name in ("video_id", "video_title", "comment_text")
+    }
+    flat = comments.withColumns({**fields, "posted_at": F.coalesce(format_time(F.col("posted_at")), F.lit(""))})
+    cleaned = with_computed(flat, "processed_comment", clean_text(F.col("comment_text")))
+    label = label_of(F.col("score"), scorer.threshold, COMMENT_LABELS).cast("string")
+    line = F.concat_ws(",", *(quote(F.col(name)) for name in FIELDS[:-1]), label)
+    return scorer.with_score(cleaned, "processed_comment", "score").select(line.alias("value"))
+
+
+def exported_comments(lines: DataFrame) -> DataFrame:
+    """The six fields of each line that :func:`export_lines` made, exactly. Header lines are left out."""
+    split = with_computed(lines.where(F.col("value") != HEADER), "fields", raw_fields(F.col("value")))
+    named = split.select(*(field(name).alias(name) for name in FIELDS))
+    return named.withColumn("sentiment", parse_comment_label(F.col("sentiment")))
+
+
 def line_fields(lines: DataFrame) -> DataFrame:
     """Every line's field values and their number."""
     split = lines.select("line_id", split_fields(without_line_end(F.col("value"))).alias("fields"))

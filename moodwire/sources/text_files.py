@@ -1,4 +1,4 @@
-"""Text files: comment exports and feed responses coming in, key/value reports going out."""
+"""Text files: comment exports, feed responses, word lists and key/value reports."""
 
 from collections.abc import Mapping
 
@@ -40,6 +40,15 @@ def number_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_export_lines(lines: DataFrame, header: str, path: str) -> None:
+    """Write each ``value`` as a line, in ``.csv`` files that all start with the header. Replaces earlier output."""
+    # Only the CSV writer repeats a header. With a quote and a separator that no line holds, it leaves lines alone.
+    verbatim = {"sep": "\r", "quote": "\r", "escapeQuotes": False, "comment": "\r", "lineSep": "\n", "emptyValue": ""}
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    with replacing(lines.sparkSession, path) as draft:
+        lines.select(F.col("value").alias(header)).write.options(**verbatim, **untrimmed).csv(draft, header=True)
+
+
 def watch_export_lines(spark: SparkSession, path: str, options: Mapping[str, str] = {}) -> DataFrame:
     """Stream the lines of exports as they land. ``delivery`` is the path that a file came by."""
     return watch_folder(spark, path, "value string", "text", options).select(
