@@ -3,11 +3,13 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.jobs import comment_exports, feed_archive, learning, messages, scored_table
+from moodwire.jobs import comment_exports, feed_archive, learning, messages, repair, retention, scored_table
+from moodwire.jobs.housekeeping import superseded_folders
 from moodwire.operators import bloom, classifier, feed
 from moodwire.operators.full_model import FullModel
 from moodwire.operators.messages import decode_messages
@@ -16,11 +18,14 @@ from moodwire.operators.scoring import Scorer, SentimentModel
 from moodwire.plans import named_queries
 from moodwire.session import create_session
 from moodwire.sources import text_files
+from moodwire.sources.articles import open_scored_table
+from moodwire.sources.plain import ParquetTable
+from moodwire.sources.storage import Folder, scratch_folder
 from moodwire.sources.tables import SCHEMAS, read_folder, replace_table, watch_folder
 from moodwire.sources.topics import Topic, open_topic
-from moodwire.streaming import comments, dashboard, ingest, scoring, trends
+from moodwire.streaming import comments, dashboard, delivery, ingest, scoring, system, trends
+from moodwire.streaming.inbox import subscribe
 from moodwire.streaming.job import StreamJob
-from moodwire.streaming.system import news_system_job
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -59,10 +64,15 @@ OPTIONS = {
     "parquet": {"action": "store_true", "help": "the input is a Parquet table, not raw files"},
     "report": {"action": "append", "choices": list(comment_exports.REPORTS), "help": "default: all"},
     "batch-id": {"type": int, "default": 0, "help": "the batch's number; a used one is skipped"},
+    "buckets": {"type": int, "help": "the number of buckets, if the table is new; size it for growth"},
+    "cut-off": {"type": datetime.fromisoformat, "help": "an ISO-8601 time, before which articles are expired"},
+    "memory": {"help": "how long to recognise a repeated message, such as '7 days'; by default for good"},
     "name": {"required": True, "help": "the query; an unknown name lists them all"},
 }
 _INPUT_OPTIONS = ("input", "lexicon", "keywords", "stored", "model", "filter")
 _STREAM_OPTIONS = ("checkpoint", "once", "interval", "show", "option")
+_TOPIC_OPTIONS = ("memory", *_STREAM_OPTIONS)
+_SHOWN_ROWS = 100
 
 
 class Call:
@@ -72,6 +82,7 @@ class Call:
         self.spark = spark
         self.args = args
         self.options = dict(vars(args).get("option", []))
+        self.receiving: StreamJob | None = None
 
     def table(self, kind: str, path: str | None = None) -> DataFrame:
         return read_folder(self.spark, path or self.args.input, SCHEMAS[kind])
@@ -82,8 +93,17 @@ class Call:
     def topic(self, location: str) -> Topic:
         return open_topic(self.spark, location, self.options)
 
-    def messages(self) -> DataFrame:
-        return self.topic(self.args.input).read_stream()
+    def messages(self, checkpoint: str | None = None) -> DataFrame:
+        inbox = f"{checkpoint or self.args.checkpoint}/inbox"
+        self.receiving, stream = subscribe(self.topic(self.args.input), inbox, self.args.memory)
+        return stream
+
+    def scored_table(self, path: str) -> ParquetTable:
+        """An existing table, by ``--table`` or else by its folder."""
+        name = self.args.table
+        if not (name and self.spark.catalog.tableExists(name)) and not Folder(self.spark, path).exists():
+            raise SystemExit(f"there is no table at {path}")
+        return open_scored_table(self.spark, path, name, numbered=True)
 
     def payloads(self) -> DataFrame:
         if self.args.parquet:
@@ -111,8 +131,9 @@ class Call:
 COMMANDS: dict[str, tuple[Callable[[Call], object], Sequence[str]]] = {}
 
 
-def command(*options: str):
-    """Make a function a command that has ``--input``, ``--output`` and these options."""
+def command(*options: str, output: bool = True):
+    """Make a function a command that has ``--input``, usually ``--output``, and these options."""
+    options = ("input", *["output"] * output, *options)
 
     def register(function: Callable[[Call], object]):
         COMMANDS[function.__name__.strip("_").replace("_", "-")] = function, options
@@ -121,6 +142,12 @@ def command(*options: str):
     return register
 
 
+@command("lexicon", "full-model")
+def _prepare_exports(call: Call):
+    """Clean, score and label a table of raw comments, and write the CSV exports that the reports read."""
+    comment_exports.prepare_exports(call.table("trailer_comments"), call.model(), call.args.output)
+
+
 @command("parquet", "report")
 def _comment_reports(call: Call):
     """From comment exports: the top trailer, mean sentiment per trailer and keyword counts."""
@@ -231,11 +258,38 @@ def _rescore(call: Call):
     scored_table.rescore_table(call.table("scored_articles"), call.model(), call.args.output).show()
 
 
-@command("stored", "lexicon", "full-model")
+@command("stored", "lexicon", "full-model", "table", "buckets")
 def _upsert(call: Call):
     """Score a table of articles and merge it into the table of each URL's current article."""
-    scored_table.start_current_table(call.table("scored_articles", call.args.stored), call.args.output)
-    scored_table.merge_into_current_table(call.table("raw_articles"), call.model(), call.args.output)
+    table = call.args.output, call.args.table
+    scored_table.start_current_table(call.table("scored_articles", call.args.stored), *table, call.args.buckets)
+    scored_table.merge_into_current_table(call.table("raw_articles"), call.model(), *table)
+
+
+@command("cut-off", "table")
+def _expire(call: Call):
+    """Turn the scored table's articles before the cut-off into totals in the output; without one, report both."""
+    table = call.scored_table(call.args.input)
+    if call.args.cut_off:
+        retention.expire_articles(table, call.args.output, call.args.cut_off)
+    else:
+        history = retention.article_history(table, call.args.output)
+        history.orderBy("period", "source", "sentiment").show(_SHOWN_ROWS, truncate=False)
+
+
+@command("stored", "table", "cut-off", "option")
+def _repair_table(call: Call):
+    """Add to the stored table the articles that only the scored topic holds; unusable messages go to the output."""
+    topic, table = call.topic(call.args.input), call.scored_table(call.args.stored)
+    restored, quarantine = repair.repair_table(topic.read(), table, call.args.output, call.args.cut_off)
+    print(f"{restored.count()} articles restored, {quarantine.count()} messages set aside")
+
+
+@command(output=False)
+def _superseded(call: Call):
+    """List, with their bytes, the folders below the input that no reader needs any more. Nothing is removed."""
+    for folder in superseded_folders(Folder(call.spark, call.args.input)):
+        print(f"{folder.size()}\t{folder.uri}")
 
 
 @command("name")
@@ -253,7 +307,7 @@ def _ingest(call: Call):
     return ingest.ingest_job(call.payloads(), call.topic(call.args.topic), *call.locations, call.search)
 
 
-@command("lexicon", "full-model", "topic", "table", "live-view", *_STREAM_OPTIONS)
+@command("lexicon", "full-model", "topic", "table", "live-view", *_TOPIC_OPTIONS)
 def _score(call: Call):
     """Stream the raw topic to the scored table, the scored topic and the trend."""
     output, checkpoint = call.locations
@@ -265,11 +319,18 @@ def _score(call: Call):
         topic=call.topic(call.args.topic),
         trend_path=f"{output}/trend",
         table_name=call.args.table,
-        live_view=call.args.live_view,
+        screens_path=f"{output}/screens" if call.args.live_view else None,
     )
 
 
-@command("table", *_STREAM_OPTIONS)
+@command("lexicon", "full-model", "once", "interval", "option", "memory", output=False)
+def _watch(call: Call):
+    """Print each batch of a raw topic as it is scored, and the whole trend. Nothing outlasts the run."""
+    work = scratch_folder(call.spark, "watch").uri
+    return scoring.watch_job(call.messages(work), call.model(), f"{work}/output", f"{work}/checkpoint")
+
+
+@command("table", *_TOPIC_OPTIONS)
 def _dashboard(call: Call):
     """Stream the scored topic to the dashboard's panels."""
     return dashboard.dashboard_job(call.messages(), *call.locations, view=call.args.table)
@@ -278,7 +339,7 @@ def _dashboard(call: Call):
 @command("parquet", "lexicon", "full-model", "broker", "table", "keyword", "language", *_STREAM_OPTIONS)
 def _news_system(call: Call):
     """Run ingest, scoring and dashboard together."""
-    return news_system_job(
+    return system.news_system_job(
         call.payloads(),
         call.model(),
         *call.locations,
@@ -290,19 +351,42 @@ def _news_system(call: Call):
     )
 
 
-@command(*_STREAM_OPTIONS)
+@command("parquet", "lexicon", "full-model", "broker", "table", "keyword", "language", *_STREAM_OPTIONS)
+def _keyword_news(call: Call):
+    """Follow a keyword (technology) in a language (en) from the feed to a catalog table (news_sentiment)."""
+    return system.keyword_news_job(
+        call.payloads(),
+        call.model(),
+        *call.locations,
+        table_name=call.args.table or system.TABLE,
+        search=feed.Search(call.args.keyword or feed.DEFAULT_KEYWORD, call.args.language or feed.DEFAULT_LANGUAGE),
+        broker=call.args.broker,
+        topic_options=call.options,
+    )
+
+
+@command("lexicon", "full-model", "broker", "table", *_TOPIC_OPTIONS)
+def _deliver(call: Call):
+    """Publish, score, store and count a growing table of articles, each once however often it is delivered."""
+    place = call.args.broker or call.args.output
+    topics = (call.topic(f"{place}/{name}") for name in (system.RAW_TOPIC, system.SCORED_TOPIC))
+    articles = call.stream("raw_articles")
+    return delivery.delivery_job(articles, call.model(), *topics, *call.locations, call.args.table, call.args.memory)
+
+
+@command(*_TOPIC_OPTIONS)
 def _log_messages(call: Call):
     """Stream a raw topic to a table, with a log of what each batch wrote."""
     return scoring.message_log_job(call.messages(), *call.locations)
 
 
-@command(*_STREAM_OPTIONS)
+@command(*_TOPIC_OPTIONS)
 def _recent_articles(call: Call):
     """Keep the scored topic's last fifty articles."""
     return dashboard.recent_articles_job(call.messages(), *call.locations)
 
 
-@command(*_STREAM_OPTIONS)
+@command(*_TOPIC_OPTIONS)
 def _top_keywords(call: Call):
     """Keep the fifty top headline keywords of a topic."""
     return trends.top_keywords_job(decode_messages(call.messages(), "title string"), *call.locations)
@@ -346,11 +430,11 @@ def _topic_trend(call: Call):
     return trends.topic_trend_job(call.stream("scored_articles"), keywords, *call.locations)
 
 
-@command("table", *_STREAM_OPTIONS)
+@command("table", "buckets", *_STREAM_OPTIONS)
 def _trailer_totals(call: Call):
     """Fold comment exports into per-trailer totals as they land."""
     lines = text_files.watch_export_lines(call.spark, call.args.input, call.options)
-    return comments.trailer_totals_job(lines, *call.locations, view=call.args.table)
+    return comments.trailer_totals_job(lines, *call.locations, call.args.buckets, call.args.table)
 
 
 @command(*_STREAM_OPTIONS)
@@ -365,11 +449,11 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, (function, options) in COMMANDS.items():
         sub = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for option in ("input", "output", *options):
+        for option in options:
             sub.add_argument(f"--{option}", **OPTIONS[option])
     args = parser.parse_args(argv)
     for option in _INPUT_OPTIONS:
-        if (location := vars(args).get(option)) and _lies_in(location, args.output):
+        if "output" in args and (location := vars(args).get(option)) and _lies_in(location, args.output):
             parser.error(f"--{option} must not lie inside the output, which a job may replace")
     return args
 
@@ -381,11 +465,13 @@ def _lies_in(location: str, folder: str) -> bool:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out a parsed command. A batch job runs at once; a stream is started as asked."""
     function, _ = COMMANDS[args.command]
-    job = function(Call(spark, args))
+    job = function(call := Call(spark, args))
     if not isinstance(job, StreamJob):
         return
-    if args.show:
-        job.result().show(100, truncate=False)
+    if call.receiving:
+        job = call.receiving.then(job)
+    if vars(args).get("show"):
+        job.result().show(_SHOWN_ROWS, truncate=False)
     elif args.once:
         job.catch_up()
     else:

@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.jobs.comment_exports import REPORTS, load_comments, read_report, write_reports
+from moodwire.jobs.comment_exports import REPORTS, load_comments, prepare_exports, read_report, write_reports
 from moodwire.operators import exports
 from moodwire.operators.multiline import repair_records
+from moodwire.operators.scoring import Scorer
 from moodwire.sources.storage import scratch_folder
 from moodwire.sources.tables import read_table
 
@@ -70,3 +71,10 @@ def comment_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_multiline_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports' records, with comments that span several lines put together again."""
     return repair_records(_lines(spark, data_dir))
+
+
+def comment_export_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, score and label raw comments into CSV exports, and return what their lines hold."""
+    scorer = Scorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    comments = read_table(spark, data_dir, "trailer_comments")
+    return prepare_exports(comments, scorer, scratch_folder(spark, "exports").uri)

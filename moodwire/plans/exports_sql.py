@@ -44,3 +44,15 @@ FROM (SELECT *, 'count' AS job, 2 AS width FROM ({_RECORDS})
       UNION ALL SELECT *, 'keywords', 5 FROM ({_RECORDS})
       UNION ALL SELECT *, 'sentiment', 6 FROM ({_FLAT_RECORDS}))
 GROUP BY ALL"""
+
+_ON_ONE_LINE = ", ".join(
+    f"regexp_replace(coalesce({name}, ''), '[\\r\\n]', ' ', 'g') AS {name}"
+    for name in ("video_id", "video_title", "comment_text")
+)
+
+COMMENT_EXPORT_PREPARATION = f"""
+WITH flat AS (SELECT posted_at, {_ON_ONE_LINE} FROM trailer_comments),
+prepared AS (SELECT *, {sql.cleaned("comment_text")} AS processed_comment FROM flat)
+SELECT video_id, video_title, coalesce(strftime({sql.utc("posted_at")}, '%Y-%m-%dT%H:%M:%S.%f'), '') AS posted_at,
+    comment_text, processed_comment, (score >= 0.05)::INT - (score <= -0.05)::INT AS sentiment
+FROM ({sql.with_score("prepared", "processed_comment")})"""

@@ -92,17 +92,17 @@ def sightings(responses: str = "feed_responses") -> str:
     WHERE a IS NOT NULL"""
 
 
-def first_sightings(responses: str = "feed_responses") -> str:
+def first_sightings(responses: str = "feed_responses", selected: str = "true") -> str:
     return f"""
-    FROM ({sightings(responses)})
+    FROM ({sightings(responses)}) WHERE {selected}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY poll_id, article_pos) = 1"""
 
 
-def published_articles(responses: str = "feed_responses") -> str:
+def published_articles(responses: str = "feed_responses", selected: str = "true") -> str:
     return f"""
     FROM (SELECT id, poll_id, {cleaned("title")} AS title, {cleaned("description")} AS text, source,
               strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') AS timestamp
-          FROM ({first_sightings(responses)}))
+          FROM ({first_sightings(responses, selected)}))
     WHERE title <> ''"""
 
 
@@ -122,7 +122,7 @@ def decoded_messages(table: str) -> str:
     SELECT arrival_seq, {utc("received_at")} AS received_at, doc IS NULL AS malformed,
         doc ->> '$.id' AS id, doc ->> '$.title' AS title, doc ->> '$.text' AS text,
         doc ->> '$.source' AS source, doc ->> '$.timestamp' AS timestamp,
-        coalesce(doc ->> '$.sentiment', 'neutral') AS given_sentiment,
+        doc ->> '$.sentiment' AS given_sentiment,
         CASE WHEN json_type(doc, '$.sentiment_score') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             THEN (doc ->> '$.sentiment_score')::DOUBLE END AS given_score
     FROM (SELECT *, {json_object("body")} AS doc FROM (SELECT *, try(decode(value)) AS body FROM {table}))"""
@@ -132,10 +132,10 @@ def timed(rows: str) -> str:
     return f"FROM (SELECT *, {iso_time('timestamp')} AS event_time FROM {rows}) WHERE event_time IS NOT NULL"
 
 
-def sliding_trend(rows: str) -> str:
+def sliding_trend(rows: str, *keys: str) -> str:
     return f"""
     SELECT date_trunc('minute', event_time) - to_minutes(back) AS window_start,
-        window_start + INTERVAL 5 MINUTE AS window_end, sentiment,
+        window_start + INTERVAL 5 MINUTE AS window_end, {", ".join([*keys, "sentiment"])},
         count(*) AS article_count, avg(sentiment_score::DOUBLE) AS avg_score
     FROM (SELECT *, unnest(range(5)) AS back FROM ({timed(rows)})) GROUP BY ALL"""
 

@@ -21,7 +21,7 @@ from moodwire.streaming import comments, dashboard, ingest, scoring, trends
 from moodwire.streaming.drill import recovery_drill
 from moodwire.streaming.job import StreamJob
 from moodwire.streaming.replay import BATCH_BYTES, replay_by, replay_in_order
-from moodwire.streaming.system import TABLE, news_system_job
+from moodwire.streaming.system import TABLE, keyword_news_job, news_system_job
 
 # Builds a job from its input stream, output location and checkpoint location.
 JobFactory = Callable[[DataFrame, str, str], StreamJob]
@@ -98,15 +98,30 @@ def live_scoring_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     name = _catalog_name()
 
     def build(messages: DataFrame, output: str, checkpoint: str) -> StreamJob:
-        places = {"trend_path": f"{output}/trend", "table_name": name}
-        return scoring.scoring_job(
-            messages, _scorer(spark, data_dir), f"{output}/table", checkpoint, live_view=True, **places
-        )
+        places = {"trend_path": f"{output}/trend", "screens_path": f"{output}/screens", "table_name": name}
+        return scoring.scoring_job(messages, _scorer(spark, data_dir), f"{output}/table", checkpoint, **places)
 
     _in_place(spark, data_dir, "raw_messages", build)
     return spark.table(f"{name}_trend")
 
 
+def live_console_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch raw messages being scored, a batch per day, and return every row that the console showed."""
+    messages = read_table(spark, data_dir, "raw_messages")
+    with replay_by(messages, period_number(F.col("received_at"), DAY)) as replay:
+        screens = replay.feed(scoring.watch_job(replay.stream, _scorer(spark, data_dir), *_locations(spark)))
+    return screens.drop("batch_no")
+
+
+def keyword_news_to_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the default keyword from the feed to a catalog table, and return that table by plain SQL."""
+
+    def build(payloads: DataFrame, output: str, checkpoint: str) -> StreamJob:
+        return keyword_news_job(payloads, _scorer(spark, data_dir), output, checkpoint, _catalog_name())
+
+    return _replay(read_table(spark, data_dir, "feed_payloads"), "poll_id", build)
+
+
 def scoring_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put scoring through a stop and a failed write, and count what its table then holds."""
     messages = read_table(spark, data_dir, "raw_messages")

@@ -8,7 +8,8 @@ _SCORED_RAW_MESSAGES = f"""
     SELECT *, {sql.label("score")} AS sentiment, score::FLOAT AS sentiment_score
     FROM ({sql.with_score("decoded", "title")})"""
 _DASHBOARD_MESSAGES = f"""
-    SELECT *, given_sentiment AS sentiment, row_number() OVER (ORDER BY arrival_seq DESC)::INT AS place
+    SELECT *, coalesce(given_sentiment, 'neutral') AS sentiment,
+        row_number() OVER (ORDER BY arrival_seq DESC)::INT AS place
     FROM ({sql.decoded_messages("scored_messages")}) WHERE NOT malformed"""
 
 FEED_INGEST_STREAM = f"SELECT id, title, text, source, timestamp FROM ({_INGESTED})"
@@ -112,3 +113,24 @@ FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY video_title ORDER BY
 GROUP BY video_title, burst"""
 
 LIVE_SCORING_VIEW_STREAM = SENTIMENT_TREND_STREAM
+
+_SEARCH = "language = 'en' AND (contains(lower(title), 'technology') OR contains(lower(description), 'technology'))"
+
+KEYWORD_NEWS_TO_SQL_STREAM = f"""
+WITH ingested AS ({sql.published_articles(f"({sql.DECODED_PAYLOADS})", _SEARCH)})
+SELECT id, title, text, source, timestamp, {sql.label("score")} AS sentiment, score::FLOAT AS sentiment_score
+FROM ({sql.with_score("ingested", "title")})"""
+
+LIVE_CONSOLE_VIEWS_STREAM = f"""
+WITH scored AS MATERIALIZED (SELECT *, received_at::DATE AS batch_date FROM ({_SCORED_RAW_MESSAGES})),
+so_far AS (
+    SELECT b.batch_date, timestamp, sentiment, sentiment_score
+    FROM (SELECT DISTINCT batch_date FROM scored) b JOIN scored s ON s.batch_date <= b.batch_date)
+SELECT batch_date, 'rows' AS view_name, row_number() OVER (PARTITION BY batch_date ORDER BY arrival_seq)::INT AS place,
+    count(*) OVER (PARTITION BY batch_date) AS total_rows,
+    arrival_seq, id, title, text, source, timestamp, sentiment, sentiment_score
+FROM scored QUALIFY place <= 20
+UNION ALL BY NAME
+SELECT *, 'trend' AS view_name, count(*) OVER (PARTITION BY batch_date) AS total_rows,
+    row_number() OVER (PARTITION BY batch_date ORDER BY window_start DESC, sentiment)::INT AS place
+FROM ({sql.sliding_trend("so_far", "batch_date")}) QUALIFY place <= 20"""
