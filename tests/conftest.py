@@ -1,9 +1,11 @@
 import os
+import shlex
 from collections.abc import Callable, Iterable
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire import cli
 from moodwire.operators.scoring import Scorer
 from moodwire.session import create_session
 from moodwire.sources.tables import SCHEMAS
@@ -69,3 +71,15 @@ def lexicon(frame) -> DataFrame:
 @pytest.fixture(scope="session")
 def scorer(lexicon) -> Scorer:
     return Scorer(lexicon)
+
+
+@pytest.fixture
+def places(tmp_path) -> tuple[str, str]:
+    """A job's output and checkpoint locations."""
+    return str(tmp_path / "output"), str(tmp_path / "checkpoint")
+
+
+@pytest.fixture
+def run(spark) -> Callable[[str], None]:
+    """Carry out a command line."""
+    return lambda line: cli.run(spark, cli.parse(shlex.split(line)))

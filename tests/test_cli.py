@@ -15,11 +15,6 @@ from moodwire.sources.topics import FolderTopic
 from tests.compare import assert_rows, rows_of
 
 
-@pytest.fixture
-def run(spark):
-    return lambda line: cli.run(spark, cli.parse(line.split()))
-
-
 def test_comment_reports_from_a_folder_of_exports(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("v,Alpha,t,x,nice one,1\nv,Alpha\nv,Beta\n")

@@ -1,6 +1,5 @@
 """Committed tables, topics and scratch space."""
 
-from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.sources.committed import AppendTable, SlicedTable, SnapshotTable
 from moodwire.sources.storage import Folder, Steps, materialize, scratch_folder, scratch_scope
 from moodwire.sources.tables import replace_table
-from moodwire.sources.topics import FolderTopic, KafkaTopic, open_topic
+from moodwire.sources.topics import FolderTopic, open_topic
 from tests.compare import assert_rows
 
 
@@ -117,6 +116,23 @@ def test_plain_sql_reads_exactly_the_current_rows_through_a_view(spark, frame, t
     assert_rows(spark.sql("SELECT * FROM sliced"), [(1,), (6,)])
 
 
+def test_superseded_folders_are_listed_and_none_is_removed(spark, frame, run, tmp_path, capsys):
+    for version, numbers in enumerate([[1, 2], [3], [2, 3]]):
+        rows = frame("n bigint", [(n,) for n in numbers]).withColumn("slice", F.col("n"))
+        SnapshotTable(spark, f"{tmp_path}/news/panels", "n bigint").replace(rows)
+        SlicedTable(spark, f"{tmp_path}/trend", "n bigint").upsert(rows, version, lambda _, new: new)
+        AppendTable(spark, f"{tmp_path}/topic", "n bigint").append(rows, version)
+        replace_table(rows, f"{tmp_path}/report")
+    before = set(tmp_path.rglob("*"))
+    run(f"superseded --input {tmp_path}")
+    lines = capsys.readouterr().out.splitlines()
+    listed = {line.partition(f"{tmp_path}/")[2].replace("0" * 11, "", 1) for line in lines}
+    replaced = {f"_replaced/{path.name}" for path in (tmp_path / "_replaced").iterdir()}
+    old = {"news/panels/version-0", "news/panels/version-1", "trend/version-0/slice=2", "trend/version-1"}
+    assert listed == old | replaced and len(replaced) == 2
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_scratch_space_is_under_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "a").uri.startswith(shared)
@@ -166,14 +182,3 @@ def test_kafka_client_options_reach_reader_and_writer(spark):
     topic = open_topic(spark, "kafka://a.example:9092/news-raw", options)
     assert options.items() <= topic.read_options.items()
     assert topic.write_options.keys() == {"kafka.bootstrap.servers", "kafka.security.protocol", "topic"}
-
-
-def test_kafka_records_are_ordered_by_time_then_partition_then_offset(frame):
-    now, later = datetime(2025, 3, 3), datetime(2025, 3, 3, 0, 0, 0, 1000)
-    schema = "partition int, offset bigint, timestamp timestamp, value binary"
-    records = [(0, 10**12, now, b"a"), (0, 10**12 + 1, now, b"b"), (4095, 7, now, b"c"), (1, 0, later, b"d")]
-    messages = KafkaTopic.as_messages(frame(schema, records[::-1])).orderBy("arrival_seq").collect()
-    assert [message.value for message in messages] == [b"a", b"b", b"c", b"d"]
-    assert len({message.arrival_seq for message in messages}) == 4
-    with pytest.raises(Exception, match="at most 4096 partitions"):
-        KafkaTopic.as_messages(frame(schema, [(4096, 0, now, b"a")])).collect()

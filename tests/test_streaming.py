@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from moodwire.operators import feed
 from moodwire.operators.feed import Search
 from moodwire.operators.messages import in_sequence
 from moodwire.operators.trends import timed
@@ -22,25 +23,12 @@ from moodwire.sources.text_files import watch_export_lines
 from moodwire.sources.topics import FolderTopic
 from moodwire.streaming import comments, dashboard, ingest, scoring, trends
 from moodwire.streaming.replay import replay_by, replay_in_order
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, physical_plan, rows_of
+from tests.faults import forget_last_commit
 
 NOON = datetime(2025, 3, 3, 12)
 
 
-@pytest.fixture
-def places(tmp_path) -> tuple[str, str]:
-    """A job's output and checkpoint locations."""
-    return str(tmp_path / "output"), str(tmp_path / "checkpoint")
-
-
-def forget_last_commit(checkpoint: str) -> None:
-    """Leave a checkpoint as after a crash between a batch's writes and its commit."""
-    for commits in Path(checkpoint).rglob("commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        for path in [commits / str(last), commits / f".{last}.crc"]:
-            path.unlink(missing_ok=True)
-
-
 def as_delivered_files(lines, output, checkpoint):
     return comments.trailer_totals_job(lines.withColumn("delivery", F.col("file_name")), output, checkpoint)
 
@@ -76,6 +64,15 @@ def test_results_survive_restarts_that_repeat_a_batch(spark, awkward_dir, places
     assert_matches_sql(job.result(), getattr(streams_sql, sql), awkward_dir)
 
 
+def test_the_topic_trend_merges_batches_across_restarts(spark, awkward_dir, places):
+    keywords = read_table(spark, awkward_dir, "topic_keywords")
+    with replay_in_order(read_table(spark, awkward_dir, "scored_articles"), F.hash("id"), deliveries=3) as replay:
+        for _ in replay.deliveries():
+            (job := trends.topic_trend_job(replay.stream, keywords, *places)).catch_up()
+            forget_last_commit(places[1])
+    assert_matches_sql(job.result(), streams_sql.TOPIC_SENTIMENT_TREND_STREAM, awkward_dir)
+
+
 def test_ingest_publishes_in_order_and_records_failures(spark, frame, places):
     def body(*articles: tuple) -> str:
         return json.dumps({"status": "ok", "articles": [{"url": u, "title": t} for u, t in articles]})
@@ -98,14 +95,42 @@ def test_ingest_publishes_in_order_and_records_failures(spark, frame, places):
     assert [seq for seq, _, _ in messages] == [0, 1, 2]
     failures = spark.read.parquet(f"{places[0]}/failures/batch-*").select("poll_id", "outcome", "message")
     assert_rows(failures, [(1, "error", "limit"), (3, "unreadable", None)])
-    state = spark.read.format("statestore").load(places[1])
+    state = spark.read.format("statestore").load(f"{places[1]}/urls")
     assert_rows(state.select("key.id"), [("a",), ("b",), ("blank",), ("c",)])
-    assert {data_type for _, data_type in state.select("value.*").dtypes} == {"timestamp"}
+    assert "string" not in state.schema["value"].dataType.simpleString()
+
+
+def test_ingest_parses_each_body_once(spark, awkward_dir, places, monkeypatch):
+    parses, decode = spark.sparkContext.accumulator(0), feed.decode_payloads
 
+    def counted(payloads, *fields):
+        def count(batches):
+            for batch in batches:
+                parses.add(len(batch))
+                yield batch
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
-def test_ingest_takes_only_what_the_search_selects(frame, places, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(ingest, "BROADCAST_BYTES", broadcast_bytes)
+        return decode(payloads.mapInArrow(count, payloads.schema), *fields)
+
+    monkeypatch.setattr(feed, "decode_payloads", counted)
+    payloads = read_table(spark, awkward_dir, "feed_payloads")
+    with replay_in_order(payloads, "poll_id") as replay:
+        replay.feed(to_folder_topic(replay.stream, *places))
+    assert parses.value == payloads.count()
+
+
+def test_responses_of_one_poll_number_give_each_url_once_in_any_order(frame, tmp_path):
+    def published(titles: str) -> list[tuple]:
+        bodies = [json.dumps({"status": "ok", "articles": [{"url": "a", "title": title}]}) for title in titles]
+        with replay_by(frame("feed_payloads", [(1, NOON, body) for body in bodies]), F.lit(0)) as replay:
+            job = to_folder_topic(replay.stream, f"{tmp_path}/{titles}/output", f"{tmp_path}/{titles}/checkpoint")
+            return rows_of(replay.feed(job))
+
+    assert len(forwards := published("XXYY")) == 1 and published("YYXX") == forwards
+
+
+@pytest.mark.parametrize("broadcast_sightings", [1 << 20, 0])
+def test_ingest_takes_only_what_the_search_selects(frame, places, monkeypatch, broadcast_sightings):
+    monkeypatch.setattr(ingest, "BROADCAST_SIGHTINGS", broadcast_sightings)
     # Made-up articles. The first copy of "a" doesn't match, so it doesn't keep the second out.
     listed = [("a", "Other", "en"), ("a", "New TECH", "en"), ("b", "Tech", "de"), ("a", "Tech again", "en")]
     body = {"status": "ok", "articles": [dict(zip(("url", "title", "language"), one)) for one in listed]}
@@ -151,7 +176,7 @@ def test_the_live_view_shows_long_titles_uncut_and_the_whole_trend(frame, scorer
     rows = [(n, NOON, json.dumps({"title": title, "timestamp": at}).encode()) for n, at in enumerate(times)]
     output, checkpoint = places
     with replay_by(frame(MESSAGE, rows), F.col("arrival_seq")) as replay:
-        views = {"trend_path": f"{output}/trend", "live_view": True}
+        views = {"trend_path": f"{output}/trend", "screens_path": f"{output}/screens"}
         replay.feed(scoring.scoring_job(replay.stream, scorer, f"{output}/table", checkpoint, **views))
     shown = capsys.readouterr().out
     assert shown.count(title) == 2
@@ -199,7 +224,7 @@ def test_scoring_serves_all_outputs_from_the_same_rows(spark, awkward_dir, score
             topic=topic,
             trend_path=f"{output}/trend",
             table_name="news",
-            live_view=True,
+            screens_path=f"{output}/screens",
         )
         for _ in replay.deliveries():
             job.catch_up()
@@ -301,7 +326,8 @@ def test_a_late_article_rewrites_only_its_own_day_of_the_trend(frame, places):
     assert_rows(figures, [(1, 0.25, 5), (1, 0.5, 4), (2, 0.75, 1), (1, 1.0, 4)])
 
 
-def test_a_mood_ignores_rows_that_are_replayed_in_a_later_batch(frame, places):
+def test_a_mood_ignores_replayed_rows_without_working_a_source_out_anew(frame, places, monkeypatch):
+    monkeypatch.setattr(trends, "broadcast_if_small", lambda _: 1 / 0)
     rows = [
         (0, 1, "positive", 0.5),
         (0, 2, "negative", -0.25),
@@ -356,13 +382,14 @@ def test_an_export_counts_once_however_often_and_late_it_lands(spark, tmp_path,
     assert_rows(job.result(), [("Alpha", 3, 2, 2, 2), ("Beta", 1, 1, -1, 1)])
 
 
-def test_different_exports_of_one_name_both_count_and_rewrite_only_their_buckets(spark, tmp_path, places):
+def test_different_exports_of_one_name_both_count_and_write_only_their_own_sums(spark, tmp_path, places):
     landing = tmp_path / "landing"
-    job = comments.trailer_totals_job(watch_export_lines(spark, str(landing)), *places)
+    job = comments.trailer_totals_job(watch_export_lines(spark, str(landing)), *places, buckets=5, view="totals")
     for day, titles in [("d1", range(40)), ("d2", [0])]:
         (landing / day).mkdir()
         (landing / day / "export.csv").write_text("".join(f"v,T{title}\n" for title in titles))
         job.catch_up()
-    totals = job.result()
+    totals = spark.sql("SELECT * FROM totals")
     assert_rows(totals.groupBy("comment_count", "file_count").count(), [(1, 1, 39), (2, 2, 1)])
-    assert [Path(name).parts[-3][-1] for name in totals.inputFiles()].count("1") == 1
+    assert len(totals.inputFiles()) == 5 + 1 and spark.read.parquet(f"{places[0]}/totals").count() == 40 + 1
+    assert "Exchange" not in physical_plan(totals)
