@@ -1,5 +1,7 @@
 """Standard wordings of common licences and their notices, as pairs of a label and a text."""
 
+from importlib.resources import files
+
 # Names whose mere mention labels a text.
 PHRASES = (
     ("mit", "MIT License"),
@@ -56,6 +58,41 @@ _UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the a
 _UNLICENSE_DISCLAIMER = _MIT_DISCLAIMER.replace(" OR COPYRIGHT HOLDERS", "")
 _UNLICENSE_LINK = "For more information, please refer to <https://unlicense.org/>"
 
+# The Creative Commons licences, by their abbreviation and their name.
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_CREATIVE_COMMONS_NOTICES = (
+    "Licensed under CC {0} 4.0.",
+    "Licensed under a Creative Commons {1} 4.0 International License.",
+)
+
+# The GNU licences, which have their notices in common.
+_GNU = (
+    ("gpl", "GNU General Public License"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("agpl", "GNU Affero General Public License"),
+)
+_GNU_NOTICES = (
+    "Licensed under the {0}.",
+    """This program is free software: you can redistribute it and/or modify it under the terms of the
+    {0} as published by the Free Software Foundation, either version 3 of the
+    License, or (at your option) any later version. This program is distributed in the hope that it
+    will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
+    FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details.""",
+)
+
+# The long licences as their stewards publish them, each in a file named for its label and version.
+LONG_LICENSES = tuple(
+    (file.name.partition("-")[0], file.read_text("utf-8"))
+    for file in sorted((files(__package__) / "license_files").iterdir(), key=lambda file: file.name)
+)
+
 TEMPLATES = (
     ("mit", "Released under the MIT License."),
     ("mit", _MIT),
@@ -69,15 +106,7 @@ TEMPLATES = (
         WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
         language governing permissions and limitations under the License.""",
     ),
-    ("gpl", "Licensed under the GNU General Public License."),
-    (
-        "gpl",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the
-        GNU General Public License as published by the Free Software Foundation, either version 3 of the
-        License, or (at your option) any later version. This program is distributed in the hope that it
-        will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
-        FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
-    ),
+    *((label, notice.format(name)) for label, name in _GNU for notice in _GNU_NOTICES),
     ("bsd", _BSD),
     ("isc", _ISC),
     (
@@ -86,12 +115,12 @@ TEMPLATES = (
         the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ),
     ("unlicense", _UNLICENSE),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *(
+        (f"cc-{short.lower()}", notice.format(short, name))
+        for short, name in _CREATIVE_COMMONS
+        for notice in _CREATIVE_COMMONS_NOTICES
+    ),
+    ("cc0", "CC0 1.0 Universal"),
     ("all-rights-reserved", "All rights reserved."),
     ("mit", f"{_MIT} {_MIT_DISCLAIMER}"),
     ("isc", f"{_ISC} {_ISC_DISCLAIMER}"),
@@ -99,4 +128,5 @@ TEMPLATES = (
     ("bsd-3-clause", f"{_BSD} 3. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("bsd-4-clause", f"{_BSD} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("unlicense", f"{_UNLICENSE} {_UNLICENSE_DEDICATION} {_UNLICENSE_DISCLAIMER} {_UNLICENSE_LINK}"),
+    *LONG_LICENSES,
 )

@@ -3,7 +3,8 @@
 Texts stream through one suffix automaton of all templates. Wherever the matching statistics
 reach a minimum length, there is a match with some place in a template. Matches that follow
 each other in both text and template are chained across small gaps, such as a holder's name,
-and a chain that covers enough of its template is reported as a span.
+and a chain that is similar enough to its template is reported as a span. Missing and inserted
+words both count against it, since one word can turn a permissive licence into a restrictive one.
 """
 
 from collections import defaultdict
@@ -24,8 +25,12 @@ from moodwire.llm.words import NOT_ALPHANUMERIC, look_up, split
 _SCHEMA = (
     "n_words bigint, mentions array<struct<label: string, word: bigint>>, "
     "spans array<struct<label: string, first_word: bigint, last_word: bigint, "
-    "template: int, template_first: int, template_last: int, coverage: double>>"
+    "template: int, template_first: int, template_last: int, coverage: double, similarity: double, score: double>>"
 )
+# A template of fewer words is a notice, which must occur exactly.
+_NOTICE_WORDS = 20
+# The shortest whole licences have about this many words. Fewer matched words are weaker evidence.
+_LICENSE_WORDS = 100
 
 
 class Match(NamedTuple):
@@ -45,6 +50,10 @@ class Match(NamedTuple):
 
 
 class Span(NamedTuple):
+    """``coverage`` is the template's share of matched words. ``similarity`` also counts the words that the
+    text has in between, and ``score`` is the similarity, lowered for a span that is shorter than a licence.
+    """
+
     label: str
     first_word: int
     last_word: int
@@ -52,13 +61,15 @@ class Span(NamedTuple):
     template_first: int
     template_last: int
     coverage: float
+    similarity: float
+    score: float
 
 
 class LicenseScanner:
     """An automaton over ``templates`` and ``phrases``, both pairs of a label and a text.
 
     A match has at least ``min_match`` words, a chain skips at most ``max_gap`` words at a time,
-    and a span covers at least ``min_coverage`` of its template. Phrases must occur whole.
+    and a span has at least ``min_similarity`` to its template. Phrases and short notices must occur whole.
     """
 
     def __init__(
@@ -67,9 +78,9 @@ class LicenseScanner:
         phrases: Sequence[tuple[str, str]] = PHRASES,
         min_match: int = 3,
         max_gap: int = 12,
-        min_coverage: float = 0.7,
+        min_similarity: float = 0.7,
     ):
-        self.min_match, self.max_gap, self.min_coverage = min_match, max_gap, min_coverage
+        self.min_match, self.max_gap, self.min_similarity = min_match, max_gap, min_similarity
         words, offsets = _words(pa.array([text for _, text in (*templates, *phrases)], pa.string()))
         self.vocabulary = words.unique()
         tokens = look_up(words, self.vocabulary).tolist()
@@ -112,9 +123,12 @@ class LicenseScanner:
         return np.diff(offsets), mentions, [self._spans(found) if found else [] for found in seeds]
 
     def _spans(self, seeds: list[tuple[int, int]]) -> list[Span]:
-        """Of chains that overlap in the text, the one that explains most words best is kept."""
+        """Of chains that overlap in the text, the one that explains most words best is kept.
+
+        Among equally good ones that is the first by label, and then by place.
+        """
         spans = [span for template, matches in self._matches(seeds).items() for span in self._chains(template, matches)]
-        spans.sort(key=lambda span: (-span.coverage**2 * self.templates[span.template][1], span))
+        spans.sort(key=lambda span: (-span.similarity**2 * self.templates[span.template][1], span))
         kept, taken = [], set()
         for span in spans:
             words = range(span.first_word, span.last_word + 1)
@@ -138,7 +152,7 @@ class LicenseScanner:
         return matches
 
     def _chains(self, template: int, matches: list[Match]) -> list[Span]:
-        """The best chain that ends in each match, where it covers enough of the template."""
+        """The best chain that ends in each match, where it is similar enough to the template."""
         label, size = self.templates[template]
         chains: list[tuple[int, Match, Match]] = []
         spans = []
@@ -147,13 +161,17 @@ class LicenseScanner:
             covered, first = match.length, match
             for earlier, opening, last in chains:
                 gaps = (match.start - last.stop, match.template_start - last.template_stop)
-                added = match.length + min(*gaps, 0)
-                if added > 0 and gaps[1] <= self.max_gap and earlier + added > covered:
+                # Words that overlap the last match on one side are left out, and so skipped on the other.
+                overlap = -min(*gaps, 0)
+                added = match.length - overlap
+                if added > 0 and max(gaps) + overlap <= self.max_gap and earlier + added > covered:
                     covered, first = earlier + added, opening
             chains.append((covered, first, match))
-            if covered >= self.min_coverage * size:
+            similarity = covered / (size + match.stop - first.start - covered)
+            if similarity >= (self.min_similarity if size >= _NOTICE_WORDS else 1):
                 in_text, in_template = (first.start, match.stop - 1), (first.template_start, match.template_stop - 1)
-                spans.append(Span(label, *in_text, template, *in_template, covered / size))
+                score = similarity * min(covered / _LICENSE_WORDS, 1)
+                spans.append(Span(label, *in_text, template, *in_template, covered / size, similarity, score))
         return spans
 
 
@@ -162,6 +180,7 @@ def with_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
 
     Adds ``n_words``; ``mentions``, the label and first word of every phrase found; ``spans``,
     the covered templates; and ``licenses``, the sorted labels of both. Words count from 0.
+    Of overlapping spans the best stays, and of equally good ones the first by label and place.
     A null or blank text has no words and empty lists. Repeated rows are scanned one by one,
     and columns of the new names are replaced.
     """

@@ -74,7 +74,7 @@ def markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence names that each document mentions, and the templates that it covers.
 
-    ``score`` is the best coverage of a template, or 0.
+    ``score`` is that of the best span, or 0. Only a whole licence reaches 1.
     """
     return licenses.with_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -84,7 +84,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("mentions.word").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("mentions.label")), ",").alias("base_labels"),
         F.array_join("licenses", ",").alias("labels"),
-        F.coalesce(F.array_max("spans.coverage"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
         F.size("spans").cast("long").alias("n_spans"),
     )
 

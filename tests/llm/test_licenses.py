@@ -1,3 +1,4 @@
+import itertools
 import re
 
 import pyarrow as pa
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodwire.llm.automaton import SuffixAutomaton
-from moodwire.llm.license_texts import PHRASES, TEMPLATES
+from moodwire.llm.license_texts import LONG_LICENSES, PHRASES, TEMPLATES
 from moodwire.llm.licenses import LicenseScanner, with_licenses
 from tests.compare import assert_rows
 from tests.llm.samples import DOCUMENT, ODD_ROWS, prose
@@ -51,7 +52,7 @@ def test_every_place_of_every_phrase_is_found(texts):
 def test_each_template_is_found_as_itself_amid_other_text():
     for number, (label, text) in enumerate(TEMPLATES):
         last, found = len(words(text)) - 1, spans(f"{prose(1, 40)} {text.upper()} {prose(2, 40)}")
-        assert found == [(label, 40, 40 + last, number, 0, last, 1.0)]
+        assert found == [(label, 40, 40 + last, number, 0, last, 1.0, 1.0, min((last + 1) / 100, 1))]
 
 
 def test_matches_are_chained_across_edits_but_not_across_long_gaps_or_out_of_order():
@@ -88,3 +89,50 @@ def test_a_whole_short_licence_is_one_span_up_to_its_last_word(label, ending):
     text = wording.replace("the copyright holder ", "acme widgets ltd ")
     (span,) = spans(f"{prose(1, 40)} {text} {prose(2, 40)}")
     assert (span.label, span.first_word, span.last_word) == (label, 40, 39 + len(words(text)))
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", ["cc-by-nd"]),
+        ("Licensed under CC BY-NC-SA 4.0", ["cc-by-nc-sa"]),
+        ("Licensed under a Creative Commons Attribution-Unheard 4.0 International License.", []),
+        ("Licensed under the GNU Lesser General Public License.", ["lgpl"]),
+        ("He was released under the MIT amnesty.", []),
+    ],
+)
+def test_a_notice_with_another_word_is_another_licence_or_none(text, labels):
+    assert [span.label for span in spans(text)] == labels
+    assert all(span.score < 0.2 for span in spans(text))
+
+
+@pytest.mark.parametrize(("label", "text"), LONG_LICENSES, ids=[label for label, _ in LONG_LICENSES])
+def test_a_long_licence_with_scattered_edits_is_one_span(label, text):
+    edited = ["acme" if place % 97 == 50 else word for place, word in enumerate(words(text))]
+    (span,) = spans(" ".join(edited))
+    assert span.label == label and 0.95 < span.score == span.similarity < span.coverage
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.tuples(st.integers(0, 24), st.integers(1, 8)), max_size=7))
+def test_the_best_chain_covers_as_much_as_the_best_choice_of_matches(cuttings):
+    """The template is the words 0 to 19, and the text is made of stretches of those and of five others."""
+    text, gap = [word for start, length in cuttings for word in range(start, min(start + length, 25))], 4
+    diagonals = itertools.groupby(enumerate(text), lambda pair: pair[1] - pair[0])
+    stretches = [[(place, word) for place, word in pairs if word < 20] for _, pairs in diagonals]
+    matches = [pairs for pairs in stretches if len(pairs) >= 3]
+
+    def aligned_words(chosen: tuple) -> int:
+        alignment = list(chosen[0])
+        for match in chosen[1:]:
+            rest = [(place, word) for place, word in match if word > alignment[-1][1]]
+            if not rest or max(new - old for new, old in zip(rest[0], alignment[-1])) > gap + 1:
+                return 0
+            alignment += rest
+        return len(alignment)
+
+    choices = (chosen for count in range(len(matches)) for chosen in itertools.combinations(matches, count + 1))
+    scanner = LicenseScanner([("made-up", " ".join(map(str, range(20))))], [], max_gap=gap, min_similarity=0)
+    scanner._spans = lambda seeds: scanner._chains(0, scanner._matches(seeds)[0])
+    chains = scanner.scan(pa.array([" ".join(map(str, text))]))[2][0]
+    assert round(20 * max((span.coverage for span in chains), default=0)) == max(map(aligned_words, choices), default=0)
