@@ -37,22 +37,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes, cut by language, length and lines.
+    """Each document's place in 16 shards of nearly equal bytes, cut by its text's length, lines and script.
 
-    Copies of a text agree in all three, so they stay together unless the balance needs them apart.
+    All three follow from the text, so copies stay together unless the balance needs them apart.
     The k-d tree is built for one shard count, so ``grown_shard`` is null.
     """
     text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + 1
     described = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        "lang",
-        "n_chars",
+        (size / (F.length(text) + 1)).alias("bytes_per_char"),
         (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))).alias("line_breaks"),
-        (F.octet_length(text).cast("long") + 1).alias("size"),
+        size.alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     )
     sharded = sharding.assign_shards(
-        described, F.col("size"), ["lang", "n_chars", "line_breaks"], shards=SHARDS, group=F.col("text_crc32")
+        described, F.col("size"), ["bytes_per_char", "size", "line_breaks"], shards=SHARDS, group=F.col("text_crc32")
     )
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
