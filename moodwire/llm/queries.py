@@ -16,6 +16,7 @@ from moodwire.llm import (
     quality,
     search,
     sharding,
+    urls,
     warc,
 )
 from moodwire.llm.tables import read_table
@@ -26,6 +27,14 @@ SHARDS = 16
 VECTOR_SCALE = 256
 QUERY_STRIDE = 50
 NEIGHBOURS = 5
+# The rules of the URL filter: a verdict, a host and the start of a path.
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com", "/"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +124,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict by the rule that fits it, or else by a model of the pages that the rules decide."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = urls.with_url_verdict(pages, urls.train_url_model(urls.labelled_by_rules(pages, URL_RULES)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model learned from two thirds of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the corpus queries whose whole result SQL can state."""
+"""DuckDB SQL for the corpus queries whose result SQL can state."""
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
@@ -60,3 +60,20 @@ WITH vectors AS (
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+# The part of the URL filter's result that its rules fix.
+URL_RULE_VERDICTS = """
+WITH parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), rules(rule_host, rule_path) AS (
+    VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'), ('net', '/es/'), ('net', '/fr/')
+)
+SELECT page_id, host, path,
+       (SELECT arg_max(rule_host || rule_path, length(rule_host || rule_path)) FROM rules
+        WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)) AS rule
+FROM parts
+"""

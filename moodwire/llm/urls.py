@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.evaluation import array_literal
+from moodwire.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
@@ -59,6 +60,17 @@ def path_of(url: Column) -> Column:
     return _part(url, 2)
 
 
+def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule], max_rows: int = 4000) -> DataFrame:
+    """A small table of ``url`` and ``blocked`` to learn from where nobody has labelled any: the rules' own verdicts.
+
+    It holds at most ``max_rows`` distinct URLs that a rule fits, chosen by their hash.
+    """
+    url = F.col("url")
+    blocked = _fitting_rule(host_of(url), path_of(url), rules)["verdict"] == BLOCK
+    decided = pages.select(url, blocked.alias("blocked")).dropna()
+    return materialize(decided.distinct().orderBy(F.xxhash64(url), url).limit(max_rows))
+
+
 def train_url_model(labelled: DataFrame, buckets: int = 1 << 14, l2: float = 0.02, steps: int = 30) -> UrlModel:
     """Fit on all rows of ``url`` and the boolean ``blocked``.
 
@@ -90,6 +102,16 @@ def with_url_verdict(
     of the new names are replaced.
     """
     host, path = F.col("host"), F.col("path")
+    rule = _fitting_rule(host, path, rules)
+    learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
+    return (
+        pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+        .withColumns({"rule": rule["name"], "block_probability": model.block_probability(host, path)})
+        .withColumn("verdict", F.coalesce(rule["verdict"], learned))
+    )
+
+
+def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
@@ -97,13 +119,7 @@ def with_url_verdict(
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    rule = F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-    learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return (
-        pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-        .withColumns({"rule": rule["name"], "block_probability": model.block_probability(host, path)})
-        .withColumn("verdict", F.coalesce(rule["verdict"], learned))
-    )
+    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
 def _part(url: Column, group: int) -> Column:

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from moodwire.llm import queries, queries_sql
-from tests.llm.samples import assert_matches_sql
+from moodwire.llm.tables import SCHEMAS
+from tests.llm.samples import assert_matches_sql, prose
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,20 @@ def test_archived_pages_match_their_sql(spark, sample_dir, table):
     assert_matches_sql(queries.archived_pages(spark, sample_dir), queries_sql.ARCHIVED_PAGES, pages=table("pages"))
 
 
+def test_url_rules_match_their_sql(spark, sample_dir, table):
+    judged = queries.url_verdicts(spark, sample_dir).select("page_id", "host", "path", "rule")
+    assert_matches_sql(judged, queries_sql.URL_RULE_VERDICTS, pages=table("pages"))
+
+
+def test_equal_texts_share_a_shard_whatever_their_other_columns(spark, frame, tmp_path):
+    texts = [None, *(prose(seed, 5 + seed % 40) for seed in range(3000))]
+    rows = [(key, text, "en", None, len(text or "")) for key, text in enumerate(texts)]
+    rows += [(-1 - key, text, [None, "de"][key % 2], "other", 0) for key, text in enumerate(texts[:100])]
+    frame(SCHEMAS["documents"], rows).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = queries.balanced_shards(spark, str(tmp_path)).toArrow().to_pandas()
+    assert placed.groupby("text_crc32").shard.nunique().max() == 1
+
+
 def test_quality_verdicts_follow_the_labels(result, table):
     judged = result(queries.quality_verdicts).merge(table("labels").to_pandas(), on="doc_id").query("not base_failed")
     assert (judged.kept == (judged.quality == 1)).mean() > 0.97

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from moodwire.llm.urls import ALLOW, BLOCK, Rule, train_url_model, with_url_verdict
+from moodwire.llm.urls import ALLOW, BLOCK, Rule, labelled_by_rules, train_url_model, with_url_verdict
 from moodwire.sources.storage import materialize
 from tests.compare import assert_rows
 from tests.llm.samples import prose
@@ -51,3 +52,24 @@ def test_the_longest_fitting_rule_decides_on_odd_urls(frame):
 
 def test_no_pages_give_no_verdicts(frame, model):
     assert with_url_verdict(frame("url string", []), model, RULES).isEmpty()
+
+
+def test_probabilities_equal_those_of_the_fitted_spark_model(frame, monkeypatch):
+    expected, fit = [], LogisticRegression.fit
+
+    def fit_and_predict(estimator, vectors):
+        fitted = fit(estimator, vectors)
+        expected.extend(row.probability[1] for row in fitted.transform(vectors).collect())
+        return fitted
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit_and_predict)
+    labelled = frame(LABELLED, made_up_urls(range(40))).coalesce(1)
+    judged = with_url_verdict(labelled, train_url_model(labelled))
+    assert [row.block_probability for row in judged.collect()] == pytest.approx(expected, abs=1e-4)
+
+
+def test_rules_label_a_bounded_number_of_distinct_urls(frame):
+    urls = [f"http://example.com/{part}/{page}" for part in ("en", "de") for page in range(5)]
+    pages = frame("url string", [(url,) for url in [*urls, *urls[:1] * 30, None, "http://example.org/"]])
+    assert_rows(labelled_by_rules(pages, RULES), [(url, "/en/" in url) for url in urls])
+    assert labelled_by_rules(pages, RULES, max_rows=4).distinct().count() == 4
