@@ -7,13 +7,13 @@ one from every word on, so it doesn't depend on where passages are cut. A candid
 keeps most of an excerpt's words in order, by their longest common subsequence, or if it keeps
 a good part of them and the item's answer stands nearby. Case and punctuation are ignored.
 
-Items of very few words, and those in scripts without spaces, are searched for by their whole text.
+In scripts without spaces, pairs of neighbouring characters serve as words. Items of very few words
+are searched for whole.
 """
 
 import math
-import re
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import bytes_of, list_array, ranges
+from moodwire.llm.arrays import list_array, ranges
 from moodwire.llm.latent import PASSAGE_WORDS, LatentSpace, Terms, fit_latent_space, normalized_words
 from moodwire.llm.runs import RunFinder
 from moodwire.llm.tasks import annotate, valid_text
@@ -35,10 +35,6 @@ _COSINES_AT_ONCE = 1 << 17
 _MASK_SLOTS = 1021
 _ANSWER_BYTES = 8 * PASSAGE_WORDS
 _STRIDE = PASSAGE_WORDS // 2
-# Thai, Lao, Tibetan, Myanmar, Khmer, and the scripts and marks of Chinese and Japanese.
-_UNSPACED = re.compile(
-    r"[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]"
-)
 
 
 @dataclass(frozen=True)
@@ -50,7 +46,7 @@ class Criteria:
     half as long again, and never fewer than ``min_common_words``. For an item without an answer,
     ``unanswered_share`` is enough alone, and most of its ``closing_words``, in order, stand for one.
     A shorter item must occur whole. One that has neither ``min_item_words`` nor ``min_item_chars``
-    would be found in any text by chance, so it only counts for a text that consists of it.
+    may stand in any text by chance, so it is a leak only for a text that consists of it.
     """
 
     min_cosine_share: float = 0.35
@@ -63,6 +59,12 @@ class Criteria:
     min_item_chars: int = 12
 
 
+class Item(NamedTuple):
+    item_id: int | None
+    terms: list[int]
+    answer: list[int]
+
+
 class Passage(NamedTuple):
     """``terms`` are searched for. ``context`` holds all excerpts that lie nearer to them than to another passage."""
 
@@ -185,37 +187,30 @@ class BenchmarkIndex:
 
 
 class LiteralIndex:
-    """Items that are matched by their whole normalised text. No latent search is involved, so cosines are 0."""
-
-    def __init__(self, items: list[tuple[int | None, str, str]], criteria: Criteria):
-        self.whole: dict[str, list[tuple]] = {}
-        runs = []
-        for item_id, text, answer in items:
-            if len(text) >= criteria.min_item_chars:
-                runs.append((np.frombuffer(text.encode(), np.uint8), (item_id, text, answer)))
-            else:
-                self.whole.setdefault(text, []).append((item_id, text, answer))
-        self.runs = RunFinder(runs, np.uint8)
+    """Items of too few words for a passage, which must occur whole. No latent search is involved, so cosines are 0."""
+
+    def __init__(self, terms: Terms, items: list[Item], criteria: Criteria):
+        self.terms = terms
+        sizes = pc.utf8_length(terms.vocabulary.cast(pa.large_string())).to_numpy() + 1
+        telling = [bool(sizes[item.terms].sum() > criteria.min_item_chars) for item in items]
+        self.runs = RunFinder(((item.terms, (item, sure)) for item, sure in zip(items, telling)), np.int32)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the first place of every item that it holds."""
-        plain = _normalized_texts(texts)
-        encoded, found = plain.to_pylist(), [{} for _ in range(len(texts))]
-        hits = [(row, 0, item) for row, text in enumerate(encoded) for item in self.whole.get(text.decode(), ())]
-        for row, start, (item_id, item, answer) in chain(hits, self.runs.find(*bytes_of(plain))):
-            text, stop = encoded[row], start + len(item.encode())
-            if item_id in found[row]:
-                continue
-            # A character has at most four bytes.
-            before, after = text[max(start - 4, 0) : start], text[stop : stop + 4]
-            if _apart(before.decode(errors="ignore"), item) and _apart(item, after.decode(errors="ignore")):
-                nearby = text[max(start - _ANSWER_BYTES, 0) : stop + len(answer.encode()) + _ANSWER_BYTES]
-                found[row][item_id] = {
-                    "item_id": item_id,
-                    "first_word": text.count(b" ", 0, start),
+        (terms, offsets), found = self.terms.of(texts), [{} for _ in range(len(texts))]
+        for row, start, (item, telling) in self.runs.find(terms, offsets):
+            text = terms[offsets[row] : offsets[row + 1]]
+            by_chance = not telling and len(text) > len(item.terms)
+            if (item.item_id, by_chance) not in found[row]:
+                reach = len(item.answer) + PASSAGE_WORDS
+                nearby = text[max(start - reach, 0) : start + len(item.terms) + reach]
+                found[row][item.item_id, by_chance] = {
+                    "item_id": item.item_id,
+                    "first_word": start,
                     "cosine": 0.0,
                     "lcs_share": 1.0,
-                    "answer_found": not answer or _mentions(nearby.decode(errors="ignore"), answer),
+                    "answer_found": not item.answer or _contains(nearby, item.answer),
+                    "by_chance": by_chance,
                 }
         return [list(items.values()) for items in found]
 
@@ -225,6 +220,9 @@ def with_contamination(
 ) -> DataFrame:
     """Add ``leaks``, the evidence for each item that a whole ``text`` holds, and ``contaminated``.
 
+    An item's evidence is that of the longest common subsequence, then of the highest cosine, then
+    the earliest. ``short_hits`` lists the items that the text holds, but that are too short to count.
+
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where it gives no answer,
     an item's closing words stand for it, as in a cloze task, and fewer words in order are enough
     alone. It is searched in blocks of about ``block_bytes``, so that tasks never hold more, whatever
@@ -237,14 +235,14 @@ def with_contamination(
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text"), answer.alias("answer"))
     blocks, texts, steps = item_blocks(items, block_bytes), docs.select(valid_text("text")), Steps()
-    searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    searched = docs.withColumns({"leaks": F.array().cast(_LEAKS), "short_hits": F.array().cast("array<bigint>")})
     for block in blocks:
         in_order = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
-        indexes = build_index(texts, in_order, rank, criteria), build_literal_index(in_order, criteria)
-        if any(indexes):
-            searched = _search(searched, list(filter(None, indexes)))
+        if indexes := build_indexes(texts, in_order, rank, criteria):
+            searched = _search(searched, indexes)
             searched = searched if block is blocks[-1] else steps.store(searched)
-    return searched.withColumns({"leaks": F.array_sort("leaks"), "contaminated": F.size("leaks") > 0})
+    in_order = {name: F.array_sort(name) for name in ("leaks", "short_hits")}
+    return searched.withColumns({**in_order, "contaminated": F.size("leaks") > 0})
 
 
 def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -255,34 +253,23 @@ def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [distinct.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == block) for block in range(count)]
 
 
-def build_index(texts: DataFrame, items: pa.Table, rank: int, criteria: Criteria) -> BenchmarkIndex | None:
-    """Index a block of items in the latent space that they span with the corpus. None if it has no passage."""
-    questions, answers = items["text"].combine_chunks(), items["answer"].combine_chunks()
+def build_indexes(texts: DataFrame, block: pa.Table, rank: int, criteria: Criteria) -> list:
+    """Index a block's short items by their words, and the others in the latent space that they span with the corpus."""
+    questions, answers = block["text"].combine_chunks(), block["answer"].combine_chunks()
     terms = Terms(normalized_words(pa.concat_arrays([questions, answers]))[0].unique())
     numbered = (list_array(*terms.of(column)).to_pylist() for column in (questions, answers))
-    passages = []
-    for item_id, item, answer in zip(items["item_id"].to_pylist(), *numbered):
-        if len(item) >= criteria.min_item_words:
-            closing = item[-criteria.closing_words :]
-            passages += [Passage(item_id, *cut, len(item), answer, closing) for cut in _cuts(item)]
-    if not passages:
-        return None
-    rows = np.array([sorted(one.terms) + [terms.padding] * (PASSAGE_WORDS - len(one.terms)) for one in passages])
-    return BenchmarkIndex(fit_latent_space(texts, terms, rows, rank), passages, rows, criteria)
-
-
-def build_literal_index(items: pa.Table, criteria: Criteria) -> LiteralIndex | None:
-    """Index the items that have too few words for a passage, or no spaces to tell them by. None if there is none."""
-    texts, answers = (
-        _normalized_texts(items[name].combine_chunks()).cast(pa.large_string()).to_pylist()
-        for name in ("text", "answer")
-    )
-    literal = [
-        (item_id, text, answer)
-        for item_id, text, answer in zip(items["item_id"].to_pylist(), texts, answers)
-        if text and (text.count(" ") + 1 < criteria.min_item_words or _UNSPACED.search(text))
-    ]
-    return LiteralIndex(literal, criteria) if literal else None
+    passages, short = [], []
+    for item in map(Item, block["item_id"].to_pylist(), *numbered):
+        if len(item.terms) >= criteria.min_item_words:
+            details = len(item.terms), item.answer, item.terms[-criteria.closing_words :]
+            passages += [Passage(item.item_id, *cut, *details) for cut in _cuts(item.terms)]
+        elif item.terms:
+            short.append(item)
+    indexes = [LiteralIndex(terms, short, criteria)] if short else []
+    if passages:
+        rows = np.array([sorted(one.terms) + [terms.padding] * (PASSAGE_WORDS - len(one.terms)) for one in passages])
+        indexes.append(BenchmarkIndex(fit_latent_space(texts, terms, rows, rank), passages, rows, criteria))
+    return indexes
 
 
 def tightest_match(pattern: list[int], text: list[int], needed: int) -> tuple[int, int]:
@@ -337,33 +324,21 @@ def _holds_most(text: np.ndarray, words: list[int]) -> bool:
     return tightest_match(words, text.tolist(), most)[0] >= most
 
 
-def _normalized_texts(texts: pa.Array) -> pa.Array:
-    """The bytes of each text's normalised words, with one space between them."""
-    words, offsets = normalized_words(texts)
-    lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), words.cast(pa.large_binary()))
-    return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
-
-
-def _apart(left: str, right: str) -> bool:
-    """Whether a word may end between two texts."""
-    seam = left[-1:] + right[:1]
-    return len(seam) < 2 or not seam.isalnum() or bool(_UNSPACED.search(seam))
-
-
-def _mentions(text: str, phrase: str) -> bool:
-    places = (match.span() for match in re.finditer(re.escape(phrase), text))
-    return any(_apart(text[:start], phrase) and _apart(phrase, text[stop:]) for start, stop in places)
-
-
-def _strongest(leaks: list[dict]) -> list[dict]:
+def _strongest(hits: list[dict]) -> list[dict]:
     """One leak per item id, whose texts may lie in several blocks."""
-    ranked = sorted(leaks, key=lambda leak: (leak["lcs_share"], leak["cosine"]))
+    leaks = (hit for hit in hits if not hit.get("by_chance"))
+    ranked = sorted(leaks, key=lambda leak: (leak["lcs_share"], leak["cosine"], -leak["first_word"]))
     return list({leak["item_id"]: leak for leak in ranked}.values())
 
 
 def _search(docs: DataFrame, indexes: list[BenchmarkIndex | LiteralIndex]) -> DataFrame:
-    def extend(texts: pa.Array, earlier: pa.Array) -> list[list]:
-        found = zip(earlier.to_pylist(), *(index.leaks(texts) for index in indexes))
-        return [[_strongest(sum(leaks, [])) for leaks in found]]
-
-    return annotate(docs, [valid_text("text"), F.col("leaks")], extend, f"leaks {_LEAKS}")
+    def extend(texts: pa.Array, leaks: pa.Array, short_hits: pa.Array) -> list[list]:
+        found = [sum(hits, []) for hits in zip(leaks.to_pylist(), *(index.leaks(texts) for index in indexes))]
+        short = [
+            list({*earlier, *(hit["item_id"] for hit in hits if hit.get("by_chance"))})
+            for earlier, hits in zip(short_hits.to_pylist(), found)
+        ]
+        return [list(map(_strongest, found)), short]
+
+    inputs = [valid_text("text"), F.col("leaks"), F.col("short_hits")]
+    return annotate(docs, inputs, extend, f"leaks {_LEAKS}, short_hits array<bigint>")

@@ -19,14 +19,24 @@ from moodwire.llm.words import NOT_ALPHANUMERIC, look_up, split
 PASSAGE_WORDS = 32
 
 # Typographic marks outside ASCII. They separate words, as their plain forms do.
-_TYPOGRAPHY = r"[\x{A0}¡«»¿\x{2000}-\x{206F}]"
+_TYPOGRAPHY = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{3011}！（），．：；？]"
+# Scripts without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, and those of Chinese and Japanese.
+_UNSPACED = r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF00}-\x{FFEF}\x{20000}-\x{3FFFF}]"
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 64
 
 
 def normalized_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The runs of letters and digits, in lower case, and each text's offsets."""
-    plain = pc.replace_substring_regex(texts, _TYPOGRAPHY, " ") if _has_typography(texts) else texts
+    """The runs of letters and digits, in lower case, and each text's offsets.
+
+    In a script without spaces, every two neighbouring characters are a word.
+    """
+    plain = pc.replace_substring_regex(texts, _TYPOGRAPHY, " ") if _has_any(texts, b"\xc2\xe2\xe3\xef") else texts
+    if _has_any(plain, bytes(range(0xE0, 0xF1))):
+        # Writing each character twice, with a space between, leaves the pairs and a lone one at either end.
+        plain = pc.replace_substring_regex(plain, f"{_UNSPACED}{{2,}}", "\x01\\0\x02")
+        plain = pc.replace_substring_regex(plain, _UNSPACED, r"\0 \0")
+        plain = pc.replace_substring_regex(plain, f"\x01{_UNSPACED}|{_UNSPACED}\x02", " ")
     return split(pc.utf8_lower(plain), NOT_ALPHANUMERIC)
 
 
@@ -126,10 +136,10 @@ def fit_latent_space(
     return LatentSpace(terms, idf, _with_blank_rows(singular[:, :rank]))
 
 
-def _has_typography(texts: pa.Array) -> bool:
-    """A quick test for the bytes that such marks start with, to spare most batches the regex."""
+def _has_any(texts: pa.Array, first_bytes: bytes) -> bool:
+    """A quick test for the bytes that some characters start with, to spare most batches a regex."""
     raw = bytes_of(texts)[0].tobytes()
-    return b"\xc2" in raw or b"\xe2" in raw
+    return any(byte in raw for byte in first_bytes)
 
 
 def _with_blank_rows(vectors: np.ndarray) -> np.ndarray:

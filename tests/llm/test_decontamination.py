@@ -147,7 +147,7 @@ def test_the_benchmark_is_read_with_its_answers_if_it_has_any(spark, frame, tmp_
 
 
 @pytest.mark.parametrize("passages", [[], ITEMS[:3]])
-def test_short_and_unspaced_items_are_found_by_their_whole_text(frame, passages):
+def test_short_items_are_found_whole_and_unspaced_ones_also_when_edited(frame, passages):
     # The questions and texts are made up for the test.
     unspaced = "下列哪一条河流经过这座城市的北部并且最终流入大海"
     items = [(201, "Define oxidative phosphorylation.", "ATP"), (202, unspaced, None), (203, "Why not?", None)]
@@ -160,11 +160,14 @@ def test_short_and_unspaced_items_are_found_by_their_whole_text(frame, passages)
         "redefine oxidative phosphorylation",
         "define oxidative",
         "phosphorylation",
-        unspaced[:-1],
+        unspaced[::-1],
         None,
+        f"题目：{unspaced.replace('北', '南')}。",
     ]
     searched = with_contamination(frame(DOCUMENT, list(enumerate(texts))), frame(BENCHMARK, items + passages))
     assert_rows(
         searched.where("contaminated").select("doc_id", "leaks.item_id", "leaks.first_word", "leaks.answer_found"),
-        [(0, [201], [0], [False]), (1, [201], [1], [True]), (2, [202], [0], [True]), (3, [203], [0], [True])],
+        [(0, [201], [0], [False]), (1, [201], [1], [True]), (2, [202], [6], [True]), (3, [203], [0], [True])]
+        + [(10, [202], [1], [True])],
     )
+    assert_rows(searched.where("size(short_hits) > 0").select("doc_id", "short_hits"), [(4, [203])])
