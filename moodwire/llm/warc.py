@@ -118,7 +118,7 @@ def read_records(selected: DataFrame, path: str, max_gap: int = 1 << 16, max_rea
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, folder = pyarrow.fs.FileSystem.from_uri(archives)
+        filesystem, folder = _file_system(archives)
         entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
         for name, members in coalesce_ranges(entries, max_gap, max_read):
             start, stop = members[0][0], max(offset + length for offset, length in members)
@@ -185,11 +185,16 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, _, value in pairs}
 
 
+def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a URI of Spark's, which has schemes of its own for S3."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def _write_file(
     archives: str, rows: Iterator[dict], date: str, file_bytes: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Write rows to a new archive until it is full, and yield their index entries."""
-    filesystem, folder = pyarrow.fs.FileSystem.from_uri(archives)
+    filesystem, folder = _file_system(archives)
     name, entries = f"pages-{uuid.uuid4().hex}.warc.gz", []
     info = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(name), "WARC-Date": date, "WARC-Filename": name}
     with filesystem.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as archive:

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ PLANTED = [
     {500: CLEAN[100], 501: CLEAN[102] + " more"},
     {600: f"{prose(1, 50)} {ITEM} {prose(2, 50)}"},
 ]
+# The ids of the odd rows that each stage keeps. None of those rows is prose of twenty words.
+ODD_ROWS_KEPT = {
+    "language": [4, 6, 7, 7, 8, None],
+    "quality": [],
+    "near_duplicates": list({key for key, _ in ODD_ROWS}),
+    "decontamination": [key for key, _ in ODD_ROWS],
+    "tokenization": [key for key, _ in ODD_ROWS],
+}
 
 
 def write_tables(frame, folder, **tables) -> str:
@@ -47,9 +57,10 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, corpus_dir)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows(spark, corpus_dir, odd_docs, name, stage):
-    result = stage(spark, odd_docs, corpus_dir)
-    assert len(result.collect()) <= len(ODD_ROWS)
+def test_each_stage_takes_odd_rows_and_keeps_a_clean_one_among_them(spark, corpus_dir, odd_docs, name, stage):
+    clean = odd_docs.limit(1).withColumns({"doc_id": F.lit(100), "text": F.lit(CLEAN[100])})
+    result = stage(spark, odd_docs.union(clean), corpus_dir)
+    assert Counter(row.doc_id for row in result.collect()) == Counter([*ODD_ROWS_KEPT[name], 100])
     assert name == "tokenization" or result.dtypes == odd_docs.dtypes
 
 
