@@ -19,21 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import binary_array, bytes_of, list_array, offsets_of, run_sums
+from moodwire.llm.arrays import binary_array, bytes_of, list_array, run_sums
 from moodwire.llm.diagonals import group_ends
-from moodwire.llm.encoders import Encoder, encode_texts, id_type
+from moodwire.llm.encoders import Encoder, TextEncoder, id_type
 from moodwire.llm.tasks import annotate, slices
 from moodwire.sources.storage import materialize
 
 PACKED = ("ids_a", "ids_b", "closes_a", "closes_b")
 # The most id pairs whose counts are sent to every task, at 17 bytes each.
 HEAD_PAIRS = 1 << 20
-
-# The larger a slice, the more of its words are repeats that need no encoding.
-_ENCODING_BYTES = 16 << 20
-_ALIGNING_BYTES = 1 << 19
+# Aligned rows are several times as large as their texts. These settings keep Spark's batches of them small.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+
+# The slices in which a task works: of texts, and of one side's packed ids.
+_TEXT_BYTES = 1 << 20
+_ID_BYTES = 1 << 19
+# What follows an id in the notation: within a side, after side A, after side B, and at the text's end.
+_MARKS = (",", "|", ";", "")
 # The counts that a task gathers before it sends them on.
-_PENDING_COUNTS = 1 << 21
+_PENDING_COUNTS = 1 << 20
 
 
 class _Side(NamedTuple):
@@ -61,27 +65,29 @@ class TokenAligner:
     a: Encoder
     b: Encoder
 
-    def align(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def align(self, docs: DataFrame, text: str = "text", notation: bool = False) -> DataFrame:
         """Add the packed columns, and the counts ``n_a``, ``n_b`` and ``n_groups``, for a space and the whole text.
 
-        A text has no tokens if it is null or empty, or if either side's tokens don't spell its exact
-        bytes. Encoding is the costly part, so store the result if several steps are to read it.
+        With ``notation``, a column of that name spells the groups like ``a1,a2|b1;a3|b2,b3``. A text has
+        no tokens, and an empty notation, if it is null or empty, or if either side's tokens don't spell
+        its exact bytes. Encoding is the costly part, so store the result if several steps are to read it.
         """
-        encoders, lengths = (self.a, self.b), (self.a.lengths, self.b.lengths)
+        encoder, lengths = TextEncoder([self.a, self.b]), (self.a.lengths, self.b.lengths)
+        size = max(map(len, lengths)) * notation
+        numerals = pa.array([f"{token}{mark}" for token in range(size) for mark in _MARKS], pa.binary())
 
-        def align_slice(*packed: pa.Array) -> list[pa.Array]:
-            (_, ends_a, firsts_a), (_, ends_b, firsts_b) = map(_unpack_ids, packed, lengths)
+        def align_texts(texts: pa.Array) -> list:
+            packed = encoder.encode(texts)
+            (ids_a, ends_a, firsts_a), (ids_b, ends_b, firsts_b) = map(_unpack_ids, packed, lengths)
             closes_a, closes_b = group_ends(ends_a, ends_b)
-            counts = np.diff(firsts_a), np.diff(firsts_b), run_sums(closes_a, firsts_a)
-            return [binary_array(closes_a, firsts_a), binary_array(closes_b, firsts_b), *map(pa.array, counts)]
-
-        def encode_and_align(texts: pa.Array) -> list[pa.Array]:
-            ids_a, ids_b = encode_texts(texts, encoders)
-            parts = [align_slice(ids_a[part], ids_b[part]) for part in slices(ids_a, _ALIGNING_BYTES)]
-            return [ids_a, ids_b, *map(pa.concat_arrays, zip(*parts))]
+            a, b = _Side(ids_a, ends_a, closes_a, firsts_a), _Side(ids_b, ends_b, closes_b, firsts_b)
+            columns = [*packed, binary_array(closes_a, firsts_a), binary_array(closes_b, firsts_b)]
+            columns += [np.diff(firsts_a), np.diff(firsts_b), run_sums(closes_a, firsts_a)]
+            return [*columns, _notation(a, b, numerals)] if notation else columns
 
-        schema = ", ".join([*(f"{name} binary" for name in PACKED), "n_a bigint, n_b bigint, n_groups bigint"])
-        return annotate(docs, [F.col(text).cast("binary")], encode_and_align, schema, _ENCODING_BYTES)
+        fields = [*(f"{name} binary" for name in PACKED), "n_a bigint, n_b bigint, n_groups bigint"]
+        schema = ", ".join(fields + ["notation string"] * notation)
+        return annotate(docs, [F.col(text).cast("binary")], align_texts, schema, _TEXT_BYTES)
 
     def with_groups(self, aligned: DataFrame) -> DataFrame:
         """Add ``groups``: for each, the ids ``a`` and ``b``, and the byte offset at which it ``stops``."""
@@ -94,26 +100,6 @@ class TokenAligner:
 
         return self._annotate(aligned, listed, "groups array<struct<a: array<int>, b: array<int>, stops: bigint>>")
 
-    def with_notation(self, aligned: DataFrame) -> DataFrame:
-        """Add ``notation``, the groups as text like ``a1,a2|b1;a3|b2,b3``. It is empty without tokens."""
-        size = max(len(self.a.spellings), len(self.b.spellings))
-        marks = (",", "|", ";", "")
-        spelled = aligned.sparkSession.sparkContext.broadcast(
-            pa.array([f"{token}{mark}" for token in range(size) for mark in marks], pa.binary())
-        )
-
-        def written(a: _Side, b: _Side) -> list[pa.Array]:
-            codes_a, codes_b = (side.ids.astype(np.int32) * len(marks) for side in (a, b))
-            codes_a += a.closes * np.int32(marks.index("|"))
-            codes_b += b.closes * np.int32(marks.index(";"))
-            codes_b[np.unique(b.firsts)[1:] - 1] += marks.index("") - marks.index(";")
-            codes = _alternate(codes_a, a.groups, codes_b, b.groups)
-            data, offsets = bytes_of(spelled.value.take(codes))
-            return [binary_array(data, offsets[a.firsts + b.firsts])]
-
-        noted = self._annotate(aligned, written, "notation binary")
-        return noted.withColumn("notation", F.col("notation").cast("string"))
-
     def link_counts(self, aligned: DataFrame) -> DataFrame:
         """Each linked ``id_a`` and ``id_b`` with its ``count``, and whether that is the ``best`` of its ``id_b``.
 
@@ -130,7 +116,7 @@ class TokenAligner:
                 return totals.rename_columns({"count_sum": "count"}).select(["pair", "count"]).to_batches()
 
             for batch in batches:
-                for part in slices(batch[0], _ALIGNING_BYTES):
+                for part in slices(batch[0], _ID_BYTES):
                     pairs, _ = _links(*unpack(*batch[part].columns), size)
                     pending.append(pa.table(list(np.unique(pairs, return_counts=True)), ["pair", "count"]))
                     if sum(map(len, pending)) > _PENDING_COUNTS:
@@ -186,7 +172,7 @@ class TokenAligner:
 
     def _annotate(self, aligned: DataFrame, compute: Callable[[_Side, _Side], list], schema: str) -> DataFrame:
         unpack, inputs = self._unpacker(), list(map(F.col, PACKED))
-        return annotate(aligned, inputs, lambda *packed: compute(*unpack(*packed)), schema, _ALIGNING_BYTES)
+        return annotate(aligned, inputs, lambda *packed: compute(*unpack(*packed)), schema, _ID_BYTES)
 
 
 def _unpack_ids(packed: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -195,6 +181,16 @@ def _unpack_ids(packed: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, ...]
     return ids, np.cumsum(lengths.take(ids), dtype=np.uint32), offsets // kind.itemsize
 
 
+def _notation(a: _Side, b: _Side, numerals: pa.Array) -> pa.Array:
+    """Each text's groups, put together from ``numerals``: every id followed by every mark."""
+    codes_a, codes_b = (side.ids.astype(np.int32) * len(_MARKS) for side in (a, b))
+    codes_a += a.closes * np.int32(_MARKS.index("|"))
+    codes_b += b.closes * np.int32(_MARKS.index(";"))
+    codes_b[np.unique(b.firsts)[1:] - 1] += _MARKS.index("") - _MARKS.index(";")
+    data, offsets = bytes_of(numerals.take(_alternate(codes_a, a.groups, codes_b, b.groups)))
+    return binary_array(data, offsets[a.firsts + b.firsts])
+
+
 def _links(a: _Side, b: _Side, size_b: int) -> tuple[np.ndarray, np.ndarray]:
     """The id pair of every link as one number, and each text's first link.
 

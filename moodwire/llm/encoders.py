@@ -14,6 +14,7 @@ import tokenizers
 from moodwire.llm.arrays import binary_array, bytes_of, offsets_of, run_sums
 from moodwire.llm.pieces import DEFAULT_MODEL
 from moodwire.llm.tasks import slices
+from moodwire.llm.words import look_up
 
 DEFAULT_BYTE_BPE = "byte_bpe_50k.json"
 
@@ -24,6 +25,7 @@ _SPACE = ord(" ")
 _WORD_END = re.compile(rb"[\x21-\x7e] ")
 # A tokenizer's result takes some hundred bytes per token, so it gets this much text at a time.
 _CALL_BYTES = 1 << 17
+_MEMORY_BYTES = 20 << 20
 
 
 @dataclass(frozen=True)
@@ -83,18 +85,36 @@ def load_sentencepiece(path: str | None = None) -> Encoder:
     return Encoder(encode, pa.array(spellings, pa.large_binary()), not any(map(_WORD_END.search, spellings)))
 
 
-def encode_texts(texts: pa.Array, encoders: Sequence[Encoder]) -> list[pa.Array]:
-    """Per encoder, the packed ids of a space followed by each text. Each distinct word is encoded once.
-
-    A text has no ids on any side if it is null or empty, or if some encoder's tokens don't spell its bytes.
-    """
-    words, firsts = _words(texts, all(encoder.by_word for encoder in encoders))
-    distinct = words.dictionary_encode()
-    packed, faithful = zip(*(_encode_each(distinct.dictionary, encoder) for encoder in encoders))
-    uses, counts = distinct.indices.to_numpy(), np.diff(firsts)
-    spoiled = run_sums(~np.all(faithful, axis=0)[uses], firsts) > 0
-    uses, firsts = uses[np.repeat(~spoiled, counts)], offsets_of(counts * ~spoiled)
-    return [_joined(ids.take(uses), firsts) for ids in packed]
+class TextEncoder:
+    """Encodes texts under several tokenizers. It remembers words up to ``memory_bytes``, so most are encoded once."""
+
+    def __init__(self, encoders: Sequence[Encoder], memory_bytes: int = _MEMORY_BYTES):
+        self._encoders = encoders
+        self._memory_bytes = memory_bytes
+        self._known = self._entries(pa.array([], pa.large_binary()))
+
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """Per tokenizer, the packed ids of a space followed by each text.
+
+        A text has no ids on any side if it is null or empty, or if some side's tokens don't spell its bytes.
+        """
+        words, firsts = _words(texts, all(encoder.by_word for encoder in self._encoders))
+        distinct = words.dictionary_encode()
+        places = look_up(distinct.dictionary, self._known["word"]).copy()
+        new = np.flatnonzero(places == len(self._known))
+        places[new] += np.arange(len(new))
+        entries = pa.concat_batches([self._known, self._entries(distinct.dictionary.take(new))])
+        if entries.nbytes <= self._memory_bytes:
+            self._known = entries
+        uses, counts = places[distinct.indices.to_numpy()], np.diff(firsts)
+        whole = run_sums(entries["spelled"].to_numpy(zero_copy_only=False)[uses], firsts) == counts
+        uses, firsts = uses[np.repeat(whole, counts)], offsets_of(counts * whole)
+        return [_joined(ids.take(uses), firsts) for ids in entries.columns[2:]]
+
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        packed, spelled = zip(*(_encode_each(words, encoder) for encoder in self._encoders))
+        names = ["word", "spelled", *map(str, range(len(packed)))]
+        return pa.record_batch([words, np.all(spelled, axis=0), *packed], names)
 
 
 def _words(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:

@@ -20,6 +20,7 @@ from moodwire.llm import (
     warc,
 )
 from moodwire.llm.tables import read_table
+from moodwire.session import overridden
 from moodwire.sources.storage import materialize, scratch_folder
 
 SHARDS = 16
@@ -141,11 +142,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual its links are."""
     aligner = alignment.TokenAligner(encoders.load_byte_bpe(), encoders.load_sentencepiece())
-    aligned = materialize(aligner.align(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    noted = aligner.align(read_table(spark, data_dir, "documents").select("doc_id", "text"), notation=True)
     digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
-    digested = aligner.with_notation(aligned).withColumn("groups_sha256", digest).drop("notation")
-    supported = aligner.with_link_support(digested, aligner.link_counts(aligned))
-    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    with overridden(spark, alignment.SMALL_BATCHES):
+        aligned = materialize(noted.withColumn("groups_sha256", digest).drop("text", "notation"))
+        supported = aligner.with_link_support(aligned, aligner.link_counts(aligned))
+        return materialize(supported.select("doc_id", *figures, "groups_sha256"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,15 @@ import tokenizers
 
 from moodwire.llm import diagonals, queries
 from moodwire.llm.alignment import TokenAligner
-from moodwire.llm.encoders import DEFAULT_BYTE_BPE, encode_texts, load_byte_bpe, load_sentencepiece
+from moodwire.llm.encoders import DEFAULT_BYTE_BPE, TextEncoder, load_byte_bpe, load_sentencepiece
 from moodwire.llm.pieces import DEFAULT_MODEL
 from moodwire.sources.storage import materialize
 from tests.compare import assert_rows
 from tests.llm.samples import DOCUMENT, ODD_ROWS, prose
 
 # Parts of made-up texts at which tokenizers tend to differ.
-AWKWARD = [" ", " ", "  ", "\n", "\t", "\xa0", "　", "a", "the", "'s", "'", "1", "2024", ".", "é", "漢", "🙂", "\x00"]
-AWKWARD += ["<s>", "<|endoftext|>", "<0x41>", "�", "\x85", "\x1c", "-" * 9]
+AWKWARD = [" ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "a", "the", "'s", "'", "1", "2024", ".", "é", "漢", "🙂"]
+AWKWARD += ["\x00", "<s>", "<|endoftext|>", "<0x41>", "�", "\x85", "\x1c", "-" * 9]
 
 
 @pytest.fixture(scope="module")
@@ -107,20 +107,23 @@ def test_a_stretch_takes_few_probes_and_hides_no_group_that_keeps_the_shift(monk
     assert len(windows) < 40
 
 
-@pytest.mark.parametrize("by_word", [True, False])
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(aligner, plain_ids, by_word):
+@pytest.mark.parametrize(("by_word", "memory_bytes"), [(True, 1 << 20), (True, 100_000), (False, 0)])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(aligner, plain_ids, by_word, memory_bytes):
     draw = random.Random(0)
     texts = ["".join(draw.choices(AWKWARD, k=draw.randrange(12))) for _ in range(3000)] + [None, "a ▁ b"]
     assert aligner.a.by_word and aligner.b.by_word
-    packed = encode_texts(pa.array(texts), [replace(aligner.a, by_word=by_word), aligner.b])
-    ids = [[np.frombuffer(one, "<u2").tolist() for one in side.to_pylist()] for side in packed]
-    assert list(zip(*ids)) == list(map(plain_ids, texts))
+    encoder = TextEncoder([replace(aligner.a, by_word=by_word), aligner.b], memory_bytes)
+    for part in (texts[:500], texts[400:2000], [], [None], texts[1900:], texts[-1:]):
+        packed = encoder.encode(pa.array(part, pa.string()))
+        ids = [[np.frombuffer(one, "<u2").tolist() for one in side.to_pylist()] for side in packed]
+        assert list(zip(*ids)) == list(map(plain_ids, part))
 
 
 @pytest.mark.parametrize("head_pairs", [1 << 20, 50, 0])
 def test_odd_rows_match_a_byte_by_byte_alignment_whatever_is_joined(aligner, plain_report, odd_docs, head_pairs):
-    aligned = materialize(aligner.align(odd_docs.withColumnsRenamed({"leaks": "n_best", "spans": "pair"})))
-    found = aligner.with_link_support(aligner.with_notation(aligned), aligner.link_counts(aligned), head_pairs)
+    docs = odd_docs.withColumnsRenamed({"leaks": "n_best", "spans": "pair"})
+    aligned = materialize(aligner.align(docs, notation=True))
+    found = aligner.with_link_support(aligned, aligner.link_counts(aligned), head_pairs)
     figures = found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "notation")
     assert_rows(figures, plain_report(ODD_ROWS))
     assert_rows(found.select("row", "pair", "`with.dot`").distinct(), [("extra",) * 3])
