@@ -5,100 +5,94 @@ emit symbols. Every word that training saw at least eight times is a symbol of i
 word shares a symbol with the words that end alike, and takes its part of that symbol by its exact
 corpus count plus one. So the model is a proper distribution over an unbounded vocabulary.
 
-Counts stay in a table. Its head, with all words that are symbols, goes to the tasks, and the
-remaining words, none of which is hot, get theirs by a join. Words are identified by 64-bit hashes.
+Counts and emissions stay in a table. Only its head, a bounded number of the most frequent words,
+goes to the tasks. The other words, none of which is hot, get theirs by a join. While Baum-Welch
+finds the states, those words are tied to their endings; its last pass unties them, and an aggregate
+adds up each word's own expected counts. Words are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import binary_array, bytes_of, list_array, offsets_of, run_sums, sum_by_key
+from moodwire.llm.arrays import bytes_of, list_array, mix, run_sums, sum_by_key
 from moodwire.llm.markov import HiddenMarkovModel, reestimate
-from moodwire.llm.tasks import annotate, slices, sum_matrices
+from moodwire.llm.tasks import slices, sum_matrices
 from moodwire.llm.words import Words, words_of
-from moodwire.sources.storage import materialize
+from moodwire.sources.storage import Steps, materialize
 
 # A word's key is its hash. The lowest bits are replaced by the class of its last two bytes.
-_ENDINGS = 251
+ENDINGS = 251
 _ENDING_BITS = 8
-_MIN_SYMBOL_COUNT = 8
-_SYMBOL_BYTES_PER_SLICE = 16 << 20
+# No word has this ending, so keys with it can stand for the rows of the head's counts.
+_NO_WORD = (1 << _ENDING_BITS) - 1
+# The endings and the head are numbered in 16 bits.
+HEAD_WORDS = (1 << 16) - ENDINGS
+MIN_SYMBOL_COUNT = 8
+
+# Texts are encoded in chunks, each of which asks for a word outside the head only once.
+_CHUNK_BYTES = 8 << 20
+_CHUNK = "symbols binary, offsets binary, places binary, keys array<bigint>"
 # The counts that a task gathers before it sends them on.
 _PENDING_COUNTS = 1 << 21
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The head of the vocabulary, most frequent first, and the add-one mass of every symbol."""
-
-    keys: pd.Index
-    counts: np.ndarray
-    own_symbols: int
-    masses: np.ndarray
-
-    def encode(self, texts: pa.Array) -> tuple:
-        """Per text: its symbols, its tokens, its known head words, their log counts, and the rest."""
-        words = _tokens(texts)
-        keys = _keys(words)
-        places = self.keys.get_indexer(keys)
-        own = (places >= 0) & (places < self.own_symbols)
-        symbols = np.where(own, _ENDINGS + places, keys & ((1 << _ENDING_BITS) - 1))
-        symbols = symbols.astype(_symbol_type(len(self.masses)))
-        counts = np.append(self.counts, 0)[places]
-        outside = (places < 0)[words.ids]
-        return (
-            binary_array(symbols[words.ids], words.offsets),
-            words.counts,
-            words.totals(places >= 0),
-            words.totals(np.log10(counts + 1.0)),
-            list_array(keys[words.ids[outside]], offsets_of(run_sums(outside, words.offsets))),
-        )
+_SEED_TOKENS = 1000
 
 
 @dataclass(frozen=True)
 class MarkovLanguageModel:
-    """The table of all words' ``key`` and ``count``, its totals, its head, and the latent chain."""
+    """A trained model. The symbols of ``chain`` are the endings and then the ``head``'s keys.
+
+    ``masses`` has the add-one count of each of those symbols. ``tail`` is the table of all other
+    words: their ``key``, their ``count`` and, if they are symbols, their ``emissions`` by state.
+    """
 
-    counts: DataFrame
     tokens: int
     distinct: int
-    lexicon: Lexicon
+    head: pd.Index
+    masses: np.ndarray
     chain: HiddenMarkovModel
+    tail: DataFrame
 
 
 def train_markov_model(
-    docs: DataFrame,
-    states: int = 8,
-    iterations: int = 5,
-    own_symbols: int | None = None,
-    head_words: int = 1 << 19,
-    smoothing: float = 1000.0,
+    docs: DataFrame, states: int = 8, iterations: int = 5, head_words: int = HEAD_WORDS, smoothing: float = 1000.0
 ) -> MarkovLanguageModel:
     """Count all tokens of every ``text``, and run Baum-Welch over all of them.
 
-    The model grows with the words that are symbols of their own, unless ``own_symbols`` limits
-    their number. Rarer words go to the tasks as far as they fit into ``head_words``, which has no
-    effect on scores. A null text is empty, repeated rows count each time, and a table without
-    rows gives a model that is uniform over the word endings.
+    Nothing that is collected or sent to the tasks is larger than ``head_words`` times ``states``.
+    A null text is empty, repeated rows count each time, and a table without rows gives a model
+    that is uniform over the word endings.
     """
-    texts = docs.select(F.col("text").cast("binary"))
+    if not 0 <= head_words <= HEAD_WORDS or iterations < 1:
+        raise ValueError(f"training needs an iteration, and a head of at most {HEAD_WORDS} words")
+    texts, tables = docs.select(F.col("text").cast("binary")), Steps()
     partial = texts.mapInArrow(_count_tokens, "key bigint, count bigint")
     counts = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
-    tokens, distinct, lexicon = _summarize(counts, own_symbols, head_words)
-    sequences = materialize(
-        annotate(texts, [F.col("text")], lambda texts: lexicon.encode(texts)[:1], "symbols binary").select("symbols")
-    )
-    background = lexicon.masses / lexicon.masses.sum()
-    chain = _seeded_chain(sequences, background, states)
-    for _ in range(iterations):
-        chain = reestimate(_expected_counts(sequences, chain), background, smoothing)
-    return MarkovLanguageModel(counts, tokens, distinct, lexicon, chain)
+    tokens, distinct, head, masses, rest = _summarize(counts, head_words)
+    chunks, total_mass = tables.store(_chunks(texts, head)), float(masses.sum())
+    chain = _seeded_chain(chunks, masses / total_mass, states)
+    for _ in range(iterations - 1):
+        chain = reestimate(_tied_counts(chunks, chain), masses / total_mass, smoothing)
+
+    expected = tables.store(_untied_counts(chunks, chain, rest.where(F.col("count") >= MIN_SYMBOL_COUNT)))
+    shared, untied = _shared_counts(expected, chain)
+    # The untied words leave their endings. Together they stand in the M step as one more symbol.
+    weights = np.column_stack([shared[: len(masses)], masses])
+    weights[:ENDINGS] = np.maximum(weights[:ENDINGS] - untied, 0)
+    weights = np.vstack([weights, untied.sum(axis=0)])
+    chain = reestimate(np.vstack([weights[:, :-1], shared[len(masses) :]]), weights[:, -1] / total_mass, smoothing)
+    prior, totals = (F.col("count") + 1) * (smoothing / total_mass), weights[:, :-1].sum(axis=0) + smoothing
+    emissions = F.array(*((F.col(name) + prior) / total for name, total in zip(_state_names(chain), totals.tolist())))
+    own = expected.select("key", emissions.cast("array<float>").alias("emissions"))
+    chain = replace(chain, emissions=np.ascontiguousarray(chain.emissions[:, :-1]))
+    tail = tables.store(rest.join(own, "key", "left"))
+    return MarkovLanguageModel(tokens, distinct, head, weights[:-1, -1], chain, tail)
 
 
 def score_documents(docs: DataFrame, model: MarkovLanguageModel) -> DataFrame:
@@ -112,52 +106,58 @@ def score_documents(docs: DataFrame, model: MarkovLanguageModel) -> DataFrame:
     A null or blank text is the end mark alone. Every row has a result, also where ids repeat
     or are null. Other columns are ignored.
     """
-    lexicon, chain, log_masses = model.lexicon, model.chain, np.log10(model.lexicon.masses)
-
-    def measure(texts: pa.Array) -> tuple:
-        parts = [lexicon.encode(texts[part]) for part in slices(texts)]
-        packed, *totals, rest = zip(*parts)
-        symbols, offsets = _unpack(pa.concat_arrays(packed), len(log_masses))
-        latent = chain.log10_likelihoods(symbols, offsets) - run_sums(log_masses[symbols], offsets)
-        return latent, *map(np.concatenate, totals), pa.concat_arrays(rest)
-
-    schema = "latent double, n_tokens bigint, known bigint, logs double, rest array<bigint>"
-    measured = annotate(docs.select("doc_id", "text"), [F.col("text").cast("binary")], measure, schema, 16 << 20)
-    stored = materialize(measured.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        stored.select("row", F.explode("rest").alias("key"))
-        .join(model.counts, "key")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-    )
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    score = F.col("latent") + logs
-    return stored.join(rare, "row", "left").select(
+    chain, log_masses = model.chain, np.log10(model.masses)
+
+    def measure(chunk: pa.Table, words: pa.Table) -> pa.Table:
+        row = chunk.to_struct_array()[0]
+        (symbols, offsets), places = _sequences(row), _numbers(row["places"], np.int32)
+        outside, size = np.flatnonzero(symbols < ENDINGS), places.max(initial=-1) + 1
+        counts, own_symbols = np.zeros(size), np.zeros(size, np.int32)
+        counts[words["place"].to_numpy()] = words["count"].to_numpy()
+        own = words.filter(words["emissions"].is_valid())
+        own_symbols[own["place"].to_numpy()] = len(log_masses) + np.arange(len(own))
+        emissions = pc.list_flatten(own["emissions"]).to_numpy().reshape(-1, len(chain.start))
+
+        logs, known, shares = log_masses[symbols], np.ones(len(symbols), bool), np.zeros(len(symbols))
+        logs[outside], known[outside] = np.log10(counts + 1)[places], counts[places] > 0
+        pooled = outside[own_symbols[places] == 0]
+        shares[pooled] = logs[pooled] - log_masses[symbols[pooled]]
+        symbols[outside] = np.maximum(symbols[outside], own_symbols[places])
+        latent = _with_symbols(chain, emissions.T).log10_likelihoods(symbols, offsets)
+        sums = [run_sums(values, offsets) for values in (known, logs, shares)]
+        figures = [row["doc_id"].values, np.diff(offsets), *sums[:2], latent + sums[2]]
+        return pa.table(figures, ["doc_id", "n_tokens", "n_known", "logs", "score"])
+
+    encoded = _chunks(docs.select(F.col("text").cast("binary"), "doc_id"), model.head)
+    chunks = materialize(encoded.withColumn("chunk", F.monotonically_increasing_id()))
+    asked = chunks.select(F.col("chunk").alias("asker"), F.posexplode("keys").alias("place", "key"))
+    answers = materialize(asked.join(model.tail, "key").drop("key"))
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, n_known bigint, logs double, score double"
+    measured = chunks.drop("keys").groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(measure, schema)
+    log_total = float(np.log10(model.tokens + model.distinct + 1.0))
+    return measured.select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1.0))).alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        (F.col("logs") - F.col("n_tokens") * log_total).alias("base_score"),
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _tokens(texts: pa.Array) -> Words:
-    """The words of each text and then the end mark, which is the empty word."""
+def tokens_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of each text and then the end mark, which is the empty word; and the key of each distinct one."""
     words = words_of(texts, lower=True)
-    return Words(
+    tokens = Words(
         np.insert(words.ids, words.offsets[1:], len(words.vocabulary)),
         words.offsets + np.arange(len(words.offsets)),
         pa.concat_arrays([words.vocabulary, pa.array([b""], words.vocabulary.type)]),
     )
-
-
-def _keys(words: Words) -> np.ndarray:
-    data, offsets = bytes_of(words.vocabulary)
-    padded, lengths = np.append(data, [0, 0]).astype(np.int64), np.diff(offsets)
-    last, before = padded[offsets[1:] - 1] * (lengths > 0), padded[offsets[1:] - 2] * (lengths > 1)
-    return words.hashes().view(np.int64) >> _ENDING_BITS << _ENDING_BITS | (before * 37 + last) % _ENDINGS
+    data, offsets = bytes_of(tokens.vocabulary)
+    padded, lengths = np.append(data, np.zeros(2, np.uint8)), np.diff(offsets)
+    last, before = (padded[offsets[1:] - back].astype(np.int64) * (lengths >= back) for back in (1, 2))
+    return tokens, tokens.hashes().view(np.int64) >> _ENDING_BITS << _ENDING_BITS | (before * 37 + last) % ENDINGS
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +171,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         for part in slices(batch[0]):
-            words = _tokens(batch[0][part])
-            keys.append(_keys(words))
+            words, word_keys = tokens_of(batch[0][part])
+            keys.append(word_keys)
             counts.append(np.bincount(words.ids))
             if sum(map(len, keys)) > _PENDING_COUNTS:
                 yield combined()
@@ -180,58 +180,129 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield combined()
 
 
-def _summarize(counts: DataFrame, own_symbols: int | None, head_words: int) -> tuple[int, int, Lexicon]:
-    """Read the totals off a histogram of the counts, and fetch the levels that fit into the head."""
-    levelled = counts.withColumn("level", F.floor(4 * F.log2("count")))
-    ending = F.col("key").bitwiseAND((1 << _ENDING_BITS) - 1).alias("ending")
-    cells = levelled.groupBy("level", ending).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
+def _ending() -> Column:
+    return F.col("key").bitwiseAND(_NO_WORD)
+
+
+def _summarize(counts: DataFrame, head_words: int) -> tuple[int, int, pd.Index, np.ndarray, DataFrame]:
+    """The tokens, the distinct words, the head, the masses with all other words tied, and those other words.
+
+    Totals are read off a histogram of the counts, and only the levels that fit into the head are fetched.
+    """
+    word_level = F.floor(4 * F.log2("count"))
+    cells = counts.groupBy(word_level, _ending()).agg(F.count("*"), F.sum("count"))
     level, endings, words, tokens = (column.to_numpy() for column in cells.toArrow().columns)
     words_from = np.cumsum(np.bincount(level, words, 1)[::-1])[::-1]
-    own_level = int(4 * np.log2(_MIN_SYMBOL_COUNT))
-    if own_symbols is not None:
-        own_level = max(int(np.count_nonzero(words_from > own_symbols)), own_level)
-    head_level = min(int(np.count_nonzero(words_from > head_words)), own_level)
-    head = levelled.where(F.col("level") >= head_level).select("key", "count").toArrow()
+    head_level = max(int(np.count_nonzero(words_from > head_words)), int(4 * np.log2(MIN_SYMBOL_COUNT)))
+    head, tied = counts.where(word_level >= head_level).toArrow(), level < head_level
     head = head.sort_by([("count", "descending"), ("key", "ascending")])
-    head_counts, pooled = head["count"].to_numpy(), level < own_level
-    own = int(words[~pooled].sum())
     # Each ending keeps one share for the words that training never saw.
-    pooled_masses = np.bincount(endings[pooled], (tokens + words)[pooled], _ENDINGS) + 1.0
-    masses = np.concatenate([pooled_masses, head_counts[:own] + 1.0])
-    return int(tokens.sum()), int(words.sum()), Lexicon(pd.Index(head["key"].to_numpy()), head_counts, own, masses)
+    masses = np.append(np.bincount(endings[tied], (tokens + words)[tied], ENDINGS), head["count"].to_numpy()) + 1.0
+    rest = counts.where(word_level < head_level)
+    return int(tokens.sum()), int(words.sum()), pd.Index(head["key"].to_numpy()), masses, rest
+
 
+def _chunks(texts: DataFrame, head: pd.Index) -> DataFrame:
+    """One row per chunk of the first column's texts, with the other columns' values as lists.
 
-def _symbol_type(n_symbols: int) -> np.dtype:
-    return np.dtype(np.uint16 if n_symbols <= 1 << 16 else np.uint32)
+    ``symbols`` are those of the tied model, cut into texts by ``offsets``. Each token outside the
+    head has, in turn, one of the ``places`` in ``keys``, the chunk's distinct words outside the head.
+    """
+    carried = texts.dtypes[1:]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in slices(whole[0], _CHUNK_BYTES)):
+            words, keys = tokens_of(batch[0])
+            ranks = head.get_indexer(keys)
+            outside = ranks < 0
+            symbols = np.where(outside, keys & _NO_WORD, ENDINGS + ranks).astype(np.uint16)[words.ids]
+            places = (np.cumsum(outside, dtype=np.int32) - 1)[words.ids[symbols < ENDINGS]]
+            packed = {"symbols": symbols, "offsets": words.offsets, "places": places}
+            listed = {"keys": keys[outside], **{name: batch[name] for name, _ in carried}}
+            yield pa.record_batch(
+                {name: [values.tobytes()] for name, values in packed.items()}
+                | {name: list_array(values, np.array([0, len(values)])) for name, values in listed.items()}
+            )
+
+    return texts.mapInArrow(encode, ", ".join([_CHUNK, *(f"{name} array<{kind}>" for name, kind in carried)]))
+
+
+def _numbers(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.frombuffer(packed.as_py(), kind)
+
+
+def _sequences(chunk: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    return _numbers(chunk["symbols"], np.uint16).astype(np.int32), _numbers(chunk["offsets"], np.int64)
+
+
+def _with_symbols(chain: HiddenMarkovModel, emissions: np.ndarray) -> HiddenMarkovModel:
+    return replace(chain, emissions=np.ascontiguousarray(np.hstack([chain.emissions, emissions])))
 
 
-def _unpack(packed: pa.Array, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    (data, offsets), kind = bytes_of(packed), _symbol_type(n_symbols)
-    return data.view(kind), offsets // kind.itemsize
+def _state_names(chain: HiddenMarkovModel) -> list[str]:
+    return [f"state_{state}" for state in range(len(chain.start))]
 
 
-def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
-    def count(packed: pa.Array) -> np.ndarray:
-        return chain.expected_counts(*_unpack(packed, chain.emissions.shape[1]))
+def _tied_counts(chunks: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
+    def count(rows: pa.Array) -> np.ndarray:
+        return sum(chain.expected_counts(*_sequences(row)) for row in rows)
 
-    return sum_matrices(sequences, count, chain.count_shape, _SYMBOL_BYTES_PER_SLICE)
+    return sum_matrices(chunks.select(F.struct("symbols", "offsets")), count, chain.count_shape)
 
 
-def _seeded_chain(sequences: DataFrame, background: np.ndarray, states: int) -> HiddenMarkovModel:
+def _untied_counts(chunks: DataFrame, chain: HiddenMarkovModel, words: DataFrame) -> DataFrame:
+    """The expected counts by ``key``: of the given words, with their ``count``, and the rows of the tied counts."""
+    names, first = _state_names(chain), chain.emissions.shape[1]
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([keys, *np.ascontiguousarray(counts.T, np.float32)], ["key", *names])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tied = np.zeros(chain.count_shape)
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            (symbols, offsets), keys = _sequences(row), row["keys"].values.to_numpy()
+            symbols[symbols < ENDINGS] = first + _numbers(row["places"], np.int32)
+            counts = _with_symbols(chain, chain.emissions[:, keys & _NO_WORD]).expected_counts(symbols, offsets)
+            own = slice(first, first + len(keys))
+            tied += np.delete(counts, own, axis=0)
+            tied[:ENDINGS] += np.column_stack([np.bincount(keys & _NO_WORD, one, ENDINGS) for one in counts[own].T])
+            yield rows(keys, counts[own])
+        used = np.flatnonzero(tied.any(axis=1))
+        yield rows(used << _ENDING_BITS | _NO_WORD, tied[used])
+
+    partial = chunks.mapInArrow(count, ", ".join(["key bigint", *(f"{name} float" for name in names)]))
+    wanted = partial.join(words, "key", "left").where(F.col("count").isNotNull() | (_ending() == _NO_WORD))
+    return wanted.groupBy("key", "count").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _shared_counts(expected: DataFrame, chain: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray]:
+    """The tied counts; and per ending, the counts of its untied words followed by their mass."""
+    is_word, names = _ending() != _NO_WORD, _state_names(chain)
+    row = F.when(is_word, _ending()).otherwise(ENDINGS + F.shiftright("key", _ENDING_BITS))
+    sums = expected.groupBy(row).agg(*map(F.sum, names), F.sum(F.coalesce(F.col("count") + 1, F.lit(0)))).toArrow()
+    matrix = np.zeros((ENDINGS + chain.count_shape[0], len(names) + 1))
+    matrix[sums[0].to_numpy()] = np.column_stack([column.to_numpy() for column in sums.columns[1:]])
+    return matrix[ENDINGS:, :-1], matrix[:ENDINGS]
+
+
+def _seeded_chain(chunks: DataFrame, background: np.ndarray, states: int) -> HiddenMarkovModel:
     """Start from lasting states that lean to one text each, as k-means starts from points.
 
-    Random noise alone would leave the states nearly alike for many passes.
+    Random noise alone would leave the states nearly alike for many passes. The texts are those of
+    the least hashes, long ones first, so they don't depend on how the corpus is partitioned.
     """
-    width, kind = len(background), _symbol_type(len(background))
-    seed_bytes = 1000 * kind.itemsize
-    seeds = (
-        sequences.select(F.substring("symbols", 1, seed_bytes).alias("symbols"))
-        .orderBy(F.length("symbols") < seed_bytes // 4, F.xxhash64("symbols"))
-        .take(states)
-    )
-    emissions = background * np.random.default_rng(0).uniform(0.8, 1.2, (states, width))
-    for state, seed in enumerate(seeds):
-        symbols = np.frombuffer(seed.symbols, kind)
-        emissions[state] += np.bincount(symbols, minlength=width) / len(symbols)
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, offsets in (_sequences(row) for batch in batches for row in batch.to_struct_array()):
+            draws = run_sums(mix(symbols.astype(np.uint64)).view(np.int64), offsets)
+            short, distinct = np.diff(offsets) < _SEED_TOKENS // 4, np.unique(draws, return_index=True)[1]
+            chosen = distinct[np.argsort(short[distinct], kind="stable")[:states]]
+            seeds = [symbols[offsets[text] : offsets[text + 1]][:_SEED_TOKENS] for text in chosen]
+            yield pa.record_batch([short[chosen], draws[chosen], seeds], ["short", "draw", "symbols"])
+
+    drawn = chunks.select("symbols", "offsets").mapInArrow(candidates, "short boolean, draw long, symbols array<int>")
+    emissions = background * np.random.default_rng(0).uniform(0.8, 1.2, (states, len(background)))
+    for state, seed in enumerate(drawn.distinct().orderBy("short", "draw").take(states)):
+        emissions[state] += np.bincount(seed.symbols, minlength=len(background)) / len(seed.symbols)
     transitions = 0.9 * np.eye(states) + 0.1 / states
     return HiddenMarkovModel(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=1, keepdims=True))

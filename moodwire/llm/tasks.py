@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from moodwire.llm.arrays import batches_by_size
+from moodwire.sources.storage import materialize, scratch_scope
 
 SLICE_BYTES = 2 << 20
 
@@ -25,7 +26,11 @@ def valid_text(column: str) -> Column:
 
 
 def slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts, binaries or lists into slices of about ``budget`` bytes or items. No row is cut."""
+    """Cut texts, binaries or lists into slices of about ``budget`` bytes or items. No row is cut.
+
+    Structs are measured by their first field.
+    """
+    column = column.field(0) if pa.types.is_struct(column.type) else column
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return batches_by_size(measure(column).fill_null(0).to_numpy() + _ROW_BYTES, budget)
 
@@ -86,7 +91,9 @@ def sum_matrices(
         yield pa.record_batch([used, *np.ascontiguousarray(matrix[used].T)], ["row", *names])
 
     schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
-    sums = values.mapInArrow(partial_sums, schema).groupBy("row").sum(*names).toArrow()
+    # Storing the sums frees their shuffle files, which would otherwise pile up over many passes.
+    with scratch_scope():
+        sums = materialize(values.mapInArrow(partial_sums, schema).groupBy("row").sum(*names)).toArrow()
     total = np.zeros(shape)
     total[sums["row"].to_numpy()] = np.column_stack([column.to_numpy() for column in sums.columns[1:]])
     return total

@@ -1,13 +1,14 @@
 import itertools
 import math
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from moodwire.llm.arrays import offsets_of
-from moodwire.llm.likelihood import score_documents, train_markov_model
+from moodwire.llm.likelihood import ENDINGS, HEAD_WORDS, score_documents, tokens_of, train_markov_model
 from moodwire.llm.markov import HiddenMarkovModel, reestimate
 from tests.compare import assert_rows
 from tests.llm.samples import DOCUMENT, ODD_ROWS, prose, words_in
@@ -23,10 +24,23 @@ def chain() -> HiddenMarkovModel:
     return HiddenMarkovModel(draw(np.ones(3)), draw(np.ones(3), 3), draw(np.ones(4), 3))
 
 
-@pytest.fixture(scope="module")
-def model(frame):
-    """The head is far smaller than the vocabulary, so most words get their counts by the join."""
-    return train_markov_model(frame(DOCUMENT, TRAINING), states=4, iterations=3, own_symbols=200, head_words=400)
+@pytest.fixture(scope="module", params=[30, HEAD_WORDS])
+def model(frame, request):
+    """With the small head, most words get their emissions by the join."""
+    return train_markov_model(frame(DOCUMENT, TRAINING), states=4, iterations=3, head_words=request.param)
+
+
+def word_emissions(model) -> Callable[[int], np.ndarray]:
+    """Gives the probability of a word, by its key, in each state."""
+    head = dict(zip(model.head, model.chain.emissions.T[ENDINGS:]))
+    tail = {key: (count, emissions) for key, count, emissions in model.tail.collect()}
+
+    def emissions_of(key: int) -> np.ndarray:
+        count, own = tail.get(key, (0, None))
+        pooled = model.chain.emissions[:, key & 255] * (count + 1) / model.masses[key & 255]
+        return head[key] if key in head else pooled if own is None else np.array(own)
+
+    return emissions_of
 
 
 def paths(chain: HiddenMarkovModel, sequence: list[int]) -> dict[tuple, float]:
@@ -72,12 +86,23 @@ def test_base_scores_match_plain_counting(odd_docs, model):
     assert scores.where("isnan(score) OR score >= 0 OR score < -1e6").isEmpty()
 
 
-def test_the_words_of_each_symbol_share_all_of_its_probability(model):
-    counts = Counter(token for _, text in TRAINING for token in words_in(text, lower=True))
-    packed = model.lexicon.encode(pa.array([" ".join(counts)]))[0][0].as_py()
-    masses = np.bincount(np.frombuffer(packed, np.uint16), np.array([*counts.values(), len(TRAINING)]) + 1)
-    unseen_shares = np.arange(len(masses)) < len(masses) - model.lexicon.own_symbols
-    assert np.array_equal(masses + unseen_shares, model.lexicon.masses)
+def test_scores_match_a_plain_forward_recursion(frame, model):
+    rows, emissions_of, expected = ODD_ROWS + TRAINING[:5] + [(1, prose(1, 300))], word_emissions(model), []
+    for key, text in rows:
+        words, keys = tokens_of(pa.array([text], pa.string()))
+        belief, score = model.chain.start, 0.0
+        for word in keys[words.ids].tolist():
+            belief = belief * emissions_of(word)
+            score += math.log10(belief.sum())
+            belief = belief / belief.sum() @ model.chain.transitions
+        expected.append((key, score))
+    assert_rows(score_documents(frame(DOCUMENT, rows), model).select("doc_id", "score"), expected)
+
+
+def test_each_state_shares_all_of_its_probability_among_the_words(model):
+    seen = tokens_of(pa.array([text for _, text in TRAINING]))[1].tolist()
+    unseen_per_ending = range(256, 256 + ENDINGS)
+    assert np.allclose(sum(map(word_emissions(model), [*seen, *unseen_per_ending])), 1)
 
 
 def test_latent_states_beat_word_counts_on_unseen_text(frame, model):
@@ -110,8 +135,7 @@ def test_every_word_of_the_minimum_count_has_its_own_emissions(frame):
     texts = [" ".join(f"w{number}" for number in range(start, start + 500)) for start in range(0, 70_000, 500)]
     docs = frame(DOCUMENT, list(enumerate(texts * 8 + ["seldom"])))
     wide = train_markov_model(docs, states=2, iterations=1, head_words=400)
-    assert wide.lexicon.own_symbols == 70_001
-    packed = wide.lexicon.encode(pa.array([" ".join(texts)]))[0][0].as_py()
-    assert len(set(np.frombuffer(packed, np.uint32).tolist())) == 70_001
+    assert len(wide.head) + wide.tail.where("emissions IS NOT NULL").count() == 70_001
+    assert wide.chain.emissions.shape[1] <= ENDINGS + 400
     row = score_documents(frame(DOCUMENT, [(1, texts[-1])]), wide).first()
     assert row.n_known == 501 and row.score == pytest.approx(row.base_score, rel=0.1)
