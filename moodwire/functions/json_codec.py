@@ -47,7 +47,9 @@ def _quote_numbers(text: Column, fields: str) -> Column:
     names = sorted(set(re.findall(r"(\w+):? +string\b", fields)))
     if not names:
         return text
-    return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*+:\s*+)({_RESPELLED_NUMBER})', '$1"$2"')
+    # JSON may spell any character of a key as an escape.
+    keys = ("".join(rf"(?:{char}|\\u(?i:{ord(char):04x}))" for char in name) for name in names)
+    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_RESPELLED_NUMBER})', '$1"$2"')
 
 
 def encode_object(*columns: Column | str, keep_nulls: bool) -> Column:

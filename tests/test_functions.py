@@ -158,9 +158,10 @@ def test_well_formedness_equals_the_json_module_under_random_damage(frame):
     assert [value for value, got in zip(values, decoded) if got != is_object(value)] == []
 
 
-def test_a_number_in_a_string_field_keeps_its_spelling(frame):
+@pytest.mark.parametrize("key", ["id", r"\u0069d"])
+def test_a_number_in_a_string_field_keeps_its_spelling(frame, key):
     numbers = ["1.50", "1e3", "-0", "20250303.5", "0.123456789012345678901234567890", "-1E+999", "7", "true"]
-    values = [f'{{"n": 1.50, "id" : {number}, "t": "\\"id\\": 1.50"}}' for number in numbers]
+    values = [f'{{"n": 1.50, "{key}" : {number}, "t": "\\"id\\": 1.50"}}' for number in numbers]
     decoded = evaluate(frame, lambda value: json_codec.parse_object(value, "id string, n double, t string"), values)
     assert [(row["id"], row["n"], row["t"]) for row in decoded] == [(text, 1.5, '"id": 1.50') for text in numbers]
 
