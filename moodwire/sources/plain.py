@@ -71,9 +71,9 @@ class ParquetTable:
             if self._own_marks:
                 self._own_marks.discard()
             self._own_marks = None if marks.exists() else OwnFolder(self.spark, marks.uri)
-            begun.create()
+            begun.touch()
         log.info("%s: %d rows stored in %s", step, self.append(rows), self.folder.uri)
-        done.create()
+        done.touch()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch once, from within ``foreachBatch``."""

@@ -56,12 +56,16 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self
 
+    def touch(self) -> None:
+        """Create an empty file of this name."""
+        self._fs.createNewFile(self._path)
+
     def size(self) -> int:
         """The bytes in all files at or below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
     def modified_millis(self) -> int:
-        """When the folder last changed, by the file system's clock."""
+        """When the file last changed, by the file system's clock."""
         return self._fs.getFileStatus(self._path).getModificationTime()
 
     def subfolders(self) -> list["Folder"]:
