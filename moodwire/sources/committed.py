@@ -98,6 +98,16 @@ class AppendTable(_NumberedTable):
 
     _PREFIX = "batch-"
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, transient: bool = False):
+        super().__init__(spark, path, schema)
+        self._transient = transient
+        self._written: dict[int, OwnFolder] = {}
+
+    def release(self, up_to: int) -> None:
+        """Remove the batches of a ``transient`` table that have served their purpose, if this object wrote them."""
+        for batch_id in [batch_id for batch_id in list(self._written) if batch_id <= up_to]:
+            self._written.pop(batch_id).discard()
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
         """Add a batch unless it is there already. Returns it as stored; None if it is empty."""
         if not self.has(batch_id):
@@ -106,7 +116,9 @@ class AppendTable(_NumberedTable):
                 rows.select(self._empty.columns).observe(written, F.count("*").alias("rows")).write.parquet(draft.uri)
                 if not (count := written.get["rows"]):
                     return None
-                draft.move_to(self._numbered(batch_id))
+                committed = draft.move_to(self._numbered(batch_id))
+            if self._transient:
+                self._written[batch_id] = committed
             log.info("batch %d: %d rows stored in %s", batch_id, count, self.folder.uri)
         return self.read_batches([batch_id])
 

@@ -46,9 +46,9 @@ def ingest_job(
     time. So no text is cached or sorted, and none is shuffled unless the new URLs are very many.
     """
     spark = payloads.sparkSession
-    decoded = AppendTable(spark, f"{checkpoint}/decoded", DECODED)
+    decoded = AppendTable(spark, f"{checkpoint}/decoded", DECODED, transient=True)
     failures = AppendTable(spark, failures_path, FAILURES)
-    failed = F.col("outcome") != "ok"
+    failed, last_published = F.col("outcome") != "ok", {}
 
     def decode(batch: DataFrame, batch_id: int) -> None:
         responses = feed.decode_payloads(batch, "url", "title", "description", "source", *search.fields)
@@ -62,11 +62,14 @@ def ingest_job(
         if stored is not None and failures.append(stored.where(failed), batch_id) is not None:
             log.warning("batch %d: some responses failed, see %s", batch_id, failures_path)
 
-    def publish(firsts: DataFrame, _: int) -> None:
+    def publish(firsts: DataFrame, batch_id: int) -> None:
+        # The batch before this one is checkpointed, so nothing that it read is needed again.
+        decoded.release(up_to=last_published.pop(batch_id - 1, -1))
         for number, count in sorted(firsts.groupBy("decoded_in").count().collect()):
             places = _sequenced(firsts.where(F.col("decoded_in") == number), count, topic.next_seq())
             sightings = places.join(decoded.read_batches([number]), "sighting_no")
             topic.publish(encode_articles(feed.as_articles(sightings)), number)
+            last_published[batch_id] = number
 
     first = F.min(F.struct("decoded_in", *_PLACE, "has_headline")).alias("first")
     new = (

@@ -100,7 +100,7 @@ def test_ingest_publishes_in_order_and_records_failures(spark, frame, places):
     assert "string" not in state.schema["value"].dataType.simpleString()
 
 
-def test_ingest_parses_each_body_once(spark, awkward_dir, places, monkeypatch):
+def test_ingest_parses_each_body_once_and_frees_what_it_has_published(spark, awkward_dir, places, monkeypatch):
     parses, decode = spark.sparkContext.accumulator(0), feed.decode_payloads
 
     def counted(payloads, *fields):
@@ -116,6 +116,7 @@ def test_ingest_parses_each_body_once(spark, awkward_dir, places, monkeypatch):
     with replay_in_order(payloads, "poll_id") as replay:
         replay.feed(to_folder_topic(replay.stream, *places))
     assert parses.value == payloads.count()
+    assert [path.name[-1] for path in Path(places[1]).glob("decoded/batch-*")] == ["1"]
 
 
 def test_responses_of_one_poll_number_give_each_url_once_in_any_order(frame, tmp_path):
