@@ -100,8 +100,9 @@ def assign_shards(
 
     Numbers and times are dimensions by value, and other types by a hash; width is relative to the
     whole table's. Nulls, NaN and infinities sort first, and a null or negative size is 0. Rows are
-    told apart by ``doc_id`` and ``group``: those equal in both and in all dimensions share a shard.
-    With fewer rows than shards some stay empty. Columns of the new names are replaced.
+    told apart by ``doc_id`` and ``group``: those equal in both and in all dimensions share a shard,
+    and take neighbouring slots in any order. With fewer rows than shards some stay empty.
+    Columns of the new names are replaced.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension, and a positive target or number of shards")
