@@ -1,5 +1,6 @@
 """Public tokenizers behind one interface: token ids, and the bytes that each id stands for."""
 
+import json
 import os
 import re
 from collections.abc import Callable, Sequence
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from moodwire.llm.arrays import binary_array, bytes_of, offsets_of, run_sums
@@ -20,6 +22,10 @@ DEFAULT_BYTE_BPE = "byte_bpe_50k.json"
 
 # The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 onwards, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# How a byte-level tokenizer splits a text before it merges.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Short texts in Latin, Greek and Cyrillic, whose characters every regex engine classes alike.
+_PLAIN_TEXT = re.compile(r"[ -~\xa1-\u052f]{1,256}")
 _SPACE_MARK = "▁"
 _SPACE = ord(" ")
 _WORD_END = re.compile(rb"[\x21-\x7e] ")
@@ -58,15 +64,35 @@ def load_byte_bpe(path: str | None = None) -> Encoder:
     entries = (model.id_to_token(token) or "" for token in range(max(model.get_vocab().values()) + 1))
     spellings = [entry.translate(meanings).encode("latin-1", "replace") for entry in entries]
     splitter = model.pre_tokenizer
-    splits_words = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and splitter.use_regex
+    by_word = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and splitter.use_regex and not model.normalizer
+    quick = _ranked_encoding(model, spellings) if by_word else None
 
     def encode(texts: list[str]) -> list[list[int]]:
-        # A task has one core, and the flag on special tokens does not travel with the model.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # This flag does not travel with the model.
         model.encode_special_tokens = True
-        return [encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)]
+        return [
+            quick.encode_ordinary(text)
+            if quick and _PLAIN_TEXT.fullmatch(text)
+            else model.encode(text, add_special_tokens=False).ids
+            for text in texts
+        ]
 
-    return Encoder(encode, pa.array(spellings, pa.large_binary()), splits_words and model.normalizer is None)
+    return Encoder(encode, pa.array(spellings, pa.large_binary()), by_word)
+
+
+def _ranked_encoding(model: tokenizers.Tokenizer, spellings: list[bytes]) -> tiktoken.Encoding | None:
+    """The same vocabulary in tiktoken, which is several times faster on single words, if it must agree.
+
+    It merges the neighbours whose joined bytes have the least id, and knows no list of merges.
+    That is the same if ids rise along that list and the list turns each entry's bytes into that entry.
+    """
+    entries = ["".join(pair) for pair in json.loads(model.to_str())["model"]["merges"]]
+    merged = list(map(model.token_to_id, entries))
+    singles = {spelling: token for token, spelling in enumerate(spellings) if len(spelling) == 1}
+    if len(singles) < 256 or merged != sorted(set(merged)) or any(model.model.tokenize(entry)[1:] for entry in entries):
+        return None
+    ranks = singles | {spellings[token]: token for token in merged}
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def load_sentencepiece(path: str | None = None) -> Encoder:

@@ -119,6 +119,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(aligner, plain_id
         assert list(zip(*ids)) == list(map(plain_ids, part))
 
 
+def test_every_plain_character_is_split_as_the_vocabulary_s_own_tokenizer_does(aligner, plain_ids):
+    texts = [f"a{char}b 1{char}2 .{char}{char}'s" for char in map(chr, range(0x600))]
+    assert aligner.a.encode([f" {text}" for text in texts]) == [plain_ids(text)[0] for text in texts]
+
+
 @pytest.mark.parametrize("head_pairs", [1 << 20, 50, 0])
 def test_odd_rows_match_a_byte_by_byte_alignment_whatever_is_joined(aligner, plain_report, odd_docs, head_pairs):
     docs = odd_docs.withColumnsRenamed({"leaks": "n_best", "spans": "pair"})
