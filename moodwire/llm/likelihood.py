@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import bytes_of, list_array, mix, run_sums, sum_by_key
+from moodwire.llm.arrays import bytes_of, list_array, mix, offsets_of, run_sums, sum_by_key
 from moodwire.llm.markov import HiddenMarkovModel, reestimate
 from moodwire.llm.tasks import slices, sum_matrices
 from moodwire.llm.words import Words, words_of
@@ -38,6 +38,10 @@ MIN_SYMBOL_COUNT = 8
 
 # Texts are encoded in chunks, each of which asks for a word outside the head only once.
 _CHUNK_BYTES = 8 << 20
+# Arrays made from this much text stay in the processor's cache.
+_CACHED_BYTES = 1 << 19
+# The more texts advance together, the less the steps of the longest one weigh.
+_PASS_BYTES = 16 << 20
 _CHUNK = "symbols binary, offsets binary, places binary, keys array<bigint>"
 # The counts that a task gathers before it sends them on.
 _PENDING_COUNTS = 1 << 21
@@ -210,15 +214,19 @@ def _chunks(texts: DataFrame, head: pd.Index) -> DataFrame:
     """
     carried = texts.dtypes[1:]
 
+    def encode_slice(part: pa.Array) -> tuple[np.ndarray, ...]:
+        words, keys = tokens_of(part)
+        ranks = head.get_indexer(keys)
+        symbols = np.where(ranks < 0, keys & _NO_WORD, ENDINGS + ranks).astype(np.uint16)[words.ids]
+        return symbols, words.counts, keys[words.ids[symbols < ENDINGS]]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole[0], _CHUNK_BYTES)):
-            words, keys = tokens_of(batch[0])
-            ranks = head.get_indexer(keys)
-            outside = ranks < 0
-            symbols = np.where(outside, keys & _NO_WORD, ENDINGS + ranks).astype(np.uint16)[words.ids]
-            places = (np.cumsum(outside, dtype=np.int32) - 1)[words.ids[symbols < ENDINGS]]
-            packed = {"symbols": symbols, "offsets": words.offsets, "places": places}
-            listed = {"keys": keys[outside], **{name: batch[name] for name, _ in carried}}
+            parts = (encode_slice(batch[0][part]) for part in slices(batch[0], _CACHED_BYTES))
+            symbols, lengths, outside = map(np.concatenate, zip(*parts))
+            places, keys = pd.factorize(outside)
+            packed = {"symbols": symbols, "offsets": offsets_of(lengths), "places": places.astype(np.int32)}
+            listed = {"keys": keys, **{name: batch[name] for name, _ in carried}}
             yield pa.record_batch(
                 {name: [values.tobytes()] for name, values in packed.items()}
                 | {name: list_array(values, np.array([0, len(values)])) for name, values in listed.items()}
@@ -245,9 +253,10 @@ def _state_names(chain: HiddenMarkovModel) -> list[str]:
 
 def _tied_counts(chunks: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
     def count(rows: pa.Array) -> np.ndarray:
-        return sum(chain.expected_counts(*_sequences(row)) for row in rows)
+        lengths = np.concatenate([np.diff(_numbers(offsets, np.int64)) for offsets in rows.field("offsets")])
+        return chain.expected_counts(bytes_of(rows.field("symbols"))[0].view(np.uint16), offsets_of(lengths))
 
-    return sum_matrices(chunks.select(F.struct("symbols", "offsets")), count, chain.count_shape)
+    return sum_matrices(chunks.select(F.struct("symbols", "offsets")), count, chain.count_shape, _PASS_BYTES)
 
 
 def _untied_counts(chunks: DataFrame, chain: HiddenMarkovModel, words: DataFrame) -> DataFrame:
