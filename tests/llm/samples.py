@@ -2,10 +2,14 @@
 
 import random
 import re
+from collections.abc import Sequence
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from moodwire.llm.arrays import text_hashes
+from moodwire.llm.training import FEATURE_BUCKETS
 from tests.compare import assert_rows, rows_of
 
 DOCUMENT = "doc_id bigint, text string"
@@ -56,3 +60,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, **tables) -> None:
         expected = connection.sql(sql).to_arrow_table()
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
+
+
+def feature_buckets(word: str, sizes: Sequence[int]) -> list[int]:
+    """The classifiers' buckets for one word and its character n-grams, worked out a character at a time."""
+    padded, hashes = f" {word} ", [int(text_hashes(pa.array([word]))[0])]
+    grams = [padded[start : start + size] for size in sizes for start in range(len(padded) - size + 1)]
+    for gram in (gram for gram in grams if gram != " "):
+        value = 1
+        for character in gram:
+            value = (value + ord(character)) * 0x9E3779B1 % 2**32
+            value ^= value >> 15
+        hashes.append(value)
+    return [value % FEATURE_BUCKETS for value in hashes]

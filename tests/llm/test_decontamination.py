@@ -171,3 +171,13 @@ def test_short_items_are_found_whole_and_unspaced_ones_also_when_edited(frame, p
         + [(10, [202], [1], [True])],
     )
     assert_rows(searched.where("size(short_hits) > 0").select("doc_id", "short_hits"), [(4, [203])])
+
+
+def test_the_cosine_search_finds_nine_tenths_of_what_comparing_every_window_finds(frame):
+    docs = frame(DOCUMENT, [(item, amid(item, reworded(text, 3 + item % 4))) for item, text, _ in ITEMS])
+    items = frame(BENCHMARK, ITEMS).drop("answer")
+    exhaustive, searched, verbatim = (
+        leaked(with_contamination(docs, items, criteria=criteria)).keys()
+        for criteria in (Criteria(min_cosine_share=1e-9), Criteria(), Criteria(min_cosine_share=100))
+    )
+    assert not verbatim and searched <= exhaustive and len(searched) >= 0.9 * len(exhaustive) > 100

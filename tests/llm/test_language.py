@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 
-from moodwire.llm.language import train_language_model, with_language
-from tests.llm.samples import DOCUMENT, ODD_ROWS, prose
+from moodwire.llm.language import CHARACTER_GRAMS, train_language_model, with_language
+from tests.llm.samples import DOCUMENT, ODD_ROWS, feature_buckets, prose
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -38,3 +39,18 @@ def test_no_training_rows_leave_everything_undetermined(odd_docs, no_docs):
     blank = train_language_model(no_docs)
     assert {row.lang_pred for row in with_language(odd_docs, blank).collect()} == {"und"}
     assert with_language(no_docs, blank).isEmpty()
+
+
+def test_predictions_match_a_plain_mean_of_embeddings(frame, model):
+    texts = [f"{prose(seed, seed % 3, 'de')} {prose(seed, 2)} {prose(seed, seed % 4, 'ru')}" for seed in range(12)]
+    for row in with_language(frame(DOCUMENT, list(enumerate(texts))), model).collect():
+        words = row.text.split()
+        buckets = [bucket for word in words for bucket in feature_buckets(word, CHARACTER_GRAMS)]
+        trust = model.sharpness * len(words) / (len(words) + model.half_trust_words)
+        odds = np.exp(model.embeddings[buckets].mean(axis=0, dtype=float) @ model.output * trust)
+        assert (row.lang_pred, row.score) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum()))
+
+
+def test_very_long_texts_can_be_learned_from(frame):
+    learned = train_language_model(frame(LABELLED, [(0, prose(0, 40_000, lang), lang) for lang in ("en", "ru")]))
+    assert with_language(frame(DOCUMENT, [(1, prose(1, 20, "ru"))]), learned).first().lang_pred == "ru"

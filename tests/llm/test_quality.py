@@ -1,10 +1,14 @@
+import math
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
-from moodwire.llm.quality import train_quality_model, with_quality
+from moodwire.llm.arrays import text_hashes, window_hashes
+from moodwire.llm.quality import CHARACTER_GRAMS, train_quality_model, with_quality
 from tests.compare import assert_rows
-from tests.llm.samples import DOCUMENT, ODD_ROWS, junk, prose, words_in
+from tests.llm.samples import DOCUMENT, ODD_ROWS, feature_buckets, junk, prose, words_in
 
 LABEL = "doc_id bigint, quality int"
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -50,3 +54,18 @@ def test_without_both_labels_only_the_rules_reject(frame, no_docs):
     blank = train_quality_model(docs, frame(LABEL, [(1, 1), (2, 1)]))
     assert {(row.kept, row.quality_probability) for row in with_quality(docs, blank).collect()} == {(True, 0.5)}
     assert with_quality(no_docs, train_quality_model(no_docs, frame(LABEL, []))).isEmpty()
+
+
+def test_probabilities_match_a_plain_sum_over_each_text_s_features(frame, model):
+    for row in with_quality(frame(DOCUMENT, corpus(range(8)) + ODD_ROWS[:8]), model).collect():
+        words = words_in(row.text)
+        buckets = [bucket for word in words for bucket in feature_buckets(word, CHARACTER_GRAMS)]
+        buckets += [window_hashes(text_hashes(pa.array(pair)), 2)[0] % len(model.weights) for pair in pairwise(words)]
+        margin = sum(float(model.weights[bucket]) for bucket in buckets) / max(len(words), 1) + model.bias
+        assert row.quality_probability == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_very_long_texts_can_be_learned_from(frame):
+    docs = frame(DOCUMENT, [(0, junk(0, 40_000)), (1, prose(1, 40_000))])
+    learned = train_quality_model(docs, frame(LABEL, [(0, 0), (1, 1)]))
+    assert_rows(with_quality(frame(DOCUMENT, corpus(range(4, 6))), learned).select("doc_id", "kept"), [(4, 0), (5, 1)])

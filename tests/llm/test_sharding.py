@@ -49,3 +49,24 @@ def test_every_odd_row_gets_one_place(odd_docs):
 
 def test_an_empty_table_has_no_shards(no_docs):
     assert assign_shards(no_docs, F.col("n_chars"), ["lang"], shards=16).isEmpty()
+
+
+def test_shards_are_the_leaves_of_a_plain_k_d_tree(frame):
+    draw = random.Random(1)
+    points = [(key, draw.randint(50, 99), draw.random(), draw.expovariate(1)) for key in range(200)]
+
+    def extent(rows: list[tuple], axis: int) -> float:
+        return max(row[axis] for row in rows) - min(row[axis] for row in rows)
+
+    def leaves(rows: list[tuple], count: int) -> list[set]:
+        if count == 1:
+            return [{row[0] for row in rows}]
+        widest = max((2, 3), key=lambda axis: extent(rows, axis) / extent(points, axis))
+        rows = sorted(rows, key=lambda row: row[widest])
+        goal = sum(row[1] for row in rows) * (count // 2) / count
+        cut = min(range(len(rows)), key=lambda cut: (abs(sum(row[1] for row in rows[:cut]) - goal), -cut))
+        return leaves(rows[:cut], count // 2) + leaves(rows[cut:], count - count // 2)
+
+    table = frame("doc_id bigint, bytes bigint, x double, y double", points)
+    shards = by_shard(assign_shards(table, F.col("bytes"), ["x", "y"], shards=7))
+    assert [{row.doc_id for row in shards[shard]} for shard in range(7)] == leaves(points, 7)
