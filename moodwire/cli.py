@@ -18,7 +18,7 @@ from moodwire.operators.scoring import Scorer, SentimentModel
 from moodwire.plans import named_queries
 from moodwire.session import create_session
 from moodwire.sources import text_files
-from moodwire.sources.articles import open_scored_table
+from moodwire.sources.articles import follow_scored_table, open_scored_table
 from moodwire.sources.plain import ParquetTable
 from moodwire.sources.storage import Folder, scratch_folder
 from moodwire.sources.tables import SCHEMAS, read_folder, replace_table, watch_folder
@@ -65,7 +65,7 @@ OPTIONS = {
     "report": {"action": "append", "choices": list(comment_exports.REPORTS), "help": "default: all"},
     "batch-id": {"type": int, "default": 0, "help": "the batch's number; a used one is skipped"},
     "buckets": {"type": int, "help": "the number of buckets, if the table is new; size it for growth"},
-    "cut-off": {"type": datetime.fromisoformat, "help": "an ISO-8601 time, before which articles are expired"},
+    "cut-off": {"type": datetime.fromisoformat, "help": "an ISO-8601 time, before which articles count as old"},
     "memory": {"help": "how long to recognise a repeated message, such as '7 days'; by default for good"},
     "name": {"required": True, "help": "the query; an unknown name lists them all"},
 }
@@ -90,6 +90,9 @@ class Call:
     def stream(self, kind: str) -> DataFrame:
         return watch_folder(self.spark, self.args.input, SCHEMAS[kind], options=self.options)
 
+    def scored_stream(self) -> DataFrame:
+        return follow_scored_table(self.spark, self.args.input, self.args.checkpoint, self.options)
+
     def topic(self, location: str) -> Topic:
         return open_topic(self.spark, location, self.options)
 
@@ -103,6 +106,8 @@ class Call:
         name = self.args.table
         if not (name and self.spark.catalog.tableExists(name)) and not Folder(self.spark, path).exists():
             raise SystemExit(f"there is no table at {path}")
+        if "output" in self.args and _lies_in(self.args.output, path):
+            raise SystemExit("--output must not lie inside the table")
         return open_scored_table(self.spark, path, name, numbered=True)
 
     def payloads(self) -> DataFrame:
@@ -277,11 +282,17 @@ def _expire(call: Call):
         history.orderBy("period", "source", "sentiment").show(_SHOWN_ROWS, truncate=False)
 
 
-@command("stored", "table", "cut-off", "option")
+@command("cut-off", "table", output=False)
+def _merge_files(call: Call):
+    """Merge the scored table's small files in place: those of the days before the cut-off, or of all."""
+    retention.merge_small_files(call.scored_table(call.args.input), call.args.cut_off)
+
+
+@command("stored", "table", "option")
 def _repair_table(call: Call):
     """Add to the stored table the articles that only the scored topic holds; unusable messages go to the output."""
     topic, table = call.topic(call.args.input), call.scored_table(call.args.stored)
-    restored, quarantine = repair.repair_table(topic.read(), table, call.args.output, call.args.cut_off)
+    restored, quarantine = repair.repair_table(topic.read(), table, call.args.output)
     print(f"{restored.count()} articles restored, {quarantine.count()} messages set aside")
 
 
@@ -402,32 +413,32 @@ def _expiring_dedup(call: Call):
 @command("table", *_STREAM_OPTIONS)
 def _trend(call: Call):
     """Follow the scored table and keep the whole sliding trend."""
-    return trends.trend_job(call.stream("scored_articles"), *call.locations, view=call.args.table)
+    return trends.trend_job(call.scored_stream(), *call.locations, view=call.args.table)
 
 
 @command(*_STREAM_OPTIONS)
 def _closed_trend(call: Call):
     """Follow the scored table and append each trend window once it has closed."""
-    return trends.closed_windows_job(call.stream("scored_articles"), *call.locations)
+    return trends.closed_windows_job(call.scored_stream(), *call.locations)
 
 
 @command(*_STREAM_OPTIONS)
 def _spike_alerts(call: Call):
     """Follow the scored table and keep the hours with a jump in negative headlines."""
-    return trends.spike_alerts_job(call.stream("scored_articles"), *call.locations)
+    return trends.spike_alerts_job(call.scored_stream(), *call.locations)
 
 
 @command(*_STREAM_OPTIONS)
 def _source_mood(call: Call):
     """Follow the scored table and keep each source's mood."""
-    return trends.source_mood_job(call.stream("scored_articles"), *call.locations)
+    return trends.source_mood_job(call.scored_stream(), *call.locations)
 
 
 @command("keywords", *_STREAM_OPTIONS)
 def _topic_trend(call: Call):
     """Follow the scored table and keep an hourly trend per topic."""
     keywords = call.table("topic_keywords", call.args.keywords)
-    return trends.topic_trend_job(call.stream("scored_articles"), keywords, *call.locations)
+    return trends.topic_trend_job(call.scored_stream(), keywords, *call.locations)
 
 
 @command("table", "buckets", *_STREAM_OPTIONS)

@@ -1,11 +1,9 @@
 """Restoring the articles that failed writes kept out of the scored table, from the scored topic."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import instant_of
+from moodwire.jobs.retention import last_cut_off
 from moodwire.operators import archive
 from moodwire.operators.messages import decode_messages, with_scored_verdict
 from moodwire.operators.ranking import numbered
@@ -16,12 +14,12 @@ from moodwire.sources.storage import broadcast_if_small, materialize
 from moodwire.sources.tables import SCORED_ARTICLE
 
 
-def repair_table(messages: DataFrame, table: ParquetTable, output: str, cut_off: datetime | None = None) -> Screened:
+def repair_table(messages: DataFrame, table: ParquetTable, output: str) -> Screened:
     """Append each article that a usable message holds and the table lacks, as its first such message has it.
 
     An article is known by its ``id`` and ``timestamp`` together. What is lost is worked out from the
     table as it stands, so a run after an interrupted one adds only the rest, and a further one nothing.
-    Give the last ``cut_off`` of retention, if the table has one, so that expired articles don't return.
+    Articles from before the last cut-off of retention are expired, not lost, and stay away.
 
     Only keys are compared and shuffled; texts are decoded for the lost articles alone. ``output``
     gets those keys, and the unusable messages with their ``verdict`` and their bytes. Returns the
@@ -34,9 +32,7 @@ def repair_table(messages: DataFrame, table: ParquetTable, output: str, cut_off:
         ["arrival_seq", *archive.ARTICLE_KEY],
         [*messages.columns, "verdict"],
     )
-    if cut_off is not None:
-        usable = usable.where(~archive.is_before(instant_of(cut_off)))
-    lost = materialize(archive.lost_messages(usable, table.read()))
+    lost = materialize(archive.lost_messages(usable.where(~archive.is_before(last_cut_off(table))), table.read()))
     count = lost.count()
     first = archive.unused_numbers(table.read(), count)
     places = broadcast_if_small(numbered(lost, ["message_seq"], "arrival_seq", first))

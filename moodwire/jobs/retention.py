@@ -1,25 +1,31 @@
-"""Keeping the scored table bounded: old articles leave it, and their counts and scores stay as totals.
+"""Keeping the scored table bounded: in rows, by turning old articles into totals, and in files, by merging small ones.
 
-A run changes two tables, so it first records its cut-off and the files that hold expired rows.
-From that record follow three steps, each safe to repeat: the totals get the expired rows' sums,
-the table gets those files' other rows, and the files leave the table. No other file is touched.
-They are kept beside the table, under ``_replaced``, until an operator clears them away.
+Neither change is one write, so a run first records the files that are to leave the table. From
+that record follow three steps, each safe to repeat: the totals get the sums of those files' expired
+rows, the table gets their other rows anew, and the files leave. No other file is touched, and no
+row that stays is ever missing. The files are kept beside the table, under ``_replaced``, until an
+operator clears them away.
 """
 
-import uuid
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import instant_of, utc_date
 from moodwire.operators import archive
+from moodwire.session import overridden
+from moodwire.sources.articles import rewrite_step
 from moodwire.sources.plain import ParquetTable
 from moodwire.sources.storage import Folder
 
 TOTALS = "period string, source string, sentiment string, expired_count bigint, score_sum double, cut_off timestamp"
-_RECORD = "run string, cut_off_micros bigint, file string, keeps_rows boolean"
+SMALL_FILE_BYTES = 16 << 20
+
+_RECORD = "step string, totals string, cut_off_micros bigint, file string, keeps_rows boolean"
+# Rebalancing then aims at the size of a task's output, not at keeping all cores busy.
+_LARGE_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 
 
 def expire_articles(table: ParquetTable, totals_path: str, cut_off: datetime) -> None:
@@ -28,61 +34,94 @@ def expire_articles(table: ParquetTable, totals_path: str, cut_off: datetime) ->
     Articles without a readable time stay. A cut-off without a zone is UTC, and one that was used
     before only takes the old articles that have come since. An interrupted run is completed first.
     """
-    totals = ParquetTable(table.spark, totals_path, TOTALS)
-    if _unfinished(table).exists():
-        _carry_out(table, totals)
-    if _record_run(table, instant_of(cut_off)):
-        _carry_out(table, totals)
+    _complete_run(table)
+    instant = instant_of(cut_off)
+    expired = archive.is_before(instant)
+    files = (
+        _of_days(table, F.col("event_date") <= utc_date(instant))
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.bool_or(expired).alias("loses_rows"), F.bool_or(~expired).alias("keeps_rows"))
+        .where("loses_rows")
+    )
+    totals = F.lit(Folder(table.spark, totals_path).location())
+    _run(table, files.withColumns({"totals": totals, "cut_off_micros": F.unix_micros(instant)}))
+
+
+def merge_small_files(table: ParquetTable, cut_off: datetime | None = None, max_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Rewrite the small files that micro-batches leave as few large ones, in each partition that has several.
+
+    With a ``cut_off``, only the days before its own are merged. The rows stay exactly as they are.
+    An interrupted run is completed first.
+    """
+    _complete_run(table)
+    days = F.col("event_date") < utc_date(instant_of(cut_off)) if cut_off else F.lit(True)
+    small = _of_days(table, days).where(F.col("_metadata.file_size") <= max_bytes)
+    files = small.select(F.col("_metadata.file_path").alias("file"), *table.partition_columns).distinct()
+    crowded = F.count("*").over(Window.partitionBy(*table.partition_columns)) > 1
+    _run(table, files.withColumn("keeps_rows", crowded).where("keeps_rows").select("file", "keeps_rows"))
 
 
 def article_history(table: ParquetTable, totals_path: str) -> DataFrame:
     """The expired and the kept articles per day, source and label, with the mean score of both."""
     if _unfinished(table).exists():
-        raise RuntimeError(f"a retention run on {table.folder.uri} is unfinished; run it again to complete it")
+        raise RuntimeError(f"a run on {table.folder.uri} is unfinished; start it again to complete it")
     return archive.history(table.read(), ParquetTable(table.spark, totals_path, TOTALS).read())
 
 
+def last_cut_off(table: ParquetTable) -> Column:
+    """The latest instant before which articles were expired from the table; null if none ever were."""
+    return _instant(max(map(int, _cut_offs(table).names("*")), default=None))
+
+
 def _unfinished(table: ParquetTable) -> Folder:
-    return table.folder / "_retention"
+    return table.folder / "_unfinished"
 
 
-def _record_run(table: ParquetTable, cut_off: Column) -> bool:
-    """Record the files with expired rows, if there are any."""
-    rows = table.read_files()
-    if "event_date" in table.partition_columns:
-        rows = rows.where(F.col("event_date") <= utc_date(cut_off))
-    expired = archive.is_before(cut_off)
-    files = (
-        rows.groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(F.bool_or(expired).alias("loses_rows"), F.bool_or(~expired).alias("keeps_rows"))
-        .where("loses_rows")
-        .withColumns({"run": F.lit(uuid.uuid4().hex), "cut_off_micros": F.unix_micros(cut_off)})
-    )
+def _cut_offs(table: ParquetTable) -> Folder:
+    return table.folder / "_cut_offs"
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def _of_days(table: ParquetTable, wanted: Column) -> DataFrame:
+    """The rows of the wanted days if the table is partitioned by day, and else all."""
+    return table.read_settled().where(wanted if "event_date" in table.partition_columns else F.lit(True))
+
+
+def _run(table: ParquetTable, files: DataFrame) -> None:
     with table.folder.staging() as draft:
-        files.write.parquet((draft / "record").uri)
-        if table.spark.read.schema(_RECORD).parquet((draft / "record").uri).isEmpty():
-            return False
-        draft.move_to(_unfinished(table))
-    return True
+        record = (draft / "record").uri
+        files.withColumn("step", F.lit(rewrite_step())).write.parquet(record)
+        if not table.spark.read.schema(_RECORD).parquet(record).isEmpty():
+            draft.move_to(_unfinished(table))
+    _complete_run(table)
 
 
-def _carry_out(table: ParquetTable, totals: ParquetTable) -> None:
-    run = _unfinished(table)
+def _complete_run(table: ParquetTable) -> None:
+    spark, run = table.spark, _unfinished(table)
+    if not run.exists():
+        return
     # One row per file: no more than Spark itself lists to read the table.
-    record = table.spark.read.schema(_RECORD).parquet((run / "record").uri).collect()
-    step, cut_off = f"retention-{record[0].run}", F.timestamp_micros(F.lit(record[0].cut_off_micros))
+    record = spark.read.schema(_RECORD).parquet((run / "record").uri).collect()
     files = {unquote(entry.file): entry.keeps_rows for entry in record}
-    retired = run / "files"
+    step, totals_path, cut_off_micros = record[0][:3]
+    cut_off, retired = _instant(cut_off_micros), run / "files"
     if not retired.exists():
         expired = archive.is_before(cut_off)
-        sums = archive.daily_totals(table.read_files(list(files)).where(expired), "expired_count")
-        totals.append_once(sums.withColumn("cut_off", cut_off), step)
+        if totals_path:
+            (_cut_offs(table) / str(cut_off_micros)).touch()
+            sums = archive.daily_totals(table.read_files(list(files)).where(expired), "expired_count")
+            ParquetTable(spark, totals_path, TOTALS).append_once(sums.withColumn("cut_off", cut_off), step)
         if mixed := [file for file, keeps_rows in files.items() if keeps_rows]:
-            table.append_once(table.read_files(mixed).where(~expired), step)
+            kept = table.read_files(mixed).where(~expired).hint("rebalance", *table.partition_columns)
+            with overridden(spark, _LARGE_FILES):
+                table.append_once(kept, step)
         retired.create()
-    for file in files:
-        if (source := Folder(table.spark, file)).exists():
-            *partition, name = file.split("/")[-1 - len(table.partition_columns) :]
-            source.rename((retired / "/".join(partition)).create() / f"{uuid.uuid4().hex[:8]}-{name}")
+    for number, file in enumerate(sorted(files)):
+        if (source := Folder(spark, file)).exists():
+            *partition, file_name = file.split("/")[-1 - len(table.partition_columns) :]
+            source.rename((retired / "/".join(partition)).create() / f"{number}-{file_name}")
     table.refresh()
     run.set_aside(table.folder)

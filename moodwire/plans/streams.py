@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import DAY, period_number
+from moodwire.jobs.retention import merge_small_files
 from moodwire.operators.messages import decode_messages
 from moodwire.operators.scoring import Scorer
+from moodwire.sources.articles import open_scored_table
 from moodwire.sources.storage import scratch_folder
 from moodwire.sources.tables import SCORED_COLUMNS, read_feed_responses, read_table, watch_table
 from moodwire.sources.topics import FolderTopic
@@ -122,6 +124,16 @@ def keyword_news_to_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(read_table(spark, data_dir, "feed_payloads"), "poll_id", build)
 
 
+def scored_table_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score raw messages in several batches, merge the table's small files in place, and return the table."""
+    output, checkpoint = _locations(spark)
+    with replay_in_order(read_table(spark, data_dir, "raw_messages"), "arrival_seq") as replay:
+        replay.feed(scoring.scoring_job(replay.stream, _scorer(spark, data_dir), output, checkpoint))
+    table = open_scored_table(spark, output)
+    merge_small_files(table)
+    return table.read().select("arrival_seq", *SCORED_COLUMNS, "event_date")
+
+
 def scoring_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put scoring through a stop and a failed write, and count what its table then holds."""
     messages = read_table(spark, data_dir, "raw_messages")

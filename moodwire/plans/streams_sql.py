@@ -25,6 +25,8 @@ HEADLINE_SCORING_STREAM = f"""
 SELECT arrival_seq, id, title, text, source, timestamp, sentiment, sentiment_score
 FROM ({_SCORED_RAW_MESSAGES})"""
 
+SCORED_TABLE_FILE_MERGE = f"SELECT *, {sql.iso_time('timestamp')}::DATE AS event_date FROM ({HEADLINE_SCORING_STREAM})"
+
 SCORING_RESTART_RECOVERY = f"""
 SELECT received_at::DATE AS received_date, sentiment, count(*) AS row_count, count(*) AS message_count
 FROM ({_SCORED_RAW_MESSAGES}) GROUP BY ALL"""

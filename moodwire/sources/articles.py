@@ -1,15 +1,22 @@
 """The table of scored articles, which the scoring stream fills and the upkeep jobs maintain."""
 
+import time
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.evaluation import with_computed
 from moodwire.functions.times import parse_time, utc_date
-from moodwire.sources.plain import CatalogTable, ParquetTable
-from moodwire.sources.tables import SCORED_ARTICLE, SCORED_COLUMNS
+from moodwire.sources.plain import CatalogTable, ParquetTable, written_by
+from moodwire.sources.storage import Folder
+from moodwire.sources.tables import SCHEMAS, SCORED_ARTICLE, SCORED_COLUMNS, watch_folder
 
 SCORED_TABLE = f"arrival_seq bigint, received_at timestamp, {SCORED_ARTICLE}, event_date date"
 
+_REWRITE = "rewrite"
+
 
 def open_scored_table(spark: SparkSession, path: str, name: str | None = None, numbered: bool = False) -> ParquetTable:
     """The catalog's table ``name`` if there is one, or else the table at ``path``, which then gets that name.
@@ -25,6 +32,24 @@ def open_scored_table(spark: SparkSession, path: str, name: str | None = None, n
     return table
 
 
+def rewrite_step() -> str:
+    """A new name for a step that writes rows again which the table already has. Such names sort by time."""
+    return f"{_REWRITE}-{time.time_ns() // 1000}-{uuid.uuid4().hex[:8]}"
+
+
+def follow_scored_table(spark: SparkSession, path: str, checkpoint: str, options: Mapping[str, str] = {}) -> DataFrame:
+    """Stream each of the table's articles once, though upkeep may write it again.
+
+    The ``checkpoint`` folder records when the stream first started. Files that were rewritten
+    before then hold rows that are new to it, and later ones don't.
+    """
+    start = Folder(spark, f"{checkpoint}/_followed_since")
+    if not start.last_name("*"):
+        (start / rewrite_step()).touch()
+    known = written_by(_REWRITE) & (F.col("_metadata.file_name") > f"part-{start.last_name('*')}")
+    return watch_folder(spark, path, SCHEMAS["scored_articles"], options=options).where(~known)
+
+
 def with_event_date(articles: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date of the ``timestamp``. It is null if that is unreadable."""
     timed = with_computed(articles, "event_date", parse_time(F.col("timestamp")))

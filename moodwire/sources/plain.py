@@ -1,16 +1,18 @@
 """Plain Parquet tables, by folder or by catalog name, that any Spark job or SQL user can read.
 
-Spark's own append writes them. That is not atomic, so a step that must count once leaves a mark
-before and after it. If a step finds only the first mark, it adds the rows that didn't arrive.
+Spark's own append writes them. That is not atomic, so a step that must count once puts its name
+in those of its files, and leaves a mark before and after. If it finds only the first mark, it adds
+the rows that its files don't hold yet.
 """
 
 import json
 import logging
 import secrets
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,8 @@ from moodwire.sources.storage import Folder, OwnFolder, materialize
 
 log = logging.getLogger(__name__)
 
+_MARKS = ("begun", "done")
+
 
 class ParquetTable:
     """The table in a folder. ``schema`` and ``partition_by`` describe a new one; one with files keeps its own."""
@@ -27,6 +31,8 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path).create()
+        if (self.folder / "_spark_metadata").exists():
+            raise ValueError(f"{path} belongs to a streaming file sink, whose readers would not see other writes")
         self.schema, self.partition_columns = self._layout(StructType.fromDDL(schema), list(partition_by))
         self._own_marks: OwnFolder | None = None
 
@@ -38,16 +44,22 @@ class ParquetTable:
         reader = self._reader(self.partition_columns).schema(self.schema)
         return reader.option("basePath", self.folder.uri).parquet(*files or [self.folder.uri])
 
+    def read_settled(self) -> DataFrame:
+        """Like :meth:`read_files`, without the files of unfinished steps, which will look for them."""
+        begun, done = ({mark.split("/")[-2] for mark in self.folder.find(f"_steps/*/{name}")} for name in _MARKS)
+        return reduce(DataFrame.where, (~written_by(step) for step in begun - done), self.read_files())
+
     def refresh(self) -> None:
         """Tell the session that the table's files have changed."""
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, step: str | None = None) -> int:
         """Add rows and return their number. Columns go by name: extra ones are left out, missing ones are null."""
         # Under the usual attempt number, the commit would also adopt the files that a crashed write left.
         attempt, written = secrets.randbits(31), Observation()
         settings = {
             "mapreduce.job.application.attempt.id": str(attempt),
             "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+            "mapreduce.output.basename": f"part-{step}" if step else "part",
             "spark.sql.maxConcurrentOutputFileWriters": "4",
         }
         try:
@@ -61,18 +73,17 @@ class ParquetTable:
     def append_once(self, rows: DataFrame, step: str) -> None:
         """Add the rows of a named step, however often it is tried. Each try must bring the same rows."""
         marks = self.folder / "_steps" / step
-        begun, done = marks / "begun", marks / "done"
+        begun, done = (marks / name for name in _MARKS)
         if done.exists():
             return
         if begun.exists():
-            recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(begun.modified_millis()))
-            rows = materialize(self._fitted(rows).exceptAll(self.read_files().where(recent)))
+            rows = materialize(self._fitted(rows).exceptAll(self.read_files().where(written_by(step))))
         else:
             if self._own_marks:
                 self._own_marks.discard()
             self._own_marks = None if marks.exists() else OwnFolder(self.spark, marks.uri)
             begun.touch()
-        log.info("%s: %d rows stored in %s", step, self.append(rows), self.folder.uri)
+        log.info("%s: %d rows stored in %s", step, self.append(rows, step), self.folder.uri)
         done.touch()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -151,6 +162,11 @@ class CatalogTable(ParquetTable):
         return self.read().schema, _describe(self.spark, self.name).get("partition_columns", [])
 
 
+def written_by(step: str) -> Column:
+    """Whether a row's file is from the step of this name, or from one whose name goes on after a hyphen."""
+    return F.col("_metadata.file_name").startswith(f"part-{step}-")
+
+
 def create_table(
     folder: Folder, name: str, schema: str, partition_by: Sequence[str] = (), clustering: str = ""
 ) -> None:

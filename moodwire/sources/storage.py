@@ -64,10 +64,6 @@ class Folder:
         """The bytes in all files at or below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def modified_millis(self) -> int:
-        """When the file last changed, by the file system's clock."""
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
     def subfolders(self) -> list["Folder"]:
         return [self / status.getPath().getName() for status in self._glob("*") if status.isDirectory()]
 

@@ -99,6 +99,12 @@ def test_a_name_that_stands_for_something_else_is_refused(spark, tmp_path, name,
         open_scored_table(spark, str(tmp_path), name)
 
 
+def test_the_folder_of_a_file_sink_is_refused(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="file sink"):
+        open_scored_table(spark, str(tmp_path))
+
+
 def test_a_table_without_a_name_refuses_a_second_checkpoint(frame, scorer, tmp_path):
     with replay_by(frame(MESSAGE, [(1, NOON, b"{}")]), F.lit(0)) as replay:
         replay.feed(scoring_job(replay.stream, scorer, f"{tmp_path}/table", f"{tmp_path}/first"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.jobs.repair import repair_table
-from moodwire.jobs.retention import article_history, expire_articles
+from moodwire.jobs.retention import article_history, expire_articles, merge_small_files
 from moodwire.operators.archive import STORED_COLUMNS, unused_numbers
 from moodwire.sources.articles import open_scored_table, with_event_date
 from moodwire.sources.plain import ParquetTable
@@ -122,6 +122,8 @@ def test_an_unpartitioned_table_keeps_its_layout_and_columns_through_the_command
     assert capsys.readouterr().out.count("positive") == len(HISTORY)
     with pytest.raises(SystemExit, match="no table"):
         run(f"expire --input {tmp_path}/mistyped --output {tmp_path}/totals")
+    with pytest.raises(SystemExit, match="inside the table"):
+        run(f"expire --input {tmp_path}/flat --output {tmp_path}/flat/totals")
 
 
 def test_a_table_may_expire_whole_and_be_filled_again(stored, tmp_path):
@@ -131,6 +133,46 @@ def test_a_table_may_expire_whole_and_be_filled_again(stored, tmp_path):
     assert_rows(article_history(stored(KEPT), totals), HISTORY)
 
 
+def test_small_files_are_merged_by_day_and_the_rows_stay(stored, run, tmp_path):
+    def files_per_day() -> list[int]:
+        return [len(files_in(day)) for day in sorted(tmp_path.glob("table/event_date=*"))]
+
+    for _ in range(3):
+        table = stored(EXPIRED + KEPT)
+    with interrupted_after(3, (Folder, "rename")), pytest.raises(Interrupted):
+        merge_small_files(table, CUT_OFF)
+    run(f"merge-files --input {tmp_path}/table --cut-off 2025-03-06")
+    assert files_per_day() == [1, 1, 3, 3]
+    merge_small_files(table, max_bytes=1)
+    merged = files_in(tmp_path / "table/event_date=2025-03-04")
+    assert files_per_day() == [1, 1, 3, 3]
+    merge_small_files(table)
+    assert files_per_day() == [1, 1, 1, 1] and merged <= files_in(tmp_path / "table")
+    assert_rows(table.read().select(*STORED_COLUMNS), (EXPIRED + KEPT) * 3)
+
+
+def test_upkeep_leaves_an_unfinished_append_its_files(frame, stored):
+    table, rows = stored(KEPT), with_event_date(frame("scored_articles", KEPT))
+    with interrupted_after(1, (ParquetTable, "append")), pytest.raises(Interrupted):
+        table.append_once(rows, "load")
+    merge_small_files(table)
+    table.append_once(rows, "load")
+    assert_rows(table.read().select(*STORED_COLUMNS), KEPT * 2)
+
+
+def test_streams_count_each_article_once_whether_they_start_before_or_after_upkeep(spark, stored, run, tmp_path):
+    def follow(name: str) -> int:
+        places = f"--output {tmp_path}/{name} --checkpoint {tmp_path}/state/{name}"
+        run(f"trend --input {tmp_path}/table {places} --once --table {name}")
+        return spark.sql(f"SELECT sum(article_count) / 5 FROM {name}").first()[0]
+
+    table = stored(EXPIRED + KEPT)
+    assert follow("early") == 7
+    expire_articles(table, f"{tmp_path}/totals", CUT_OFF)
+    stored([article(8, "2025-03-05T20:00:00")])
+    assert (follow("early"), follow("late")) == (8, 4)
+
+
 def test_an_article_is_its_id_and_timestamp_with_null_equal_to_null(frame, stored, tmp_path):
     table = stored(KEPT)
     messages = [
@@ -186,9 +228,9 @@ def test_restored_rows_take_free_numbers_that_a_stream_will_not_reach(frame, tak
 
 
 def test_the_repair_command_leaves_expired_articles_out(spark, frame, stored, run, tmp_path, capsys):
-    table = stored(KEPT)
+    expire_articles(table := stored(EXPIRED + KEPT), f"{tmp_path}/totals", CUT_OFF)
     messages = [message(1, timestamp="2025-03-04T10:00:00"), message(2, timestamp="2025-03-07"), message(3, id="")]
     FolderTopic(spark, f"{tmp_path}/topic").publish(frame(MESSAGE, messages), 0)
-    run(f"repair-table --input {tmp_path}/topic --stored {tmp_path}/table --output {tmp_path}/out --cut-off 2025-03-05")
+    run(f"repair-table --input {tmp_path}/topic --stored {tmp_path}/table --output {tmp_path}/out")
     assert "1 articles restored, 1 messages set aside" in capsys.readouterr().out
     assert_rows(table.read().where("event_date = '2025-03-07'").select("title"), [("Message 2",)])
