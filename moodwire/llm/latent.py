@@ -31,13 +31,17 @@ def normalized_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     In a script without spaces, every two neighbouring characters are a word.
     """
-    plain = pc.replace_substring_regex(texts, _TYPOGRAPHY, " ") if _has_any(texts, b"\xc2\xe2\xe3\xef") else texts
-    if _has_any(plain, bytes(range(0xE0, 0xF1))):
+    # Typographic marks and those scripts start with these bytes. Texts without any are spared the patterns.
+    data, offsets = bytes_of(texts)
+    special = np.diff(np.searchsorted(np.flatnonzero((data >= 0xE0) | (data == 0xC2)), offsets)) > 0
+    if special.any():
+        plain = pc.replace_substring_regex(texts.filter(special), _TYPOGRAPHY, " ")
         # Writing each character twice, with a space between, leaves the pairs and a lone one at either end.
         plain = pc.replace_substring_regex(plain, f"{_UNSPACED}{{2,}}", "\x01\\0\x02")
         plain = pc.replace_substring_regex(plain, _UNSPACED, r"\0 \0")
         plain = pc.replace_substring_regex(plain, f"\x01{_UNSPACED}|{_UNSPACED}\x02", " ")
-    return split(pc.utf8_lower(plain), NOT_ALPHANUMERIC)
+        texts = pc.replace_with_mask(texts, special, plain)
+    return split(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
 
 
 @dataclass(frozen=True)
@@ -136,12 +140,6 @@ def fit_latent_space(
     return LatentSpace(terms, idf, _with_blank_rows(singular[:, :rank]))
 
 
-def _has_any(texts: pa.Array, first_bytes: bytes) -> bool:
-    """A quick test for the bytes that some characters start with, to spare most batches a regex."""
-    raw = bytes_of(texts)[0].tobytes()
-    return any(byte in raw for byte in first_bytes)
-
-
 def _with_blank_rows(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors, [(0, 2), (0, 0)]).astype(np.float32)
 
