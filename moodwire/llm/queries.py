@@ -126,7 +126,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict by the rule that fits it, or else by a model of the pages that the rules decide."""
+    """Every page's verdict by the rule that fits it, or else by a model of the pages that the rules block."""
     pages = read_table(spark, data_dir, "pages")
     judged = urls.with_url_verdict(pages, urls.train_url_model(urls.labelled_by_rules(pages, URL_RULES)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")

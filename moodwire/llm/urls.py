@@ -63,10 +63,11 @@ def path_of(url: Column) -> Column:
 def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule], max_rows: int = 4000) -> DataFrame:
     """A small table of ``url`` and ``blocked`` to learn from where nobody has labelled any: the rules' own verdicts.
 
-    It holds at most ``max_rows`` distinct URLs that a rule fits, chosen by their hash.
+    It holds at most ``max_rows`` distinct URLs, chosen by their hash. One that no rule fits counts
+    as allowed, or a model would learn to block all that the allowing rules don't name.
     """
     url = F.col("url")
-    blocked = _fitting_rule(host_of(url), path_of(url), rules)["verdict"] == BLOCK
+    blocked = _fitting_rule(host_of(url), path_of(url), rules)["verdict"].eqNullSafe(BLOCK)
     decided = pages.select(url, blocked.alias("blocked")).dropna()
     return materialize(decided.distinct().orderBy(F.xxhash64(url), url).limit(max_rows))
 

@@ -71,5 +71,5 @@ def test_probabilities_equal_those_of_the_fitted_spark_model(frame, monkeypatch)
 def test_rules_label_a_bounded_number_of_distinct_urls(frame):
     urls = [f"http://example.com/{part}/{page}" for part in ("en", "de") for page in range(5)]
     pages = frame("url string", [(url,) for url in [*urls, *urls[:1] * 30, None, "http://example.org/"]])
-    assert_rows(labelled_by_rules(pages, RULES), [(url, "/en/" in url) for url in urls])
+    assert_rows(labelled_by_rules(pages, RULES), [(url, "/en/" in url) for url in [*urls, "http://example.org/"]])
     assert labelled_by_rules(pages, RULES, max_rows=4).distinct().count() == 4
