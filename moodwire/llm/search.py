@@ -5,6 +5,7 @@ one shard and searches it for one block, so neither side is ever collected or br
 returns at most k rows per query, and the best k of those are the best k of all.
 """
 
+import itertools
 import math
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm.impact_index import ImpactIndex
 from moodwire.operators.ranking import top_rows_per_group
@@ -20,6 +22,8 @@ from moodwire.sources.storage import materialize
 # The components in a shard of rows, or in a block of queries.
 TILE_COMPONENTS = 1 << 21
 
+_HITS = pa.schema(dict.fromkeys(["query", "query_id", "match_id", "score"], pa.int64()))
+
 
 def fixed_point(vector: Column, scale: int) -> Column:
     """Each component x as the integer floor(scale * x). Null if any is null, NaN or infinite."""
@@ -50,25 +54,13 @@ def top_matches(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    (asked, n_queries, query_width), (indexed, n_rows, row_width) = (
-        _usable(table, key, vector) for table in (queries, rows)
-    )
-    tile_rows = max(tile_components // max(row_width, query_width, 1), 1)
-    blocks = n_queries // tile_rows + 1
-    shards = max(n_rows // tile_rows + 1, rows.sparkSession.sparkContext.defaultParallelism // blocks)
+    (asked, query_size), (indexed, row_size) = (_usable(table, key, vector) for table in (queries, rows))
+    blocks = query_size // tile_components + 1
+    shards = max(row_size // tile_components + 1, rows.sparkSession.sparkContext.defaultParallelism // blocks)
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        names = ["query", "query_id", "match_id", "score"]
-        if not len(block) or not len(shard):
-            return pa.table([np.empty(0, np.int64)] * len(names), names)
-        shard = shard.sort_by("id")
-        ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
-        own = np.column_stack([np.searchsorted(ids, query_ids, side) for side in ("left", "right")])
-        width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard))
-        index = ImpactIndex(_matrix(shard["vector"], width))
-        hits = index.search(_matrix(block["vector"], width), k, own if exclude_self else None)
-        found = [block["row"].to_numpy()[hits.queries], query_ids[hits.queries], ids[hits.rows], hits.scores]
-        return pa.table(found, names)
+        pairs = itertools.product(_by_length(block), _by_length(shard.sort_by("id")))
+        return pa.Table.from_batches([_search(*pair, k, exclude_self) for pair in pairs], _HITS)
 
     def tiles(table: DataFrame, own: str, parts: int, other: str, copies: int):
         dealt = table.withColumn(own, F.pmod(F.hash("row"), F.lit(parts)))
@@ -78,19 +70,35 @@ def top_matches(
     hits = (
         tiles(asked, "block", blocks, "shard", shards)
         .cogroup(tiles(indexed, "shard", shards, "block", blocks))
-        .applyInArrow(search_tile, "query bigint, query_id bigint, match_id bigint, score bigint")
+        .applyInArrow(search_tile, from_arrow_schema(_HITS))
     )
     best = top_rows_per_group(hits, ["query"], k, [F.desc("score"), "match_id"])
     return best.select("query_id", F.col("place").alias("rank"), "match_id", "score")
 
 
-def _usable(table: DataFrame, key: str, vector: str) -> tuple[DataFrame, int, int]:
-    """The rows that take part, stored with a number of their own; their count; and the longest vector's length."""
+def _usable(table: DataFrame, key: str, vector: str) -> tuple[DataFrame, int]:
+    """The rows that take part, stored with a number of their own, and their size in components."""
     named = table.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
     whole = named.where(F.col("id").isNotNull() & ~F.exists("vector", F.isnull))
-    stored = materialize(whole.withColumns({"row": F.monotonically_increasing_id(), "width": F.size("vector")}))
-    count, width = stored.agg(F.count("*"), F.max("width")).first()
-    return stored.drop("width"), count, width or 0
+    stored = materialize(whole.withColumns({"row": F.monotonically_increasing_id(), "size": F.size("vector") + 1}))
+    return stored.drop("size"), stored.agg(F.sum("size")).first()[0] or 0
+
+
+def _by_length(table: pa.Table) -> list[pa.Table]:
+    """The rows in groups of similar length, so that one long vector doesn't widen the matrix of all."""
+    magnitudes = np.frexp(pc.list_value_length(table["vector"]).to_numpy())[1]
+    return [table.filter(magnitudes == magnitude) for magnitude in np.unique(magnitudes)]
+
+
+def _search(queries: pa.Table, rows: pa.Table, k: int, exclude_self: bool) -> pa.RecordBatch:
+    """Index rows that are sorted by id, and find each query's best."""
+    ids, query_ids = rows["id"].to_numpy(), queries["id"].to_numpy()
+    own = np.column_stack([np.searchsorted(ids, query_ids, side) for side in ("left", "right")])
+    width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, rows))
+    index = ImpactIndex(_matrix(rows["vector"], width))
+    hits = index.search(_matrix(queries["vector"], width), k, own if exclude_self else None)
+    found = [queries["row"].to_numpy()[hits.queries], query_ids[hits.queries], ids[hits.rows], hits.scores]
+    return pa.record_batch(found, schema=_HITS)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
