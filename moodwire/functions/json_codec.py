@@ -1,7 +1,9 @@
 """Strict JSON decoding against a declared schema, and the matching encoders."""
 
+import operator
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,9 +49,14 @@ def _quote_numbers(text: Column, fields: str) -> Column:
     names = sorted(set(re.findall(r"(\w+):? +string\b", fields)))
     if not names:
         return text
-    # JSON may spell any character of a key as an escape.
-    keys = ("".join(rf"(?:{char}|\\u(?i:{ord(char):04x}))" for char in name) for name in names)
-    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_RESPELLED_NUMBER})', '$1"$2"')
+
+    def quoted(keys: list[str]) -> Column:
+        return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_RESPELLED_NUMBER})', '$1"$2"')
+
+    # A key may spell its letters as escapes. The pattern for that is much slower, so only such texts get it.
+    escapes = [text.contains(rf"\u00{row}") for row in sorted({ord(char) >> 4 for char in "".join(names)})]
+    spellings = ["".join(rf"(?:{char}|\\u(?i:{ord(char):04x}))" for char in name) for name in names]
+    return F.when(reduce(operator.or_, escapes), quoted(spellings)).otherwise(quoted(names))
 
 
 def encode_object(*columns: Column | str, keep_nulls: bool) -> Column:
