@@ -9,10 +9,14 @@ groups are wanted, near copies don't either. Every document is first compared on
 typical document under each of its prefix shingles, which connects a group of near copies in
 linear work. The full join follows, but only for the pairs that this left in different groups,
 so no link that matters is lost.
+
+Pages from one template can share a prefix shingle by the thousand without being similar. Their
+pairs are made and verified in tiles, and a set travels once to a tile, not once for each pair.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
 from fractions import Fraction
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.shingles import CHUNK_BYTES, rare_first_sets
+from moodwire.llm.tiles import BAND_SETS, band_count, band_of, join_in_tiles
 from moodwire.operators.components import connected_components
-from moodwire.sources.storage import materialize, partitions_for
+from moodwire.sources.storage import broadcast_if_small, materialize, partitions_for
 
 _SUFFIX_DEPTH = 2
 _PARTITION_BYTES = 8 << 20
+# The tokens that are verified together, and how many tokens each end of a pair counts for.
+_BATCH_TOKENS = 1 << 20
+_END_TOKENS = 4
+_BATCHES_PER_TASK = 4
 _PAIR = ["node", "other"]
 
 
@@ -47,7 +56,11 @@ class _Corpus(NamedTuple):
 
 
 def similar_pairs(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.75,
+    chunk_bytes: int = CHUNK_BYTES,
+    band_sets: int = BAND_SETS,
 ) -> SimilarPairs:
     """The join itself: every link between different shingle sets, with its Jaccard similarity.
 
@@ -61,15 +74,21 @@ def similar_pairs(
     alone = rows.where(F.col("digest").isNull() & F.col("doc_id").isNotNull()).select("doc_id", "doc_id")
     members = copies.select("other", "node").union(alone).toDF("doc_id", "representative").distinct()
     entries = materialize(_prefix_entries(sets, least).select("token", "node", "size", "reach").coalesce(partitions))
-    earlier = entries.toDF("token", "earlier_node", "earlier_size", "earlier_reach")
-    joined = entries.join(earlier, "token").where(F.col("earlier_node") < F.col("node"))
+    shared = entries.groupBy("token").agg(band_count(band_sets), F.count("*").alias("members")).where("members > 1")
+    holders = materialize(entries.join(materialize(shared.drop("members")), "token"))
+    earlier = holders.toDF("token", "earlier_node", "earlier_size", "earlier_reach", "bands")
+    joined = join_in_tiles(holders, earlier, "earlier_node", partitions).where(F.col("earlier_node") < F.col("node"))
     verified = _verify(materialize(_candidates(joined, "earlier", least)), sets, least, partitions)
-    links = verified.where("linked").groupBy(*_PAIR).agg(F.max("similarity"))
+    links = verified.where("linked").select(*_PAIR, "similarity")
     return SimilarPairs(members, links.toDF("doc_id", "other_id", "similarity"))
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.75,
+    chunk_bytes: int = CHUNK_BYTES,
+    band_sets: int = BAND_SETS,
 ) -> DataFrame:
     """For each row, ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
@@ -78,9 +97,11 @@ def near_duplicate_groups(
     by hash. A text of fewer words than a shingle is one shingle. A null or blank text has none
     and links with nothing. Rows that share an id are versions of one document, in one group.
     A row without an id links with nothing and has a null group. Other columns are ignored.
+
+    ``chunk_bytes`` and ``band_sets`` size the units of work, and don't change the result.
     """
     rows, sets, copies, least, partitions = _shingled(docs, shingle_words, threshold, chunk_bytes)
-    roots = _connect(sets, copies, least, partitions).withColumnRenamed("node", "doc_id")
+    roots = _connect(sets, copies, least, partitions, band_sets).withColumnRenamed("node", "doc_id")
     return rows.join(roots, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
@@ -90,17 +111,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """Keep one row of each group, that with the least ``doc_id``, with all its columns.
 
     Of rows that share that id, the one with the least text stays. Rows without an id all stay.
+    Only those repeated rows are grouped. The others are just held against the ids that go.
     """
-    groups = near_duplicate_groups(docs, shingle_words, threshold)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    firsts = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.struct("*").alias("row"))
-        .join(dropped, "doc_id", "left_anti")
-        .groupBy("doc_id")
-        .agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    exceptions = materialize(
+        near_duplicate_groups(docs, shingle_words, threshold)
+        .where(F.col("doc_id").isNotNull())
+        .groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays"))
+        .count()
+        .where(~F.col("stays") | (F.col("count") > 1))
+        .drop("count")
     )
-    return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    rows, ids = docs.select("doc_id", F.struct("*").alias("row")), broadcast_if_small(exceptions)
+    kept = rows.join(ids, "doc_id", "left_anti")
+    if not exceptions.where("stays").isEmpty():
+        versions = rows.join(ids.where("stays"), "doc_id", "left_semi").groupBy("doc_id")
+        kept = kept.union(versions.agg(F.min_by("row", F.coalesce("row.text", F.lit("")))))
+    return kept.select("row.*")
 
 
 def _shingled(docs: DataFrame, shingle_words: int, threshold: float, chunk_bytes: int) -> _Corpus:
@@ -117,7 +143,7 @@ def _shingled(docs: DataFrame, shingle_words: int, threshold: float, chunk_bytes
     return _Corpus(rows, sets, copies, least, partitions)
 
 
-def _connect(sets: DataFrame, copies: DataFrame, least: Fraction, partitions: int) -> DataFrame:
+def _connect(sets: DataFrame, copies: DataFrame, least: Fraction, partitions: int, band_sets: int) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a smaller one."""
     buckets = materialize(
         _prefix_entries(sets, least)
@@ -127,16 +153,17 @@ def _connect(sets: DataFrame, copies: DataFrame, least: Fraction, partitions: in
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
             F.count("*").alias("members"),
+            band_count(band_sets),
         )
         .where(F.col("members") > 1)
         .coalesce(partitions)
     )
-    to_leaders = _prefix_entries(sets, least).join(buckets, "token")
-    tried = materialize(_verify(_candidates(to_leaders, "leader", least), sets, least, partitions).drop("similarity"))
+    to_leaders = _candidates(_prefix_entries(sets, least).join(buckets, "token"), "leader", least)
+    tried = materialize(_verify(materialize(to_leaders.coalesce(partitions)), sets, least, partitions))
     roots = connected_components(tried.where("linked").select(*_PAIR).union(copies), partitions)
 
     candidates = _candidates(_across_groups(sets, buckets, roots, least, partitions), "outsider", least)
-    untried = materialize(candidates.join(tried, _PAIR, "left_anti").coalesce(partitions))
+    untried = materialize(candidates.join(tried, _PAIR, "left_anti"))
     if untried.isEmpty():
         return roots
     late_links = materialize(_verify(untried, sets, least, partitions).where("linked").select(*_PAIR))
@@ -170,18 +197,19 @@ def _across_groups(
         _prefix_entries(with_group(sets, "node", "group"), least)
         .join(with_group(buckets, "leader_node", "leader_group"), "token")
         .where((F.col("reach") >= F.col("least_size")) & (F.col("most_reach") >= F.col("size")))
-        .select("token", "node", "size", "reach", "group", (F.col("group") != F.col("leader_group")).alias("outside"))
+        .withColumn("outside", F.col("group") != F.col("leader_group"))
+        .select("token", "bands", "node", "size", "reach", "group", "outside")
         .coalesce(partitions)
     )
     outsiders = members.where("outside").select(
-        "token", *(F.col(name).alias(f"outsider_{name}") for name in ("node", "size", "reach", "group"))
+        "token", "bands", *(F.col(name).alias(f"outsider_{name}") for name in ("node", "size", "reach", "group"))
     )
     once = F.when(F.col("outside"), F.col("group") < F.col("outsider_group")).otherwise(True)
-    return members.join(outsiders, "token").where(once)
+    return join_in_tiles(members, outsiders, "outsider_node", partitions).where(once)
 
 
 def _candidates(joined: DataFrame, partner: str, least: Fraction) -> DataFrame:
-    """The distinct pairs that pass the length and positional filters, with their first token."""
+    """The distinct pairs that pass the length and positional filters, with their first token and its bands."""
 
     def theirs(name: str) -> Column:
         return F.col(f"{partner}_{name}")
@@ -193,32 +221,57 @@ def _candidates(joined: DataFrame, partner: str, least: Fraction) -> DataFrame:
         .where((F.col("reach") >= theirs("size")) & (theirs("reach") >= F.col("size")))
         .withColumns({"node": F.greatest("node", theirs("node")), "other": F.least("node", theirs("node"))})
         .groupBy(*_PAIR)
-        .agg(F.min("token").alias("token"))
+        .agg(F.min("token").alias("token"), F.min_by("bands", "token").alias("bands"), F.max(longer).alias("longer"))
     )
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction, partitions: int) -> DataFrame:
-    """Fetch both sets of each pair, and say whether it is ``linked``. Only a link's ``similarity`` is exact."""
-    part, whole = least.numerator, least.denominator
+    """Say whether each of the stored pairs is ``linked``, and give a link's ``similarity``.
 
-    def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["size"].to_numpy() + batch["other_size"].to_numpy()
-            needed = -(-sizes * part // (part + whole))
-            ours, theirs = ((tokens.values.to_numpy() for tokens in batch[side]) for side in ("tokens", "other_tokens"))
-            shared = np.fromiter(map(overlap, ours, theirs, batch["token"].to_numpy(), needed), np.int64)
-            results = [shared >= needed, shared / (sizes - shared)]
-            yield pa.record_batch([*batch.select(_PAIR).columns, *results], [*_PAIR, "linked", "similarity"])
-
-    sides = sets.select("node", "size", "tokens")
+    A pair belongs to its tile under its first token. Whole tiles are dealt into batches of about
+    equal load, and a batch fetches each of its sets once.
+    """
+    tiled = pairs.withColumn("tile", F.xxhash64("token", *map(band_of, _PAIR)))
+    ends = tiled.select("tile", "longer", F.explode(F.array(*_PAIR)).alias("end"))
+    loads = ends.groupBy("tile", "end").agg((F.max("longer") + _END_TOKENS * F.count("*")).alias("load"))
+    batches = max((loads.agg(F.sum("load")).first()[0] or 0) // _BATCH_TOKENS, partitions * _BATCHES_PER_TASK)
+    batch, tasks = F.pmod("tile", F.lit(batches)), batches // _BATCHES_PER_TASK
+    asked = tiled.select(batch.alias("batch"), *_PAIR, "token").repartition(tasks, "batch")
+    fetched = (
+        ends.select(batch.alias("for_batch"), "end")
+        .distinct()
+        .join(sets.select(F.col("node").alias("end"), "size", "tokens"), "end")
+        .repartition(tasks, "for_batch")
+    )
     return (
-        pairs.join(sides, "node")
-        .join(sides.toDF("other", "other_size", "other_tokens"), "other")
-        .coalesce(partitions)
-        .mapInArrow(verdicts, "node bigint, other bigint, linked boolean, similarity double")
+        asked.groupBy("batch")
+        .cogroup(fetched.groupBy("for_batch"))
+        .applyInArrow(
+            lambda some_pairs, their_sets: _verdicts(some_pairs, their_sets, least),
+            "node bigint, other bigint, linked boolean, similarity double",
+        )
     )
 
 
+def _verdicts(pairs: pa.Table, sets: pa.Table, least: Fraction) -> pa.Table:
+    """Verify a batch of pairs. An id with several sets links by its closest one."""
+    part, whole = least.numerator, least.denominator
+    versions = defaultdict(list)
+    for node, size, tokens in zip(sets["end"].to_pylist(), sets["size"].to_pylist(), sets["tokens"]):
+        versions[node].append((size, tokens.values.to_numpy()))
+
+    def similarity(node: int, other: int, token: int) -> float:
+        best = 0.0
+        for (size, ours), (other_size, theirs) in product(versions[node], versions[other]):
+            needed = -(-(size + other_size) * part // (part + whole))
+            if (shared := overlap(ours, theirs, token, needed)) >= needed:
+                best = max(best, shared / (size + other_size - shared))
+        return best
+
+    found = np.fromiter(map(similarity, *(pairs[name].to_numpy().tolist() for name in (*_PAIR, "token"))), float)
+    return pa.table({"node": pairs["node"], "other": pairs["other"], "linked": found > 0, "similarity": found})
+
+
 def overlap(ours: np.ndarray, theirs: np.ndarray, token: int, needed: int) -> int:
     """The tokens that two sorted sets share, or 0 if the suffix filter from ``token`` on rules out ``needed``."""
     here, there = ours.searchsorted(token), theirs.searchsorted(token)

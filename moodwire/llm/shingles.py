@@ -1,9 +1,7 @@
 """Each document's set of word shingles, sorted from the corpus's rarest to its most frequent.
 
-Counting all shingles and joining the counts back, row by row, would shuffle many times the
-corpus. Instead documents are dealt into chunks. A chunk counts its own shingles and sends them,
-packed, to the owners of their hash ranges. Each owner adds up and answers with the totals in
-the order asked. A shingle that is everywhere thus costs one entry per chunk, and is not hot.
+Documents are dealt into chunks. A chunk counts its own shingles, gets their corpus-wide totals
+from :mod:`moodwire.llm.frequencies`, and sorts its sets by them.
 """
 
 import math
@@ -16,17 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from moodwire.llm.arrays import (
-    binary_array,
-    bytes_of,
-    count_keys,
-    list_array,
-    offsets_of,
-    owners_of,
-    run_sums,
-    text_hashes,
-    window_hashes,
-)
+from moodwire.llm.arrays import count_keys, list_array, offsets_of, owners_of, run_sums, text_hashes, window_hashes
+from moodwire.llm.frequencies import FAN_OUT, REQUESTS, CountTree, totals_in
 from moodwire.llm.tasks import slices
 from moodwire.llm.words import WHITE_SPACE, split
 
@@ -56,7 +45,9 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), offsets_of(np.array([len(found) for found in sets]))
 
 
-def rare_first_sets(docs: DataFrame, size: int, threshold: Fraction, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def rare_first_sets(
+    docs: DataFrame, size: int, threshold: Fraction, chunk_bytes: int = CHUNK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """One row per document: ``doc_id`` and the ``size`` of its set.
 
     A shingle that no other document has can't be in an intersection, and is only counted.
@@ -67,55 +58,20 @@ def rare_first_sets(docs: DataFrame, size: int, threshold: Fraction, chunk_bytes
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     total = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
     chunks = math.ceil(total / chunk_bytes)
-    owners = math.ceil(chunks / 2)
-
-    def cells(hashes: np.ndarray) -> np.ndarray:
-        """The owner and a 32-bit fingerprint. Shingles that collide just look a little less rare."""
-        return (hashes >> np.uint64(32)) % np.uint64(owners) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+    tree = CountTree.with_owners(math.ceil(chunks / 2), fan_out)
 
     def ask(chunk: pa.Table) -> pa.Table:
-        keys, counts = count_keys(cells(shingle_sets(chunk["text"].combine_chunks(), size)[0]))
-        asked, lengths = count_keys((keys >> np.uint64(32)).astype(np.int64))
-        return pa.table({
-            "asker": np.full(len(asked), chunk["chunk"][0].as_py()),
-            "owner": asked,
-            "fingerprints": binary_array(keys.astype(np.uint32), offsets_of(lengths)).cast(pa.binary()),
-            "counts": _pack_counts(counts, offsets_of(lengths)),
-        })
-
-    def answer(requests: pa.Table) -> pa.Table:
-        data, offsets = bytes_of(requests["fingerprints"].combine_chunks())
-        _, places = np.unique(data.view(np.uint32), return_inverse=True)
-        totals = np.bincount(places, _unpack_counts(requests["counts"]))[places]
-        return requests.select(["asker", "owner"]).append_column("totals", _pack_counts(totals, offsets // 4))
+        hashes, _ = shingle_sets(chunk["text"].combine_chunks(), size)
+        return tree.requests(chunk["chunk"][0].as_py(), *count_keys(tree.cells(hashes)))
 
     def order(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, offsets = shingle_sets(chunk["text"].combine_chunks(), size)
-        _, places = np.unique(cells(hashes), return_inverse=True)
-        frequencies = _unpack_counts(answers.sort_by("owner")["totals"])[places]
-        return _ordered_sets(chunk["doc_id"], hashes, frequencies, offsets, threshold)
+        _, places = np.unique(tree.cells(hashes), return_inverse=True)
+        return _ordered_sets(chunk["doc_id"], hashes, totals_in(answers)[places], offsets, threshold)
 
     chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))).groupBy("chunk")
-    answers = (
-        chunked.applyInArrow(ask, "asker bigint, owner bigint, fingerprints binary, counts binary")
-        .groupBy("owner")
-        .applyInArrow(answer, "asker bigint, owner bigint, totals binary")
-    )
-    return chunked.cogroup(answers.groupBy("asker")).applyInArrow(order, _SET_SCHEMA)
-
-
-def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each run in the narrowest type that holds it, after a byte that gives that type's width."""
-    packed = []
-    for start, stop in pairwise(offsets.tolist()):
-        kind = np.min_scalar_type(int(counts[start:stop].max()))
-        packed.append(bytes([kind.itemsize]) + counts[start:stop].astype(kind).tobytes())
-    return pa.array(packed, pa.binary())
-
-
-def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
-    runs = [np.frombuffer(run, f"u{run[0]}", offset=1) for run in packed.to_numpy()]
-    return np.concatenate([np.zeros(0), *runs])
+    answers = tree.answers(chunked.applyInArrow(ask, REQUESTS))
+    return chunked.cogroup(answers.groupBy("answer_to")).applyInArrow(order, _SET_SCHEMA)
 
 
 def _ordered_sets(

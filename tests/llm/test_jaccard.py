@@ -1,13 +1,18 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from moodwire.llm.frequencies import FAN_OUT, CountTree
 from moodwire.llm.jaccard import drop_near_duplicates, least_difference, near_duplicate_groups, overlap, similar_pairs
 from moodwire.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
+from moodwire.llm.shingles import rare_first_sets
+from moodwire.llm.tiles import join_in_tiles
 from tests.compare import assert_rows
 from tests.llm.samples import DOCUMENT, ODD_ROWS, assert_matches_sql, prose, words_in
 
@@ -48,18 +53,19 @@ def test_the_suffix_filter_never_rejects_a_true_pair(ours, theirs, token, needed
     assert overlap(ours, theirs, token, needed) in ([shared] if shared >= needed else [0, shared])
 
 
-def test_groups_match_all_pairs_across_many_chunks(frame, odd_docs):
+@pytest.mark.parametrize("band_sets", [256, 3])
+def test_groups_match_all_pairs_across_many_chunks(frame, odd_docs, band_sets):
     twins = [(900, "first version of a text"), (901, "a text without an id"), (902, None), (903, "")]
     docs = odd_docs.unionByName(frame(DOCUMENT, [*enumerate(hard_texts(), 100), *twins]), allowMissingColumns=True)
-    groups = near_duplicate_groups(docs, chunk_bytes=20_000)
+    groups = near_duplicate_groups(docs, chunk_bytes=20_000, band_sets=band_sets)
     assert_matches_sql(groups, NEAR_DUPLICATE_COMPONENTS, documents=docs.select("doc_id", "text").toArrow())
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.75])
-def test_the_join_finds_every_link_between_different_sets(frame, odd_docs, threshold):
+@pytest.mark.parametrize("threshold, band_sets", [(0.5, 256), (0.75, 256), (0.75, 4)])
+def test_the_join_finds_every_link_between_different_sets(frame, odd_docs, threshold, band_sets):
     rows = [*enumerate(hard_texts(), 100), (900, "FIRST version of a text"), (901, None)]
     docs = odd_docs.unionByName(frame(DOCUMENT, rows), allowMissingColumns=True)
-    members, links = similar_pairs(docs, threshold=threshold, chunk_bytes=20_000)
+    members, links = similar_pairs(docs, threshold=threshold, chunk_bytes=20_000, band_sets=band_sets)
     known = [(key, shingles(text)) for key, text in rows + ODD_ROWS if key is not None]
     least = {found: key for key, found in sorted(known, key=lambda row: -row[0]) if found}
     assert_rows(members, {(key, least.get(found, key)) for key, found in known})
@@ -77,6 +83,40 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     assert_rows(kept.select("doc_id", "text"), set(ODD_ROWS) - {(8, "first version of a text")})
 
 
+def test_rows_with_ids_of_their_own_are_not_shuffled_to_drop_copies(frame):
+    kept = drop_near_duplicates(frame(DOCUMENT, [(key, prose(key % 5, 30)) for key in range(20)]))
+    assert_rows(kept.select("doc_id"), [(key,) for key in range(5)])
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("fan_out", [2, 3])
+def test_sets_are_the_same_through_several_levels_of_sums(frame, fan_out):
+    texts = [*hard_texts(), None, ""]
+    docs, chunk_bytes = frame(DOCUMENT, list(enumerate(texts))), sum(len(text or "") + 64 for text in texts) // 13
+    assert CountTree.with_owners(7, fan_out).levels == 5 - fan_out
+    direct, relayed = (
+        rare_first_sets(docs, 5, Fraction(3, 4), chunk_bytes, most).toArrow().sort_by("doc_id")
+        for most in (FAN_OUT, fan_out)
+    )
+    assert direct == relayed and direct["tokens"].null_count < len(texts) / 2
+
+
+@pytest.mark.parametrize("owners", [1, FAN_OUT, FAN_OUT + 1, 125_000, 12_500_000])
+def test_a_chunk_sends_a_bounded_number_of_rows_however_large_the_corpus(owners):
+    tree = CountTree.with_owners(owners)
+    cells = np.unique(tree.cells(np.random.default_rng(0).integers(0, 1 << 64, 50_000, np.uint64)))
+    assert len(tree.requests(77, cells, np.ones(len(cells)))) <= FAN_OUT
+    assert owners <= tree.branches**tree.levels <= 1.1 * owners
+
+
+def test_the_pairs_of_a_hot_token_are_made_once_and_spread_over_tasks(frame):
+    holders = frame("token bigint, bands bigint, node bigint", [(7, 10, node) for node in range(400)])
+    pairs = join_in_tiles(holders, holders.withColumnRenamed("node", "other"), "other", 8)
+    made = pairs.select("node", "other", F.spark_partition_id().alias("task")).toPandas()
+    assert len(made) == len(made.drop_duplicates(["node", "other"])) == 400 * 400
+    assert made["task"].value_counts(normalize=True).max() < 0.25
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
     assert all(table.isEmpty() for table in similar_pairs(no_docs))
