@@ -12,28 +12,31 @@ are searched for whole.
 """
 
 import math
+import uuid
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import list_array, ranges
+from moodwire.llm.arrays import batches_by_size, list_array, ranges
 from moodwire.llm.latent import PASSAGE_WORDS, LatentSpace, Terms, fit_latent_space, normalized_words
 from moodwire.llm.runs import RunFinder
-from moodwire.llm.tasks import annotate, valid_text
-from moodwire.sources.storage import Steps
+from moodwire.llm.tasks import annotate, slices, valid_text
+from moodwire.sources.storage import Steps, broadcast_if_small
 
 _LEAKS = (
     "array<struct<item_id: bigint, first_word: bigint, cosine: double, lcs_share: double, answer_found: boolean>>"
 )
 _COSINES_AT_ONCE = 1 << 17
 _MASK_SLOTS = 1021
-_ANSWER_BYTES = 8 * PASSAGE_WORDS
+# So much text is searched for one block before the next is indexed.
+_TEXT_BYTES = 32 << 20
+_FINDINGS = ("leaks", "short_hits")
 _STRIDE = PASSAGE_WORDS // 2
 
 
@@ -215,8 +218,63 @@ class LiteralIndex:
         return [list(items.values()) for items in found]
 
 
+class Block:
+    """As many items as a task indexes at once, with exact numbers for their words."""
+
+    def __init__(self, items: pa.Table, criteria: Criteria):
+        columns = [items[name].combine_chunks() for name in ("text", "answer")]
+        self.terms = Terms(normalized_words(pa.concat_arrays(columns))[0].unique())
+        self.criteria, self.passages, self.short = criteria, [], []
+        numbered = (list_array(*self.terms.of(column)).to_pylist() for column in columns)
+        for item in map(Item, items["item_id"].to_pylist(), *numbered):
+            if len(item.terms) >= criteria.min_item_words:
+                details = len(item.terms), item.answer, item.terms[-criteria.closing_words :]
+                self.passages += [Passage(item.item_id, *cut, *details) for cut in _cuts(item.terms)]
+            elif item.terms:
+                self.short.append(item)
+        self.rows = np.full((len(self.passages), PASSAGE_WORDS), self.terms.padding, np.int32)
+        for row, passage in zip(self.rows, self.passages):
+            row[: len(passage.terms)] = sorted(passage.terms)
+
+    def indexes(self, space: LatentSpace | None) -> list[BenchmarkIndex | LiteralIndex]:
+        """Index the short items by their words, and the others in the latent space."""
+        indexes = [LiteralIndex(self.terms, self.short, self.criteria)] if self.short else []
+        if self.passages:
+            indexes.append(BenchmarkIndex(space.narrowed(self.terms), self.passages, self.rows, self.criteria))
+        return indexes
+
+
+class Suite:
+    """The blocks of items that one scan searches for, as text, and the latent space that they share.
+
+    An index is over a hundred times as large as its items, so a task builds and holds one at a time.
+    """
+
+    def __init__(self, blocks: list[pa.Table], space: LatentSpace | None, criteria: Criteria):
+        self.blocks, self.space, self.criteria = blocks, space, criteria
+        self._indexed: dict[int, list] = {}
+
+    def hits(self, texts: pa.Array) -> list[list[dict]]:
+        """For each text, the evidence from all blocks."""
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        for number, items in enumerate(self.blocks):
+            if number not in self._indexed:
+                self._indexed.clear()
+                self._indexed[number] = Block(items, self.criteria).indexes(self.space)
+            for part in slices(texts):
+                for hits, *more in zip(found[part], *(index.leaks(texts[part]) for index in self._indexed[number])):
+                    hits += chain(*more)
+        return found
+
+
 def with_contamination(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 64, criteria: Criteria = Criteria(), block_bytes: int = 1 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rank: int = 64,
+    criteria: Criteria = Criteria(),
+    block_bytes: int = 1 << 20,
+    suite_bytes: int = 64 << 20,
+    max_terms: int = 1 << 15,
 ) -> DataFrame:
     """Add ``leaks``, the evidence for each item that a whole ``text`` holds, and ``contaminated``.
 
@@ -225,8 +283,12 @@ def with_contamination(
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where it gives no answer,
     an item's closing words stand for it, as in a cloze task, and fewer words in order are enough
-    alone. It is searched in blocks of about ``block_bytes``, so that tasks never hold more, whatever
-    its size and however many items share an id.
+    alone.
+
+    The corpus is read three times for up to ``suite_bytes`` of items: to count frequencies, for the
+    SVD over at most ``max_terms`` rows, and to search. Those items go to the tasks as text, and are indexed
+    ``block_bytes`` at a time. A larger benchmark is dealt into several such suites, however many items
+    share an id. Between them only the findings are stored, under a digest of their text.
 
     A null or blank text is clean, as is everything under an empty benchmark. Null items are
     ignored, items that share an id (or have none) are reported as one, and repeated documents
@@ -234,15 +296,19 @@ def with_contamination(
     """
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text"), answer.alias("answer"))
-    blocks, texts, steps = item_blocks(items, block_bytes), docs.select(valid_text("text")), Steps()
-    searched = docs.withColumns({"leaks": F.array().cast(_LEAKS), "short_hits": F.array().cast("array<bigint>")})
-    for block in blocks:
-        in_order = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
-        if indexes := build_indexes(texts, in_order, rank, criteria):
-            searched = _search(searched, indexes)
-            searched = searched if block is blocks[-1] else steps.store(searched)
-    in_order = {name: F.array_sort(name) for name in ("leaks", "short_hits")}
-    return searched.withColumns({**in_order, "contaminated": F.size("leaks") > 0})
+    parts, texts, steps = item_blocks(items, suite_bytes), docs.select(valid_text("text").alias("text")), Steps()
+
+    def search(rows: DataFrame, part: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        blocks = _cut_into_blocks(part.toArrow(), block_bytes)
+        suite = Suite(blocks, shared_space(texts, blocks, rank, criteria, max_terms), criteria)
+        return _search(_with_findings(rows, earlier), suite)
+
+    findings = None
+    for part in parts[:-1]:
+        found = search(texts, part, findings).where(F.size("leaks") + F.size("short_hits") > 0)
+        findings = steps.store(found.select(_digest().alias("digest"), *_FINDINGS).dropDuplicates(["digest"]))
+    in_order = {name: F.array_sort(name) for name in _FINDINGS}
+    return search(docs, parts[-1], findings).withColumns({**in_order, "contaminated": F.size("leaks") > 0})
 
 
 def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -253,23 +319,19 @@ def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [distinct.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == block) for block in range(count)]
 
 
-def build_indexes(texts: DataFrame, block: pa.Table, rank: int, criteria: Criteria) -> list:
-    """Index a block's short items by their words, and the others in the latent space that they span with the corpus."""
-    questions, answers = block["text"].combine_chunks(), block["answer"].combine_chunks()
-    terms = Terms(normalized_words(pa.concat_arrays([questions, answers]))[0].unique())
-    numbered = (list_array(*terms.of(column)).to_pylist() for column in (questions, answers))
-    passages, short = [], []
-    for item in map(Item, block["item_id"].to_pylist(), *numbered):
-        if len(item.terms) >= criteria.min_item_words:
-            details = len(item.terms), item.answer, item.terms[-criteria.closing_words :]
-            passages += [Passage(item.item_id, *cut, *details) for cut in _cuts(item.terms)]
-        elif item.terms:
-            short.append(item)
-    indexes = [LiteralIndex(terms, short, criteria)] if short else []
-    if passages:
-        rows = np.array([sorted(one.terms) + [terms.padding] * (PASSAGE_WORDS - len(one.terms)) for one in passages])
-        indexes.append(BenchmarkIndex(fit_latent_space(texts, terms, rows, rank), passages, rows, criteria))
-    return indexes
+def shared_space(
+    texts: DataFrame, blocks: list[pa.Table], rank: int, criteria: Criteria, max_terms: int
+) -> LatentSpace | None:
+    """The latent space that the passages of all blocks span with the corpus; none if there is no passage."""
+    numbered = (Block(items, criteria) for items in blocks)
+    passages = [(block.terms.vocabulary, block.rows) for block in numbered if block.passages]
+    if not passages:
+        return None
+    terms = Terms(pa.concat_arrays([words for words, _ in passages]).unique(), max_terms)
+    blanks = np.array([terms.other, terms.padding], np.int32)
+    queries = np.concatenate([np.append(terms.numbers(words), blanks)[rows] for words, rows in passages])
+    queries.sort(axis=1)
+    return fit_latent_space(texts, terms, queries, rank)
 
 
 def tightest_match(pattern: list[int], text: list[int], needed: int) -> tuple[int, int]:
@@ -331,9 +393,34 @@ def _strongest(hits: list[dict]) -> list[dict]:
     return list({leak["item_id"]: leak for leak in ranked}.values())
 
 
-def _search(docs: DataFrame, indexes: list[BenchmarkIndex | LiteralIndex]) -> DataFrame:
+def _cut_into_blocks(items: pa.Table, block_bytes: int) -> list[pa.Table]:
+    """Blocks in a fixed order. They are copies, as a slice would be sent with the whole table's bytes."""
+    order = pc.sort_indices(items, [(name, "ascending") for name in items.column_names]).to_numpy()
+    sizes = sum(pc.binary_length(items[name]).fill_null(0).to_numpy() for name in ("text", "answer"))
+    return [items.take(order[part]) for part in batches_by_size(sizes[order], block_bytes)]
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(valid_text("text"), 256))
+
+
+def _with_findings(docs: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Start each text's lists with what ``earlier`` suites found in it."""
+    nothing = {"leaks": F.array().cast(_LEAKS), "short_hits": F.array().cast("array<bigint>")}
+    if earlier is None:
+        return docs.withColumns(nothing)
+    known = f"known_{uuid.uuid4().hex}"
+    findings = broadcast_if_small(earlier).select(F.struct("*").alias(known))
+    joined = docs.join(findings, _digest() == F.col(known)["digest"], "left")
+    return joined.withColumns({name: F.coalesce(F.col(known)[name], nothing[name]) for name in _FINDINGS}).drop(known)
+
+
+def _search(docs: DataFrame, suite: Suite) -> DataFrame:
+    if not suite.blocks:
+        return docs
+
     def extend(texts: pa.Array, leaks: pa.Array, short_hits: pa.Array) -> list[list]:
-        found = [sum(hits, []) for hits in zip(leaks.to_pylist(), *(index.leaks(texts) for index in indexes))]
+        found = [earlier + hits for earlier, hits in zip(leaks.to_pylist(), suite.hits(texts))]
         short = [
             list({*earlier, *(hit["item_id"] for hit in hits if hit.get("by_chance"))})
             for earlier, hits in zip(short_hits.to_pylist(), found)
@@ -341,4 +428,4 @@ def _search(docs: DataFrame, indexes: list[BenchmarkIndex | LiteralIndex]) -> Da
         return [list(map(_strongest, found)), short]
 
     inputs = [valid_text("text"), F.col("leaks"), F.col("short_hits")]
-    return annotate(docs, inputs, extend, f"leaks {_LEAKS}, short_hits array<bigint>")
+    return annotate(docs, inputs, extend, f"leaks {_LEAKS}, short_hits array<bigint>", _TEXT_BYTES)

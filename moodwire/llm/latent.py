@@ -2,7 +2,8 @@
 
 A passage is a row of term numbers. Terms are the words of a query set, since no other word
 can match a query. Two more numbers stand for any other word, which only lengthens a passage's
-vector, and for padding. Frequencies and the SVD cover every passage of the corpus.
+vector, and for padding. Frequencies and the SVD cover every passage of the corpus. The words of a
+large query set share terms, as in feature hashing, which bounds the matrices and loses no word.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ _TYPOGRAPHY = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{301
 _UNSPACED = r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF00}-\x{FFEF}\x{20000}-\x{3FFFF}]"
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 64
+_QUERIES_AT_ONCE = 1 << 15
 
 
 def normalized_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -46,19 +48,28 @@ def normalized_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass(frozen=True)
 class Terms:
+    """Numbers for the words of a vocabulary. If they are more than ``most``, several get the same."""
+
     vocabulary: pa.Array
+    most: int | None = None
 
     @property
     def other(self) -> int:
-        return len(self.vocabulary)
+        return min(len(self.vocabulary), self.most or len(self.vocabulary))
 
     @property
     def padding(self) -> int:
-        return len(self.vocabulary) + 1
+        return self.other + 1
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        places = look_up(words, self.vocabulary)
+        if self.other == len(self.vocabulary):
+            return places
+        return np.where(places < len(self.vocabulary), places % self.other, self.other)
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = normalized_words(texts)
-        return look_up(words, self.vocabulary), offsets
+        return self.numbers(words), offsets
 
     def passages(self, terms: np.ndarray, offsets: np.ndarray, stride: int) -> tuple[np.ndarray, ...]:
         """Windows that cover every text: their sorted terms, their text and their first word in it."""
@@ -78,6 +89,11 @@ class LatentSpace:
     idf: np.ndarray
     basis: np.ndarray
 
+    def narrowed(self, terms: Terms) -> "LatentSpace":
+        """The same space, for a part of its vocabulary under numbers of its own."""
+        rows = np.append(self.terms.numbers(terms.vocabulary), [self.terms.other, self.terms.padding])
+        return LatentSpace(terms, self.idf[rows], self.basis[rows])
+
     def project(self, passages: np.ndarray) -> np.ndarray:
         """The latent coordinates of the passages' TF-IDF vectors, taken at unit length."""
         weighted = self.basis * self.idf[:, None]
@@ -128,7 +144,8 @@ def fit_latent_space(
     def sketch_with(probe: np.ndarray) -> np.ndarray:
         space = LatentSpace(terms, idf, _with_blank_rows(probe))
         corpus = sum_matrices(texts, lambda batch: space.gram_product(passages_of(batch)), space.basis.shape)
-        return (corpus / n_passages + space.gram_product(queries) / len(queries))[: terms.other]
+        asked = sum(map(space.gram_product, np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1)))
+        return (corpus / n_passages + asked / len(queries))[: terms.other]
 
     sketch = np.random.default_rng(seed).normal(size=(terms.other, min(rank + _OVERSAMPLING, terms.other)))
     for _ in range(power_iterations + 1):

@@ -59,8 +59,10 @@ def test_the_randomised_svd_finds_the_leading_directions_of_the_dense_one(frame)
     assert np.linalg.svd(np.linalg.svd(dense)[2][:4] @ space.basis)[1].min() > 0.999
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 30_000])
-def test_copies_and_paraphrases_are_caught_and_clean_texts_are_not(frame, block_bytes):
+@pytest.mark.parametrize(
+    "sizes", [{}, {"block_bytes": 30_000}, {"suite_bytes": 30_000}, {"block_bytes": 5000, "max_terms": 300}]
+)
+def test_copies_and_paraphrases_are_caught_and_clean_texts_are_not(frame, sizes):
     verbatim = [(item, amid(item, text.title().replace(" ", ", "))) for item, text, _ in ITEMS]
     light = [(200 + item, amid(item, reworded(text, 6))) for item, text, _ in ITEMS]
     longer = [(item, reworded(text, 3), answer) for item, text, answer in ITEMS if len(text.split()) > 15]
@@ -69,7 +71,7 @@ def test_copies_and_paraphrases_are_caught_and_clean_texts_are_not(frame, block_
     shuffled = [(800 + item, amid(item, " ".join(text.split()[::-1]))) for item, text, _ in ITEMS]
     clean = [(1000 + seed, prose(seed, 300)) for seed in range(200)]
     docs = frame(DOCUMENT, verbatim + light + answered + unanswered + shuffled + clean)
-    found = leaked(with_contamination(docs, frame(BENCHMARK, ITEMS), block_bytes=block_bytes))
+    found = leaked(with_contamination(docs, frame(BENCHMARK, ITEMS), **sizes))
     assert all(found.get(key) == [key % 200] for key, _ in verbatim)
     for planted in (light, answered):
         assert np.mean([found.get(key) == [key % 200] for key, _ in planted]) >= 0.9
@@ -83,6 +85,30 @@ def test_items_under_one_id_are_spread_over_blocks_and_reported_once(frame):
     assert len(sizes) == 3 and sum(sizes) == len(items) and max(sizes) < 0.6 * len(items)
     docs = frame(DOCUMENT, [(1, " ".join(text for _, text, _ in items)), (2, amid(3, items[5][1])), (3, prose(1, 90))])
     assert leaked(with_contamination(docs, benchmark, block_bytes=6000)) == {1: [7], 2: [7]}
+    assert leaked(with_contamination(docs, benchmark, suite_bytes=6000)) == {1: [7], 2: [7]}
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
+def test_the_corpus_is_read_three_times_however_many_blocks_there_are(spark, frame, block_bytes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = frame(DOCUMENT, [(item, amid(item, text)) for item, text, _ in ITEMS]).mapInArrow(counted, DOCUMENT)
+    found = leaked(with_contamination(docs, frame(BENCHMARK, ITEMS), block_bytes=block_bytes))
+    assert found == {item: [item] for item, *_ in ITEMS} and rows_read.value == 3 * len(ITEMS)
+
+
+def test_findings_of_earlier_suites_reach_odd_and_repeated_rows(frame, odd_docs):
+    texts = ["one two three four five six seven eight nine", "one two", "first version of a text", "second", None]
+    items = frame("item_id bigint, text string", list(enumerate(texts)))
+    at_once, in_turn = (with_contamination(odd_docs, items, suite_bytes=size) for size in (1 << 20, 25))
+    assert at_once.columns == in_turn.columns
+    expected, found = (rows.select("doc_id", "digest", "leaks.item_id", "short_hits") for rows in (at_once, in_turn))
+    assert_rows(found, [tuple(row) for row in expected.collect()])
 
 
 def test_odd_rows_and_odd_items(frame, odd_docs):
