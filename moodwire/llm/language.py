@@ -53,9 +53,14 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_rows: int = 4000, dimensions: int = 16, epochs: int = 6, seed: int = 0
+    docs: DataFrame,
+    max_rows: int = 4000,
+    dimensions: int = 16,
+    epochs: int = 6,
+    seed: int = 0,
+    max_bytes: int = training.SAMPLE_BYTES,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, on a sample of at most ``max_rows`` rows held in memory.
+    """Learn from ``text`` and ``lang``, on a sample of at most ``max_rows`` rows and ``max_bytes`` of features.
 
     The sample is drawn by ``doc_id``, with an equal share for each language. Rows without a
     language or without a word are ignored. If none is left, the model knows no language.
@@ -70,7 +75,7 @@ def train_language_model(
         raise ValueError(f"a sample of {max_rows} rows can't hold a row of every language")
     counts = F.broadcast(docs.sparkSession.createDataFrame(sizes, "label string, available bigint"))
     sample = labelled.join(counts, "label").where(F.col("draw") * F.col("available") * len(sizes) < max_rows)
-    examples = training.collect_examples(sample, _features, max_rows)
+    examples = training.collect_examples(sample, _features, max_rows, max_bytes)
     languages = tuple(sorted({example.label for example in examples}))
     fitted, held = training.split_for_calibration(examples)
     # More dimensions than languages would add nothing to a linear model.

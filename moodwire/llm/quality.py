@@ -48,9 +48,14 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, l2: float = 1e-4, steps: int = 25
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 4000,
+    l2: float = 1e-4,
+    steps: int = 25,
+    max_bytes: int = training.SAMPLE_BYTES,
 ) -> QualityModel:
-    """Fit on a sample of at most ``max_rows`` labelled documents, which is held in memory.
+    """Fit on a sample of at most ``max_rows`` labelled documents and ``max_bytes`` of features, held in memory.
 
     ``labels`` has ``doc_id`` and ``quality``: 1 for good, 0 for bad. Other values, and ids
     without a text, are ignored. Of conflicting labels, 0 counts. Unless both labels occur,
@@ -67,7 +72,7 @@ def train_quality_model(
         .limit(max_rows)
     )
     sample = docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = training.collect_examples(sample, _features, max_rows)
+    examples = training.collect_examples(sample, _features, max_rows, max_bytes)
     if len({example.label for example in examples}) < 2:
         return QualityModel(np.zeros(training.FEATURE_BUCKETS, np.float32), 0.0)
     fitted, held = training.split_for_calibration(examples)

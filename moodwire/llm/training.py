@@ -6,20 +6,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.llm.arrays import binary_array, count_keys, offsets_of, owners_of, ranges, sum_by_key
 from moodwire.llm.tasks import annotate
 from moodwire.llm.words import Words
+from moodwire.sources.storage import materialize, scratch_scope
 
 FEATURE_BUCKETS = 1 << 18
+SAMPLE_BYTES = 256 << 20
 
 # One in so many examples is kept out of the fit, to calibrate its probabilities.
 _CALIBRATION_STEP = 4
 _DRAWS = 1 << 52
 # Examples are fetched a partition at a time, so that the JVM never holds the whole sample.
-_EXAMPLES_PER_FETCH = 250
+_FETCH_BYTES = 4 << 20
 
 
 class Example(NamedTuple):
@@ -72,24 +74,32 @@ def draw(key: Column) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(_DRAWS)) / _DRAWS
 
 
-def collect_examples(sample: DataFrame, featurize: Callable, max_rows: int) -> list[Example]:
-    """Turn rows of ``text``, ``label`` and ``draw`` into at most ``max_rows`` examples.
+def collect_examples(
+    sample: DataFrame, featurize: Callable, max_rows: int, max_bytes: int = SAMPLE_BYTES
+) -> list[Example]:
+    """Turn rows of ``text``, ``label`` and ``draw`` into examples, in the order of their draws.
 
-    Executors make the features, of whole texts. An example has at most one entry per bucket.
-    Texts without a word are left out.
+    The sample ends at ``max_rows``, or before its features exceed ``max_bytes``. Executors make
+    and store the features, of whole texts, and only their sizes are ranked in one place. An example
+    has at most one entry per bucket. Texts without a word are left out.
     """
-    schema, order = "buckets binary, values binary, n_words bigint", ("draw", "tie", "label")
-    chosen = (
-        annotate(sample.withColumn("tie", F.xxhash64("text")), [F.col("text")], featurize, schema, 1 << 18)
-        .where(F.col("n_words") > 0)
-        .select(*order, "buckets", "values", "n_words")
-        .orderBy(*order)
-        .limit(max_rows)
-        .repartition(max_rows // _EXAMPLES_PER_FETCH + 1)
-    )
+    schema, order = "buckets binary, values binary, n_words bigint", ("draw", "tie", "label", "row")
+    with scratch_scope():
+        stored = materialize(
+            annotate(sample.withColumn("tie", F.xxhash64("text")), [F.col("text")], featurize, schema, 1 << 18)
+            .where(F.col("n_words") > 0)
+            .withColumns({"row": F.monotonically_increasing_id(), "bytes": F.length("buckets") + F.length("values")})
+            .select(*order, "bytes", "buckets", "values", "n_words")
+        )
+        firsts = stored.select(*order, "bytes").orderBy(*order).limit(max_rows)
+        places = firsts.select("row", F.sum("bytes").over(Window.orderBy(*order)).alias("end"))
+        chosen = places.where(F.col("end") <= max_bytes).toArrow()
+        fetches = max(chosen["end"].to_pylist(), default=0) // _FETCH_BYTES + 1
+        rows = stored.join(F.broadcast(sample.sparkSession.createDataFrame(chosen)), "row").repartition(fetches, "row")
+        fetched = sorted(rows.toLocalIterator(), key=lambda row: row.end)
     return [
         Example(np.frombuffer(row.buckets, np.int32), np.frombuffer(row.values, np.float32), row.n_words, row.label)
-        for row in sorted(chosen.toLocalIterator(), key=lambda row: row[: len(order)])
+        for row in fetched
     ]
 
 
