@@ -66,12 +66,14 @@ OPTIONS = {
     "batch-id": {"type": int, "default": 0, "help": "the batch's number; a used one is skipped"},
     "buckets": {"type": int, "help": "the number of buckets, if the table is new; size it for growth"},
     "cut-off": {"type": datetime.fromisoformat, "help": "an ISO-8601 time, before which articles count as old"},
+    "keep-days": {"type": int, "help": "the days before today that stay in the table; older articles become totals"},
     "memory": {"help": "how long to recognise a repeated message, such as '7 days'; by default for good"},
     "name": {"required": True, "help": "the query; an unknown name lists them all"},
 }
 _INPUT_OPTIONS = ("input", "lexicon", "keywords", "stored", "model", "filter")
 _STREAM_OPTIONS = ("checkpoint", "once", "interval", "show", "option")
 _TOPIC_OPTIONS = ("memory", *_STREAM_OPTIONS)
+_SYSTEM_OPTIONS = ("parquet", "lexicon", "full-model", "broker", "table", "keyword", "language", "keep-days")
 _SHOWN_ROWS = 100
 
 
@@ -128,6 +130,10 @@ class Call:
     def search(self) -> feed.Search:
         return feed.Search(self.args.keyword, self.args.language)
 
+    @property
+    def keep(self) -> scoring.Keep | None:
+        return scoring.Keep.in_output(self.args.output, self.args.keep_days)
+
     @property
     def locations(self) -> tuple[str, str]:
         return self.args.output, self.args.checkpoint
@@ -318,7 +324,7 @@ def _ingest(call: Call):
     return ingest.ingest_job(call.payloads(), call.topic(call.args.topic), *call.locations, call.search)
 
 
-@command("lexicon", "full-model", "topic", "table", "live-view", *_TOPIC_OPTIONS)
+@command("lexicon", "full-model", "topic", "table", "live-view", "keep-days", *_TOPIC_OPTIONS)
 def _score(call: Call):
     """Stream the raw topic to the scored table, the scored topic and the trend."""
     output, checkpoint = call.locations
@@ -331,6 +337,7 @@ def _score(call: Call):
         trend_path=f"{output}/trend",
         table_name=call.args.table,
         screens_path=f"{output}/screens" if call.args.live_view else None,
+        keep=call.keep,
     )
 
 
@@ -347,7 +354,7 @@ def _dashboard(call: Call):
     return dashboard.dashboard_job(call.messages(), *call.locations, view=call.args.table)
 
 
-@command("parquet", "lexicon", "full-model", "broker", "table", "keyword", "language", *_STREAM_OPTIONS)
+@command(*_SYSTEM_OPTIONS, *_STREAM_OPTIONS)
 def _news_system(call: Call):
     """Run ingest, scoring and dashboard together."""
     return system.news_system_job(
@@ -359,10 +366,11 @@ def _news_system(call: Call):
         topic_options=call.options,
         table_name=call.args.table,
         search=call.search,
+        keep=call.keep,
     )
 
 
-@command("parquet", "lexicon", "full-model", "broker", "table", "keyword", "language", *_STREAM_OPTIONS)
+@command(*_SYSTEM_OPTIONS, *_STREAM_OPTIONS)
 def _keyword_news(call: Call):
     """Follow a keyword (technology) in a language (en) from the feed to a catalog table (news_sentiment)."""
     return system.keyword_news_job(
@@ -373,6 +381,7 @@ def _keyword_news(call: Call):
         search=feed.Search(call.args.keyword or feed.DEFAULT_KEYWORD, call.args.language or feed.DEFAULT_LANGUAGE),
         broker=call.args.broker,
         topic_options=call.options,
+        keep=call.keep,
     )
 
 

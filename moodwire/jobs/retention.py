@@ -7,13 +7,13 @@ row that stays is ever missing. The files are kept beside the table, under ``_re
 operator clears them away.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import instant_of, utc_date
+from moodwire.functions.times import DAY, MICROS_PER_SECOND, instant_of, period_number, utc_date
 from moodwire.operators import archive
 from moodwire.session import overridden
 from moodwire.sources.articles import rewrite_step
@@ -38,7 +38,7 @@ def expire_articles(table: ParquetTable, totals_path: str, cut_off: datetime) ->
     instant = instant_of(cut_off)
     expired = archive.is_before(instant)
     files = (
-        _of_days(table, F.col("event_date") <= utc_date(instant))
+        _of_days(table, F.col("event_date") <= utc_date(instant_of(cut_off - timedelta(microseconds=1))))
         .groupBy(F.col("_metadata.file_path").alias("file"))
         .agg(F.bool_or(expired).alias("loses_rows"), F.bool_or(~expired).alias("keeps_rows"))
         .where("loses_rows")
@@ -47,6 +47,31 @@ def expire_articles(table: ParquetTable, totals_path: str, cut_off: datetime) ->
     _run(table, files.withColumns({"totals": totals, "cut_off_micros": F.unix_micros(instant)}))
 
 
+class RollingRetention:
+    """Keeps the current UTC day and the ``days`` before it in a table, while a stream fills it.
+
+    The time is the broker's, so that a backfill ages as the live stream did, and an article's own
+    date, which anyone can make up, expires no other. It never runs backwards or ahead of the clock.
+    Only the partitions of expired days are read, which hold no more than the latecomers until a day ends.
+    """
+
+    def __init__(self, table: ParquetTable, totals_path: str, days: int):
+        if days < 0:
+            raise ValueError(f"can't keep {days} days")
+        if "event_date" not in table.partition_columns:
+            raise ValueError(f"{table.folder.uri} has no partitions by event_date, so each batch would read all of it")
+        self._table, self._totals_path, self._days = table, totals_path, days
+
+    def advance(self, stored: DataFrame) -> None:
+        """Move on to the latest ``received_at`` of a batch that the table now holds. Safe to repeat."""
+        now = F.max(F.when(F.isnotnull("received_at"), F.least("received_at", F.current_timestamp())))
+        if (today := stored.agg(period_number(now, DAY)).first()[0]) is not None:
+            (_cut_offs(self._table) / str(max(today - self._days, 0) * DAY * MICROS_PER_SECOND)).touch()
+        if (micros := _last_micros(self._table)) is not None:
+            cut_off = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+            expire_articles(self._table, self._totals_path, cut_off)
+
+
 def merge_small_files(table: ParquetTable, cut_off: datetime | None = None, max_bytes: int = SMALL_FILE_BYTES) -> None:
     """Rewrite the small files that micro-batches leave as few large ones, in each partition that has several.
 
@@ -70,7 +95,11 @@ def article_history(table: ParquetTable, totals_path: str) -> DataFrame:
 
 def last_cut_off(table: ParquetTable) -> Column:
     """The latest instant before which articles were expired from the table; null if none ever were."""
-    return _instant(max(map(int, _cut_offs(table).names("*")), default=None))
+    return _instant(_last_micros(table))
+
+
+def _last_micros(table: ParquetTable) -> int | None:
+    return max(map(int, _cut_offs(table).names("*")), default=None)
 
 
 def _unfinished(table: ParquetTable) -> Folder:

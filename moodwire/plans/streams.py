@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import DAY, period_number
-from moodwire.jobs.retention import merge_small_files
+from moodwire.jobs.retention import article_history, merge_small_files
 from moodwire.operators.messages import decode_messages
 from moodwire.operators.scoring import Scorer
 from moodwire.sources.articles import open_scored_table
@@ -25,6 +25,8 @@ from moodwire.streaming.job import StreamJob
 from moodwire.streaming.replay import BATCH_BYTES, replay_by, replay_in_order
 from moodwire.streaming.system import TABLE, keyword_news_job, news_system_job
 
+_KEPT_DAYS = 2
+
 # Builds a job from its input stream, output location and checkpoint location.
 JobFactory = Callable[[DataFrame, str, str], StreamJob]
 
@@ -115,6 +117,15 @@ def live_console_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.drop("batch_no")
 
 
+def rolling_retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score raw messages into a table that keeps two past days, and count the expired and the kept articles."""
+    output, checkpoint = _locations(spark)
+    path, keep = f"{output}/table", scoring.Keep.in_output(output, _KEPT_DAYS)
+    with replay_in_order(read_table(spark, data_dir, "raw_messages"), "arrival_seq") as replay:
+        replay.feed(scoring.scoring_job(replay.stream, _scorer(spark, data_dir), path, checkpoint, keep=keep))
+    return article_history(open_scored_table(spark, path), keep.totals_path)
+
+
 def keyword_news_to_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the default keyword from the feed to a catalog table, and return that table by plain SQL."""
 

@@ -27,6 +27,15 @@ FROM ({_SCORED_RAW_MESSAGES})"""
 
 SCORED_TABLE_FILE_MERGE = f"SELECT *, {sql.iso_time('timestamp')}::DATE AS event_date FROM ({HEADLINE_SCORING_STREAM})"
 
+ROLLING_RETENTION_STREAM = f"""
+SELECT coalesce(strftime(event_time, '%Y-%m-%d'), 'undated') AS period, coalesce(source, 'unknown') AS source,
+    sentiment, count(*) FILTER (event_time < today - 2) AS expired_count,
+    count(*) - expired_count AS kept_count, avg(sentiment_score::DOUBLE) AS avg_score
+FROM (
+    SELECT *, {sql.iso_time("timestamp")} AS event_time, least(max(received_at::DATE) OVER (), current_date) AS today
+    FROM ({_SCORED_RAW_MESSAGES}))
+GROUP BY 1, 2, 3"""
+
 SCORING_RESTART_RECOVERY = f"""
 SELECT received_at::DATE AS received_date, sentiment, count(*) AS row_count, count(*) AS message_count
 FROM ({_SCORED_RAW_MESSAGES}) GROUP BY ALL"""

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import utc_date
+from moodwire.jobs.retention import RollingRetention
 from moodwire.operators.messages import decode_messages, encode_scored
 from moodwire.operators.scoring import SentimentModel
 from moodwire.sources.articles import open_scored_table, with_event_date
@@ -24,6 +26,18 @@ BATCH_LOG = (
 )
 
 
+class Keep(NamedTuple):
+    """How many ``days`` before the current one stay in the table, and where the totals of older articles go."""
+
+    days: int
+    totals_path: str
+
+    @classmethod
+    def in_output(cls, output: str, days: int | None) -> "Keep | None":
+        """With the totals in ``<output>/totals``; none if no days are given, which keeps everything."""
+        return None if days is None else cls(days, f"{output}/totals")
+
+
 def scoring_job(
     messages: DataFrame,
     scorer: SentimentModel,
@@ -33,6 +47,7 @@ def scoring_job(
     trend_path: str | None = None,
     table_name: str | None = None,
     screens_path: str | None = None,
+    keep: Keep | None = None,
 ) -> StreamJob:
     """Score every message once, and serve all outputs from those rows.
 
@@ -40,11 +55,16 @@ def scoring_job(
     table ``table_name``, which is created at ``table_path`` if it is absent, or without a name to
     that folder. ``topic`` gets them as JSON, and ``trend_path`` their sliding trend, in the catalog
     as ``<table_name>_trend``. With ``screens_path`` the console shows both, and records its screens there.
+    With ``keep``, old articles leave the table after each batch, and only their daily totals last.
     """
     spark = messages.sparkSession
     table = open_scored_table(spark, table_path, table_name)
     trend = trend_path and LiveTrend(spark, trend_path, table_name and f"{table_name}_trend")
     console = screens_path and Console(spark, screens_path)
+    # A handle forgets its last step when it begins the next. Retention has its own, so the batch stays marked.
+    retention = keep and RollingRetention(
+        open_scored_table(spark, table_path, table_name, numbered=True), keep.totals_path, keep.days
+    )
 
     def serve(scored: DataFrame, batch_id: int) -> None:
         table.append_batch(with_event_date(scored), batch_id)
@@ -54,8 +74,11 @@ def scoring_job(
             trend.add(scored, batch_id)
         if console:
             console.show(batch_id, scored, trend.read() if trend else None)
+        if retention:
+            retention.advance(scored)
 
-    query = _each_scored_batch(messages, scorer, f"{checkpoint}/table", serve, cache=bool(topic or trend or console))
+    read_again = bool(topic or trend or console or retention)
+    query = _each_scored_batch(messages, scorer, f"{checkpoint}/table", serve, cache=read_again)
     return StreamJob(spark, [[query]], table.read)
 
 

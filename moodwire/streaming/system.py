@@ -13,7 +13,7 @@ from moodwire.streaming.dashboard import dashboard_job
 from moodwire.streaming.inbox import subscribe
 from moodwire.streaming.ingest import ingest_job
 from moodwire.streaming.job import StreamJob
-from moodwire.streaming.scoring import scoring_job
+from moodwire.streaming.scoring import Keep, scoring_job
 
 # The names of the two topics and of the scored table.
 RAW_TOPIC = "news-raw"
@@ -31,12 +31,14 @@ def news_system_job(
     topic_options: Mapping[str, str] = {},
     table_name: str | None = None,
     search: Search = Search(),
+    keep: Keep | None = None,
 ) -> StreamJob:
     """Run all three stages. Each has its own checkpoint and can also be resumed alone.
 
     The topics are on ``broker``, given as ``kafka://host:port``, or else folders in ``output``.
     ``table_name`` puts the scored table in the catalog, with the views ``<table_name>_trend`` and
-    ``<table_name>_panels``. Only the articles that ``search`` selects are ingested.
+    ``<table_name>_panels``. Only the articles that ``search`` selects are ingested, and ``keep``
+    bounds the table.
     """
     spark = payloads.sparkSession
     raw = open_topic(spark, f"{broker or output}/{RAW_TOPIC}", topic_options)
@@ -51,6 +53,7 @@ def news_system_job(
         topic=scored,
         trend_path=f"{output}/trend" if with_trend else None,
         table_name=table_name,
+        keep=keep,
     )
     panels = table_name and f"{table_name}_panels"
     dashboard = dashboard_job(to_show.messages, f"{output}/dashboard", f"{checkpoint}/dashboard", panels)
@@ -66,16 +69,20 @@ def keyword_news_job(
     search: Search = Search(DEFAULT_KEYWORD, DEFAULT_LANGUAGE),
     broker: str | None = None,
     topic_options: Mapping[str, str] = {},
+    keep: Keep | None = None,
 ) -> StreamJob:
     """Follow one search from the feed to a table of the catalog, by way of the raw topic.
 
     An absent table is created in ``output``. An existing one keeps its place, its columns and its
     rows, so several searches can fill one table. The job's result is that table, read by plain SQL.
+    ``keep`` bounds the whole table, so give it to only one of those searches.
     """
     spark = payloads.sparkSession
     raw = open_topic(spark, f"{broker or output}/{RAW_TOPIC}", topic_options)
     ingest = ingest_job(payloads, raw, f"{output}/failed_responses", f"{checkpoint}/ingest", search)
     receiving, messages = subscribe(raw, f"{checkpoint}/raw-inbox")
-    scoring = scoring_job(messages, scorer, f"{output}/{TABLE}", f"{checkpoint}/scoring", table_name=table_name)
+    scoring = scoring_job(
+        messages, scorer, f"{output}/{TABLE}", f"{checkpoint}/scoring", table_name=table_name, keep=keep
+    )
     query = f"SELECT {', '.join(SCORED_COLUMNS)} FROM {table_name}"
     return replace(ingest.then(receiving).then(scoring), result=lambda: spark.sql(query))
