@@ -3,11 +3,14 @@
 Neither change is one write, so a run first records the files that are to leave the table. From
 that record follow three steps, each safe to repeat: the totals get the sums of those files' expired
 rows, the table gets their other rows anew, and the files leave. No other file is touched, and no
-row that stays is ever missing. The files are kept beside the table, under ``_replaced``, until an
-operator clears them away.
+row that stays is ever missing. A day that expires whole also leaves the folder's listing and the
+catalog, so neither grows with the table's age. The files are kept beside the table, under
+``_replaced``, until an operator clears them away.
 """
 
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
@@ -148,9 +151,22 @@ def _complete_run(table: ParquetTable) -> None:
             with overridden(spark, _LARGE_FILES):
                 table.append_once(kept, step)
         retired.create()
-    for number, file in enumerate(sorted(files)):
-        if (source := Folder(spark, file)).exists():
-            *partition, file_name = file.split("/")[-1 - len(table.partition_columns) :]
-            source.rename((retired / "/".join(partition)).create() / f"{number}-{file_name}")
+    by_folder = groupby(sorted(file.rpartition("/") for file in files), key=itemgetter(0))
+    for number, (location, entries) in enumerate(by_folder):
+        _retire(table, Folder(spark, location), {name for _, _, name in entries}, retired / str(number))
     table.refresh()
     run.set_aside(table.folder)
+
+
+def _retire(table: ParquetTable, folder: Folder, names: set[str], retired: Folder) -> None:
+    """Move files out of a folder of the table. A partition that loses all goes in one rename, and is forgotten."""
+    depth, present = len(table.partition_columns), set(folder.names("[^_.]*"))
+    if depth and present <= names and not (retired / folder.name).exists():
+        if folder.exists():
+            folder.rename(retired.create() / folder.name)
+    else:
+        retired.create()
+        for name in present & names:
+            (folder / name).rename(retired / name)
+    if depth and not folder.exists():
+        table.forget_partition(folder.uri.split("/")[-depth:])

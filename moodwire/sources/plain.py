@@ -10,6 +10,7 @@ import logging
 import secrets
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -23,6 +24,8 @@ from moodwire.sources.storage import Folder, OwnFolder, materialize
 log = logging.getLogger(__name__)
 
 _MARKS = ("begun", "done")
+# How Spark spells a null in a partition's folder name.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ParquetTable:
@@ -52,6 +55,9 @@ class ParquetTable:
     def refresh(self) -> None:
         """Tell the session that the table's files have changed."""
 
+    def forget_partition(self, folder_names: Sequence[str]) -> None:
+        """Tell the catalog that the partition in these nested folders, each ``column=value``, is gone."""
+
     def append(self, rows: DataFrame, step: str | None = None) -> int:
         """Add rows and return their number. Columns go by name: extra ones are left out, missing ones are null."""
         # Under the usual attempt number, the commit would also adopt the files that a crashed write left.
@@ -152,6 +158,12 @@ class CatalogTable(ParquetTable):
     def refresh(self) -> None:
         self.spark.catalog.refreshTable(self.name)
 
+    def forget_partition(self, folder_names: Sequence[str]) -> None:
+        """A managed table keeps the entry: its catalog would delete whatever folder that entry names."""
+        if _describe(self.spark, self.name)["type"] == "EXTERNAL":
+            values = ", ".join(map(_partition_value, folder_names))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
+
     def _claim(self) -> None:
         """A named table belongs to no single stream."""
 
@@ -196,7 +208,16 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 def quoted(folder: Folder) -> str:
     """A folder's full location as a SQL string."""
-    return "'" + folder.location().replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return _sql_string(folder.location())
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_value(folder_name: str) -> str:
+    column, _, value = map(unquote, folder_name.partition("="))
+    return f"`{column}` = {'NULL' if value == _NULL_PARTITION else _sql_string(value)}"
 
 
 def _describe(spark: SparkSession, name: str) -> dict:

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+from contextlib import suppress
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -133,6 +134,39 @@ def test_a_table_may_expire_whole_and_be_filled_again(stored, tmp_path):
     assert_rows(article_history(stored(KEPT), totals), HISTORY)
 
 
+@pytest.mark.parametrize("renames", [2, 3, 9])
+def test_a_whole_day_leaves_the_folder_and_the_catalog_in_one_rename(spark, stored, tmp_path, renames):
+    name, totals = f"aged_{renames}", str(tmp_path / "totals")
+    for rows in (EXPIRED[:1], EXPIRED[1:2], EXPIRED[2:] + KEPT):
+        table = stored(rows, name=name)
+    with suppress(Interrupted), interrupted_after(renames, (Folder, "rename")):
+        expire_articles(table, totals, CUT_OFF)
+    # The first rename records the run, and the second takes the day's three files.
+    assert not (tmp_path / "table/event_date=2025-03-04").exists()
+    expire_articles(table, totals, CUT_OFF)
+    assert spark.sql(f"SHOW PARTITIONS {name}").where("partition LIKE '%2025-03-04'").isEmpty()
+    assert_rows(article_history(table, totals), HISTORY)
+    assert stored([article(8, "2025-03-04T00:00:00")], name=name).read().where("event_date = '2025-03-04'").count() == 1
+
+
+def test_a_latecomer_stays_until_it_is_counted_though_its_day_was_about_to_leave(stored, tmp_path):
+    table, totals = stored(EXPIRED + KEPT), str(tmp_path / "totals")
+    with interrupted_after(1, (Folder, "rename")), pytest.raises(Interrupted):
+        expire_articles(table, totals, CUT_OFF)
+    expire_articles(stored([article(8, "2025-03-04T00:00:00")]), totals, CUT_OFF - timedelta(days=9))
+    assert_rows(article_history(table, totals), [("2025-03-04", "Wire", "positive", 2, 1, 0.5), *HISTORY[1:]])
+
+
+@pytest.mark.parametrize(("kind", "partitions_left"), [("external", 1), ("managed", 3)])
+def test_nested_partitions_with_odd_values_are_forgotten_unless_managed(spark, frame, tmp_path, kind, partitions_left):
+    rows = [article(1, "2025-03-04", source="it's 100% a/b"), article(2, "2025-03-04", source=None), KEPT[0]]
+    writer = with_event_date(frame("scored_articles", rows)).write.partitionBy("event_date", "source")
+    writer.saveAsTable(f"nested_{kind}", **({"path": f"{tmp_path}/nested"} if kind == "external" else {}))
+    expire_articles(table := open_scored_table(spark, "unused", f"nested_{kind}"), f"{tmp_path}/totals", CUT_OFF)
+    assert_rows(table.read().select(*STORED_COLUMNS), KEPT[:1])
+    assert spark.sql(f"SHOW PARTITIONS nested_{kind}").count() == partitions_left
+
+
 def test_small_files_are_merged_by_day_and_the_rows_stay(stored, run, tmp_path):
     def files_per_day() -> list[int]:
         return [len(files_in(day)) for day in sorted(tmp_path.glob("table/event_date=*"))]
