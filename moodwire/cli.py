@@ -26,6 +26,7 @@ from moodwire.sources.topics import Topic, open_topic
 from moodwire.streaming import comments, dashboard, delivery, ingest, scoring, system, trends
 from moodwire.streaming.inbox import subscribe
 from moodwire.streaming.job import StreamJob
+from moodwire.streaming.repair import repair_job
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -394,6 +395,13 @@ def _deliver(call: Call):
     return delivery.delivery_job(articles, call.model(), *topics, *call.locations, call.args.table, call.args.memory)
 
 
+@command("stored", "table", *_TOPIC_OPTIONS)
+def _repair_new(call: Call):
+    """Like repair-table, for the scored topic's messages since the last run and the table's days that they touch."""
+    table = call.scored_table(call.args.stored)
+    return repair_job(call.messages(), table, *call.locations)
+
+
 @command(*_TOPIC_OPTIONS)
 def _log_messages(call: Call):
     """Stream a raw topic to a table, with a log of what each batch wrote."""

@@ -1,6 +1,6 @@
 """Restoring the articles that failed writes kept out of the scored table, from the scored topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.jobs.retention import last_cut_off
@@ -24,6 +24,7 @@ def repair_table(messages: DataFrame, table: ParquetTable, output: str) -> Scree
     Only keys are compared and shuffled; texts are decoded for the lost articles alone. ``output``
     gets those keys, and the unusable messages with their ``verdict`` and their bytes. Returns the
     appended rows as the table now has them, each with its ``message_seq``, and that quarantine.
+    To check only the messages since the last run, see :func:`moodwire.streaming.repair.repair_job`.
     """
     usable, quarantine = write_screened(
         with_scored_verdict(messages),
@@ -32,12 +33,41 @@ def repair_table(messages: DataFrame, table: ParquetTable, output: str) -> Scree
         ["arrival_seq", *archive.ARTICLE_KEY],
         [*messages.columns, "verdict"],
     )
-    lost = materialize(archive.lost_messages(usable.where(~archive.is_before(last_cut_off(table))), table.read()))
+    lost = find_lost(usable, table)
     count = lost.count()
     first = archive.unused_numbers(table.read(), count)
     places = broadcast_if_small(numbered(lost, ["message_seq"], "arrival_seq", first))
     if count:
-        found = messages.withColumnRenamed("arrival_seq", "message_seq").join(places, "message_seq")
-        table.append(with_event_date(decode_messages(found.dropDuplicates(["message_seq"]), SCORED_ARTICLE)))
+        restore(messages, places, table)
+    return Screened(restored_rows(table, places, first, count), quarantine)
+
+
+def find_lost(usable: DataFrame, table: ParquetTable) -> DataFrame:
+    """The ``message_seq`` of the first usable message of each article that is neither stored nor expired.
+
+    An article's key fixes its day, so of a table that is partitioned by day, only the messages' days are read.
+    """
+    current, stored = usable.where(~archive.is_before(last_cut_off(table))), table.read()
+    if "event_date" in table.partition_columns:
+        stored = stored.where(_on_days_of(current))
+    return materialize(archive.lost_messages(current, stored))
+
+
+def restore(messages: DataFrame, places: DataFrame, table: ParquetTable) -> None:
+    """Append the article of each ``message_seq`` in ``places``, under the ``arrival_seq`` given there."""
+    found = messages.withColumnRenamed("arrival_seq", "message_seq").join(places, "message_seq")
+    table.append(with_event_date(decode_messages(found.dropDuplicates(["message_seq"]), SCORED_ARTICLE)))
+
+
+def restored_rows(table: ParquetTable, places: DataFrame, first: int, count: int) -> DataFrame:
+    """The table's rows at ``places``, whose ``count`` numbers from ``first`` on let the scan skip all others."""
     appended = table.read().where(F.col("arrival_seq").between(first, first + max(count - 1, 0)))
-    return Screened(appended.join(places, "arrival_seq").select("message_seq", *archive.STORED_COLUMNS), quarantine)
+    return appended.join(places, "arrival_seq").select("message_seq", *archive.STORED_COLUMNS)
+
+
+def _on_days_of(articles: DataFrame) -> Column:
+    """Whether ``event_date`` is that of one of the articles. A readable year has four digits, which bounds the days."""
+    days = [row[0] for row in with_event_date(articles).select(F.unix_date("event_date")).distinct().collect()]
+    dates = [f"date_from_unix_date({day})" for day in days if day is not None]
+    dated = F.expr(f"event_date IN ({', '.join(dates)})") if dates else F.lit(False)
+    return dated | F.isnull("event_date") if None in days else dated

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.jobs import repair, retention, scored_table
 from moodwire.operators import archive, clustering, headlines, messages, trends
 from moodwire.operators.scoring import Scorer
-from moodwire.sources.articles import open_scored_table, with_event_date
-from moodwire.sources.plain import ParquetTable
+from moodwire.sources.articles import copy_to_scored_table
 from moodwire.sources.storage import scratch_folder
 from moodwire.sources.tables import read_table
 
@@ -20,13 +19,6 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_articles")
 
 
-def _working_copy(spark: SparkSession, data_dir: str, path: str) -> ParquetTable:
-    """The scored articles as a table that a job may change, laid out as the scoring stream keeps it."""
-    table = open_scored_table(spark, path)
-    table.append(with_event_date(_scored(spark, data_dir)))
-    return table
-
-
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per label and each label's share: the data of the bar and the pie chart."""
     return headlines.label_distribution(_scored(spark, data_dir))
@@ -111,7 +103,7 @@ def scored_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_table_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire old articles in two runs, and count the expired and the kept per day, source and label."""
     work = scratch_folder(spark, "retention").uri
-    table = _working_copy(spark, data_dir, f"{work}/table")
+    table = copy_to_scored_table(_scored(spark, data_dir), f"{work}/table")
     for cut_off in CUT_OFFS:
         retention.expire_articles(table, f"{work}/totals", cut_off)
     return retention.article_history(table, f"{work}/totals")
@@ -120,7 +112,7 @@ def scored_table_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the articles that only the scored topic holds, and return them from the table."""
     work = scratch_folder(spark, "repair").uri
-    table = _working_copy(spark, data_dir, f"{work}/table")
+    table = copy_to_scored_table(_scored(spark, data_dir), f"{work}/table")
     return repair.repair_table(read_table(spark, data_dir, "scored_messages"), table, f"{work}/messages").table
 
 

@@ -125,15 +125,4 @@ SELECT coalesce(strftime(event_time, '%Y-%m-%d'), 'undated') AS period, coalesce
     count(*) - expired_count AS kept_count, avg(sentiment_score::DOUBLE) AS avg_score
 FROM (SELECT *, {sql.iso_time("timestamp")} AS event_time FROM {_WRITES}) GROUP BY 1, 2, 3"""
 
-# Restored rows take the highest run of free numbers below zero.
-SCORED_TABLE_REPAIR = f"""
-WITH lost AS (
-    FROM ({sql.decoded_messages("scored_messages")}) m
-    WHERE id <> '' AND given_sentiment IN {sql.USUAL_LABELS} AND given_score BETWEEN -1 AND 1
-        AND NOT EXISTS (FROM scored_articles a WHERE a.id = m.id AND a.timestamp IS NOT DISTINCT FROM m.timestamp)
-    QUALIFY row_number() OVER (PARTITION BY id, timestamp ORDER BY arrival_seq) = 1)
-SELECT arrival_seq AS message_seq,
-    (SELECT least(0, min(arrival_seq)) FROM scored_articles WHERE arrival_seq >= -(1::BIGINT << 48))
-        - row_number() OVER (ORDER BY arrival_seq DESC) AS arrival_seq,
-    id, title, text, source, timestamp, given_sentiment AS sentiment, given_score::FLOAT AS sentiment_score
-FROM lost"""
+SCORED_TABLE_REPAIR = sql.restored_articles("count(*) OVER ()")

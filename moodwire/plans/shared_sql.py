@@ -158,6 +158,21 @@ TITLED_COMMENTS = f"""
     WHERE video_title <> ''"""
 
 
+def restored_articles(free_numbers: str) -> str:
+    """The articles that only the scored messages hold, in the highest run of so many free numbers below zero."""
+    return f"""
+    WITH lost AS (
+        FROM ({decoded_messages("scored_messages")}) m
+        WHERE id <> '' AND given_sentiment IN {USUAL_LABELS} AND given_score BETWEEN -1 AND 1
+            AND NOT EXISTS (FROM scored_articles a WHERE a.id = m.id AND a.timestamp IS NOT DISTINCT FROM m.timestamp)
+        QUALIFY row_number() OVER (PARTITION BY id, timestamp ORDER BY arrival_seq) = 1)
+    SELECT arrival_seq AS message_seq,
+        (SELECT least(0, min(arrival_seq)) FROM scored_articles WHERE arrival_seq >= -(1::BIGINT << 48))
+            - {free_numbers} + row_number() OVER (ORDER BY arrival_seq) - 1 AS arrival_seq,
+        id, title, text, source, timestamp, given_sentiment AS sentiment, given_score::FLOAT AS sentiment_score
+    FROM lost"""
+
+
 def export_records(line: str = "rtrim(value, chr(13))") -> str:
     """Export lines with their ``fields``, ``title`` and valid ``label``."""
     quoted = '''(?s)^"((?:[^"]|"")*)"?(.*)'''

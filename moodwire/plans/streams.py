@@ -15,11 +15,11 @@ from moodwire.functions.times import DAY, period_number
 from moodwire.jobs.retention import article_history, merge_small_files
 from moodwire.operators.messages import decode_messages
 from moodwire.operators.scoring import Scorer
-from moodwire.sources.articles import open_scored_table
+from moodwire.sources.articles import copy_to_scored_table, open_scored_table
 from moodwire.sources.storage import scratch_folder
 from moodwire.sources.tables import SCORED_COLUMNS, read_feed_responses, read_table, watch_table
 from moodwire.sources.topics import FolderTopic
-from moodwire.streaming import comments, dashboard, ingest, scoring, trends
+from moodwire.streaming import comments, dashboard, ingest, repair, scoring, trends
 from moodwire.streaming.drill import recovery_drill
 from moodwire.streaming.job import StreamJob
 from moodwire.streaming.replay import BATCH_BYTES, replay_by, replay_in_order
@@ -145,6 +145,16 @@ def scored_table_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("arrival_seq", *SCORED_COLUMNS, "event_date")
 
 
+def scored_table_repair_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check scored messages against the table as they arrive, restore the lost articles, and return those."""
+
+    def build(messages: DataFrame, output: str, checkpoint: str) -> StreamJob:
+        table = copy_to_scored_table(read_table(spark, data_dir, "scored_articles"), f"{output}/table")
+        return repair.repair_job(messages, table, f"{output}/repair", checkpoint)
+
+    return _replay(read_table(spark, data_dir, "scored_messages"), "arrival_seq", build)
+
+
 def scoring_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put scoring through a stop and a failed write, and count what its table then holds."""
     messages = read_table(spark, data_dir, "raw_messages")

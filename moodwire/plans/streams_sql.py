@@ -36,6 +36,8 @@ FROM (
     FROM ({_SCORED_RAW_MESSAGES}))
 GROUP BY 1, 2, 3"""
 
+SCORED_TABLE_REPAIR_STREAM = sql.restored_articles("(1::BIGINT << 40)")
+
 SCORING_RESTART_RECOVERY = f"""
 SELECT received_at::DATE AS received_date, sentiment, count(*) AS row_count, count(*) AS message_count
 FROM ({_SCORED_RAW_MESSAGES}) GROUP BY ALL"""

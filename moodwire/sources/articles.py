@@ -32,6 +32,13 @@ def open_scored_table(spark: SparkSession, path: str, name: str | None = None, n
     return table
 
 
+def copy_to_scored_table(scored: DataFrame, path: str) -> ParquetTable:
+    """Write scored articles as a table that a job may change, laid out as the scoring stream keeps it."""
+    table = open_scored_table(scored.sparkSession, path)
+    table.append(with_event_date(scored))
+    return table
+
+
 def rewrite_step() -> str:
     """A new name for a step that writes rows again which the table already has. Such names sort by time."""
     return f"{_REWRITE}-{time.time_ns() // 1000}-{uuid.uuid4().hex[:8]}"
