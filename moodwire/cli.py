@@ -14,6 +14,7 @@ from moodwire.operators import bloom, classifier, feed
 from moodwire.operators.full_model import FullModel
 from moodwire.operators.messages import decode_messages
 from moodwire.operators.multiline import repair_records
+from moodwire.operators.offsets import offset_gaps
 from moodwire.operators.scoring import Scorer, SentimentModel
 from moodwire.plans import named_queries
 from moodwire.session import create_session
@@ -22,9 +23,9 @@ from moodwire.sources.articles import follow_scored_table, open_scored_table
 from moodwire.sources.plain import ParquetTable
 from moodwire.sources.storage import Folder, scratch_folder
 from moodwire.sources.tables import SCHEMAS, read_folder, replace_table, watch_folder
-from moodwire.sources.topics import Topic, open_topic
+from moodwire.sources.topics import RECORD, FolderTopic, KafkaTopic, Topic, open_topic
 from moodwire.streaming import comments, dashboard, delivery, ingest, scoring, system, trends
-from moodwire.streaming.inbox import subscribe
+from moodwire.streaming.inbox import intake_job, subscribe
 from moodwire.streaming.job import StreamJob
 from moodwire.streaming.repair import repair_job
 
@@ -104,6 +105,14 @@ class Call:
         self.receiving, stream = subscribe(self.topic(self.args.input), inbox, self.args.memory)
         return stream
 
+    def records(self, stream: bool = False) -> DataFrame:
+        """Kafka records, from the broker or from a Parquet archive of them."""
+        if isinstance(topic := self.topic(self.args.input), KafkaTopic):
+            return topic.record_stream() if stream else topic.read_records()
+        if stream:
+            return watch_folder(self.spark, self.args.input, RECORD, options=self.options)
+        return read_folder(self.spark, self.args.input, RECORD)
+
     def scored_table(self, path: str) -> ParquetTable:
         """An existing table, by ``--table`` or else by its folder."""
         name = self.args.table
@@ -252,6 +261,12 @@ def _validate_messages(call: Call):
     messages.validate_messages(call.topic(call.args.input).read(), call.args.output)
 
 
+@command("option")
+def _topic_gaps(call: Call):
+    """List the runs of offsets that are missing from a Kafka topic, or from a Parquet archive of its records."""
+    replace_table(offset_gaps(call.records()), call.args.output)
+
+
 @command()
 def _backfill_trend(call: Call):
     """Rebuild the sliding trend from the scored table."""
@@ -395,6 +410,13 @@ def _deliver(call: Call):
     return delivery.delivery_job(articles, call.model(), *topics, *call.locations, call.args.table, call.args.memory)
 
 
+@command(*_TOPIC_OPTIONS)
+def _intake(call: Call):
+    """Turn a Kafka topic, or a Parquet archive of its records, into a folder topic: each message once and in order."""
+    inbox = FolderTopic(call.spark, call.args.output)
+    return intake_job(call.records(stream=True), inbox, call.args.checkpoint, call.args.memory)
+
+
 @command("stored", "table", *_TOPIC_OPTIONS)
 def _repair_new(call: Call):
     """Like repair-table, for the scored topic's messages since the last run and the table's days that they touch."""

@@ -14,6 +14,8 @@ from moodwire.operators.ranking import numbered
 from moodwire.sources.committed import AppendTable, stream_id
 from moodwire.sources.tables import MESSAGE
 
+# A record as the Kafka connector gives it.
+RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 # The order of a Kafka topic's records, which no two of them share.
 RECORD_ORDER = ("received_at", "partition", "offset")
 # How the keys of this library's messages start. Other producers may give one key to many messages.
@@ -71,12 +73,16 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         """The first copy of every message so far, numbered from 0 in the order of their records."""
         first = F.min(F.struct(*RECORD_ORDER, "value")).alias("first")
-        firsts = _identified(self._load(self.spark.read)).groupBy("identity").agg(first).select("first.*")
-        return as_messages(firsts, 0)
+        firsts = identified(self.read_records()).groupBy("identity").agg(first).select("first.*")
+        return numbered(firsts, RECORD_ORDER, "arrival_seq", 0).select("arrival_seq", "received_at", "value")
+
+    def read_records(self) -> DataFrame:
+        """All records so far, copies included."""
+        return self._load(self.spark.read)
 
     def record_stream(self) -> DataFrame:
-        """All records as a stream. Those of one ``identity`` are copies of one message."""
-        return _identified(self._load(self.spark.readStream))
+        """The same as a stream."""
+        return self._load(self.spark.readStream)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Publish rows of ``arrival_seq`` and ``value``, keyed by their producer, their batch and that number.
@@ -115,13 +121,8 @@ def open_topic(spark: SparkSession, location: str, options: Mapping[str, str] =
     return KafkaTopic(spark, address.netloc, address.path.strip("/"), options)
 
 
-def as_messages(records: DataFrame, first_seq: int) -> DataFrame:
-    """Number Kafka records without gaps, by timestamp, then partition, then offset."""
-    ordered = numbered(records.select(*RECORD_ORDER, "value"), RECORD_ORDER, "arrival_seq", first_seq)
-    return ordered.select("arrival_seq", "received_at", "value")
-
-
-def _identified(records: DataFrame) -> DataFrame:
+def identified(records: DataFrame) -> DataFrame:
+    """Give Kafka records an ``identity``, which only the copies of one message share."""
     key = F.col("key").cast("string")
     identity = F.when(key.startswith(KEY_PREFIX), key).otherwise(F.concat_ws("/", "partition", "offset"))
     return records.select(

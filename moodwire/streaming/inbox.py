@@ -5,11 +5,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.sources.topics import FolderTopic, Topic, as_messages
+from moodwire.operators.ranking import numbered
+from moodwire.sources.committed import AppendTable
+from moodwire.sources.storage import broadcast_if_small
+from moodwire.sources.topics import RECORD_ORDER, FolderTopic, Topic, identified
 from moodwire.streaming.job import LARGE_STATE, NO_IDLE_BATCHES, StreamJob, each_batch
 
 KEY_STATE = {**LARGE_STATE, **NO_IDLE_BATCHES}
 
+_FETCHED = (
+    "fetched_in bigint, record_no bigint, identity string, "
+    "received_at timestamp, partition int, offset bigint, value binary"
+)
+_ADDRESS = ["fetched_in", "record_no"]
+_ORDER = ("fetched_in", *RECORD_ORDER)
+
 
 class Subscription(NamedTuple):
     """A topic's ``messages``, and the ``job`` that must run before the jobs that read them."""
@@ -30,13 +40,42 @@ def subscribe(topic: Topic, checkpoint: str, memory: str | None = None) -> Subsc
         return Subscription(StreamJob(spark, [], topic.read), topic.read_stream())
     limits = {key: value for key, value in topic.read_options.items() if key == "maxBytesPerTrigger"}
     inbox = FolderTopic(spark, f"{checkpoint}/messages", limits)
+    return Subscription(intake_job(topic.record_stream(), inbox, checkpoint, memory), inbox.read_stream())
+
+
+def intake_job(records: DataFrame, inbox: FolderTopic, checkpoint: str, memory: str | None = None) -> StreamJob:
+    """Publish the first copy of each message in a stream of Kafka records, numbered without gaps.
+
+    Within a batch of records, the order is that of timestamp, partition and offset. It also says
+    which copy is the first, however the records are spread over tasks. Batches follow each other.
+
+    The first stage fetches each record once and stores it in the checkpoint's folder. The second
+    streams only keys and places through the state, numbers the new ones, and picks their bytes from
+    what was stored. So no message is cached or sorted, and none is shuffled unless they are very many.
+    """
+    spark = records.sparkSession
+    fetched, last_read = AppendTable(spark, f"{checkpoint}/fetched", _FETCHED, transient=True), {}
+
+    def fetch(batch: DataFrame, batch_id: int) -> None:
+        marks = {"fetched_in": F.lit(batch_id).cast("long"), "record_no": F.monotonically_increasing_id()}
+        fetched.append(identified(batch).withColumns(marks), batch_id)
 
-    def receive(records: DataFrame, batch_id: int) -> None:
-        inbox.publish(as_messages(records, inbox.next_seq()), batch_id)
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        # The batch before this one is checkpointed, so nothing that it read is needed again.
+        fetched.release(up_to=last_read.pop(batch_id - 1, -1))
+        numbers = [row.fetched_in for row in batch.select("place.fetched_in").dropna().distinct().collect()]
+        last_read[batch_id] = max(numbers, default=-1)
+        firsts = batch.groupBy("identity").agg(F.min("place").alias("first"), F.bool_or(F.isnull("place")).alias("new"))
+        places = numbered(firsts.where("new").select("first.*"), _ORDER, "arrival_seq", inbox.next_seq())
+        values = fetched.read_batches(numbers).select(*_ADDRESS, "value")
+        inbox.publish(values.join(broadcast_if_small(places), _ADDRESS), batch_id)
 
-    records = first_deliveries(topic.record_stream(), "identity", memory)
-    query = each_batch(records, f"{checkpoint}/keys", receive, stateful=True, defaults=KEY_STATE)
-    return Subscription(StreamJob(spark, [[query]], inbox.read), inbox.read_stream())
+    # The state lets any one copy pass. So it only tells which messages are new, by a row without a place.
+    keys = fetched.read_stream().select("identity", F.struct(*_ORDER, "record_no").alias("place"))
+    marked = first_deliveries(keys.drop("place"), "identity", memory).unionByName(keys, allowMissingColumns=True)
+    fetching = each_batch(records, f"{checkpoint}/fetching", fetch)
+    delivering = each_batch(marked, f"{checkpoint}/delivering", deliver, stateful=True, defaults=KEY_STATE)
+    return StreamJob(spark, [[fetching], [delivering]], inbox.read)
 
 
 def first_deliveries(messages: DataFrame, key: str, memory: str | None = None) -> DataFrame:

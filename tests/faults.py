@@ -12,9 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from moodwire.sources.topics import KafkaTopic
+from moodwire.sources.topics import RECORD, KafkaTopic
 
-RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 _RECORD_TYPES = [pa.binary(), pa.binary(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC")]
 
 

@@ -52,6 +52,31 @@ def test_a_batch_that_is_published_twice_is_read_once_and_numbers_go_on(spark, f
     assert_rows(topic.read().groupBy("value").count(), [(b"same", 4), (b"unkeyed", 3)])
 
 
+@pytest.mark.parametrize("memory", [None, "7 days"])
+def test_the_first_copy_gives_a_message_its_place_whichever_task_reads_it(spark, tmp_path, memory):
+    topic = FileKafka(spark, tmp_path / "topic")
+    copies = [
+        (f"moodwire/p/0/{seq}".encode(), bytes([seq]), 0, 20 * copy + seq, NOON + timedelta(seconds=copy))
+        for copy in range(2)
+        for seq in range(20)
+    ]
+    # Each file holds the first copy of some messages and the second of the others.
+    topic.add(copies[0:20:2] + copies[21::2])
+    topic.add(copies[1:20:2] + copies[20::2])
+    (receiving := subscribe(topic, str(tmp_path / "inbox"), memory).job).catch_up()
+    assert_rows(receiving.result(), [(seq, NOON, bytes([seq])) for seq in range(20)])
+
+
+def test_a_running_reader_frees_the_records_that_it_has_delivered(spark, tmp_path):
+    topic = FileKafka(spark, tmp_path / "topic")
+    receiving = subscribe(topic, str(tmp_path / "inbox")).job
+    for offset in range(3):
+        topic.add([(None, None, 0, offset, NOON)])
+        receiving.catch_up()
+    assert_rows(receiving.result(), [(seq, NOON, None) for seq in range(3)])
+    assert len(list(tmp_path.glob("inbox/fetched/batch-*"))) == 1
+
+
 def test_the_news_system_counts_each_article_once_when_kafka_holds_it_twice(
     spark, awkward_dir, scorer, places, tmp_path, monkeypatch
 ):
