@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import list_array, mix, offsets_of, ranges, run_sums
+from moodwire.llm.arrays import binary_array, bytes_of, list_array, mix, offsets_of, ranges, run_sums
 from moodwire.llm.tasks import annotate
-from moodwire.llm.words import Words, words_of
+from moodwire.llm.words import WHITE_SPACE, Words, words_of
 
 MIN_RUN_WORDS = 12
 
@@ -57,6 +57,35 @@ def with_periodic_runs(docs: DataFrame, text: str = "text", min_words: int = MIN
     return described.withColumn("collapsed", F.col("collapsed").cast("string"))
 
 
+def with_loops_cut(docs: DataFrame, text: str = "text", min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """Add ``trimmed``, which has the words of ``collapsed`` but the text's own white space, and its ``cuts``.
+
+    A dropped word goes together with the white space before it, so a text without runs stays exactly
+    as it is, and lines, tables and code around a loop keep their shape. A cut is a longest stretch
+    that went, from its ``start`` up to its ``stop``, in characters of the text and counted from 0.
+
+    A null text stays null and a blank one blank, both without cuts. Every row gets its own result,
+    also a repeated one. Other columns pass through, unless they have one of the two names.
+    """
+
+    def cut(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        words, (data, bounds) = words_of(texts), bytes_of(texts)
+        owners, starts, lengths, periods = find_runs(words.ids, words.offsets, min_words)
+        firsts, ends = words.offsets[owners] + starts, _word_ends(words, data)
+        kept = _uncovered(ends[firsts + periods - 1], ends[firsts + lengths - 1], len(data))
+        # A text's first word always stays, so the cuts of two texts never touch.
+        edges = np.flatnonzero(np.diff(kept, prepend=True, append=True)).reshape(-1, 2)
+        holders = np.searchsorted(bounds, edges[:, 0], "right") - 1
+        characters = offsets_of((data & 0xC0) != 0x80)
+        spans = [characters[edge] - characters[bounds[holders]] for edge in edges.T]
+        cuts = list_array(pa.StructArray.from_arrays(spans, ["start", "stop"]), np.searchsorted(edges[:, 0], bounds))
+        return cuts, pc.if_else(texts.is_valid(), binary_array(data[kept], offsets_of(run_sums(kept, bounds))), None)
+
+    schema = "cuts array<struct<start: bigint, stop: bigint>>, trimmed binary"
+    trimmed = annotate(docs, [F.col(text).cast("binary")], cut, schema, _SLICE_BYTES)
+    return trimmed.withColumn("trimmed", F.col("trimmed").cast("string"))
+
+
 def find_runs(symbols: np.ndarray, offsets: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
     """The sequence, start, length and period of each run in sequences of non-negative symbols, in that order."""
     counts = np.diff(offsets)
@@ -163,9 +192,19 @@ def _matching(grams: list[np.ndarray], lefts: np.ndarray, rights: np.ndarray, di
     return matched
 
 
+def _uncovered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, whether it lies in none of the given ranges."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:-1] == 0
+
+
+def _word_ends(words: Words, data: np.ndarray) -> np.ndarray:
+    """The offset after each word, in the bytes that the words were split from."""
+    letters = np.flatnonzero(~np.isin(data, list(WHITE_SPACE)))
+    return letters[np.cumsum(pc.binary_length(words.vocabulary).to_numpy()[words.ids]) - 1] + 1
+
+
 def _without(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """Each text's words outside the given ranges, joined by spaces."""
-    size = len(words.ids) + 1
-    kept = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size))[:-1] == 0
+    kept = _uncovered(starts, stops, len(words.ids))
     lists = list_array(words.vocabulary.take(words.ids[kept]), offsets_of(run_sums(kept, words.offsets)))
     return pc.binary_join(lists, pa.scalar(b" ", words.vocabulary.type))

@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -107,3 +108,37 @@ def test_other_columns_pass_through_and_clashing_ones_are_replaced(odd_docs):
     found = periodic.with_periodic_runs(docs)
     assert found.columns == docs.columns
     assert_rows(found.where("doc_id = 1").select("text", "runs", "collapsed", "score"), [(None, [], "", "extra")])
+
+
+def plain_cuts(text: str | None) -> tuple[list[dict], str | None]:
+    words = list(re.finditer(r"[^ \t-\r]+", text or ""))
+    runs = plain_runs([word[0] for word in words])
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    gone = {at for place in dropped for at in range(words[place - 1].end(), words[place].end())}
+    starts, lasts = (sorted(at for at in gone if at + step not in gone) for step in (-1, 1))
+    cuts = [{"start": start, "stop": last + 1} for start, last in zip(starts, lasts)]
+    return cuts, text and "".join(character for at, character in enumerate(text) if at not in gone)
+
+
+def test_cutting_loops_keeps_the_layout_around_them(frame):
+    text = "Größe:\n\t" + "ha ho " * 8 + "\n\n  end\n"
+    cut = periodic.with_loops_cut(frame(DOCUMENT, [(1, text)]))
+    assert_rows(cut.select("cuts", "trimmed"), [([{"start": 13, "stop": 55}], "Größe:\n\tha ho \n\n  end\n")])
+
+
+def test_cuts_match_a_plain_version_on_nested_runs_in_any_script(frame):
+    draw = random.Random(0)
+    spellings, spaces = ["a", "größe", "語🙂"], [" ", "\n", "\t ", "\r\n\n"]
+    texts = ["".join(draw.choice(spaces) + spellings[symbol] for symbol in nested(draw, 4)) for _ in range(120)]
+    rows = list(enumerate([None, "", " \n", *texts, *(text.strip() for text in texts)]))
+    cut = periodic.with_loops_cut(frame(DOCUMENT, rows))
+    assert_rows(cut.select("doc_id", "cuts", "trimmed"), [(key, *plain_cuts(text)) for key, text in rows])
+
+
+def test_cutting_loops_in_odd_rows(odd_docs, no_docs):
+    docs = odd_docs.withColumnsRenamed({"leaks": "cuts", "spans": "trimmed"})
+    cut = periodic.with_loops_cut(docs)
+    assert cut.columns == docs.columns
+    assert_rows(cut.select("doc_id", "cuts", "trimmed"), [(key, *plain_cuts(text)) for key, text in ODD_ROWS])
+    assert_rows(periodic.with_loops_cut(docs.where("text IS NULL")).select("cuts", "trimmed").distinct(), [([], None)])
+    assert periodic.with_loops_cut(no_docs).isEmpty()
