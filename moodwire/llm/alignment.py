@@ -16,10 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.llm.arrays import binary_array, bytes_of, list_array, run_sums
+from moodwire.llm.arrays import binary_array, bytes_of, list_array, offsets_of, owners_of, run_sums
 from moodwire.llm.diagonals import group_ends
 from moodwire.llm.encoders import Encoder, TextEncoder, id_type
 from moodwire.llm.tasks import annotate, slices
@@ -100,6 +101,41 @@ class TokenAligner:
 
         return self._annotate(aligned, listed, "groups array<struct<a: array<int>, b: array<int>, stops: bigint>>")
 
+    def with_links(self, aligned: DataFrame) -> DataFrame:
+        """Add ``links`` in text order: the places ``a`` and ``b`` of two tokens, from 0, and their shared ``bytes``."""
+
+        def listed(a: _Side, b: _Side) -> list[pa.Array]:
+            tokens_a, tokens_b, shared = _overlaps(a, b)
+            firsts = np.searchsorted(tokens_a, a.firsts)
+            texts = owners_of(firsts)
+            fields = [tokens_a - a.firsts[texts], tokens_b - b.firsts[texts], shared]
+            return [list_array(pa.StructArray.from_arrays(fields, ["a", "b", "bytes"]), firsts)]
+
+        return self._annotate(aligned, listed, "links array<struct<a: int, b: int, bytes: int>>")
+
+    def with_carried(self, aligned: DataFrame, values: str, additive: bool = True) -> DataFrame:
+        """Add ``carried``, a number per token of B, from the column ``values`` with one per token of A.
+
+        An ``additive`` value, such as a log probability, is spread evenly over its token's bytes, so
+        every group keeps its sum. Of others, such as loss weights, a token of B gets the mean over its
+        bytes. A null value gives NaN to the tokens that it is linked with. If the list is null or
+        not as long as side A, the result is null.
+        """
+        unpack = self._unpacker()
+
+        def carry(*columns: pa.Array) -> list[pa.Array]:
+            (a, b), given = unpack(*columns[:-1]), columns[-1]
+            fits = pc.list_value_length(given).fill_null(-1).to_numpy() == np.diff(a.firsts)
+            numbers = np.zeros(len(a.ids))
+            numbers[fits[owners_of(a.firsts)]] = pc.list_flatten(given.filter(fits)).to_numpy(zero_copy_only=False)
+            tokens_a, tokens_b, shared = _overlaps(a, b)
+            wholes = tokens_a if additive else tokens_b
+            carried = np.bincount(tokens_b, numbers[tokens_a] * (shared / np.bincount(wholes, shared)[wholes]))
+            return [list_array(carried[fits[owners_of(b.firsts)]], offsets_of(np.diff(b.firsts) * fits), ~fits)]
+
+        inputs = [*map(F.col, PACKED), F.col(values).cast("array<double>")]
+        return annotate(aligned, inputs, carry, "carried array<double>", _ID_BYTES)
+
     def link_counts(self, aligned: DataFrame) -> DataFrame:
         """Each linked ``id_a`` and ``id_b`` with its ``count``, and whether that is the ``best`` of its ``id_b``.
 
@@ -191,6 +227,12 @@ def _notation(a: _Side, b: _Side, numerals: pa.Array) -> pa.Array:
     return binary_array(data, offsets[a.firsts + b.firsts])
 
 
+def _overlaps(a: _Side, b: _Side) -> tuple[np.ndarray, ...]:
+    """The token of A, the token of B and the shared bytes of every link. One ends wherever a token does."""
+    ends = np.sort(np.append(a.ends, b.ends[~b.closes]), kind="stable").astype(np.int64)
+    return np.searchsorted(a.ends, ends), np.searchsorted(b.ends, ends), np.diff(ends, prepend=0)
+
+
 def _links(a: _Side, b: _Side, size_b: int) -> tuple[np.ndarray, np.ndarray]:
     """The id pair of every link as one number, and each text's first link.
 

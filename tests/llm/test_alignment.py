@@ -161,3 +161,47 @@ def test_the_named_query_matches_a_byte_by_byte_alignment(spark, sample_dir, pla
         for *figures, notation in plain_report(list(zip(*docs.values())))
     ]
     assert_rows(queries.token_alignments(spark, sample_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def holders(aligner, plain_ids):
+    """For either side, the place of the token that holds each byte of a text."""
+    lengths = aligner.a.lengths, aligner.b.lengths
+    return lambda text: [np.repeat(np.arange(len(ids)), size[ids]) for ids, size in zip(plain_ids(text), lengths)]
+
+
+def mixed_rows() -> list[tuple]:
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(AWKWARD, k=draw.randrange(30))) for _ in range(80)]
+    return list(enumerate([None, "", "a ▁ b", prose(1, 3000), *texts, texts[0]]))
+
+
+def test_links_name_the_two_tokens_that_hold_each_byte(frame, aligner, holders, no_docs):
+    def plain_links(text: str | None) -> list[dict]:
+        shared = Counter(zip(*(side.tolist() for side in holders(text))))
+        return [{"a": a, "b": b, "bytes": count} for (a, b), count in shared.items()]
+
+    linked = aligner.with_links(aligner.align(frame(DOCUMENT, mixed_rows())))
+    assert_rows(linked.select("doc_id", "links"), [(key, plain_links(text)) for key, text in mixed_rows()])
+    assert aligner.with_links(aligner.align(no_docs)).isEmpty()
+
+
+@pytest.mark.parametrize("additive", [True, False])
+def test_values_are_carried_byte_by_byte(frame, aligner, holders, additive):
+    aligned = aligner.align(frame(DOCUMENT, mixed_rows()))
+    valued = aligned.selectExpr("*", "transform(array_repeat(0, int(n_a)), (_, place) -> sin(place)) AS given")
+    for row in aligner.with_carried(valued, "given", additive).collect():
+        a, b = holders(row.text)
+        per_byte = np.sin(a) / (np.bincount(a)[a] if additive else np.bincount(b)[b])
+        assert row.carried == pytest.approx(np.bincount(b, per_byte).tolist())
+
+
+def test_values_that_do_not_fit_their_text_carry_nothing(frame, aligner):
+    rows = [(1, "the", None), (2, "the", [1.0, 2.0]), (3, "the", [4.0]), (4, None, []), (5, "the", [None])]
+
+    def carried(part: list[tuple]) -> list:
+        aligned = aligner.align(frame("doc_id bigint, text string, carried array<double>", part).coalesce(1))
+        return [row.carried for row in aligner.with_carried(aligned, "carried").orderBy("doc_id").collect()]
+
+    assert carried(rows) == [None, None, [4.0], [], pytest.approx([np.nan], nan_ok=True)]
+    assert (carried(rows[3:4]), carried([])) == ([[]], [])
