@@ -15,6 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+NO_SCORE = np.iinfo(np.int64).min
+
 _IMPACT_BITS = 3
 # The sums held at once: rows times queries.
 _ACCUMULATORS = 1 << 20
@@ -51,17 +53,22 @@ class ImpactIndex:
         self._stages = list(self._build_stages())
         self.postings_read = self.pairs_rescored = 0
 
-    def search(self, queries: np.ndarray, k: int, barred: np.ndarray | None = None) -> Hits:
+    def search(
+        self, queries: np.ndarray, k: int, barred: np.ndarray | None = None, reached: np.ndarray | None = None
+    ) -> Hits:
         """Each query's ``k`` rows of the highest inner product, best first.
 
         ``barred`` gives each query the start and stop of a range of rows that it must not find.
+        ``reached`` gives it a score that k rows elsewhere have, or ``NO_SCORE``. Rows below that are
+        left out, and the proof comes the sooner, the higher it is.
         """
         barred = np.zeros((len(queries), 2), np.int64) if barred is None else barred
+        reached = np.full(len(queries), NO_SCORE) if reached is None else reached
         size = max(_ACCUMULATORS // len(self._vectors), 1)
         found = [
-            hits._replace(queries=hits.queries + first)
-            for first in range(0, len(queries), size)
-            for hits in self._search_batch(queries[first : first + size], k, barred[first : first + size])
+            hits._replace(queries=hits.queries + part.start)
+            for part in (slice(first, first + size) for first in range(0, len(queries), size))
+            for hits in self._search_batch(queries[part], k, barred[part], reached[part])
         ]
         return Hits(*map(np.concatenate, zip(*found)))
 
@@ -93,26 +100,28 @@ class ImpactIndex:
             segments.append((dimension, impact, rows[start:stop]))
         yield stage(segments, len(rows))
 
-    def _search_batch(self, queries: np.ndarray, k: int, barred: np.ndarray) -> Iterator[Hits]:
+    def _search_batch(self, queries: np.ndarray, k: int, barred: np.ndarray, reached: np.ndarray) -> Iterator[Hits]:
         # With queries scaled to length 1, a row's remainder bounds its missing part for all of them.
         lengths = np.maximum(_norms(queries), 1)
         weights = np.ascontiguousarray((queries / lengths[:, None]).T, np.float32)
         sums, searching = np.zeros((len(self._vectors), len(queries)), np.float32), np.arange(len(queries))
         for query, (start, stop) in enumerate(barred.tolist()):
             sums[start:stop, query] = -np.inf
+        elsewhere = np.where(reached > NO_SCORE, reached, -np.inf)
         for stage in self._stages:
             users = np.count_nonzero(weights, axis=1).tolist()
             for dimension, impact, rows in stage.segments:
                 if users[dimension]:
                     sums[rows] += impact * weights[dimension]
                     self.postings_read += len(rows) * users[dimension]
-            floors = self._floors(sums, queries[searching], k) / lengths[searching]
+            floors = np.maximum(self._floors(sums, queries[searching], k), elsewhere[searching]) / lengths[searching]
             possible = sums + stage.remainders[:, None] >= np.nan_to_num(floors.astype(np.float32))
             costs = np.count_nonzero(possible, axis=0) * self._vectors.shape[1] * _EXACT_COST
             proved = (costs <= stage.unread_postings) | (stage.unread_postings == 0)
             if proved.any():
                 rows, columns = np.divmod(np.flatnonzero(possible & proved), len(searching))
-                yield _best(Hits(searching[columns], rows, self._scores(queries, searching[columns], rows)), k)
+                hits = Hits(searching[columns], rows, self._scores(queries, searching[columns], rows))
+                yield _best(hits, k, reached)
                 if proved.all():
                     return
                 sums, weights, searching = (part.compress(~proved, axis=-1) for part in (sums, weights, searching))
@@ -147,7 +156,8 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.linalg.norm(vectors.astype(np.float64), axis=1)
 
 
-def _best(hits: Hits, k: int) -> Hits:
+def _best(hits: Hits, k: int, reached: np.ndarray) -> Hits:
     order = np.lexsort((hits.rows, ~hits.scores, hits.queries))
+    order = order[(hits.scores >= reached[hits.queries])[order]]
     places = np.arange(len(order)) - np.searchsorted(hits.queries[order], hits.queries[order])
     return Hits(*(column[order[places < k]] for column in hits))

@@ -3,10 +3,14 @@
 The rows are dealt into shards and the queries into blocks, both of bounded size. A task indexes
 one shard and searches it for one block, so neither side is ever collected or broadcast. Each task
 returns at most k rows per query, and the best k of those are the best k of all.
+
+Many shards are searched in waves of growing size. A query takes its k-th best score so far into the
+next wave, whose shards then reach their proof sooner and return only the rows that can still count.
 """
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodwire.llm.impact_index import ImpactIndex
+from moodwire.llm.impact_index import NO_SCORE, ImpactIndex
 from moodwire.operators.ranking import top_rows_per_group
-from moodwire.sources.storage import materialize
+from moodwire.sources.storage import Steps, materialize
 
 # The components in a shard of rows, or in a block of queries.
 TILE_COMPONENTS = 1 << 21
+# Each wave multiplies the number of searched shards by this.
+WAVE_GROWTH = 8
 
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 _HITS = pa.schema(dict.fromkeys(["query", "query_id", "match_id", "score"], pa.int64()))
 
 
@@ -56,32 +63,64 @@ def top_matches(
         raise ValueError("k must be at least 1")
     (asked, query_size), (indexed, row_size) = (_usable(table, key, vector) for table in (queries, rows))
     blocks = query_size // tile_components + 1
-    shards = max(row_size // tile_components + 1, rows.sparkSession.sparkContext.defaultParallelism // blocks)
+    # With this many shards, every core has a tile.
+    enough = max(rows.sparkSession.sparkContext.defaultParallelism // blocks, 1)
+    shards = max(row_size // tile_components + 1, enough)
+    asked = asked.withColumn("block", F.pmod(F.hash("row"), F.lit(blocks))).withColumnRenamed("row", "query")
+    indexed = indexed.withColumn("shard", F.pmod(F.hash("row"), F.lit(shards))).drop("row")
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         pairs = itertools.product(_by_length(block), _by_length(shard.sort_by("id")))
         return pa.Table.from_batches([_search(*pair, k, exclude_self) for pair in pairs], _HITS)
 
-    def tiles(table: DataFrame, own: str, parts: int, other: str, copies: int):
-        dealt = table.withColumn(own, F.pmod(F.hash("row"), F.lit(parts)))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    def tiles(table: DataFrame, other_side: str, partners: range):
+        copied = table.withColumn(other_side, F.explode(F.sequence(F.lit(partners[0]), F.lit(partners[-1]))))
         return copied.groupBy("block", "shard")
 
-    hits = (
-        tiles(asked, "block", blocks, "shard", shards)
-        .cogroup(tiles(indexed, "shard", shards, "block", blocks))
-        .applyInArrow(search_tile, from_arrow_schema(_HITS))
-    )
-    best = top_rows_per_group(hits, ["query"], k, [F.desc("score"), "match_id"])
+    def search_wave(wave: range, earlier: DataFrame | None) -> DataFrame:
+        searched = indexed.where(F.col("shard").between(wave[0], wave[-1]))
+        hits = (
+            tiles(_with_reached(asked, earlier, k), "shard", wave)
+            .cogroup(tiles(searched, "block", range(blocks)))
+            .applyInArrow(search_tile, from_arrow_schema(_HITS))
+        )
+        so_far = hits if earlier is None else hits.unionByName(earlier.drop("place"))
+        return top_rows_per_group(so_far, ["query"], k, [F.desc("score"), "match_id"])
+
+    first, *later = _waves(shards, enough * WAVE_GROWTH)
+    best, steps = search_wave(first, None), Steps()
+    for wave in later:
+        best = search_wave(wave, steps.store(best))
     return best.select("query_id", F.col("place").alias("rank"), "match_id", "score")
 
 
+def _waves(shards: int, first: int) -> Iterator[range]:
+    start, stop = 0, first
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _with_reached(asked: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add each query's k-th best score so far, or null while it has fewer matches."""
+    if best is None:
+        return asked.withColumn("reached", F.lit(None).cast("long"))
+    return asked.join(best.where(F.col("place") == k).select("query", F.col("score").alias("reached")), "query", "left")
+
+
 def _usable(table: DataFrame, key: str, vector: str) -> tuple[DataFrame, int]:
-    """The rows that take part, stored with a number of their own, and their size in components."""
+    """The rows that take part, stored with a number of their own, and their size in components.
+
+    Every row is copied to many tiles, so its components get the narrowest type that holds them all.
+    """
     named = table.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
     whole = named.where(F.col("id").isNotNull() & ~F.exists("vector", F.isnull))
-    stored = materialize(whole.withColumns({"row": F.monotonically_increasing_id(), "size": F.size("vector") + 1}))
-    return stored.drop("size"), stored.agg(F.sum("size")).first()[0] or 0
+    magnitude = F.greatest(F.array_max("vector"), F.bitwise_not(F.array_min("vector")))
+    details = {"row": F.monotonically_increasing_id(), "size": F.size("vector") + 1, "magnitude": magnitude}
+    stored = materialize(whole.withColumns(details))
+    size, largest = (figure or 0 for figure in stored.agg(F.sum("size"), F.max("magnitude")).first())
+    kind = next(kind for kind, bits in _INTEGER_BITS.items() if largest.bit_length() < bits)
+    return stored.select("row", "id", F.col("vector").cast(f"array<{kind}>")), size
 
 
 def _by_length(table: pa.Table) -> list[pa.Table]:
@@ -95,9 +134,9 @@ def _search(queries: pa.Table, rows: pa.Table, k: int, exclude_self: bool) -> pa
     ids, query_ids = rows["id"].to_numpy(), queries["id"].to_numpy()
     own = np.column_stack([np.searchsorted(ids, query_ids, side) for side in ("left", "right")])
     width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, rows))
-    index = ImpactIndex(_matrix(rows["vector"], width))
-    hits = index.search(_matrix(queries["vector"], width), k, own if exclude_self else None)
-    found = [queries["row"].to_numpy()[hits.queries], query_ids[hits.queries], ids[hits.rows], hits.scores]
+    index, reached = ImpactIndex(_matrix(rows["vector"], width)), queries["reached"].fill_null(NO_SCORE).to_numpy()
+    hits = index.search(_matrix(queries["vector"], width), k, own if exclude_self else None, reached)
+    found = [queries["query"].to_numpy()[hits.queries], query_ids[hits.queries], ids[hits.rows], hits.scores]
     return pa.record_batch(found, schema=_HITS)
 
 

@@ -58,6 +58,40 @@ def test_a_proof_ends_the_search_early_and_leaves_few_rows_to_rescore(shape, sha
     assert index.pairs_rescored < 0.1 * len(asked) * len(vectors)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_a_score_from_elsewhere_leaves_out_only_the_rows_below_it(shape):
+    vectors = SHAPES[shape].astype(np.int64)
+    asked, shard = np.concatenate([vectors[:100], -vectors[:20]]), vectors[::2]
+    reached = np.sort(asked @ vectors.T, axis=1)[:, -3]
+    alone, helped = (ImpactIndex(shard).search(asked, 3, reached=given) for given in (None, reached))
+    assert sorted(zip(*helped)) == sorted(hit for hit in zip(*alone) if hit[2] >= reached[hit[0]])
+
+
+def test_a_score_from_a_larger_table_brings_the_proof_forward():
+    vectors = np.floor(np.random.default_rng(1).normal(0, 32, (64_100, 64))).astype(np.int64)
+    asked, rows = vectors[:100], vectors[100:]
+    alone, helped = ImpactIndex(rows[:1000]), ImpactIndex(rows[:1000])
+    alone.search(asked, 5)
+    hits = helped.search(asked, 5, reached=np.sort(asked @ rows.T, axis=1)[:, -5])
+    assert helped.postings_read < 0.8 * alone.postings_read
+    assert len(hits.rows) < len(asked)
+
+
+@pytest.mark.parametrize("limit", [2**7, 2**15, 2**31])
+@pytest.mark.parametrize("beyond", [0, 1])
+def test_components_at_the_edge_of_a_narrow_type_keep_their_value(frame, limit, beyond):
+    asked, rows = [(0, [-limit - beyond, 1])], [(1, [limit - 1 + beyond, 0]), (2, [-limit, 5])]
+    assert_rows(top_matches(frame(VECTORS, asked), frame(VECTORS, rows), 2), plain_matches(asked, rows, 2))
+
+
+@pytest.mark.parametrize("k", [3, 500])
+def test_a_later_wave_still_wins_a_tie_by_its_id_and_fills_a_short_list(frame, k):
+    rows = list(enumerate(np.random.default_rng(2).integers(-1, 2, (420, 3)).tolist()))
+    rows += [(-1, [2**62, 0, 0]), (-2, [2**62, 1, 0]), (-3, [-(2**63), 0, 0]), (-4, [])]
+    found = top_matches(frame(VECTORS, rows[-12:]), frame(VECTORS, rows), k, tile_components=20)
+    assert_rows(found, plain_matches(rows[-12:], rows, k))
+
+
 @pytest.mark.parametrize("tile_components", [1 << 20, 160])
 def test_shards_and_blocks_change_nothing_even_if_a_third_are_copies(frame, tile_components):
     vectors = DRAW.integers(-20, 20, (150, 8)).tolist()
